@@ -1,6 +1,7 @@
 """Expressions over numbers and arrays of numbers. All of them stay inside whole-stage code generation."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def norm(values: str, width: int) -> Column:
     return F.sqrt(dot(values, values, width))
 
 
+def squared_distance(values: str, point: Iterable[float]) -> Column:
+    """The squared Euclidean distance of an array column from a fixed point."""
+    return F.expr(" + ".join(f"pow(`{values}`[{slot}] - {float(at)!r}D, 2)" for slot, at in enumerate(point)))
+
+
 def squared(value: Column) -> Column:
     return value * value
 

@@ -26,7 +26,9 @@ def without(text: Column, characters: str) -> Column:
 
 def parse_integer(text: Column, integer_type: str) -> Column:
     """An optional sign and ASCII digits, perhaps padded; null for anything else or on overflow."""
-    return F.regexp_extract(text, _INTEGER, 1).try_cast(integer_type)
+    # The cast has its own idea of padding, but is exact on text that neither begins nor ends with any.
+    unpadded = F.substring(text, 1, 1).between("0", "9") & F.substring(text, -1, 1).between("0", "9")
+    return F.when(unpadded, text).otherwise(F.regexp_extract(text, _INTEGER, 1)).try_cast(integer_type)
 
 
 def clean_title(field: Column) -> Column:

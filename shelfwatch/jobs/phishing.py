@@ -8,15 +8,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.jobs.load import load_into
+from shelfwatch.jobs.load import folder_for_deliveries, load_into
 from shelfwatch.operators import classifiers
 from shelfwatch.operators.class_metrics import class_report, confusion_matrix, label_pairs
-from shelfwatch.operators.classifiers import Coding, TreeSettings, classify, fit_pipeline
+from shelfwatch.operators.classifiers import Coding, TreeSettings, classify, fit_pipeline, prepare_examples
+from shelfwatch.operators.features import VECTOR
 from shelfwatch.operators.ingest import CLASS_LABELS
 from shelfwatch.operators.splits import train_test_split
 from shelfwatch.operators.tree_tables import tree_nodes
 from shelfwatch.session import concurrently
-from shelfwatch.sources.outputs import OutputFolder
+from shelfwatch.sources.layout import repeatable_layout
 
 STANDARD_MODELS = {
     "tree": classifiers.DECISION_TREE,
@@ -37,10 +38,11 @@ def run_phishing(
     ``nodes``, scored ``holdout``, ``confusion_matrix`` and ``class_report``. Started again after a stop, the
     job does only what is missing, and never trains a saved model again.
     """
-    run = {"models": {name: asdict(settings) for name, settings in models.items()}, "strict": strict}
-    folder = OutputFolder.for_run(output, {"site_lines": site_lines}, run)
+    described = {name: asdict(settings) for name, settings in models.items()}
+    folder = folder_for_deliveries(output, {"site_lines": site_lines}, models=described, strict=strict)
     spark = folder.spark
-    examples, _ = load_into(folder, "site_lines", site_lines, strict)
+    loaded, _ = load_into(folder, "site_lines", site_lines, strict)
+    examples = prepare_examples(repeatable_layout(loaded, "line_id"))
     train, test = train_test_split(examples, ["line_id"])
     # Models with the same number of components share one coding, fitted on all examples.
     sizes = list({settings.pca_k for name, settings in models.items() if not folder.has(f"{name}/model")})
@@ -52,7 +54,7 @@ def run_phishing(
             return folder.model(f"{name}/model", lambda: fit_pipeline(train, settings, codings[settings.pca_k]))
 
         folder.table(f"{name}/nodes", lambda: tree_nodes(spark, model()))
-        pairs = label_pairs(folder.table(f"{name}/holdout", lambda: classify(model(), test).drop("features")))
+        pairs = label_pairs(folder.table(f"{name}/holdout", lambda: classify(model(), test).drop(VECTOR)))
         folder.table(f"{name}/confusion_matrix", lambda: confusion_matrix(pairs, labels=_LABELS))
         report = folder.table(f"{name}/class_report", lambda: class_report(pairs, labels=_LABELS))
         return report.withColumn("model", F.lit(name))

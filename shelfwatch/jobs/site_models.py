@@ -4,19 +4,21 @@ from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 
-from shelfwatch.operators.classifiers import RANDOM_FOREST, TreeSettings, fit_pipeline
+from shelfwatch.operators.classifiers import RANDOM_FOREST, TreeSettings, fit_pipeline, prepare_examples
 from shelfwatch.operators.tree_tuning import cross_validate_depth
 from shelfwatch.sources.outputs import OutputFolder
 
 
 def train_classifier(examples: DataFrame, output: str, settings: TreeSettings = RANDOM_FOREST) -> str:
     """Train on all examples, save ``<output>/model``, and return that path for ``PipelineModel.load``."""
+    examples = prepare_examples(examples)
     folder = OutputFolder.for_run(output, {"examples": examples}, asdict(settings))
     return folder.publish("model", lambda path: fit_pipeline(examples, settings).save(path))
 
 
 def tune_forest(examples: DataFrame, row_id: str, output: str, settings: TreeSettings = RANDOM_FOREST) -> DataFrame:
     """Write and return the cross-validation of depths, and save the best depth's ``model`` of all examples."""
+    examples = prepare_examples(examples)
     folder = OutputFolder.for_run(output, {"examples": examples}, {"tuned": asdict(settings), "row_id": row_id})
     report = folder.table("cross_validation", lambda: cross_validate_depth(examples, row_id, settings))
     best = replace(settings, max_depth=report.where("is_best").first().max_depth)

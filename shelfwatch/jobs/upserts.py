@@ -5,14 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.partitions import bucket_of, month_of
+from shelfwatch.functions.partitions import month_of
 from shelfwatch.operators.ratings import PAIR, complete_ratings
 from shelfwatch.sources.scratch import scratch_folder
 from shelfwatch.sources.stored import StoredTable, newest, summed
 
-# A table keeps the number of buckets that it was created with.
-BUCKETS = 8
-
 
 class CurrentRatings:
     """Each reader's current rating of each book.
@@ -21,10 +18,10 @@ class CurrentRatings:
     or ``received_at`` if that is missing, so a late old event never replaces a newer one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "item_id bigint, user_id bigint, event_time timestamp_ntz, event_id bigint, rating int"
         combine = newest(list(PAIR), ["event_time", "event_id"], ["rating"])
-        self._table = StoredTable(spark, path, schema, bucket_of(list(PAIR), buckets), combine)
+        self._table = StoredTable(spark, path, schema, combine=combine)
 
     def merge(self, events: DataFrame, batch: int) -> None:
         """Merge rating events as batch number ``batch``. Batches may overlap and come in any order of time."""
@@ -38,9 +35,9 @@ class CurrentRatings:
 class CurrentCatalogue:
     """One row per book key: its latest title and line, its first line, and its number of entries."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "item_id bigint, title string, line_id bigint, first_line_id bigint, n_entries bigint"
-        self._table = StoredTable(spark, path, schema, bucket_of(["item_id"], buckets), self._latest)
+        self._table = StoredTable(spark, path, schema, combine=self._latest)
 
     def merge(self, entries: DataFrame) -> None:
         """Merge the next delivery of entries ``(line_id, item_id, title)``.
@@ -70,11 +67,11 @@ class CurrentCatalogue:
 class MonthlyItemStats:
     """Each book's rating count and mean, updated one calendar month of ``received_at`` after another."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         totals = "item_id bigint, rating_count bigint, points bigint"
         combine = summed(["item_id"], ["rating_count", "points"])
-        self._totals = StoredTable(spark, f"{path}/totals", totals, bucket_of(["item_id"], buckets), combine)
+        self._totals = StoredTable(spark, f"{path}/totals", totals, combine=combine)
         history = "month date, item_id bigint, new_count bigint, rating_count bigint, avg_rating double"
         self._history = StoredTable(spark, f"{path}/history", history, month_of("month"))
 

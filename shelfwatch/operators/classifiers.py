@@ -1,4 +1,4 @@
-"""Decision trees and random forests over examples with a ``features`` array and a ``label`` of 0.0 or 1.0."""
+"""Decision trees and random forests over examples with a feature ``vector`` and a ``label`` of 0.0 or 1.0."""
 
 import logging
 from dataclasses import dataclass
@@ -14,6 +14,7 @@ from shelfwatch.operators.features import assemble_features, decode_labels, inde
 from shelfwatch.operators.pca import N_COMPONENTS, PROJECTED, has_covariance, pca_fit
 from shelfwatch.operators.splits import train_test_split
 from shelfwatch.session import concurrently
+from shelfwatch.sources.scratch import checkpointed
 
 logger = logging.getLogger(__name__)
 
@@ -68,6 +69,11 @@ class Coding:
         return cls(*concurrently(examples.sparkSession, fits))
 
 
+def prepare_examples(rows: DataFrame) -> DataFrame:
+    """Turn the array ``features`` into ``vector`` once, ahead of the many passes that training makes."""
+    return checkpointed(assemble_features(rows).drop("features"))
+
+
 def fit_pipeline(train: DataFrame, settings: TreeSettings, coding: Coding | None = None) -> PipelineModel:
     """Label coding, feature coding, the classifier and label decoding, as one model that can be saved.
 
@@ -78,7 +84,7 @@ def fit_pipeline(train: DataFrame, settings: TreeSettings, coding: Coding | None
         return PipelineModel([])
     coding = coding or Coding.fit(train, settings.pca_k)
     stages = [coding.labels, *coding.features]
-    trees = settings.estimator().fit(PipelineModel(stages).transform(assemble_features(train)))
+    trees = settings.estimator().fit(PipelineModel(stages).transform(train))
     return PipelineModel([*stages, trees, decode_labels(coding.labels, trees.getPredictionCol())])
 
 
@@ -88,13 +94,13 @@ def model_labels(model: PipelineModel) -> list[float]:
 
 
 def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``predicted_label`` and the ``probability`` of label 1.0 to a batch or stream of usable rows."""
+    """Add ``predicted_label`` and the ``probability`` of label 1.0 to a batch or stream with a ``vector``."""
     if not model.stages:
         return rows.withColumns({"predicted_label": F.lit(0.0), "probability": F.lit(0.5)})
     labels = model_labels(model)
     probability = vector_to_array("class_shares")[labels.index(1.0)] if 1.0 in labels else F.lit(0.0)
     # The first stage numbers the true label, which scoring must not need.
-    scored = PipelineModel(model.stages[1:]).transform(assemble_features(rows))
+    scored = PipelineModel(model.stages[1:]).transform(rows)
     predicted = F.col("decoded_label").cast("double")
     return scored.select(*rows.columns, predicted.alias("predicted_label"), probability.alias("probability"))
 
@@ -110,8 +116,7 @@ def classify_holdout(examples: DataFrame, row_id: str, settings: TreeSettings) -
 
 
 def _feature_stages(examples: DataFrame, pca_k: int | None) -> list[Transformer]:
-    vectors = assemble_features(examples)
     if pca_k and has_covariance(examples):
-        pca = pca_fit(vectors, pca_k)
-        return [pca, index_features(pca.transform(vectors), PROJECTED)]
-    return [] if examples.isEmpty() else [index_features(vectors)]
+        pca = pca_fit(examples, pca_k)
+        return [pca, index_features(pca.transform(examples), PROJECTED)]
+    return [] if examples.isEmpty() else [index_features(examples)]

@@ -3,9 +3,10 @@
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.numeric import total
 from shelfwatch.functions.tiles import reader_overlaps
 from shelfwatch.operators.ordering import top_k
 from shelfwatch.operators.ratings import MIN_SUPPORT, PAIR, filter_min_support, item_rating_stats
@@ -23,7 +24,7 @@ def co_rated_books(ratings: DataFrame, k: int = 10, more_than: int = MIN_SUPPORT
     """For each well-supported book, the ``k`` others with the highest Jaccard index of readers, exactly.
 
     Pairs of books are not listed reader by reader. Books are dealt to tiles, a tile gets the shelves of its
-    books' readers, and it counts and ranks on the spot; see ``_rank_partners``.
+    books' readers, and it counts and ranks on the spot.
 
     One avid reader would still make every book a partner of every other. So such readers only leave a
     mark on their books, which corrects the counts of partners found through others. A book is done if its
@@ -32,56 +33,72 @@ def co_rated_books(ratings: DataFrame, k: int = 10, more_than: int = MIN_SUPPORT
     hot = HotKeys.find(ratings, *PAIR)
     supported = filter_min_support(item_rating_stats(ratings), more_than).select("item_id")
     pairs = materialize(hot.join(ratings.select(*PAIR), supported, "item_id").distinct())
-    shelf_sizes = pairs.groupBy("user_id").count()
-    avid = shelf_sizes.where(F.col("count") > AVID_BOOKS).orderBy(F.desc("count"), "user_id").take(MARK_BITS)
-    mark = F.coalesce(value_for_key("user_id", {row.user_id: 1 << bit for bit, row in enumerate(avid)}), F.lit(0))
-    books = pairs.groupBy("item_id").agg(F.count("*").alias("readers"), F.bit_or(mark).alias("marks"))
-    reads = materialize(hot.join(pairs, books, "item_id"))
-    ordinary = reads.where(mark == 0)
+    avid = _avid_readers(pairs)
+    mark = F.coalesce(value_for_key("user_id", {user: 1 << bit for bit, user in enumerate(avid)}), F.lit(0))
+    books = materialize(pairs.groupBy("item_id").agg(F.count("*").alias("readers"), F.bit_or(mark).alias("marks")))
+    reads = hot.join(pairs, books, "item_id")
+    ordinary = materialize(reads.where(mark == 0))
     ranked = _rank_partners(ordinary, ordinary, k, hot)
     if not avid:
         return ranked
-
-    ranked, books = materialize(ranked), materialize(books)
-    marked, fewest_readers = F.bit_count("marks"), books.agg(F.min("readers")).scalar()
-    by_marks_alone = marked / (F.col("readers") + F.greatest(fewest_readers, marked) - marked)
-    last = books.join(ranked.where(F.col("position") == k), "item_id", "left")
-    unsure = last.where((marked > 0) & (F.coalesce("jaccard", F.lit(0.0)) <= by_marks_alone)).select("item_id")
+    ranked = materialize(ranked)
+    unsure = materialize(_open_to_marks(books, ranked.where(F.col("position") == k)))
+    if unsure.isEmpty():
+        return ranked
     unmarked = reads.withColumn("marks", F.lit(0).cast("bigint"))
     redone = _rank_partners(materialize(hot.join(unmarked, unsure, "item_id")), unmarked, k, hot)
     return ranked.join(unsure, "item_id", "left_anti").unionByName(redone)
 
 
+def _avid_readers(pairs: DataFrame) -> list[int]:
+    avid = pairs.groupBy("user_id").count().where(F.col("count") > AVID_BOOKS)
+    return [row.user_id for row in avid.orderBy(F.desc("count"), "user_id").take(MARK_BITS)]
+
+
+def _open_to_marks(books: DataFrame, last_partners: DataFrame) -> DataFrame:
+    """The books whose last listed partner could be matched by a book that shares only avid readers with them."""
+    marked, fewest_readers = F.bit_count("marks"), books.agg(F.min("readers")).scalar()
+    at_best = marked / (F.col("readers") + F.greatest(fewest_readers, marked) - marked)
+    is_open = (marked > 0) & (F.isnull("jaccard") | (F.col("jaccard") <= at_best))
+    return books.join(last_partners, "item_id", "left").where(is_open).select("item_id")
+
+
 def _rank_partners(reads: DataFrame, shelved: DataFrame, k: int, hot: HotKeys) -> DataFrame:
-    """The best partners among ``shelved`` for the books in ``reads``; both are ``(item_id, user_id, readers, marks)``.
+    """The best partners in ``shelved`` for the books in ``reads``; both are ``(item_id, user_id, readers, marks)``.
 
     A book with more readers than fit in a tile is split by reader, and its partial counts are added up here.
     """
-    sizes = reads.groupBy("user_id").count().join(shelved.groupBy("user_id").agg(F.count("*").alias("books")), "user_id")
-    n_reads, n_meetings = sizes.agg(F.sum("count"), F.sum(F.col("count") * F.col("books"))).first()
-    n_tiles = max(math.ceil((n_meetings or 0) / MEETINGS_PER_TILE), reads.sparkSession.sparkContext.defaultParallelism)
-    parts = F.ceil(F.col("readers") * n_tiles / (n_reads or 1))
-    tile = F.pmod(F.xxhash64("item_id") % n_tiles + F.pmod(F.xxhash64("user_id"), parts), F.lit(n_tiles))
-    tiled = reads.withColumns({"tile": tile, "whole": parts == 1})
-
-    def per_reader(rows: DataFrame, spread_by: str):
-        return rows.groupBy("user_id", hot.piece("user_id", spread_by).alias("piece"))
+    n_tiles, parts = _plan_tiles(reads, shelved)
+    tile = F.pmod(F.hash("item_id") + F.pmod(F.xxhash64("user_id"), parts), F.lit(n_tiles))
+    tiled = reads.withColumns({"tile": tile.cast("int"), "whole": parts == 1})
+    # A hot reader's shelf is kept in pieces, so that no list grows with the data.
+    shelves = shelved.groupBy("user_id", hot.piece("user_id", "item_id").alias("piece")).agg(
+        F.collect_list(F.struct("item_id", "readers", "marks")).alias("books")
+    )
+    wanted = hot.join(tiled.select("user_id", "tile").distinct(), shelves.select("user_id", "books"), "user_id")
 
-    # A hot reader's shelf is kept in pieces, so no list is longer than a key may be without being hot.
-    shelves = per_reader(shelved, "item_id").agg(F.collect_list(F.struct("item_id", "readers", "marks")).alias("books"))
-    visits = tiled.select("user_id", "tile").distinct()
-    delivered = hot.join(visits, shelves.drop("piece"), "user_id").toDF("user_id", "tile", "books")
+    def by_tile(rows: DataFrame):
+        return rows.toDF(*rows.columns).repartitionById(n_tiles, "tile").groupBy("tile")
 
     def count_tile(tile_reads: pa.Table, tile_shelves: pa.Table) -> pa.Table:
         return reader_overlaps(tile_reads, tile_shelves, k)
 
-    schema = "item_id bigint, other_item_id bigint, counted bigint, marked bigint, sizes bigint"
-    tiles = tiled.repartition(n_tiles, "tile").groupBy("tile").cogroup(delivered.repartition(n_tiles, "tile").groupBy("tile"))
     overlaps = (
-        tiles.applyInArrow(count_tile, schema)
+        by_tile(tiled)
+        .cogroup(by_tile(wanted))
+        .applyInArrow(count_tile, "item_id bigint, other_item_id bigint, counted bigint, marked bigint, sizes bigint")
         .groupBy("item_id", "other_item_id", "marked", "sizes")
         .agg((F.sum("counted") + F.col("marked")).alias("n_common"))
         .withColumn("jaccard", F.col("n_common") / (F.col("sizes") - F.col("n_common")))
     )
     best = top_k(overlaps, [F.desc("jaccard"), "other_item_id"], k, by=["item_id"])
     return best.select("item_id", "position", "other_item_id", "n_common", "jaccard")
+
+
+def _plan_tiles(reads: DataFrame, shelved: DataFrame) -> tuple[int, Column]:
+    """The number of tiles, and the number of parts in which each book is dealt to them."""
+    shelf_sizes = shelved.groupBy("user_id").agg(F.count("*").alias("shelf_size"))
+    readers = reads.groupBy("user_id").agg(F.count("*").alias("reads")).join(shelf_sizes, "user_id")
+    n_reads, n_meetings = readers.agg(total("reads"), total(F.col("reads") * F.col("shelf_size"))).first()
+    n_tiles = max(math.ceil(n_meetings / MEETINGS_PER_TILE), reads.sparkSession.sparkContext.defaultParallelism)
+    return n_tiles, F.ceil(F.col("readers") * n_tiles / max(1, n_reads))

@@ -29,26 +29,28 @@ _DECIMAL = r"\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s
 class LineFormat:
     """The layout of one kind of delivered line.
 
-    ``convert`` gives the typed columns from the line and its fields, null where a field is unreadable.
-    ``faults`` names the status for a null in each required column, in the order they are checked.
+    The ``ignored`` characters are removed before a line is split. ``convert`` gives the typed columns from
+    the fields. ``faults`` gives each status, in the order of checking, with the condition for it.
     """
 
     separator: str
+    ignored: str
     n_fields: int
     columns: tuple[str, ...]
-    convert: Callable[[Column, Column], dict[str, Column]]
-    faults: dict[str, str]
+    convert: Callable[[Column], dict[str, Column]]
+    faults: Callable[[], dict[str, Column]]
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Every line with its typed columns and a ``status``: ``ok``, or the first fault that applies."""
-        values = self.convert(F.col("line"), F.col("_fields"))
+        values = self.convert(F.col("_fields"))
         record = F.struct(F.size("_fields").alias("_found"), *(v.alias(name) for name, v in values.items()))
         status = F.when(F.isnull("line") | (F.col("line") == ""), "empty")
         status = status.when(F.col("_found") < self.n_fields, "too_few_fields")
-        for column, fault in self.faults.items():
-            status = status.when(F.isnull(column), fault)
+        for fault, applies in self.faults().items():
+            status = status.when(applies, fault)
+        fields = F.split(without(F.col("line"), self.ignored), self.separator, self.n_fields + 1)
         return (
-            lines.withColumn("_fields", F.split("line", self.separator, self.n_fields + 1))
+            lines.withColumn("_fields", fields)
             # Filters are not pushed through a generator; through a projection they would parse lines again.
             .select(*lines.columns, F.inline(F.array(record)))
             .select(*lines.columns, *values, status.otherwise(OK).alias("status"))
@@ -74,42 +76,45 @@ def map_labels(token: Column, labels: dict[str, float]) -> Column:
     return F.coalesce(*(F.when(token == name, label) for name, label in labels.items()))
 
 
-def _rating_columns(_: Column, fields: Column) -> dict[str, Column]:
-    return {
-        "item_id": item_key(F.get(fields, 1)),
-        "user_id": parse_integer(without(F.get(fields, 0), '"'), "bigint"),
-        "rating": parse_integer(without(F.get(fields, 2), '",'), "int"),
-    }
-
-
-def _book_columns(_: Column, fields: Column) -> dict[str, Column]:
-    isbn = F.get(fields, 0)
-    return {"item_id": item_key(isbn), "title": clean_title(F.get(fields, 1)), "isbn": clean_isbn(isbn)}
-
-
 def labeled_format(n_features: int = N_FEATURES, labels: dict[str, float] = CLASS_LABELS) -> LineFormat:
     """Comma-separated lines of ``n_features`` finite decimal numbers and a class token."""
 
-    def columns(line: Column, fields: Column) -> dict[str, Column]:
-        decimals = line.rlike(rf"\A(?:{_DECIMAL},){{{n_features}}}+")
-        numbers = F.when(decimals, F.slice(fields, 1, n_features).try_cast("array<double>"))
-        return {
-            "label": map_labels(F.get(fields, n_features), labels),
-            "features": F.when(numbers.isNotNull() & all_finite(numbers, n_features), numbers),
-        }
+    def convert(fields: Column) -> dict[str, Column]:
+        numbers = F.slice(fields, 1, n_features).try_cast("array<double>")
+        return {"label": map_labels(F.get(fields, n_features), labels), "features": numbers}
+
+    def faults() -> dict[str, Column]:
+        # The cast alone would let through such spellings as 1d and 0x1p0.
+        decimal = F.col("line").rlike(rf"\A(?:{_DECIMAL},){{{n_features}}}+")
+        return {"bad_number": ~(decimal & all_finite("features", n_features)), "bad_class": F.isnull("label")}
 
-    faults = {"features": "bad_number", "label": "bad_class"}
-    return LineFormat(",", n_features + 1, ("label", "features"), columns, faults)
+    return LineFormat(",", "", n_features + 1, ("label", "features"), convert, faults)
 
 
 RATING_LINES = LineFormat(
-    ";",
-    3,
-    ("item_id", "user_id", "rating"),
-    _rating_columns,
-    {"item_id": "bad_key", "user_id": "bad_number", "rating": "bad_number"},
+    separator=";",
+    ignored='"',
+    n_fields=3,
+    columns=("item_id", "user_id", "rating"),
+    convert=lambda fields: {
+        "item_id": item_key(F.get(fields, 1)),
+        "user_id": parse_integer(F.get(fields, 0), "bigint"),
+        "rating": parse_integer(without(F.get(fields, 2), ","), "int"),
+    },
+    faults=lambda: {"bad_key": F.isnull("item_id"), "bad_number": F.isnull("user_id") | F.isnull("rating")},
+)
+BOOK_LINES = LineFormat(
+    separator=";",
+    ignored='"',
+    n_fields=2,
+    columns=("item_id", "title"),
+    convert=lambda fields: {
+        "item_id": item_key(F.get(fields, 0)),
+        "title": clean_title(F.get(fields, 1)),
+        "isbn": clean_isbn(F.get(fields, 0)),
+    },
+    faults=lambda: {"bad_key": F.isnull("item_id")},
 )
-BOOK_LINES = LineFormat(";", 2, ("item_id", "title"), _book_columns, {"item_id": "bad_key"})
 SITE_LINES = labeled_format()
 FORMATS = {"rating_lines": RATING_LINES, "book_lines": BOOK_LINES, "site_lines": SITE_LINES}
 

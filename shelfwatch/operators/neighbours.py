@@ -1,9 +1,12 @@
-"""Searches over factor vectors that compare each vector with only a small part of the others."""
+"""Searches over factor vectors that compare each vector with only a small part of the others.
+
+Both searches put target vectors into cells and send each probe to the few cells worth visiting.
+"""
 
 import math
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.hashing import uniform_hash
@@ -12,8 +15,9 @@ from shelfwatch.functions.tiles import best_dot_products
 from shelfwatch.operators.factor_model import FactorModel
 from shelfwatch.operators.ordering import top_k, with_position
 from shelfwatch.operators.ratings import ITEM, MIN_SUPPORT, PAIR, USER
-from shelfwatch.operators.skew import skew_join
-from shelfwatch.sources.scratch import materialize
+from shelfwatch.operators.skew import HotKeys
+from shelfwatch.session import concurrently
+from shelfwatch.sources.scratch import checkpointed, materialize
 
 PROBES_PER_TILE = 10_000
 BOOKS_PER_BLOCK = 1_024
@@ -21,7 +25,8 @@ BOOKS_PER_CELL = 256
 MAX_SUBCELLS = 1_024
 
 # Far below any difference between cosines that matters, and far above rounding error.
-_JITTER = 1e-4
+_SHIFT = 1e-4
+_ROUNDING_MARGIN = 1 + 1e-12
 
 
 def recommend_books(model: FactorModel, ratings: DataFrame, k: int = 10, more_than: int = MIN_SUPPORT) -> DataFrame:
@@ -31,36 +36,36 @@ def recommend_books(model: FactorModel, ratings: DataFrame, k: int = 10, more_th
     prediction is at most the product of the two lengths, so a reader then visits only the blocks whose
     vectors are long enough to beat the ``k``-th best so far. ``model`` must carry its supports.
     """
-    rank, length = model.settings.rank, norm("vector", model.settings.rank)
+    rank, block = model.settings.rank, F.col("cell")
+    readers = model.side(USER).selectExpr("user_id AS id", "factors AS vector")
     supported = model.side(ITEM).where(F.col("n_ratings") > more_than)
-    books = supported.select(F.col("item_id").alias("id"), F.col("factors").alias("vector"))
-    block = F.floor((F.col("position") - 1) / BOOKS_PER_BLOCK)
-    books = materialize(with_position(books, [length.desc(), "id"]).select(block.alias("cell"), "id", "vector"))
-    readers = model.side(USER).select(F.col("user_id").alias("id"), F.col("factors").alias("vector"))
-    shards = _shards(readers.count())
+    preparations = [lambda: _blocks_by_length(supported, rank), lambda: HotKeys.find(ratings, "item_id"), readers.count]
+    books, hot, n_readers = concurrently(ratings.sparkSession, preparations)
+    # A list of rated books is at most as long as a block.
     rated = (
-        skew_join(ratings.select(*PAIR), books.select(F.col("id").alias("item_id"), "cell"), "item_id")
+        hot.join(ratings.select(*PAIR), books.selectExpr("id AS item_id", "cell"), "item_id")
         .groupBy(F.col("user_id").alias("id"), "cell")
         .agg(F.collect_set("item_id").alias("excluded"))
     )
 
-    def search(visits: DataFrame) -> DataFrame:
-        found = _search(visits.join(rated, ["id", "cell"], "left"), books, k, rank, shards)
-        return found.select("id", F.posexplode("matches")).select("id", (F.col("pos") + 1).alias("position"), "col.*")
+    def search(visits: DataFrame, blocks: Column, shards: Column) -> DataFrame:
+        probes = visits.join(rated.where(blocks), ["id", "cell"], "left")
+        return _listed(_search(probes, books.where(blocks), k, rank, shards))
 
-    best = search(readers.withColumn("cell", F.lit(0).cast("bigint")))
+    best = search(readers.withColumn("cell", F.lit(0).cast("bigint")), block == 0, _shards(n_readers))
     # The longest vector of blocks 1, 2, 4, 8 and so on: a few dozen numbers for any number of books.
-    tiers = books.where(F.bit_count("cell") == 1).groupBy("cell").agg(F.max(length)).collect()
+    tiers = books.where(F.bit_count(block) == 1).groupBy(block).agg(F.max(norm("vector", rank))).collect()
     if tiers:
         best = materialize(best)
-        to_beat = best.where(F.col("position") == k).select("id", "score")
-        reach = [F.when(F.isnull("score") | (length * most >= F.col("score")), 2 * cell - 1) for cell, most in tiers]
-        further = F.explode(F.sequence(F.lit(1), F.array_max(F.array(*reach)).cast("bigint")))
-        visits = readers.join(to_beat, "id", "left").select("id", "vector", further.alias("cell"))
-        best = top_k(best.union(search(visits)), [F.desc("score"), "match"], k, by=["id"])
-    return best.select(
-        F.col("id").alias("user_id"), "position", F.col("match").alias("item_id"), F.col("score").alias("prediction")
-    )
+        going_on = materialize(_with_last_block(readers, best.where(F.col("position") == k), tiers, rank))
+        stops = sorted(going_on.groupBy("last_block").count().collect())
+        visitors = {last: sum(n for later, n in stops if later >= last) for last, _ in stops}
+        if visitors:
+            shards = F.coalesce(*(F.when(block <= last, _shards(n)) for last, n in visitors.items()))
+            visits = going_on.select("id", "vector", F.explode(F.sequence(F.lit(1), "last_block")).alias("cell"))
+            later = search(visits, block.between(1, max(visitors)), shards)
+            best = top_k(best.union(later), [F.desc("score"), "match"], k, by=["id"])
+    return best.toDF("user_id", "position", "item_id", "prediction")
 
 
 def similar_books(model: FactorModel, k: int = 10) -> DataFrame:
@@ -72,38 +77,61 @@ def similar_books(model: FactorModel, k: int = 10) -> DataFrame:
     (cluster pruning; Chierichetti et al., 2007). A zero vector has a cosine of 0 with everything.
     """
     rank, draw = model.settings.rank, uniform_hash("id")
-    books = model.side(ITEM).select(F.col("item_id").alias("id"), _unit("factors", rank).alias("unit"))
-    # Books with the same direction would all crowd into one cell; a tiny shift shares them out evenly.
-    shifted = F.transform("unit", lambda value, slot: value + _JITTER * (uniform_hash("id", slot) - 0.5))
-    books = books.withColumn("shifted", shifted).withColumn("shifted", _unit("shifted", rank))
+    books = checkpointed(_directions(model.side(ITEM), rank))
     n_books, lowest_draw = books.agg(F.count("*"), F.min(draw)).first()
     n_leaders = max(2.0, n_books / BOOKS_PER_CELL)
     levels = math.ceil(math.log(n_leaders, MAX_SUBCELLS))
-
-    def nearest(placed: DataFrame, vector: str, among: Column, excluded: Column, count: int, load: float) -> DataFrame:
-        columns = "id", F.col(vector).alias("vector")
-        probes = placed.select(F.explode("cells").alias("cell"), *columns, excluded.alias("excluded"))
-        targets = placed.where(among).select(F.col("cells")[0].alias("cell"), *columns)
-        merged = F.slice(F.sort_array(F.flatten(F.collect_list("matches")), asc=False), 1, count)
-        return _search(probes, targets, count, rank, _shards(load)).groupBy("id").agg(merged.alias("matches"))
-
-    placed, probes_per_cell = books.withColumn("cells", F.array(F.lit(0).cast("bigint"))), n_books
+    placed, shards = books.withColumn("cells", F.array(F.lit(0).cast("bigint"))), _shards(n_books)
     for level in range(1, levels + 1):
         n_cells = n_leaders ** (level / levels)
         leads = draw <= F.greatest(F.lit(n_cells / max(1, n_books)), F.lit(lowest_draw))
-        leaders = nearest(placed, "shifted", leads, F.array().cast("array<bigint>"), k + 1, probes_per_cell)
-        placed = materialize(books.join(leaders.select("id", F.col("matches.match").alias("cells")), "id"))
-        probes_per_cell = n_books * min(1.0, (k + 1) / n_cells)
-    found = nearest(placed, "unit", F.lit(True), F.array("id"), k, probes_per_cell)
-    return found.select("id", F.posexplode("matches")).select(
-        F.col("id").alias("item_id"),
-        (F.col("pos") + 1).alias("position"),
-        F.col("col.match").alias("other_item_id"),
-        F.col("col.score").alias("cosine"),
-    )
+        routed = placed.selectExpr("id", "cells", "shifted AS vector", "CAST(array() AS array<bigint>) AS excluded")
+        leaders = _search_own_cells(routed, routed.where(leads), k + 1, rank, shards)
+        placed = materialize(books.join(leaders.selectExpr("id", "matches.match AS cells"), "id"))
+        shards = _shards(n_books * min(1.0, (k + 1) / n_cells))
+    exact = placed.selectExpr("id", "cells", "unit AS vector", "array(id) AS excluded")
+    found = _search_own_cells(exact, exact, k, rank, shards)
+    return _listed(found).toDF("item_id", "position", "other_item_id", "cosine")
+
+
+def _blocks_by_length(books: DataFrame, rank: int) -> DataFrame:
+    """``(cell, id, vector)``, where the cells are blocks of equal size from the longest vectors down."""
+    ranked = with_position(books.selectExpr("item_id AS id", "factors AS vector"), [norm("vector", rank).desc(), "id"])
+    return materialize(ranked.selectExpr(f"(position - 1) div {BOOKS_PER_BLOCK} AS cell", "id", "vector"))
+
+
+def _with_last_block(readers: DataFrame, to_beat: DataFrame, tiers: list[Row], rank: int) -> DataFrame:
+    """The readers for whom some later block could beat their ``score``, with the last such block."""
+    length, score = norm("vector", rank) * _ROUNDING_MARGIN, F.col("score")
+    ends = (F.when(F.isnull(score) | (length * longest >= score), 2 * first - 1) for first, longest in tiers)
+    last_block = F.array_max(F.array(*ends)).cast("bigint").alias("last_block")
+    return readers.join(to_beat, "id", "left").select("id", "vector", last_block).dropna(subset="last_block")
+
+
+def _directions(books: DataFrame, rank: int) -> DataFrame:
+    """``(id, unit, shifted)``: each book's direction, and the same moved by a tiny amount of its own.
+
+    Books with one direction would all crowd into one cell; going by ``shifted`` shares them out evenly.
+    """
+
+    def with_unit_length(rows: DataFrame, vector: str) -> DataFrame:
+        scaled = F.array(*(F.col(vector)[slot] * F.col("scale") for slot in range(rank)))
+        return rows.withColumn("scale", ratio_or_zero(F.lit(1), norm(vector, rank))).withColumn(vector, scaled)
+
+    units = with_unit_length(books.selectExpr("item_id AS id", "factors AS unit"), "unit")
+    shifted = (F.col("unit")[slot] + _SHIFT * (uniform_hash("id", seed=slot + 1) - 0.5) for slot in range(rank))
+    return with_unit_length(units.withColumn("shifted", F.array(*shifted)), "shifted").drop("scale")
+
+
+def _search_own_cells(probes: DataFrame, targets: DataFrame, k: int, rank: int, shards: Column) -> DataFrame:
+    """``_search`` where a probe visits each of its few ``cells`` and a target lies in the first of its own."""
+    visits = probes.select(F.explode("cells").alias("cell"), "id", "vector", "excluded")
+    found = _search(visits, targets.selectExpr("cells[0] AS cell", "id", "vector"), k, rank, shards)
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("matches")), asc=False), 1, k)
+    return found.groupBy("id").agg(best.alias("matches"))
 
 
-def _search(probes: DataFrame, targets: DataFrame, k: int, rank: int, shards: int) -> DataFrame:
+def _search(probes: DataFrame, targets: DataFrame, k: int, rank: int, shards: Column) -> DataFrame:
     """``(id, matches)``: the best ``k`` targets in the cell of each probe, best first.
 
     The probes of a cell are dealt to ``shards`` tiles, and each tile gets a copy of the cell's targets.
@@ -112,17 +140,18 @@ def _search(probes: DataFrame, targets: DataFrame, k: int, rank: int, shards: in
     def search_tile(tile_probes: pa.Table, tile_targets: pa.Table) -> pa.Table:
         return best_dot_products(tile_probes, tile_targets, k, rank)
 
-    shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
-    probes = probes.select("cell", shard, "id", "vector", "excluded").toDF("cell", "shard", "id", "vector", "excluded")
-    copies = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    targets = targets.select("cell", copies, "id", "vector").toDF("cell", "shard", "id", "vector")
+    probes = probes.withColumn("shard", F.pmod(F.hash("id"), shards))
+    targets = targets.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    # Both sides may stem from one table, and a cogroup needs their columns to be distinct.
+    targets = targets.toDF(*targets.columns)
     tiles = probes.groupBy("cell", "shard").cogroup(targets.groupBy("cell", "shard"))
     return tiles.applyInArrow(search_tile, "id bigint, matches array<struct<score: double, match: bigint>>")
 
 
-def _shards(probes_per_cell: float) -> int:
-    return max(1, math.ceil(probes_per_cell / PROBES_PER_TILE))
+def _listed(found: DataFrame) -> DataFrame:
+    """``(id, position, match, score)`` from lists of matches."""
+    return found.select("id", F.posexplode("matches")).selectExpr("id", "pos + 1 AS position", "col.match", "col.score")
 
 
-def _unit(vector: str, rank: int) -> Column:
-    return F.transform(vector, lambda value: ratio_or_zero(value, norm(vector, rank)))
+def _shards(probes_per_cell: float) -> Column:
+    return F.lit(max(1, math.ceil(probes_per_cell / PROBES_PER_TILE)))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.operators import skew
 from shelfwatch.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -55,6 +56,14 @@ def running_totals(rows: DataFrame, order: Order, totals: dict[str, Column], by:
     return ranges.select("*", place).join(F.broadcast(carried), "_place", "left").select(*rows.columns, *sums)
 
 
+def running_totals_by_key(rows: DataFrame, order: Order, totals: dict[str, Column], by: Sequence[str]) -> DataFrame:
+    """``running_totals`` for many groups that are usually all small, in which case a plain window will do."""
+    if not rows.groupBy(*by).count().where(F.col("count") > skew.HOT_ROWS).isEmpty():
+        return running_totals(rows, order, totals, by)
+    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+
+
 def with_position(rows: DataFrame, order: Order) -> DataFrame:
     """Number all rows from 1 without gaps, in a 64-bit column ``position``."""
     return running_totals(rows, order, {"position": F.lit(1)})

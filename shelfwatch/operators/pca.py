@@ -10,7 +10,7 @@ from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.numeric import dot
+from shelfwatch.functions.numeric import squared_distance
 from shelfwatch.operators.features import VECTOR
 from shelfwatch.operators.ingest import N_FEATURES
 from shelfwatch.session import concurrently, small_table
@@ -69,11 +69,11 @@ def pca_residuals(sites: DataFrame, k: int = N_COMPONENTS) -> DataFrame:
     if not has_covariance(sites):
         return sites.withColumns({"total": F.lit(0.0), "residual": F.lit(0.0)}).where(F.lit(False))
     model, slots = _fit_with_summary(sites, k)
-    centred = F.array(*(F.col("features")[slot] - mean for slot, mean in enumerate(slots.mean.tolist())))
-    projected = model.transform(sites.withColumn("centred", centred).withColumn(VECTOR, array_to_vector("centred")))
+    projected = model.transform(_vectors(sites)).withColumn("kept", vector_to_array(PROJECTED))
+    residual = F.col("total") - squared_distance("kept", slots.mean @ model.pc.toArray())
     return (
-        projected.withColumns({"kept": vector_to_array(PROJECTED), "total": dot("centred", "centred", len(slots.mean))})
-        .withColumn("residual", F.greatest(F.col("total") - dot("kept", "kept", k), F.lit(0.0)))
+        projected.withColumn("total", squared_distance("features", slots.mean))
+        .withColumn("residual", F.greatest(residual, F.lit(0.0)))
         .select(*sites.columns, "total", "residual")
     )
 

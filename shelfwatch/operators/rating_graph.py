@@ -1,8 +1,9 @@
 """Iterative jobs on the graph in which each rating links a book and a reader.
 
-Each loop writes its state to the shared folder as it goes, so a lost executor costs at most one pass.
+Each loop writes its state to the shared folder as it goes, so a lost executor costs only the steps since then.
 """
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +15,9 @@ from shelfwatch.operators.skew import HotKeys, skew_join, value_for_key
 from shelfwatch.session import concurrently
 from shelfwatch.sources.scratch import WorkingTable, materialize
 
+# Iterations within one plan share their two shuffles of the ratings.
+BIAS_ITERATIONS_PER_PLAN = 5
+
 
 def dense_core(ratings: DataFrame, least: int = 5) -> DataFrame:
     """The largest set of pairs in which every book has ``least`` readers and every reader ``least`` books.
@@ -23,7 +27,7 @@ def dense_core(ratings: DataFrame, least: int = 5) -> DataFrame:
     """
     state = WorkingTable()
     pairs = state.replace(rated_pairs(ratings))
-    hot, size = concurrently(ratings.sparkSession, [lambda: HotKeys.find(pairs, *PAIR), pairs.count])
+    hot, size = concurrently(ratings.sparkSession, [partial(HotKeys.find, pairs, *PAIR), pairs.count])
     while True:
         for key, partner, degree in (("user_id", "item_id", "user_books"), ("item_id", "user_id", "book_users")):
             # A hot key is spread over many windows and goes by its count at the start of the pass.
@@ -45,16 +49,20 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     """
     pairs = ratings.select(*PAIR)
     readers = materialize(pairs.groupBy("user_id").agg(F.min("item_id").alias("node")))
-    links = skew_join(pairs, readers, "user_id").select(F.col("item_id").alias("a"), F.col("node").alias("b"))
-    books = pairs.select(F.col("item_id").alias("node")).distinct()
-    grouped = books.join(_group_leaders(links), "node", "left").select("node", F.coalesce("leader", "node").alias("leader"))
-    followed = grouped.join(readers.groupBy("node").count(), "node", "left")
-    followed = materialize(followed)
-    groups = followed.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("n_books"), F.sum("count").alias("n_users")
+    leaders = _group_leaders(skew_join(pairs, readers, "user_id").selectExpr("item_id AS a", "node AS b"))
+    books = materialize(
+        pairs.selectExpr("item_id AS node")
+        .distinct()
+        .join(leaders, "node", "left")
+        .join(readers.groupBy("node").agg(F.count("*").alias("readers")), "node", "left")
+        .withColumn("leader", F.coalesce("leader", "node"))
+    )
+    groups = books.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("n_books"), F.sum("readers").alias("n_users")
     )
-    described = skew_join(followed.drop("count"), groups, "leader").drop("leader")
-    return both_sides(described.withColumnRenamed("node", "item_id"), skew_join(readers, described, "node").drop("node"))
+    items = skew_join(books, groups, "leader").drop("leader", "readers")
+    users = skew_join(readers, items, "node").drop("node")
+    return both_sides(items.withColumnRenamed("node", "item_id"), users)
 
 
 def rating_biases(ratings: DataFrame, iterations: int = 10, reg: float = 0.1) -> DataFrame:
@@ -63,19 +71,21 @@ def rating_biases(ratings: DataFrame, iterations: int = 10, reg: float = 0.1) ->
     From zero, books and then readers are set to their best biases given the other side, ``iterations``
     times. A bias is penalised by ``reg`` times its number of ratings.
     """
-    hot, (mean,) = concurrently(ratings.sparkSession, [lambda: HotKeys.find(ratings, *PAIR), ratings.agg(F.avg("rating")).first])
-    surplus = F.sum("rating") - F.count("*") * F.lit(mean).cast("double")
-    pairs = materialize(ratings.groupBy(*PAIR).agg(F.count("*").alias("n"), surplus.alias("surplus")))
-
-    def best_biases(key: str, partner: str, fixed: DataFrame | None) -> DataFrame:
-        known = pairs.withColumn("bias", F.lit(0.0)) if fixed is None else hot.join(pairs, fixed.select(partner, "bias"), partner)
-        bias = F.sum(F.col("surplus") - F.col("n") * F.col("bias")) / ((1 + reg) * F.sum("n"))
-        return known.groupBy(key).agg(F.sum("n").alias("n_ratings"), bias.alias("bias"))
-
-    state, items, users = WorkingTable(), None, None
-    for _ in range(iterations):
-        items = state.replace(best_biases("item_id", "user_id", users))
-        users = best_biases("user_id", "item_id", items)
+    profile = [partial(HotKeys.find, ratings, *PAIR), ratings.agg(F.avg("rating")).first]
+    hot, (mean,) = concurrently(ratings.sparkSession, profile)
+    centred = materialize(ratings.select(*PAIR, (F.col("rating") - F.lit(mean)).alias("surplus")))
+
+    def best_biases(key: str, with_partner_bias: DataFrame) -> DataFrame:
+        bias = F.sum(F.col("surplus") - F.col("bias")) / ((1 + reg) * F.count("*"))
+        return with_partner_bias.groupBy(key).agg(F.count("*").alias("n_ratings"), bias.alias("bias"))
+
+    state, with_user_bias = WorkingTable(), centred.withColumn("bias", F.lit(0.0))
+    for iteration in range(1, iterations + 1):
+        items = best_biases("item_id", with_user_bias)
+        if iteration % BIAS_ITERATIONS_PER_PLAN == 0 or iteration == iterations:
+            items = state.replace(items)
+        users = best_biases("user_id", hot.join(centred, items, "item_id"))
+        with_user_bias = hot.join(centred, users, "user_id")
     return both_sides(items, users)
 
 
@@ -92,16 +102,21 @@ def _group_leaders(links: DataFrame) -> DataFrame:
         links = state.replace(ordered.where(F.col("a") != F.col("b")).distinct())
         if links.isEmpty():
             break
-        priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
-        local = links.withColumns(priorities).mapInArrow(local_leaders, "node bigint, leader bigint")
-        lowest = local.groupBy("node").agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
-        leaders, hot = concurrently(links.sparkSession, [lambda: materialize(lowest), lambda: HotKeys.find(links, "a", "b")])
+        steps = [partial(_lowest_in_reach, links, seed), partial(HotKeys.find, links, "a", "b")]
+        leaders, hot = concurrently(links.sparkSession, steps)
         merges.append(leaders)
         for end in ("a", "b"):
-            links = hot.join(links, leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
+            links = hot.join(links, leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
 
     final = merges.pop() if merges else links.toDF("node", "leader")
     for earlier in reversed(merges):
         followed = skew_join(earlier, final.toDF("leader", "later"), "leader", "left")
         final = followed.select("node", F.coalesce("later", "leader").alias("leader"))
     return final
+
+
+def _lowest_in_reach(links: DataFrame, seed: int) -> DataFrame:
+    priority = partial(F.xxhash64, F.lit(seed))
+    ranked = links.withColumns({"a_priority": priority("a"), "b_priority": priority("b")})
+    candidates = ranked.mapInArrow(local_leaders, "node bigint, leader bigint")
+    return materialize(candidates.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader")))

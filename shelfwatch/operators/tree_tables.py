@@ -65,8 +65,8 @@ def _nodes(spark: SparkSession, model: PipelineModel) -> list[_Node]:
 
     def walk(tree_id: int, saved_id: int, node_id: int) -> Iterator[_Node]:
         row = saved[tree_id, saved_id]
-        counts = dict(zip(labels, row.impurityStats))
-        node = _Node(tree_id, node_id, round(sum(counts.values())), round(counts.get(1.0, 0)), labels[int(row.prediction)])
+        counts = dict(zip(labels, map(round, row.impurityStats)))
+        node = _Node(tree_id, node_id, sum(counts.values()), counts.get(1.0, 0), labels[int(row.prediction)])
         if row.leftChild < 0:
             yield node
             return

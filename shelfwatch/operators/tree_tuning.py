@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.hashing import md5_bucket
 from shelfwatch.operators.class_metrics import accuracy, label_pairs
 from shelfwatch.operators.classifiers import DECISION_TREE, RANDOM_FOREST, Coding, TreeSettings, classify, fit_pipeline
-from shelfwatch.operators.features import assemble_features, index_labels
+from shelfwatch.operators.features import index_labels
 from shelfwatch.operators.pca import PROJECTED, has_covariance, pca_fit
 from shelfwatch.operators.splits import train_test_split
 from shelfwatch.session import concurrently, small_table
@@ -52,7 +52,7 @@ def pca_size_sweep(examples: DataFrame, row_id: str, sizes: Sequence[int] = COMP
     """
     spark = examples.sparkSession
     if has_covariance(examples):
-        fits = [lambda: index_labels(examples), lambda: pca_fit(assemble_features(examples), max(sizes))]
+        fits = [lambda: index_labels(examples), lambda: pca_fit(examples, max(sizes))]
         labels, pca = concurrently(spark, fits)
         slicers = (VectorSlicer(inputCol=PROJECTED, outputCol="indexed", indices=list(range(k))) for k in sizes)
         codings = [Coding(labels, [pca, slicer]) for slicer in slicers]

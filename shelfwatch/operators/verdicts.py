@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.numeric import is_finite, total
+from shelfwatch.functions.numeric import is_finite, squared, total
 from shelfwatch.operators.class_metrics import is_correct, is_decided
 from shelfwatch.operators.features import feature_categories, slot_values
 from shelfwatch.operators.ordering import preview, running_totals
@@ -13,8 +13,8 @@ def latest_verdicts(verdicts: DataFrame, checks: DataFrame, n: int = 5) -> DataF
     """Each model's ``n`` latest verdicts beside the features of their sites, sound or not."""
     order = [F.desc("scored_at"), F.desc("verdict_id")]
     shown = preview(verdicts, ["verdict_id", "site_id", "actual", "predicted"], order, n, by=["model_name"])
-    # An outer join cannot broadcast the side that it keeps, so the few sites are picked out first.
-    sites = checks.select("site_id", "features").join(shown, "site_id", "left_semi")
+    # ``shown`` has n rows per model. An outer join cannot broadcast the side it keeps, so sites are picked first.
+    sites = checks.select("site_id", "features").join(F.broadcast(shown), "site_id", "left_semi")
     return shown.join(sites, "site_id", "left").select(*shown.columns, "features")
 
 
@@ -43,6 +43,25 @@ def roc_auc(verdicts: DataFrame) -> DataFrame:
     return _cumulative_counts(verdicts).groupBy("model_name").agg(*figures)
 
 
+def calibration(verdicts: DataFrame, bands: int = 10) -> DataFrame:
+    """For each model and band of scores, the mean score beside the true share of label 1, and the Brier score.
+
+    The bands divide 0 to 1 evenly and are numbered from 0; a score outside that range joins the nearest.
+    """
+    score = F.col("score")
+    band = F.least(F.greatest(score * bands, F.lit(0.0)), F.lit(bands - 1.0)).cast("int")
+    return (
+        _scored(verdicts)
+        .groupBy("model_name", band.alias("band"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(score).alias("mean_score"),
+            F.avg("actual").alias("positive_share"),
+            F.avg(squared(score - F.col("actual"))).alias("brier"),
+        )
+    )
+
+
 def model_disagreement(verdicts: DataFrame) -> DataFrame:
     """For every two models, who was right on the sites that both judged, by their latest verdicts.
 

@@ -11,6 +11,13 @@ def book_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.items_by_key(*_stats_and_entries(spark, data_dir))
 
 
+def supported_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All catalogue entries rated more than 100 times: the whole field behind the best-rated board."""
+    stats, entries = _stats_and_entries(spark, data_dir)
+    titled = leaderboards.join_titles(ratings.filter_min_support(stats), entries)
+    return titled.select("line_id", "item_id", "title", "rating_count", "avg_rating")
+
+
 def most_rated_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten catalogued books with the most ratings."""
     return leaderboards.most_rated(*_stats_and_entries(spark, data_dir))

@@ -12,6 +12,8 @@ BOOK_RATING_REPORT = f"""
 WITH {_TITLED} SELECT row_number() OVER (ORDER BY item_id, title, line_id) AS position, * FROM titled
 """
 
+SUPPORTED_BOOKS = f"WITH {_TITLED} SELECT * FROM titled WHERE rating_count > 100"
+
 MOST_RATED_BOOKS = f"""
 WITH {_TITLED}
 SELECT CAST(row_number() OVER (ORDER BY rating_count DESC, item_id, title) AS INTEGER) AS position,

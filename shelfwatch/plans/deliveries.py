@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.jobs import load
 from shelfwatch.operators import catalogue, ingest
-from shelfwatch.plans.inputs import catalogue_entries, delivered_ratings, new_output
+from shelfwatch.plans.inputs import catalogue_entries, delivered_lines, delivered_ratings, new_output
 from shelfwatch.session import concurrently
 from shelfwatch.sources.scratch import scratch_folder
 from shelfwatch.sources.tables import read_table
@@ -39,7 +39,7 @@ def load_text_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file, how many lines would stop a strict load, why, and where the first one is."""
-    return ingest.validate_lines({source: read_table(spark, data_dir, source) for source in ingest.FORMATS})
+    return ingest.validate_lines({source: delivered_lines(spark, data_dir, source) for source in ingest.FORMATS})
 
 
 def normalize_item_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that judge outside recommenders and classifiers by what they have logged."""
+"""Queries that evaluate outside recommenders and classifiers by what they have logged."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +42,11 @@ def verdict_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_metrics.accuracy(_verdicts(spark, data_dir), _PER_MODEL)
 
 
+def class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes that each classifier's reports cover, which shows up answers outside the known labels."""
+    return class_metrics.class_labels(_verdicts(spark, data_dir), _PER_MODEL)
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's verdicts counted for every pair of true and predicted class, empty cells included."""
     return class_metrics.confusion_matrix(_verdicts(spark, data_dir), _PER_MODEL)
@@ -72,6 +77,11 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.roc_auc(_verdicts(spark, data_dir))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each classifier's scores can be read as probabilities, in ten bands of scores."""
+    return verdicts.calibration(_verdicts(spark, data_dir))
+
+
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every two classifiers, which of them was right on the sites that both judged."""
     return verdicts.model_disagreement(_verdicts(spark, data_dir))

@@ -71,6 +71,8 @@ SELECT model_name, count(*) FILTER (isfinite(actual) AND isfinite(predicted)) AS
 FROM site_verdicts GROUP BY model_name
 """
 
+CLASS_LABELS = f"WITH {_CLASSES} SELECT * FROM classes"
+
 CONFUSION_MATRIX = f"""
 WITH {_CLASSES},
 cells AS (SELECT model_name, a.label AS actual, b.label AS predicted FROM classes a JOIN classes b USING (model_name))
@@ -135,6 +137,13 @@ SELECT model_name, count(*) FILTER (actual = 1) AS n_positive, count(*) FILTER (
 FROM ranked GROUP BY model_name
 """
 
+SCORE_CALIBRATION = f"""
+WITH {_SCORED}
+SELECT model_name, CAST(least(greatest(floor(score * 10), 0), 9) AS INTEGER) AS band, count(*) AS n,
+       avg(score) AS mean_score, avg(actual) AS positive_share, avg(pow(score - actual, 2)) AS brier
+FROM scored GROUP BY ALL
+"""
+
 MODEL_DISAGREEMENT = f"""
 WITH {DECIDED_VERDICTS},
 answers AS (

@@ -5,20 +5,27 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.operators.features import is_usable, labelled
 from shelfwatch.operators.ingest import ingest_items, ingest_labeled, ingest_ratings
 from shelfwatch.operators.ratings import complete_ratings
+from shelfwatch.sources.layout import repeatable_layout, spread
 from shelfwatch.sources.scratch import scratch_folder
 from shelfwatch.sources.tables import read_table
 
 
+def delivered_lines(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """A table of lines, ready to be parsed. Catalogue lines are too few and too cheap to be worth spreading."""
+    lines = read_table(spark, data_dir, source)
+    return lines if source == "book_lines" else spread(lines, "line_id")
+
+
 def delivered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_ratings(read_table(spark, data_dir, "rating_lines"), "drop")
+    return ingest_ratings(delivered_lines(spark, data_dir, "rating_lines"), "drop")
 
 
 def catalogue_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_items(read_table(spark, data_dir, "book_lines"), "drop")
+    return ingest_items(delivered_lines(spark, data_dir, "book_lines"), "drop")
 
 
 def delivered_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_labeled(read_table(spark, data_dir, "site_lines"), "drop")
+    return ingest_labeled(repeatable_layout(read_table(spark, data_dir, "site_lines"), "line_id"), "drop")
 
 
 def feed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.jobs.phishing import run_phishing
 from shelfwatch.jobs.site_models import train_classifier, tune_forest
 from shelfwatch.operators import classifiers, features, pca, tree_tables, tree_tuning
+from shelfwatch.operators.classifiers import TreeSettings, prepare_examples
 from shelfwatch.operators.splits import random_split
 from shelfwatch.plans.inputs import delivered_examples, new_output, reviewed_sites, usable_sites
-from shelfwatch.sources.scratch import materialize
+from shelfwatch.sources.layout import repeatable_layout
 from shelfwatch.sources.tables import read_table
 
 
@@ -39,38 +40,40 @@ def phishing_pca_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a forest on the delivered examples, load it, and classify every usable scanned site."""
-    model = PipelineModel.load(train_classifier(materialize(delivered_examples(spark, data_dir)), new_output(spark)))
-    return classifiers.classify(model, usable_sites(spark, data_dir)).select("site_id", "predicted_label", "probability")
+    model = PipelineModel.load(train_classifier(delivered_examples(spark, data_dir), new_output(spark)))
+    sites = features.assemble_features(usable_sites(spark, data_dir))
+    return classifiers.classify(model, sites).select("site_id", "predicted_label", "probability")
 
 
 def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The splits and leaves of a decision tree of the reviewed sites, in original values and labels."""
-    model = classifiers.fit_pipeline(reviewed_sites(spark, data_dir), classifiers.DECISION_TREE)
+    model = _model_of_reviewed_sites(spark, data_dir, classifiers.DECISION_TREE)
     columns = "node_id", "slot", "threshold", "left_values", "n_rows", "n_legitimate", "predicted_label"
     return tree_tables.tree_nodes(spark, model).select(*columns)
 
 
 def forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The splits and leaves of all trees in a forest of the reviewed sites, in original values."""
-    model = classifiers.fit_pipeline(reviewed_sites(spark, data_dir), classifiers.RANDOM_FOREST)
+    model = _model_of_reviewed_sites(spark, data_dir, classifiers.RANDOM_FOREST)
     columns = "tree_id", "node_id", "slot", "threshold", "left_values", "probability"
     return tree_tables.tree_nodes(spark, model).select(*columns)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features a forest of the reviewed sites relies on."""
-    model = classifiers.fit_pipeline(reviewed_sites(spark, data_dir), classifiers.RANDOM_FOREST)
+    model = _model_of_reviewed_sites(spark, data_dir, classifiers.RANDOM_FOREST)
     return tree_tables.feature_importance(spark, model)
 
 
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the forest's depth by three-fold cross-validation, then train and save the best forest."""
-    return tune_forest(reviewed_sites(spark, data_dir), "site_id", new_output(spark))
+    examples = repeatable_layout(reviewed_sites(spark, data_dir), "site_id")
+    return tune_forest(examples, "site_id", new_output(spark))
 
 
 def pca_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each number of principal components keeps in variance and in a tree's accuracy."""
-    return tree_tuning.pca_size_sweep(materialize(delivered_examples(spark, data_dir)), "line_id")
+    return tree_tuning.pca_size_sweep(prepare_examples(delivered_examples(spark, data_dir)), "line_id")
 
 
 def random_split_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +103,7 @@ def feature_gini_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly every two features are correlated, to judge what principal components can save."""
+    """How strongly every two features are correlated, which shows what principal components can save."""
     return pca.feature_correlations(usable_sites(spark, data_dir))
 
 
@@ -119,6 +122,11 @@ def pca_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return pca.pca_residuals(usable_sites(spark, data_dir)).select("site_id", "total", "residual")
 
 
-def _scored_holdout(spark: SparkSession, data_dir: str, settings: classifiers.TreeSettings) -> DataFrame:
-    _, scored = classifiers.classify_holdout(materialize(delivered_examples(spark, data_dir)), "line_id", settings)
-    return scored.drop("features")
+def _model_of_reviewed_sites(spark: SparkSession, data_dir: str, settings: TreeSettings) -> PipelineModel:
+    examples = repeatable_layout(reviewed_sites(spark, data_dir), "site_id")
+    return classifiers.fit_pipeline(prepare_examples(examples), settings)
+
+
+def _scored_holdout(spark: SparkSession, data_dir: str, settings: TreeSettings) -> DataFrame:
+    _, scored = classifiers.classify_holdout(prepare_examples(delivered_examples(spark, data_dir)), "line_id", settings)
+    return scored.drop(features.VECTOR)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,8 +19,7 @@ CONCURRENT_ACTIONS = 6
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line and for tests. Sizing is left to ``spark-submit`` or ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("shelfwatch").config(map=defaults | (settings or {}))
+    builder = SparkSession.builder.appName("shelfwatch").config("spark.ui.enabled", "false").config(map=settings or {})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -30,7 +30,7 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     """
     pool = ThreadPoolExecutor(CONCURRENT_ACTIONS)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -47,7 +47,7 @@ class Folder:
         finally:
             stream.close()
 
-    def write_json(self, name: str, content: Any) -> None:
+    def write_json(self, name: str, content: Any) -> "OwnFolder":
         """Create a small file that appears whole or not at all."""
         draft = self.new_child("_draft")
         stream = self._system.create(draft._hadoop_path, False)
@@ -56,6 +56,7 @@ class Folder:
         finally:
             stream.close()
         draft.move_to(self / name)
+        return OwnFolder(self.spark, (self / name).path)
 
     @cached_property
     def _hadoop_path(self):
@@ -67,7 +68,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A path that this process made up with ``new_child``. Only these can be moved or removed."""
+    """A folder or file that this process has made. Only these can be moved or removed."""
 
     @property
     def name(self) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.sources.folders import Folder
+from shelfwatch.sources.scratch import scratch_scope
 
 _RUN_FILE = "_run.json"
 
@@ -51,7 +52,8 @@ class OutputFolder:
         if not target.exists():
             draft = (self._folder / "_drafts").new_child("draft")
             try:
-                write(draft.path)
+                with scratch_scope():
+                    write(draft.path)
             except Exception:
                 draft.remove()
                 raise
@@ -62,8 +64,9 @@ class OutputFolder:
         """The Parquet table ``name``; ``build`` is called only if it has not been written yet."""
         if self.has(name):
             return self.spark.read.parquet((self._folder / name).path)
-        rows = build()
-        return self.spark.read.schema(rows.schema).parquet(self.publish(name, rows.write.parquet))
+        with scratch_scope():
+            rows = build()
+            return self.spark.read.schema(rows.schema).parquet(self.publish(name, rows.write.parquet))
 
     def model(self, name: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
         """The MLlib model ``name``; ``fit`` is called only if it has not been saved yet."""

@@ -4,6 +4,9 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,7 @@ from shelfwatch.sources.folders import Folder, OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _set_up = threading.Lock()
+_made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -29,7 +33,25 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A fresh path in the shared folder."""
-    return shared_folder(spark).new_child(purpose)
+    folder = shared_folder(spark).new_child(purpose)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, for work that writes its results out.
+
+    Outside a scope they stay, since a DataFrame that is handed to the caller may still read them.
+    """
+    token = _made_in_scope.set([])
+    try:
+        yield
+    finally:
+        made = _made_in_scope.get()
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,6 +59,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return WorkingTable().replace(rows)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but row by row and in the same partitions, which suits passes over whole vectors."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 class WorkingTable:
     """The state of a loop. Each version is written in full before the one before it is removed."""
 

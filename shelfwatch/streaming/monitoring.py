@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.numeric import squared
 from shelfwatch.operators.class_metrics import is_correct, is_decided
-from shelfwatch.operators.ordering import running_totals
+from shelfwatch.operators.ordering import running_totals_by_key
 from shelfwatch.operators.rating_errors import is_usable_prediction
 from shelfwatch.operators.ratings import PAIR, complete_ratings
 from shelfwatch.sources.scratch import materialize
@@ -86,8 +86,10 @@ class PredictionErrors(StreamJob):
         time = F.col("time")
         spans = F.explode(F.sequence(_floor(time - self._reach, _LOG_SPAN), _floor(time + self._reach, _LOG_SPAN)))
         nearby = self._log.read([str(span) for (span,) in new.select(spans).distinct().collect()])
-        old = nearby.join(new.select(*PAIR), list(PAIR), "left_semi")
-        together = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
+        together = new.withColumn("is_new", F.lit(True)).unionByName(nearby.withColumn("is_new", F.lit(False)))
+        can_match = F.bool_or("is_new") & F.count("model_name").between(1, F.count("*") - 1)
+        pairs = together.groupBy(*PAIR).agg(can_match.alias("can_match")).where("can_match").select(*PAIR)
+        together = together.join(materialize(pairs), list(PAIR), "left_semi")
         # The errors go first, as they need the log from before this batch; the log marks the batch as done.
         self._errors.add(self._new_matches(together), batch)
         self._log.add(new, batch)
@@ -114,7 +116,7 @@ class PredictionErrors(StreamJob):
             for name, power in powers.items()
         }
         placed = rows.select("*", F.inline(F.array(tail, head)))
-        running = running_totals(placed, ["place", is_rating.desc()], totals, by=[*PAIR, "part", "period"])
+        running = running_totals_by_key(placed, ["place", is_rating.desc()], totals, by=[*PAIR, "part", "period"])
         n, points, squares = (
             F.when(F.col("is_new"), F.col(f"any_{name}")).otherwise(F.col(f"new_{name}")) for name in powers
         )

@@ -83,7 +83,8 @@ def _with_copies(random: Random, rows: list[tuple]) -> list[tuple]:
 def _rating_lines(random: Random) -> list[str]:
     lines = ['"User-ID";"ISBN";"Book-Rating"', "1;uncatalogued;3;surplus"]
     for _ in range(1200):
-        user, rating = _mostly(random, _skewed(random, READERS), _NUMBERS), _mostly(random, random.randint(-1, 10), _NUMBERS)
+        user = _mostly(random, _skewed(random, READERS), _NUMBERS)
+        rating = _mostly(random, random.randint(-1, 10), _NUMBERS)
         lines.append(f'"{user}";"{_skewed(random, _ISBNS)}";"{rating}"{_mostly(random, "", [",,,", ";more"])}')
     for isbn, marks in {"501": [10] * 101, "502": [9] * 100, "503": [4] * 105 + [5] * 7, "504": [10] * 102}.items():
         lines += [f"{user};{isbn};{mark}" for user, mark in enumerate(marks)]
@@ -124,12 +125,17 @@ def _rating_events(random: Random) -> list[tuple]:
     for number, pair in enumerate(pairs):
         received = _time(random)
         rated = _mostly(random, received - timedelta(hours=24), [None, _time(random), datetime(1969, 12, 31, 23)])
-        events.append((2**50 * (number - 900), *pair, _mostly(random, random.randint(0, 10), [None, -4, 20]), rated, received))
+        rating = _mostly(random, random.randint(0, 10), [None, -4, 20])
+        events.append((2**50 * (number - 900), *pair, rating, rated, received))
     return events
 
 
 def _predictions(random: Random) -> list[tuple]:
-    rows = [(-1, "a", 0, 1, 2.5, START), (-2, "never usable", 0, 1, math.nan, START), (-3, "no match", 5, 5, 1.0, START)]
+    rows = [
+        (-1, "a", 0, 1, 2.5, START),
+        (-2, "never usable", 0, 1, math.nan, START),
+        (-3, "no match", 5, 5, 1.0, START),
+    ]
     for number in range(500):
         prediction = _mostly(random, random.randint(-4, 24) / 2, _ODD_DOUBLES)
         rows.append((number, _skewed(random, MODELS), *_pair(random), prediction, _time(random)))
@@ -156,5 +162,6 @@ def _verdicts(random: Random, site_ids: list[int]) -> list[tuple]:
     for number in range(700):
         actual, predicted = (_mostly(random, random.choice([0.0, 1.0]), [*_ODD_DOUBLES, 2.0, -1.0]) for _ in range(2))
         score = _mostly(random, random.randint(0, 40) / 40, _ODD_DOUBLES)
-        rows.append((number, _skewed(random, MODELS), _skewed(random, site_ids), actual, predicted, score, _time(random)))
+        model, site_id = _skewed(random, MODELS), _skewed(random, site_ids)
+        rows.append((number, model, site_id, actual, predicted, score, _time(random)))
     return rows

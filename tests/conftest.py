@@ -6,7 +6,11 @@ import pytest
 from shelfwatch.operators import skew
 from shelfwatch.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import write_tables
+from tests.support import Tables, write_tables
+
+
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.01", help="the folder of sample tables below TEST_DATA_DIR")
 
 
 @pytest.fixture(scope="session")
@@ -26,9 +30,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    """Sample tables with some 25,000 ratings and 5,000 sites."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_dir(pytestconfig) -> str:
+    """Sample tables with enough signal for models to learn: by default 25,000 ratings and 5,000 sites."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("sample"))
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +45,11 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session", params=["awkward", "sample"])
+def tables(request) -> Tables:
+    return Tables(request.getfixturevalue(f"{request.param}_dir"), is_sample=request.param == "sample")
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings until the end of the test."""

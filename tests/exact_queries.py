@@ -25,6 +25,7 @@ EXACT_QUERIES = {
     deliveries.item_key_collisions: deliveries_sql.ITEM_KEY_COLLISIONS,
     deliveries.catalogue_gaps: deliveries_sql.CATALOGUE_GAPS,
     books.book_rating_report: books_sql.BOOK_RATING_REPORT,
+    books.supported_books: books_sql.SUPPORTED_BOOKS,
     books.most_rated_books: books_sql.MOST_RATED_BOOKS,
     books.top_rated_books: books_sql.TOP_RATED_BOOKS,
     books.top_rated_books_by_text: books_sql.TOP_RATED_BOOKS_BY_TEXT,
@@ -41,12 +42,14 @@ EXACT_QUERIES = {
     evaluation.rmse_by_support: evaluation_sql.RMSE_BY_SUPPORT,
     evaluation.ranking_quality: evaluation_sql.RANKING_QUALITY,
     evaluation.verdict_accuracy: evaluation_sql.VERDICT_ACCURACY,
+    evaluation.class_labels: evaluation_sql.CLASS_LABELS,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.class_report: evaluation_sql.CLASS_REPORT,
     evaluation.class_report_swapped: evaluation_sql.CLASS_REPORT_SWAPPED,
     evaluation.preview_verdicts: evaluation_sql.PREVIEW_VERDICTS,
     evaluation.threshold_curve: evaluation_sql.THRESHOLD_CURVE,
     evaluation.roc_auc: evaluation_sql.ROC_AUC,
+    evaluation.score_calibration: evaluation_sql.SCORE_CALIBRATION,
     evaluation.model_disagreement: evaluation_sql.MODEL_DISAGREEMENT,
     evaluation.errors_by_feature: evaluation_sql.ERRORS_BY_FEATURE,
     sites.index_labels: sites_sql.INDEX_LABELS,

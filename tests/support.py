@@ -1,10 +1,15 @@
 """Helpers that build small tables and compare results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +17,45 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfwatch.session import small_table
+from shelfwatch.sources.folders import Folder
 from shelfwatch.sources.tables import LINES, SCHEMAS, table_path
 
 RATINGS = "item_id bigint, user_id bigint, rating int"
 
 
+@dataclass(frozen=True)
+class Tables:
+    """A data folder. Only on the sample tables is a model expected to reach a certain quality."""
+
+    path: str
+    is_sample: bool
+
+    def frame(self, sql: str) -> pd.DataFrame:
+        return run_sql(self.path, sql).to_pandas()
+
+
+class Stop(Exception):
+    """Stands for whatever ends a job early."""
+
+
+def stop(*_):
+    raise Stop
+
+
+@contextmanager
+def stop_at_commit(number: int) -> Iterator[None]:
+    """Let a job write the files of its n-th change to a stored table, and stop it before they are committed."""
+    commits, write_json = count(1), Folder.write_json
+
+    def write_or_stop(folder: Folder, name: str, content):
+        if folder.path.endswith("commits") and next(commits) == number:
+            raise Stop
+        return write_json(folder, name, content)
+
+    with patch.object(Folder, "write_json", write_or_stop):
+        yield
+
+
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
@@ -41,7 +80,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
+
+
+def frame(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
 
 
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
