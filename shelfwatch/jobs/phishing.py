@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.jobs.load import folder_for_deliveries, load_into
 from shelfwatch.operators import classifiers
-from shelfwatch.operators.class_metrics import class_report, confusion_matrix, label_pairs
+from shelfwatch.operators.class_metrics import OUTCOMES, class_report, confusion_matrix, label_pairs
 from shelfwatch.operators.classifiers import Coding, TreeSettings, classify, fit_pipeline, prepare_examples
 from shelfwatch.operators.features import VECTOR
 from shelfwatch.operators.ingest import CLASS_LABELS
@@ -59,12 +59,12 @@ def run_phishing(
         report = folder.table(f"{name}/class_report", lambda: class_report(pairs, labels=_LABELS))
         return report.withColumn("model", F.lit(name))
 
-    reports = concurrently(spark, (partial(run_model, *model) for model in models.items()))
+    reports = concurrently(spark, (partial(run_model, *model) for model in models.items()), over=examples)
     return folder.table("results", lambda: _summary(reduce(DataFrame.union, reports)))
 
 
 def _summary(reports: DataFrame) -> DataFrame:
-    tp, fp, fn, tn = (F.col(name) for name in ("tp", "fp", "fn", "tn"))
+    tp, fp, fn, tn = (F.col(name) for name in OUTCOMES)
     accuracy = F.try_divide(F.sum(tp).over(Window.partitionBy("model")), tp + fp + fn + tn)
     return reports.select(
         "model",

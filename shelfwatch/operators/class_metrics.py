@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.numeric import is_finite, ratio_or_zero, total
 
+# For one label: true positives, false positives, false negatives and true negatives.
+OUTCOMES = ("tp", "fp", "fn", "tn")
+
 
 def is_decided() -> Column:
     """Whether a row can be judged: both of its classes are finite numbers."""
@@ -37,22 +40,13 @@ def accuracy(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def class_labels(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each ``label`` that occurs as an actual or as a predicted class."""
-    return pairs.where(is_decided()).select(*by, F.explode(F.array("actual", "predicted")).alias("label")).distinct()
+    return _per_label(pairs.where(is_decided())).select(*by, "label").distinct()
 
 
 def confusion_matrix(pairs: DataFrame, by: Sequence[str] = (), labels: Sequence[float] = ()) -> DataFrame:
     """The count ``n`` for every ordered pair of the classes that occur or are in ``labels``, zeros included."""
-    seen = F.flatten(F.collect_set(F.array("actual", "predicted")))
-    cell = F.struct("actual", "predicted")
-    matrices = _cells(pairs, by).groupBy(*by).agg(
-        F.array_union(seen, F.lit(list(labels)).cast("array<double>")).alias("classes"),
-        F.map_from_entries(F.collect_list(F.struct(cell, "n"))).alias("counts"),
-    )
-    return (
-        matrices.withColumn("actual", F.explode("classes"))
-        .withColumn("predicted", F.explode("classes"))
-        .select(*by, "actual", "predicted", F.coalesce(F.try_element_at("counts", cell), F.lit(0)).alias("n"))
-    )
+    columns = _with_labels(_outcomes(_cells(pairs, by, labels), by), by).withColumn("actual", F.explode("labels"))
+    return columns.select(*by, "actual", F.col("label").alias("predicted"), _count_for(F.col("actual")).alias("n"))
 
 
 def class_report(pairs: DataFrame, by: Sequence[str] = (), labels: Sequence[float] = ()) -> DataFrame:
@@ -60,13 +54,13 @@ def class_report(pairs: DataFrame, by: Sequence[str] = (), labels: Sequence[floa
 
     Precision and recall are 0 where their divisor is; the false-positive rate is null without negatives.
     """
-    tp, fp, fn, tn = (F.col(name) for name in ("tp", "fp", "fn", "tn"))
+    tp, fp, fn, tn = (F.col(name) for name in OUTCOMES)
     rates = {
         "precision": ratio_or_zero(tp, tp + fp),
         "recall": ratio_or_zero(tp, tp + fn),
         "fpr": F.try_divide(fp, fp + tn),
     }
-    return _outcomes(confusion_matrix(pairs, by, labels), by).drop("predicted_as").withColumns(rates)
+    return _outcomes(_cells(pairs, by, labels), by).drop("predicted_for").withColumns(rates)
 
 
 def swapped_class_report(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -76,35 +70,49 @@ def swapped_class_report(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     omission rate, its matrix is transposed, and classes that are never predicted go missing. Use this to
     reconcile figures that were made that way.
     """
-    tp, fp, fn, tn = (F.col(name) for name in ("tp", "fp", "fn", "tn"))
-    reported = _outcomes(confusion_matrix(pairs, by), by).where(tp + fp > 0)
-    reported = reported.withColumn("labels", F.collect_list("label").over(Window.partitionBy(*by)))
-    row = F.filter(F.sort_array("predicted_as"), lambda cell: F.array_contains("labels", cell["actual"]))
-    return reported.select(
+    tp, fp, fn, tn = (F.col(name) for name in OUTCOMES)
+    return _with_labels(_outcomes(_cells(pairs, by), by).where(tp + fp > 0), by).select(
         *by,
         "label",
-        row["n"].alias("matrix_row"),
+        F.transform("labels", _count_for).alias("matrix_row"),
         ratio_or_zero(tp, tp + fn).alias("printed_precision"),
         F.try_divide(fn, fn + tn).alias("printed_fpr"),
     )
 
 
-def _cells(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
-    return pairs.where(is_decided()).groupBy(*by, "actual", "predicted").agg(F.count("*").alias("n"))
+def _cells(pairs: DataFrame, by: Sequence[str], labels: Sequence[float] = ()) -> DataFrame:
+    """The count ``n`` of each pair of classes that occurs, and an empty diagonal cell for any other of ``labels``."""
+    cells = pairs.where(is_decided()).select(*by, "actual", "predicted", F.lit(1).alias("n"))
+    if labels:
+        wanted = pairs.groupBy(*by).count().withColumn("label", F.explode(F.lit(list(labels))))
+        cells = cells.union(wanted.select(*by, "label", "label", F.lit(0)))
+    return cells.groupBy(*by, "actual", "predicted").agg(F.sum("n").alias("n"))
+
 
+def _per_label(rows: DataFrame) -> DataFrame:
+    """Each row once for each ``label`` among its two classes."""
+    return rows.withColumn("label", F.explode(F.array_distinct(F.array("actual", "predicted"))))
 
-def _outcomes(matrix: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each label's four counts, and in ``predicted_as`` the cells in which it is the predicted class."""
+
+def _outcomes(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each label's four counts, and in ``predicted_for`` how often it was predicted for each actual class."""
     n, actual, predicted = F.col("n"), F.col("actual") == F.col("label"), F.col("predicted") == F.col("label")
     return (
-        matrix.withColumn("all_rows", F.sum(n).over(Window.partitionBy(*by)))
-        .withColumn("label", F.explode(F.array_distinct(F.array("actual", "predicted"))))
+        _per_label(cells.withColumn("all_rows", F.sum(n).over(Window.partitionBy(*by))))
         .groupBy(*by, "label")
         .agg(
             total(F.when(actual & predicted, n)).alias("tp"),
             total(F.when(~actual, n)).alias("fp"),
             total(F.when(~predicted, n)).alias("fn"),
             (F.max("all_rows") - F.sum(n)).alias("tn"),
-            F.collect_list(F.when(predicted, F.struct("actual", n))).alias("predicted_as"),
+            F.map_from_entries(F.collect_list(F.when(predicted, F.struct("actual", n)))).alias("predicted_for"),
         )
     )
+
+
+def _with_labels(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
+    return outcomes.withColumn("labels", F.sort_array(F.collect_list("label").over(Window.partitionBy(*by))))
+
+
+def _count_for(actual: Column) -> Column:
+    return F.coalesce(F.try_element_at("predicted_for", actual), F.lit(0))

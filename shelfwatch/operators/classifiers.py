@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.features import assemble_features, decode_labels, index_features, index_labels
+from shelfwatch.operators.features import MAX_CATEGORIES, assemble_features, decode_labels, index_features, index_labels
 from shelfwatch.operators.pca import N_COMPONENTS, PROJECTED, has_covariance, pca_fit
 from shelfwatch.operators.splits import train_test_split
 from shelfwatch.session import concurrently
@@ -20,6 +20,8 @@ logger = logging.getLogger(__name__)
 
 # A smaller gain than this is rounding noise, and no reason to split.
 _LEAST_GAIN = 1e-12
+# MLlib refuses fewer rows than a slot has categories, unseen ones included; copies without weight make up for it.
+_LEAST_ROWS = MAX_CATEGORIES + 1
 
 
 @dataclass(frozen=True)
@@ -79,12 +81,16 @@ def fit_pipeline(train: DataFrame, settings: TreeSettings, coding: Coding | None
 
     The coding is fitted on ``train`` unless one is given. Without examples the model has no stages.
     """
-    if train.isEmpty():
+    n_rows = len(train.select().take(_LEAST_ROWS))
+    if not n_rows:
         logger.warning("There are no training examples; every row will get a probability of 0.5.")
         return PipelineModel([])
     coding = coding or Coding.fit(train, settings.pca_k)
-    stages = [coding.labels, *coding.features]
-    trees = settings.estimator().fit(PipelineModel(stages).transform(train))
+    stages, estimator = [coding.labels, *coding.features], settings.estimator()
+    if n_rows < _LEAST_ROWS:
+        train = train.withColumn("weight", F.explode(F.lit([1.0] + [0.0] * _LEAST_ROWS)))
+        estimator.setWeightCol("weight")
+    trees = estimator.fit(PipelineModel(stages).transform(train))
     return PipelineModel([*stages, trees, decode_labels(coding.labels, trees.getPredictionCol())])
 
 

@@ -1,5 +1,6 @@
 """Principal components and correlations of a ``features`` array. Features are never scaled first."""
 
+import threading
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -18,6 +19,9 @@ from shelfwatch.session import concurrently, small_table
 N_COMPONENTS = 16
 PROJECTED = "projected"
 
+# Without native LAPACK, two decompositions that run at once in the JVM can fail to converge.
+_one_fit_at_a_time = threading.Lock()
+
 
 @dataclass(frozen=True)
 class _SlotSummary:
@@ -40,7 +44,8 @@ def has_covariance(rows: DataFrame) -> bool:
 
 def pca_fit(vectors: DataFrame, k: int = N_COMPONENTS) -> PCAModel:
     """A stage that adds ``projected``: ``vector`` times its ``k`` leading components, without centring."""
-    return PCA(k=k, inputCol=VECTOR, outputCol=PROJECTED).fit(vectors)
+    with _one_fit_at_a_time:
+        return PCA(k=k, inputCol=VECTOR, outputCol=PROJECTED).fit(vectors)
 
 
 def pca_components(sites: DataFrame, k: int = N_COMPONENTS) -> DataFrame:

@@ -38,7 +38,8 @@ def cross_validate_depth(
         train, test = examples.where(fold != number), examples.where(fold == number)
         return _score(train, test, replace(settings, max_depth=depth), coding)
 
-    scores = dict(zip(trials, concurrently(examples.sparkSession, (partial(trial, *key) for key in trials))))
+    results = concurrently(examples.sparkSession, (partial(trial, *key) for key in trials), over=examples)
+    scores = dict(zip(trials, results))
     best = max(sorted(depths), key=lambda depth: sum(scores[depth, number].n_correct for number in range(folds)))
     rows = [(*key, *score) for key, score in scores.items()]
     report = small_table(examples.sparkSession, rows, f"max_depth int, fold int, {_SCORE}")
@@ -60,7 +61,8 @@ def pca_size_sweep(examples: DataFrame, row_id: str, sizes: Sequence[int] = COMP
     else:
         codings, shares = [Coding.fit(examples)] * len(sizes), [math.nan] * len(sizes)
     train, test = train_test_split(examples, [row_id])
-    scores = concurrently(spark, (partial(_score, train, test, DECISION_TREE, coding) for coding in codings))
+    trials = (partial(_score, train, test, DECISION_TREE, coding) for coding in codings)
+    scores = concurrently(spark, trials, over=examples)
     rows = [(k, None if math.isnan(share) else share, *score) for k, share, score in zip(sizes, shares, scores)]
     return small_table(spark, rows, f"k int, explained_share double, {_SCORE}")
 

@@ -9,6 +9,7 @@ from shelfwatch.jobs import load
 from shelfwatch.operators import catalogue, ingest
 from shelfwatch.plans.inputs import catalogue_entries, delivered_lines, delivered_ratings, new_output
 from shelfwatch.session import concurrently
+from shelfwatch.sources.layout import spread
 from shelfwatch.sources.scratch import scratch_folder
 from shelfwatch.sources.tables import read_table
 from shelfwatch.sources.text import write_lines
@@ -31,10 +32,14 @@ def ingest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_text_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the three deliveries as text files, load them from there, and count what was loaded."""
-    folders = {source: scratch_folder(spark, source).path for source in load.TABLE_NAMES}
-    exports = (partial(write_lines, read_table(spark, data_dir, source), path) for source, path in folders.items())
-    concurrently(spark, exports)
-    return load.load_text_folders(spark, *folders.values(), new_output(spark))
+
+    def export(source: str) -> str:
+        path = scratch_folder(spark, source).path
+        write_lines(spread(read_table(spark, data_dir, source), "line_id"), path)
+        return path
+
+    folders = concurrently(spark, (partial(export, source) for source in load.TABLE_NAMES))
+    return load.load_text_folders(spark, *folders, new_output(spark))
 
 
 def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Spark session set-up, and helpers that act on a session."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -23,12 +24,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], over: DataFrame | None = None) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
-    Training is a chain of short stages that leaves cores idle in between; other fits fill those gaps.
+    Training is a chain of short stages that leaves cores idle in between; other fits fill those gaps. Each
+    also caches its own copy of the data, so the larger the scan that they run ``over``, the fewer run at once.
     """
-    pool = ThreadPoolExecutor(CONCURRENT_ACTIONS)
+    waves = 1 if over is None else over.rdd.getNumPartitions() / spark.sparkContext.defaultParallelism
+    pool = ThreadPoolExecutor(math.ceil(CONCURRENT_ACTIONS / max(1, waves)))
     try:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
