@@ -16,7 +16,7 @@ from shelfwatch.plans.registry import named_queries
 from shelfwatch.session import build_session
 from shelfwatch.sources.replay import read_stream
 from shelfwatch.sources.tables import LINES, SCHEMAS
-from shelfwatch.sources.text import read_lines
+from shelfwatch.sources.text import read_numbered_lines
 from shelfwatch.streaming.monitoring import PredictionErrors, VerdictAccuracy
 from shelfwatch.streaming.ratings import DailyItemStats, LandRatings, TopRatedBoard
 from shelfwatch.streaming.serving import ClassifySites, RefreshFactors, ScoreRequests
@@ -108,7 +108,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     is_table = path.rstrip("/").endswith(".parquet")
-    return spark.read.schema(LINES).parquet(path) if is_table else read_lines(spark, path)
+    return spark.read.schema(LINES).parquet(path) if is_table else read_numbered_lines(spark, path)
 
 
 def _feed(spark: SparkSession, path: str) -> DataFrame:

@@ -31,7 +31,8 @@ def norm(values: str, width: int) -> Column:
 
 def squared_distance(values: str, point: Iterable[float]) -> Column:
     """The squared Euclidean distance of an array column from a fixed point."""
-    return F.expr(" + ".join(f"pow(`{values}`[{slot}] - {float(at)!r}D, 2)" for slot, at in enumerate(point)))
+    # With checked indexing in place of get, the generated method grows too long for the JVM to compile.
+    return F.expr(" + ".join(f"pow(get(`{values}`, {slot}) - {float(at)!r}D, 2)" for slot, at in enumerate(point)))
 
 
 def squared(value: Column) -> Column:

@@ -116,4 +116,4 @@ class MonthlyItemStats:
         )
         # The history goes first, as it needs the totals from before this month; they mark the month as done.
         self._history.add(changed, batch)
-        self._totals.add(new, batch)
+        self._totals.add(new, batch, one_per_key=True)

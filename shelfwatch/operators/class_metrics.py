@@ -6,7 +6,7 @@ counted per pair of classes first, so all that follows works on a handful of cel
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.numeric import is_finite, ratio_or_zero, total
@@ -98,7 +98,7 @@ def _outcomes(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each label's four counts, and in ``predicted_for`` how often it was predicted for each actual class."""
     n, actual, predicted = F.col("n"), F.col("actual") == F.col("label"), F.col("predicted") == F.col("label")
     return (
-        _per_label(cells.withColumn("all_rows", F.sum(n).over(Window.partitionBy(*by))))
+        _per_label(_with_group_figure(cells, by, "all_rows", F.sum(n)))
         .groupBy(*by, "label")
         .agg(
             total(F.when(actual & predicted, n)).alias("tp"),
@@ -111,7 +111,14 @@ def _outcomes(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _with_labels(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
-    return outcomes.withColumn("labels", F.sort_array(F.collect_list("label").over(Window.partitionBy(*by))))
+    return _with_group_figure(outcomes, by, "labels", F.sort_array(F.collect_list("label")))
+
+
+def _with_group_figure(cells: DataFrame, by: Sequence[str], name: str, aggregate: Column) -> DataFrame:
+    """Put an aggregate over the few cells or labels of a group beside each of them."""
+    own = F.struct(*(column for column in cells.columns if column not in by))
+    groups = cells.groupBy(*by).agg(F.collect_list(own).alias("cells"), aggregate.alias(name))
+    return groups.select(*by, F.inline("cells"), name)
 
 
 def _count_for(actual: Column) -> Column:

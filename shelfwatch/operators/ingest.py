@@ -60,7 +60,7 @@ class LineFormat:
         """The sound rows among parsed lines. A bad line fails the job or is left out."""
         sound = F.col("status") == OK
         if on_error == "fail":
-            message = F.format_string("line %d of %s cannot be loaded: %s", "line_id", "file_name", "status")
+            message = F.format_string("line_id %d in %s cannot be loaded: %s", "line_id", "file_name", "status")
             # Inside a filter the check cannot be pruned away along with an unused column.
             sound = F.assert_true(sound, message).isNull()
         elif on_error != "drop":

@@ -17,7 +17,8 @@ def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> Data
     Either way each task keeps only its own best ``k`` before anything is shuffled.
     """
     if not by:
-        rows = rows.orderBy(*order).limit(k)
+        best = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+        return best.withColumn("position", F.monotonically_increasing_id().cast("int") + 1)
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= k)
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.hashing import md5_bucket
 from shelfwatch.operators.class_metrics import accuracy, label_pairs
 from shelfwatch.operators.classifiers import DECISION_TREE, RANDOM_FOREST, Coding, TreeSettings, classify, fit_pipeline
-from shelfwatch.operators.features import index_labels
+from shelfwatch.operators.features import VECTOR, index_labels
 from shelfwatch.operators.pca import PROJECTED, has_covariance, pca_fit
 from shelfwatch.operators.splits import train_test_split
 from shelfwatch.session import concurrently, small_table
+from shelfwatch.sources.scratch import checkpointed
 
 DEPTHS = (3, 5, 8)
 COMPONENT_COUNTS = (2, 4, 8, 16, 30)
@@ -31,12 +33,15 @@ def cross_validate_depth(
     folds: int = 3,
 ) -> DataFrame:
     """The accuracy of each depth on each fold. The best depth has most right answers, the smallest on ties."""
-    coding, fold = Coding.fit(examples, settings.pca_k), md5_bucket([row_id], folds)
+    coding = Coding.fit(examples, settings.pca_k)
+    # Folds and coded features are worked out once, so that the trials need code only the labels.
+    coded = PipelineModel(coding.features).transform(examples).drop(VECTOR, PROJECTED)
+    coded = checkpointed(coded.withColumn("fold", md5_bucket([row_id], folds)))
     trials = [(depth, number) for depth in depths for number in range(folds)]
 
     def trial(depth: int, number: int) -> Row:
-        train, test = examples.where(fold != number), examples.where(fold == number)
-        return _score(train, test, replace(settings, max_depth=depth), coding)
+        train, test = coded.where(F.col("fold") != number), coded.where(F.col("fold") == number)
+        return _score(train, test, replace(settings, max_depth=depth), replace(coding, features=[]))
 
     results = concurrently(examples.sparkSession, (partial(trial, *key) for key in trials), over=examples)
     scores = dict(zip(trials, results))
@@ -49,14 +54,15 @@ def cross_validate_depth(
 def pca_size_sweep(examples: DataFrame, row_id: str, sizes: Sequence[int] = COMPONENT_COUNTS) -> DataFrame:
     """The share of variance and the holdout accuracy of a tree that each number of components keeps.
 
-    The leading components do not depend on how many are asked for, so they are found once and sliced.
+    The leading components do not depend on how many are asked for, so examples are projected once and sliced.
     """
     spark = examples.sparkSession
     if has_covariance(examples):
         fits = [lambda: index_labels(examples), lambda: pca_fit(examples, max(sizes))]
         labels, pca = concurrently(spark, fits)
         slicers = (VectorSlicer(inputCol=PROJECTED, outputCol="indexed", indices=list(range(k))) for k in sizes)
-        codings = [Coding(labels, [pca, slicer]) for slicer in slicers]
+        codings = [Coding(labels, [slicer]) for slicer in slicers]
+        examples = checkpointed(pca.transform(examples).drop(VECTOR))
         shares = [pca.explainedVariance.toArray()[:k].sum() for k in sizes]
     else:
         codings, shares = [Coding.fit(examples)] * len(sizes), [math.nan] * len(sizes)

@@ -50,7 +50,7 @@ class OutputFolder:
         """Have ``write`` fill a folder, unless the result ``name`` exists. Returns the result's path."""
         target = self._folder / name
         if not target.exists():
-            draft = (self._folder / "_drafts").new_child("draft")
+            draft = self._folder.new_child("_draft")
             try:
                 with scratch_scope():
                     write(draft.path)

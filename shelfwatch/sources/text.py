@@ -1,22 +1,43 @@
-"""Folders of plain UTF-8 text files."""
+"""Folders of plain UTF-8 text files. LF, CR and CR LF each end a line, and no header is skipped."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.ordering import running_totals
+from shelfwatch.sources.scratch import materialize
+
+_SPLIT = ["file_path", "file_block_start"]
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row ``(line_id, file_name, line)`` for each line of a file, folder or glob.
 
-    LF, CR and CR LF each end a line, no header is skipped and quotes protect nothing. ``line_id`` is
-    unique, but has gaps and depends on how Spark splits the files.
+    ``line_id`` is unique, but has gaps and depends on how Spark splits the files.
     """
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line"),
-    )
+    return _scan(spark, path).drop(*_SPLIT)
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``read_lines`` with ids that count from 1 through the files in order of name, at the cost of one more pass.
+
+    Use this where ids decide something: which examples are held out, or which title is the latest.
+    """
+    lines = _scan(spark, path)
+    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("n_lines"), F.max("line_id").alias("last_id"))
+    ends = running_totals(splits, _SPLIT, {"last_number": F.col("n_lines")})
+    shifts = materialize(ends.selectExpr(*_SPLIT, "last_number - last_id AS shift"))
+    return lines.join(shifts, _SPLIT).selectExpr("line_id + shift AS line_id", "file_name", "line")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Export the non-null lines of a line table, unchanged, as text files in a new folder."""
     lines.select("line").dropna().write.text(path, lineSep="\n")
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        "_metadata.file_name",
+        F.col("value").alias("line"),
+        *(f"_metadata.{name}" for name in _SPLIT),
+    )

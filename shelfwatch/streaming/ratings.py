@@ -27,19 +27,10 @@ class LandRatings(StreamJob):
         schema = f"{SCHEMAS['rating_events']}, received_on date, is_late boolean, reason string"
         self._events = StoredTable(spark, f"{output}/events", schema, self._partition)
 
-    def prepare(self, events: DataFrame) -> DataFrame:
-        missing = (F.when(F.isnull(column), f"missing_{column}") for column in (*PAIR, "rating"))
-        return events.select(
-            "*",
-            F.to_date("received_at").alias("received_on"),
-            (F.col("received_at") - self._late_after > F.col("rated_at")).alias("is_late"),
-            F.coalesce(*missing).alias("reason"),
-        )
-
     def apply(self, rows: DataFrame, batch: int) -> None:
-        partitions, days = rows.agg(F.collect_set(self._partition), F.collect_set("received_on")).first()
+        partitions, days = self._marked(rows).agg(F.collect_set(self._partition), F.collect_set("received_on")).first()
         landed = self._events.read(partitions).where(F.col("received_on").isin(days))
-        self._events.add(rows.distinct().join(landed, "event_id", "left_anti"), batch)
+        self._events.add(self._marked(rows.dropDuplicates(["event_id"]).join(landed, "event_id", "left_anti")), batch)
 
     def result(self) -> DataFrame:
         """The complete events. ``is_late`` is null if the reader's device gave no time."""
@@ -49,6 +40,15 @@ class LandRatings(StreamJob):
         """The events that were set aside, each with its ``reason``."""
         return self._read("incomplete").drop("received_on", "is_late")
 
+    def _marked(self, events: DataFrame) -> DataFrame:
+        missing = (F.when(F.isnull(column), f"missing_{column}") for column in (*PAIR, "rating"))
+        return events.select(
+            "*",
+            F.to_date("received_at").alias("received_on"),
+            (F.col("received_at") - self._late_after > F.col("rated_at")).alias("is_late"),
+            F.coalesce(*missing).alias("reason"),
+        )
+
     def _read(self, kind: str) -> DataFrame:
         return self._events.read([name for name in self._events.partitions() if name.startswith(kind)])
 

@@ -108,7 +108,7 @@ def test_examples_of_another_width(spark):
 
 def test_a_bad_line_fails_even_a_count_unless_it_may_be_dropped(spark):
     lines = line_table(spark, ["1;2;3", "1;2"])
-    with pytest.raises(SparkRuntimeException, match="line 2 of delivery.txt cannot be loaded: too_few_fields"):
+    with pytest.raises(SparkRuntimeException, match="line_id 2 in delivery.txt cannot be loaded: too_few_fields"):
         ingest.ingest_ratings(lines).count()
     assert ingest.ingest_ratings(lines, "drop").count() == 1
     with pytest.raises(ValueError, match="on_error"):

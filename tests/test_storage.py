@@ -12,7 +12,7 @@ from shelfwatch.sources.folders import Folder
 from shelfwatch.sources.outputs import OutputFolder
 from shelfwatch.sources.scratch import WorkingTable, materialize, shared_folder
 from shelfwatch.sources.stored import StoredTable, summed
-from shelfwatch.sources.text import read_lines, write_lines
+from shelfwatch.sources.text import read_lines, read_numbered_lines, write_lines
 from tests.support import Stop, line_table, stop, tuples
 
 COUNTERS = "key int, n bigint"
@@ -47,6 +47,15 @@ def test_text_files_keep_their_lines(spark, tmp_path):
     assert lines.select("line_id").distinct().count() == 5
 
 
+def test_numbered_lines_count_through_files_and_their_splits(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+    files = {"a.txt": range(1, 4), "b.txt": range(4, 900), "c.txt": [], "d.txt": range(900, 920)}
+    for name, numbers in files.items():
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
+    expected = [(number, name, str(number)) for name, numbers in files.items() for number in numbers]
+    assert tuples(read_numbered_lines(spark, str(tmp_path))) == expected
+
+
 def test_a_failed_result_is_not_published_and_a_finished_one_is_not_built_again(spark, tmp_path):
     def write_half(path):
         spark.range(1).write.parquet(path)
