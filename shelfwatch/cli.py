@@ -96,7 +96,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | str:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job_class, tables, paths = _STREAMS[args.job]
     opened = {
-        "books": lambda: ingest_items(_lines(spark, args.books), "drop"),
+        "books": lambda: ingest_items(_lines(spark, args.books), "drop").persist(),
         "events": lambda: _feed(spark, args.events),
         "model": lambda: args.model,
     }

@@ -1,7 +1,7 @@
 """Expressions over numbers and arrays of numbers. All of them stay inside whole-stage code generation."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,13 @@ def norm(values: str, width: int) -> Column:
     return F.sqrt(dot(values, values, width))
 
 
+def mapped_norm(values: str, matrix: Iterable[Iterable[float]], origin: Sequence[float]) -> Column:
+    """The length of a fixed matrix times the difference between an array column and ``origin``."""
+    offsets = [f"(get(`{values}`, {slot}) - {float(at)!r}D)" for slot, at in enumerate(origin)]
+    rows = (" + ".join(f"{float(weight)!r}D * {offset}" for weight, offset in zip(row, offsets)) for row in matrix)
+    return F.sqrt(F.expr(" + ".join(f"pow({row}, 2)" for row in rows)))
+
+
 def squared_distance(values: str, point: Iterable[float]) -> Column:
     """The squared Euclidean distance of an array column from a fixed point."""
     # With checked indexing in place of get, the generated method grows too long for the JVM to compile.

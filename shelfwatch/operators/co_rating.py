@@ -11,6 +11,7 @@ from shelfwatch.functions.tiles import reader_overlaps
 from shelfwatch.operators.ordering import top_k
 from shelfwatch.operators.ratings import MIN_SUPPORT, PAIR, filter_min_support, item_rating_stats
 from shelfwatch.operators.skew import HotKeys, value_for_key
+from shelfwatch.sources.layout import cores
 from shelfwatch.sources.scratch import materialize
 
 # A reader of more books than this is avid; the most avid get one bit each in a 64-bit mark on their books.
@@ -100,5 +101,5 @@ def _plan_tiles(reads: DataFrame, shelved: DataFrame) -> tuple[int, Column]:
     shelf_sizes = shelved.groupBy("user_id").agg(F.count("*").alias("shelf_size"))
     readers = reads.groupBy("user_id").agg(F.count("*").alias("reads")).join(shelf_sizes, "user_id")
     n_reads, n_meetings = readers.agg(total("reads"), total(F.col("reads") * F.col("shelf_size"))).first()
-    n_tiles = max(math.ceil(n_meetings / MEETINGS_PER_TILE), reads.sparkSession.sparkContext.defaultParallelism)
+    n_tiles = max(math.ceil(n_meetings / MEETINGS_PER_TILE), cores(reads))
     return n_tiles, F.ceil(F.col("readers") * n_tiles / max(1, n_reads))

@@ -22,7 +22,7 @@ N_FEATURES = 30
 # The class tokens of a site line and their labels: 0.0 is phishing, 1.0 is legitimate.
 CLASS_LABELS = {"-1": 0.0, "1": 1.0}
 
-_DECIMAL = r"\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+"
+_DECIMAL_CHARACTERS = r"[-+.0-9eE\s]*+"
 
 
 @dataclass(frozen=True)
@@ -84,8 +84,8 @@ def labeled_format(n_features: int = N_FEATURES, labels: dict[str, float] = CLAS
         return {"label": map_labels(F.get(fields, n_features), labels), "features": numbers}
 
     def faults() -> dict[str, Column]:
-        # The cast alone would let through such spellings as 1d and 0x1p0.
-        decimal = F.col("line").rlike(rf"\A(?:{_DECIMAL},){{{n_features}}}+")
+        # The cast checks the form of a number, but would let through such spellings as 1d and 0x1p0.
+        decimal = F.col("line").rlike(rf"\A(?:{_DECIMAL_CHARACTERS},){{{n_features}}}+")
         return {"bad_number": ~(decimal & all_finite("features", n_features)), "bad_class": F.isnull("label")}
 
     return LineFormat(",", "", n_features + 1, ("label", "features"), convert, faults)

@@ -1,16 +1,19 @@
-"""Searches over factor vectors that compare each vector with only a small part of the others.
+"""Searches over factor vectors that avoid comparing every vector with every other.
 
-Both searches put target vectors into cells and send each probe to the few cells worth visiting.
+Both searches put target vectors into cells and send each probe to the cells worth visiting.
 """
 
 import math
+from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.hashing import uniform_hash
-from shelfwatch.functions.numeric import norm, ratio_or_zero
+from shelfwatch.functions.numeric import mapped_norm, norm, ratio_or_zero
 from shelfwatch.functions.tiles import best_dot_products
 from shelfwatch.operators.factor_model import FactorModel
 from shelfwatch.operators.ordering import top_k, with_position
@@ -20,52 +23,55 @@ from shelfwatch.session import concurrently
 from shelfwatch.sources.scratch import checkpointed, materialize
 
 PROBES_PER_TILE = 10_000
-BOOKS_PER_BLOCK = 1_024
+BOOKS_PER_BLOCK = 4_096
 BOOKS_PER_CELL = 256
 MAX_SUBCELLS = 1_024
 
 # Far below any difference between cosines that matters, and far above rounding error.
 _SHIFT = 1e-4
-_ROUNDING_MARGIN = 1 + 1e-12
+# Keeps the axes of vectors that lie in a plane invertible; any such axes give a valid bound.
+_LEAST_VARIANCE = 1e-6
 
 
 def recommend_books(model: FactorModel, ratings: DataFrame, k: int = 10, more_than: int = MIN_SUPPORT) -> DataFrame:
     """``(user_id, position, item_id, prediction)``: each reader's best well-supported unrated books, exactly.
 
-    Books are cut into blocks from the longest vector down, and every reader tries the first block. A
-    prediction is at most the product of the two lengths, so a reader then visits only the blocks whose
-    vectors are long enough to beat the ``k``-th best so far. ``model`` must carry its supports.
+    Only a book far from the average book can be anyone's favourite. So books are cut into blocks from the
+    outside in, and readers go through them in tiers of growing size. A reader stops as soon as no book
+    further in could beat their ``k``-th best. ``model`` must carry its supports.
     """
     rank, block = model.settings.rank, F.col("cell")
+    books = model.side(ITEM).where(F.col("n_ratings") > more_than).selectExpr("item_id AS id", "factors AS vector")
+    profiles = [lambda: _Cloud.of(books, rank), lambda: HotKeys.find(ratings, "item_id")]
+    cloud, hot = concurrently(ratings.sparkSession, profiles)
+    books = with_position(books.withColumn("distance", cloud.distance()), [F.desc("distance"), "id"])
+    books = materialize(books.withColumn("cell", F.expr(f"int((position - 1) div {BOOKS_PER_BLOCK})")))
+
+    def search(readers: DataFrame, n_readers: int, first: int, last: int) -> DataFrame:
+        tier = books.where(block.between(first, last)).select("cell", "id", "vector")
+        # A list of rated books is at most as long as a block.
+        rated = (
+            hot.join(ratings.select(*PAIR), tier.selectExpr("id AS item_id", "cell"), "item_id")
+            .groupBy(F.col("user_id").alias("id"), "cell")
+            .agg(F.collect_set("item_id").alias("excluded"))
+        )
+        visits = readers.withColumn("cell", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        return _listed(_search(visits.join(rated, ["id", "cell"], "left"), tier, k, rank, _shards(n_readers)))
+
     readers = model.side(USER).selectExpr("user_id AS id", "factors AS vector")
-    supported = model.side(ITEM).where(F.col("n_ratings") > more_than)
-    preparations = [lambda: _blocks_by_length(supported, rank), lambda: HotKeys.find(ratings, "item_id"), readers.count]
-    books, hot, n_readers = concurrently(ratings.sparkSession, preparations)
-    # A list of rated books is at most as long as a block.
-    rated = (
-        hot.join(ratings.select(*PAIR), books.selectExpr("id AS item_id", "cell"), "item_id")
-        .groupBy(F.col("user_id").alias("id"), "cell")
-        .agg(F.collect_set("item_id").alias("excluded"))
-    )
-
-    def search(visits: DataFrame, blocks: Column, shards: Column) -> DataFrame:
-        probes = visits.join(rated.where(blocks), ["id", "cell"], "left")
-        return _listed(_search(probes, books.where(blocks), k, rank, shards))
-
-    best = search(readers.withColumn("cell", F.lit(0).cast("bigint")), block == 0, _shards(n_readers))
-    # The longest vector of blocks 1, 2, 4, 8 and so on: a few dozen numbers for any number of books.
-    tiers = books.where(F.bit_count(block) == 1).groupBy(block).agg(F.max(norm("vector", rank))).collect()
-    if tiers:
+    best, finished = search(readers, readers.count(), 0, 0), []
+    for first, last, distance in _later_tiers(books):
         best = materialize(best)
-        going_on = materialize(_with_last_block(readers, best.where(F.col("position") == k), tiers, rank))
-        stops = sorted(going_on.groupBy("last_block").count().collect())
-        visitors = {last: sum(n for later, n in stops if later >= last) for last, _ in stops}
-        if visitors:
-            shards = F.coalesce(*(F.when(block <= last, _shards(n)) for last, n in visitors.items()))
-            visits = going_on.select("id", "vector", F.explode(F.sequence(F.lit(1), "last_block")).alias("cell"))
-            later = search(visits, block.between(1, max(visitors)), shards)
-            best = top_k(best.union(later), [F.desc("score"), "match"], k, by=["id"])
-    return best.toDF("user_id", "position", "item_id", "prediction")
+        last_listed = best.where(F.col("position") == k).selectExpr("id", "score AS floor")
+        may_gain = F.isnull("floor") | (cloud.best_score(distance) > F.col("floor"))
+        readers = materialize(readers.drop("floor").join(last_listed, "id", "left").where(may_gain))
+        n_readers = readers.count()
+        if not n_readers:
+            break
+        finished.append(best.join(readers, "id", "left_anti"))
+        contenders = best.join(readers, "id", "left_semi").union(search(readers, n_readers, first, last))
+        best = top_k(contenders, [F.desc("score"), "match"], k, by=["id"])
+    return reduce(DataFrame.union, finished, best).toDF("user_id", "position", "item_id", "prediction")
 
 
 def similar_books(model: FactorModel, k: int = 10) -> DataFrame:
@@ -94,18 +100,37 @@ def similar_books(model: FactorModel, k: int = 10) -> DataFrame:
     return _listed(found).toDF("item_id", "position", "other_item_id", "cosine")
 
 
-def _blocks_by_length(books: DataFrame, rank: int) -> DataFrame:
-    """``(cell, id, vector)``, where the cells are blocks of equal size from the longest vectors down."""
-    ranked = with_position(books.selectExpr("item_id AS id", "factors AS vector"), [norm("vector", rank).desc(), "id"])
-    return materialize(ranked.selectExpr(f"(position - 1) div {BOOKS_PER_BLOCK} AS cell", "id", "vector"))
+@dataclass(frozen=True)
+class _Cloud:
+    """The ``centre`` of some vectors, and a matrix whose columns are their ``axes``, scaled by their spread."""
+
+    centre: np.ndarray
+    axes: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, rank: int) -> "_Cloud":
+        means = [f"avg(vector[{i}])" for i in range(rank)]
+        means += [f"avg(vector[{i}] * vector[{j}])" for i in range(rank) for j in range(rank)]
+        moments = np.nan_to_num(np.array(rows.selectExpr(*means).first(), dtype=float))
+        centre = moments[:rank]
+        variances, directions = np.linalg.eigh(moments[rank:].reshape(rank, rank) - np.outer(centre, centre))
+        return cls(centre, directions * np.sqrt(np.maximum(variances, _LEAST_VARIANCE)))
+
+    def distance(self) -> Column:
+        """How far ``vector`` lies from the centre, measured along the axes: its Mahalanobis distance."""
+        return mapped_norm("vector", np.linalg.inv(self.axes), self.centre)
+
+    def best_score(self, distance: float) -> Column:
+        """The greatest dot product of ``vector`` with any point within ``distance``."""
+        at_centre = sum(F.col("vector")[slot] * value for slot, value in enumerate(self.centre.tolist()))
+        return at_centre + distance * mapped_norm("vector", self.axes.T, np.zeros_like(self.centre))
 
 
-def _with_last_block(readers: DataFrame, to_beat: DataFrame, tiers: list[Row], rank: int) -> DataFrame:
-    """The readers for whom some later block could beat their ``score``, with the last such block."""
-    length, score = norm("vector", rank) * _ROUNDING_MARGIN, F.col("score")
-    ends = (F.when(F.isnull(score) | (length * longest >= score), 2 * first - 1) for first, longest in tiers)
-    last_block = F.array_max(F.array(*ends)).cast("bigint").alias("last_block")
-    return readers.join(to_beat, "id", "left").select("id", "vector", last_block).dropna(subset="last_block")
+def _later_tiers(books: DataFrame) -> list[tuple[int, int, float]]:
+    """The first block, last block and greatest distance of blocks 1-7, 8-15, 16-31 and so on: a few dozen at most."""
+    tier = F.length(F.bin(F.greatest("cell", F.lit(7))))
+    tiers = books.where(F.col("cell") > 0).groupBy(tier).agg(F.min("cell"), F.max("cell"), F.max("distance"))
+    return sorted(row[1:] for row in tiers.collect())
 
 
 def _directions(books: DataFrame, rank: int) -> DataFrame:
@@ -123,7 +148,7 @@ def _directions(books: DataFrame, rank: int) -> DataFrame:
     return with_unit_length(units.withColumn("shifted", F.array(*shifted)), "shifted").drop("scale")
 
 
-def _search_own_cells(probes: DataFrame, targets: DataFrame, k: int, rank: int, shards: Column) -> DataFrame:
+def _search_own_cells(probes: DataFrame, targets: DataFrame, k: int, rank: int, shards: int) -> DataFrame:
     """``_search`` where a probe visits each of its few ``cells`` and a target lies in the first of its own."""
     visits = probes.select(F.explode("cells").alias("cell"), "id", "vector", "excluded")
     found = _search(visits, targets.selectExpr("cells[0] AS cell", "id", "vector"), k, rank, shards)
@@ -131,7 +156,7 @@ def _search_own_cells(probes: DataFrame, targets: DataFrame, k: int, rank: int,
     return found.groupBy("id").agg(best.alias("matches"))
 
 
-def _search(probes: DataFrame, targets: DataFrame, k: int, rank: int, shards: Column) -> DataFrame:
+def _search(probes: DataFrame, targets: DataFrame, k: int, rank: int, shards: int) -> DataFrame:
     """``(id, matches)``: the best ``k`` targets in the cell of each probe, best first.
 
     The probes of a cell are dealt to ``shards`` tiles, and each tile gets a copy of the cell's targets.
@@ -140,8 +165,8 @@ def _search(probes: DataFrame, targets: DataFrame, k: int, rank: int, shards: Co
     def search_tile(tile_probes: pa.Table, tile_targets: pa.Table) -> pa.Table:
         return best_dot_products(tile_probes, tile_targets, k, rank)
 
-    probes = probes.withColumn("shard", F.pmod(F.hash("id"), shards))
-    targets = targets.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    probes = probes.withColumn("shard", F.pmod(F.hash("id"), F.lit(shards)))
+    targets = targets.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     # Both sides may stem from one table, and a cogroup needs their columns to be distinct.
     targets = targets.toDF(*targets.columns)
     tiles = probes.groupBy("cell", "shard").cogroup(targets.groupBy("cell", "shard"))
@@ -153,5 +178,5 @@ def _listed(found: DataFrame) -> DataFrame:
     return found.select("id", F.posexplode("matches")).selectExpr("id", "pos + 1 AS position", "col.match", "col.score")
 
 
-def _shards(probes_per_cell: float) -> Column:
-    return F.lit(max(1, math.ceil(probes_per_cell / PROBES_PER_TILE)))
+def _shards(probes_per_cell: float) -> int:
+    return max(1, math.ceil(probes_per_cell / PROBES_PER_TILE))

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfwatch.sources.layout import waves
+
 T = TypeVar("T")
 
 # How many independent Spark actions one job submits at a time.
@@ -30,8 +32,7 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], over:
     Training is a chain of short stages that leaves cores idle in between; other fits fill those gaps. Each
     also caches its own copy of the data, so the larger the scan that they run ``over``, the fewer run at once.
     """
-    waves = 1 if over is None else over.rdd.getNumPartitions() / spark.sparkContext.defaultParallelism
-    pool = ThreadPoolExecutor(math.ceil(CONCURRENT_ACTIONS / max(1, waves)))
+    pool = ThreadPoolExecutor(CONCURRENT_ACTIONS if over is None else math.ceil(CONCURRENT_ACTIONS / waves(over)))
     try:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -5,17 +5,28 @@ import math
 from pyspark.sql import DataFrame
 
 
+def tasks(scan: DataFrame) -> int:
+    """The number of tasks in which Spark reads a scan; at least 1."""
+    return max(1, scan.rdd.getNumPartitions())
+
+
+def cores(scan: DataFrame) -> int:
+    return scan.sparkSession.sparkContext.defaultParallelism
+
+
+def waves(scan: DataFrame) -> int:
+    """How many times over the tasks of a scan fill the cluster."""
+    return math.ceil(tasks(scan) / cores(scan))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal out a scan that would leave most cores idle, ahead of costly work on each row.
 
     Spark sizes tasks by compressed bytes. An input large enough to occupy the cluster is left as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 4 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores(scan), key) if 4 * tasks(scan) <= cores(scan) else scan
 
 
 def repeatable_layout(scan: DataFrame, row_id: str) -> DataFrame:
     """Deal and order rows by their id. Trees sample rows by position, so the files would change the model."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    waves = max(1, math.ceil(scan.rdd.getNumPartitions() / cores))
-    return scan.repartition(cores * waves, row_id).sortWithinPartitions(row_id)
+    return scan.repartition(cores(scan) * waves(scan), row_id).sortWithinPartitions(row_id)

@@ -97,6 +97,7 @@ def test_site_lines(spark):
         f" -.5e1\t{THIRTY[1:]},1": (1.0, [-5.0] + [1.0] * 29),
         **{f"{THIRTY},{token}": "bad_class" for token in ("0", "1.0", " 1", "+1", "")},
         **{f"{number}{THIRTY[1:]},0": "bad_number" for number in ("?", "", "NaN", "1e999", "1d", "0x1p0", '"1"')},
+        **{f"{number}{THIRTY[1:]},1": "bad_number" for number in ("1e", "e1", "+-1", "1 1", ".", "1.2.3", "\x011")},
         THIRTY: "too_few_fields",
     }
     assert outcomes(spark, ingest.SITE_LINES, expected) == expected
