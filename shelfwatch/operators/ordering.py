@@ -40,6 +40,7 @@ def running_totals(rows: DataFrame, order: Order, totals: dict[str, Column], by:
     ranges of its group hold. The ranges are written down because their borders come from a sample.
     """
     ranges = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    # This window runs over the ranges' totals, one row per range and group, and not over their rows.
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     place = F.struct(*by, "_range").alias("_place")
     carried = (

@@ -51,7 +51,7 @@ class VerdictAccuracy(StreamJob):
 
 
 class PredictionErrors(StreamJob):
-    """Each recommender's daily error against the ratings that follow a prediction within ``hours``.
+    """Each recommender's daily error against the ratings that follow its predictions, by default within a week.
 
     Start it with a stream of predictions and a stream of rating events. Either partner may come first and
     arbitrarily late, which a stream-stream join allows only by keeping every row in its state. Here both go
@@ -83,21 +83,24 @@ class PredictionErrors(StreamJob):
         if self._log.has(batch):
             return
         new = materialize(rows.groupBy(*rows.columns).count())
-        time = F.col("time")
-        spans = F.explode(F.sequence(_floor(time - self._reach, _LOG_SPAN), _floor(time + self._reach, _LOG_SPAN)))
-        nearby = self._log.read([str(span) for (span,) in new.select(spans).distinct().collect()])
-        together = new.withColumn("is_new", F.lit(True)).unionByName(nearby.withColumn("is_new", F.lit(False)))
-        can_match = F.bool_or("is_new") & F.count("model_name").between(1, F.count("*") - 1)
-        pairs = together.groupBy(*PAIR).agg(can_match.alias("can_match")).where("can_match").select(*PAIR)
-        together = together.join(materialize(pairs), list(PAIR), "left_semi")
         # The errors go first, as they need the log from before this batch; the log marks the batch as done.
-        self._errors.add(self._new_matches(together), batch)
+        self._errors.add(self._new_matches(self._with_partners(new)), batch)
         self._log.add(new, batch)
 
     def result(self) -> DataFrame:
         error = F.sqrt(F.col("squared_errors") / F.col("n"))
         return self._errors.read().select("model_name", "day", "n", error.alias("rmse"))
 
+    def _with_partners(self, new: DataFrame) -> DataFrame:
+        """The new rows and the logged ones within reach, of the pairs that have a prediction and a rating."""
+        earliest, latest = (_floor(F.col("time") + step, _LOG_SPAN) for step in (-self._reach, self._reach))
+        spans = new.select(F.explode(F.sequence(earliest, latest))).distinct().collect()
+        logged = self._log.read([str(span) for (span,) in spans])
+        rows = new.withColumn("is_new", F.lit(True)).unionByName(logged.withColumn("is_new", F.lit(False)))
+        can_match = F.bool_or("is_new") & F.bool_or(F.isnull("model_name")) & F.bool_or(F.isnotnull("model_name"))
+        pairs = rows.groupBy(*PAIR).agg(can_match.alias("can_match")).where("can_match").select(*PAIR)
+        return rows.join(materialize(pairs), list(PAIR), "left_semi")
+
     def _new_matches(self, rows: DataFrame) -> DataFrame:
         """The number and the squared errors of the matches with a new partner, without listing any match.
 
@@ -117,6 +120,7 @@ class PredictionErrors(StreamJob):
         }
         placed = rows.select("*", F.inline(F.array(tail, head)))
         running = running_totals_by_key(placed, ["place", is_rating.desc()], totals, by=[*PAIR, "part", "period"])
+        # An old prediction has already met the old ratings.
         n, points, squares = (
             F.when(F.col("is_new"), F.col(f"any_{name}")).otherwise(F.col(f"new_{name}")) for name in powers
         )

@@ -108,9 +108,11 @@ def test_a_rating_waits_for_its_partner_and_counts_once_after_a_stop(spark, tmp_
         events = [(0, *rating, None, datetime(2025, 1, 1)) for rating in ratings]
         pq.write_table(arrow_table("rating_events", events), tmp_path / "feed" / f"{name}.parquet")
 
+    def job():
+        return RefreshFactors(spark, f"{tmp_path}/output", model, small_table(spark, [(1, 1, 6)], RATINGS))
+
     def catch_up():
-        job = RefreshFactors(spark, f"{tmp_path}/output", model, small_table(spark, [(1, 1, 6)], RATINGS))
-        return job.catch_up(read_stream(spark, "rating_events", f"{tmp_path}/feed"))
+        return job().catch_up(read_stream(spark, "rating_events", f"{tmp_path}/feed"))
 
     # Reader 2 is new and rates the known book 1 and the new book 2.
     deliver("first", (1, 2, 8), (2, 2, 4))
@@ -120,13 +122,15 @@ def test_a_rating_waits_for_its_partner_and_counts_once_after_a_stop(spark, tmp_
     deliver("second")
     with stop_at_commit(2), pytest.raises(StreamingQueryException, match="Stop"):
         catch_up()
+    new_book = 4 * reader / (reader**2 + 0.1)
     expected = [
         ("item", 1, 2, True, [(6 * 3 + 8 * reader) / (3**2 + reader**2 + 0.2)]),
-        ("item", 2, 1, True, [4 * reader / (reader**2 + 0.1)]),
+        ("item", 2, 1, True, [new_book]),
         unchanged,
         ("user", 2, 1, True, [reader]),
     ]
     assert_same_rows(catch_up(), expected)
+    assert_same_rows(job().model().predict(small_table(spark, [(2, 1, 0)], RATINGS)), [(2, 1, 0, 3 * new_book)])
 
 
 @pytest.mark.parametrize("n_files", [1, 7])
