@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the session's time zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -32,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir(pytestconfig) -> str:
     """Sample tables with enough signal for models to learn: by default 25,000 ratings and 5,000 sites."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("sample"))
 
 
