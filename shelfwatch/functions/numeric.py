@@ -29,11 +29,11 @@ def norm(values: str, width: int) -> Column:
     return F.sqrt(dot(values, values, width))
 
 
-def mapped_norm(values: str, matrix: Iterable[Iterable[float]], origin: Sequence[float]) -> Column:
-    """The length of a fixed matrix times the difference between an array column and ``origin``."""
+def mapped(values: str, matrix: Iterable[Iterable[float]], origin: Sequence[float]) -> Column:
+    """A fixed matrix times the difference between an array column and ``origin``."""
     offsets = [f"(get(`{values}`, {slot}) - {float(at)!r}D)" for slot, at in enumerate(origin)]
     rows = (" + ".join(f"{float(weight)!r}D * {offset}" for weight, offset in zip(row, offsets)) for row in matrix)
-    return F.sqrt(F.expr(" + ".join(f"pow({row}, 2)" for row in rows)))
+    return F.expr(f"array({', '.join(rows)})")
 
 
 def squared_distance(values: str, point: Iterable[float]) -> Column:

@@ -8,17 +8,23 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.numeric import total
 from shelfwatch.functions.tiles import reader_overlaps
-from shelfwatch.operators.ordering import top_k
+from shelfwatch.operators.ordering import running_totals_by_key, top_k
 from shelfwatch.operators.ratings import MIN_SUPPORT, PAIR, filter_min_support, item_rating_stats
-from shelfwatch.operators.skew import HotKeys, value_for_key
+from shelfwatch.operators.skew import HotKeys
+from shelfwatch.session import concurrently
 from shelfwatch.sources.layout import cores
 from shelfwatch.sources.scratch import materialize
 
-# A reader of more books than this is avid; the most avid get one bit each in a 64-bit mark on their books.
+# A reader of more books than this is avid.
 AVID_BOOKS = 2_000
-MARK_BITS = 63
 # A tile is sized so that its books meet other books on their readers' shelves about this often.
 MEETINGS_PER_TILE = 16_000_000
+# The partners are cut into slices, so that a tile gets no more than about this much of any one shelf.
+BOOKS_PER_SLICE = 100_000
+
+_BOOKS = ["item_id", "other_item_id"]
+# Bounds are loosened by this share, which covers rounding.
+_ROUNDING = 1e-9
 
 
 def co_rated_books(ratings: DataFrame, k: int = 10, more_than: int = MIN_SUPPORT) -> DataFrame:
@@ -27,79 +33,93 @@ def co_rated_books(ratings: DataFrame, k: int = 10, more_than: int = MIN_SUPPORT
     Pairs of books are not listed reader by reader. Books are dealt to tiles, a tile gets the shelves of its
     books' readers, and it counts and ranks on the spot.
 
-    One avid reader would still make every book a partner of every other. So such readers only leave a
-    mark on their books, which corrects the counts of partners found through others. A book is done if its
-    ``k``-th partner beats all that marks alone could achieve; the rest are ranked again with every shelf.
+    An avid reader's shelf would still cost its square. So partners are first sought through the other readers, which
+    gives each book a floor: an index that ``k`` partners reach. A better partner must then be of similar size, and must
+    share more than just the book's most avid readers. Their shelves are passed over in the second search, and they are
+    counted only for the few candidates that could still reach the floor.
     """
     hot = HotKeys.find(ratings, *PAIR)
     supported = filter_min_support(item_rating_stats(ratings), more_than).select("item_id")
     pairs = materialize(hot.join(ratings.select(*PAIR), supported, "item_id").distinct())
-    avid = _avid_readers(pairs)
-    mark = F.coalesce(value_for_key("user_id", {user: 1 << bit for bit, user in enumerate(avid)}), F.lit(0))
-    books = materialize(pairs.groupBy("item_id").agg(F.count("*").alias("readers"), F.bit_or(mark).alias("marks")))
-    reads = hot.join(pairs, books, "item_id")
-    ordinary = materialize(reads.where(mark == 0))
-    ranked = _rank_partners(ordinary, ordinary, k, hot)
-    if not avid:
-        return ranked
-    ranked = materialize(ranked)
-    unsure = materialize(_open_to_marks(books, ranked.where(F.col("position") == k)))
-    if unsure.isEmpty():
-        return ranked
-    unmarked = reads.withColumn("marks", F.lit(0).cast("bigint"))
-    redone = _rank_partners(materialize(hot.join(unmarked, unsure, "item_id")), unmarked, k, hot)
-    return ranked.join(unsure, "item_id", "left_anti").unionByName(redone)
-
-
-def _avid_readers(pairs: DataFrame) -> list[int]:
-    avid = pairs.groupBy("user_id").count().where(F.col("count") > AVID_BOOKS)
-    return [row.user_id for row in avid.orderBy(F.desc("count"), "user_id").take(MARK_BITS)]
-
-
-def _open_to_marks(books: DataFrame, last_partners: DataFrame) -> DataFrame:
-    """The books whose last listed partner could be matched by a book that shares only avid readers with them."""
-    marked, fewest_readers = F.bit_count("marks"), books.agg(F.min("readers")).scalar()
-    at_best = marked / (F.col("readers") + F.greatest(fewest_readers, marked) - marked)
-    is_open = (marked > 0) & (F.isnull("jaccard") | (F.col("jaccard") <= at_best))
-    return books.join(last_partners, "item_id", "left").where(is_open).select("item_id")
-
-
-def _rank_partners(reads: DataFrame, shelved: DataFrame, k: int, hot: HotKeys) -> DataFrame:
-    """The best partners in ``shelved`` for the books in ``reads``; both are ``(item_id, user_id, readers, marks)``.
+    books, readers = (pairs.groupBy(key).agg(F.count("*").alias(name)) for key, name in zip(PAIR, ("readers", "shelf")))
+    reads = materialize(hot.join(hot.join(pairs, books, "item_id"), readers, "user_id"))
+    avid, ordinary = reads.where(F.col("shelf") > AVID_BOOKS), reads.where(F.col("shelf") <= AVID_BOOKS)
+
+    unbounded = ordinary.withColumns({"floor": F.lit(0.0), "passed_over": F.lit(0)})
+    searches = [lambda: _best(_overlaps(unbounded, ordinary, k, hot), k), avid.isEmpty]
+    first, is_complete = concurrently(ratings.sparkSession, searches)
+    if is_complete:
+        return _listed(first)
+
+    first = materialize(_best(_with_readers(materialize(first), avid, avid), k))
+    bounds = materialize(_bounds(avid, first.where(F.col("position") == k), books.agg(F.min("readers")).first()[0]))
+    ranked = running_totals_by_key(avid, [F.desc("shelf"), "user_id"], {"avidity": F.lit(1)}, by=["item_id"])
+    again = materialize(hot.join(ranked.unionByName(ordinary, allowMissingColumns=True), bounds, "item_id"))
+    is_passed_over = F.coalesce(F.col("avidity") <= F.col("passed_over"), F.lit(False))
+    at_most = F.col("n_common") + F.col("passed_over")
+    found = _overlaps(again.where(~is_passed_over), reads, k, hot)
+    candidates = materialize(found.where(at_most >= F.col("floor") * (F.col("sizes") - at_most)))
+    second = _best(_with_readers(candidates, again.where(is_passed_over), avid), k)
+    return _listed(first.join(bounds, "item_id", "left_anti")).union(_listed(second))
+
+
+def _bounds(avid: DataFrame, last_partners: DataFrame, fewest_readers: int) -> DataFrame:
+    """For each book with an avid reader, its ``floor`` and how many of its most avid readers can be ``passed_over``.
+
+    That is half of the readers that a partner must share to reach the floor, so that the other half still tells
+    candidates from chance meetings.
+    """
+    books = avid.groupBy("item_id", "readers").count().join(last_partners.select("item_id", "jaccard"), "item_id", "left")
+    floor, readers = F.coalesce("jaccard", F.lit(0.0)) * (1 - _ROUNDING), F.col("readers")
+    must_share = F.ceil(F.greatest(floor * readers, floor * (readers + fewest_readers) / (1 + floor)))
+    return books.select("item_id", floor.alias("floor"), F.least("count", F.floor(must_share / 2)).alias("passed_over"))
+
+
+def _with_readers(candidates: DataFrame, uncounted: DataFrame, avid: DataFrame) -> DataFrame:
+    """Add to ``n_common`` those of each book's ``uncounted`` avid readers who have the other book too."""
+    asked = candidates.select(*_BOOKS).join(uncounted.select(*PAIR), "item_id")
+    shared = asked.join(avid.selectExpr("item_id AS other_item_id", "user_id"), ["other_item_id", "user_id"])
+    counted = candidates.join(shared.groupBy(*_BOOKS).count(), _BOOKS, "left")
+    return counted.select(*_BOOKS, "sizes", (F.col("n_common") + F.coalesce("count", F.lit(0))).alias("n_common"))
+
+
+def _best(overlaps: DataFrame, k: int) -> DataFrame:
+    scored = overlaps.withColumn("jaccard", F.col("n_common") / (F.col("sizes") - F.col("n_common")))
+    return top_k(scored, [F.desc("jaccard"), "other_item_id"], k, by=["item_id"])
+
+
+def _listed(best: DataFrame) -> DataFrame:
+    return best.select("item_id", "position", "other_item_id", "n_common", "jaccard")
+
+
+def _overlaps(reads: DataFrame, shelved: DataFrame, k: int, hot: HotKeys) -> DataFrame:
+    """The readers in ``reads`` that each book has in common with those books of ``shelved`` that may be its best.
 
     A book with more readers than fit in a tile is split by reader, and its partial counts are added up here.
     """
-    n_tiles, parts = _plan_tiles(reads, shelved)
-    tile = F.pmod(F.hash("item_id") + F.pmod(F.xxhash64("user_id"), parts), F.lit(n_tiles))
-    tiled = reads.withColumns({"tile": tile.cast("int"), "whole": parts == 1})
-    # A hot reader's shelf is kept in pieces, so that no list grows with the data.
-    shelves = shelved.groupBy("user_id", hot.piece("user_id", "item_id").alias("piece")).agg(
-        F.collect_list(F.struct("item_id", "readers", "marks")).alias("books")
+    n_reads, n_meetings, longest_shelf = reads.agg(F.count("*"), total("shelf"), F.max("shelf")).first()
+    n_slices = math.ceil((longest_shelf or 1) / BOOKS_PER_SLICE)
+    n_rows = math.ceil(max(n_meetings / MEETINGS_PER_TILE, cores(reads)) / n_slices)
+    parts = F.ceil(F.col("readers") * n_rows / max(1, n_reads))
+    row = F.pmod(F.hash("item_id") + F.pmod(F.xxhash64("user_id"), parts), F.lit(n_rows))
+    placed = reads.select(*PAIR, "readers", "floor", "passed_over", row.alias("row"), (parts == 1).alias("whole"))
+    shelves = shelved.groupBy("user_id", F.pmod(F.xxhash64("item_id"), F.lit(n_slices)).alias("slice")).agg(
+        F.collect_list(F.struct("item_id", "readers")).alias("books")
     )
-    wanted = hot.join(tiled.select("user_id", "tile").distinct(), shelves.select("user_id", "books"), "user_id")
+    wanted = hot.join(placed.select("user_id", "row").distinct(), shelves, "user_id")
 
-    def by_tile(rows: DataFrame):
-        return rows.toDF(*rows.columns).repartitionById(n_tiles, "tile").groupBy("tile")
+    def by_tile(rows: DataFrame, slices: Column):
+        tiled = rows.withColumn("slice", slices).withColumn("tile", F.expr(f"int(row * {n_slices} + slice)"))
+        return tiled.toDF(*tiled.columns).drop("row", "slice").repartitionById(n_rows * n_slices, "tile").groupBy("tile")
 
     def count_tile(tile_reads: pa.Table, tile_shelves: pa.Table) -> pa.Table:
         return reader_overlaps(tile_reads, tile_shelves, k)
 
-    overlaps = (
-        by_tile(tiled)
-        .cogroup(by_tile(wanted))
-        .applyInArrow(count_tile, "item_id bigint, other_item_id bigint, counted bigint, marked bigint, sizes bigint")
-        .groupBy("item_id", "other_item_id", "marked", "sizes")
-        .agg((F.sum("counted") + F.col("marked")).alias("n_common"))
-        .withColumn("jaccard", F.col("n_common") / (F.col("sizes") - F.col("n_common")))
+    schema = "item_id bigint, other_item_id bigint, sizes bigint, floor double, passed_over bigint, counted bigint"
+    return (
+        by_tile(placed, F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))))
+        .cogroup(by_tile(wanted, F.col("slice")))
+        .applyInArrow(count_tile, schema)
+        .groupBy(*_BOOKS, "sizes", "floor", "passed_over")
+        .agg(F.sum("counted").alias("n_common"))
     )
-    best = top_k(overlaps, [F.desc("jaccard"), "other_item_id"], k, by=["item_id"])
-    return best.select("item_id", "position", "other_item_id", "n_common", "jaccard")
-
-
-def _plan_tiles(reads: DataFrame, shelved: DataFrame) -> tuple[int, Column]:
-    """The number of tiles, and the number of parts in which each book is dealt to them."""
-    shelf_sizes = shelved.groupBy("user_id").agg(F.count("*").alias("shelf_size"))
-    readers = reads.groupBy("user_id").agg(F.count("*").alias("reads")).join(shelf_sizes, "user_id")
-    n_reads, n_meetings = readers.agg(total("reads"), total(F.col("reads") * F.col("shelf_size"))).first()
-    n_tiles = max(math.ceil(n_meetings / MEETINGS_PER_TILE), cores(reads))
-    return n_tiles, F.ceil(F.col("readers") * n_tiles / max(1, n_reads))

@@ -1,77 +1,27 @@
-"""Searches over factor vectors that avoid comparing every vector with every other.
+"""Nearest neighbours among factor vectors, without comparing every vector with every other.
 
-Both searches put target vectors into cells and send each probe to the cells worth visiting.
+Target vectors are put into cells, and each probe is sent to the cells worth visiting.
 """
 
 import math
-from dataclasses import dataclass
-from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.hashing import uniform_hash
-from shelfwatch.functions.numeric import mapped_norm, norm, ratio_or_zero
+from shelfwatch.functions.numeric import norm, ratio_or_zero
 from shelfwatch.functions.tiles import best_dot_products
 from shelfwatch.operators.factor_model import FactorModel
-from shelfwatch.operators.ordering import top_k, with_position
-from shelfwatch.operators.ratings import ITEM, MIN_SUPPORT, PAIR, USER
-from shelfwatch.operators.skew import HotKeys
-from shelfwatch.session import concurrently
+from shelfwatch.operators.ratings import ITEM
 from shelfwatch.sources.scratch import checkpointed, materialize
 
 PROBES_PER_TILE = 10_000
-BOOKS_PER_BLOCK = 4_096
 BOOKS_PER_CELL = 256
 MAX_SUBCELLS = 1_024
 
 # Far below any difference between cosines that matters, and far above rounding error.
 _SHIFT = 1e-4
-# Keeps the axes of vectors that lie in a plane invertible; any such axes give a valid bound.
-_LEAST_VARIANCE = 1e-6
-
-
-def recommend_books(model: FactorModel, ratings: DataFrame, k: int = 10, more_than: int = MIN_SUPPORT) -> DataFrame:
-    """``(user_id, position, item_id, prediction)``: each reader's best well-supported unrated books, exactly.
-
-    Only a book far from the average book can be anyone's favourite. So books are cut into blocks from the
-    outside in, and readers go through them in tiers of growing size. A reader stops as soon as no book
-    further in could beat their ``k``-th best. ``model`` must carry its supports.
-    """
-    rank, block = model.settings.rank, F.col("cell")
-    books = model.side(ITEM).where(F.col("n_ratings") > more_than).selectExpr("item_id AS id", "factors AS vector")
-    profiles = [lambda: _Cloud.of(books, rank), lambda: HotKeys.find(ratings, "item_id")]
-    cloud, hot = concurrently(ratings.sparkSession, profiles)
-    books = with_position(books.withColumn("distance", cloud.distance()), [F.desc("distance"), "id"])
-    books = materialize(books.withColumn("cell", F.expr(f"int((position - 1) div {BOOKS_PER_BLOCK})")))
-
-    def search(readers: DataFrame, n_readers: int, first: int, last: int) -> DataFrame:
-        tier = books.where(block.between(first, last)).select("cell", "id", "vector")
-        # A list of rated books is at most as long as a block.
-        rated = (
-            hot.join(ratings.select(*PAIR), tier.selectExpr("id AS item_id", "cell"), "item_id")
-            .groupBy(F.col("user_id").alias("id"), "cell")
-            .agg(F.collect_set("item_id").alias("excluded"))
-        )
-        visits = readers.withColumn("cell", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        return _listed(_search(visits.join(rated, ["id", "cell"], "left"), tier, k, rank, _shards(n_readers)))
-
-    readers = model.side(USER).selectExpr("user_id AS id", "factors AS vector")
-    best, finished = search(readers, readers.count(), 0, 0), []
-    for first, last, distance in _later_tiers(books):
-        best = materialize(best)
-        last_listed = best.where(F.col("position") == k).selectExpr("id", "score AS floor")
-        may_gain = F.isnull("floor") | (cloud.best_score(distance) > F.col("floor"))
-        readers = materialize(readers.drop("floor").join(last_listed, "id", "left").where(may_gain))
-        n_readers = readers.count()
-        if not n_readers:
-            break
-        finished.append(best.join(readers, "id", "left_anti"))
-        contenders = best.join(readers, "id", "left_semi").union(search(readers, n_readers, first, last))
-        best = top_k(contenders, [F.desc("score"), "match"], k, by=["id"])
-    return reduce(DataFrame.union, finished, best).toDF("user_id", "position", "item_id", "prediction")
 
 
 def similar_books(model: FactorModel, k: int = 10) -> DataFrame:
@@ -87,50 +37,45 @@ def similar_books(model: FactorModel, k: int = 10) -> DataFrame:
     n_books, lowest_draw = books.agg(F.count("*"), F.min(draw)).first()
     n_leaders = max(2.0, n_books / BOOKS_PER_CELL)
     levels = math.ceil(math.log(n_leaders, MAX_SUBCELLS))
-    placed, shards = books.withColumn("cells", F.array(F.lit(0).cast("bigint"))), _shards(n_books)
+    placed, shards = books.withColumn("cells", F.array(F.lit(0).cast("bigint"))), shard_count(n_books)
     for level in range(1, levels + 1):
         n_cells = n_leaders ** (level / levels)
         leads = draw <= F.greatest(F.lit(n_cells / max(1, n_books)), F.lit(lowest_draw))
         routed = placed.selectExpr("id", "cells", "shifted AS vector", "CAST(array() AS array<bigint>) AS excluded")
         leaders = _search_own_cells(routed, routed.where(leads), k + 1, rank, shards)
         placed = materialize(books.join(leaders.selectExpr("id", "matches.match AS cells"), "id"))
-        shards = _shards(n_books * min(1.0, (k + 1) / n_cells))
+        shards = shard_count(n_books * min(1.0, (k + 1) / n_cells))
     exact = placed.selectExpr("id", "cells", "unit AS vector", "array(id) AS excluded")
     found = _search_own_cells(exact, exact, k, rank, shards)
-    return _listed(found).toDF("item_id", "position", "other_item_id", "cosine")
+    return listed_matches(found).toDF("item_id", "position", "other_item_id", "cosine")
 
 
-@dataclass(frozen=True)
-class _Cloud:
-    """The ``centre`` of some vectors, and a matrix whose columns are their ``axes``, scaled by their spread."""
+def search_cells(
+    probes: DataFrame, targets: DataFrame, k: int, rank: int, shards: Column, by: str = "cell", search=best_dot_products
+) -> DataFrame:
+    """``(id, matches)``: for each probe, the best ``k`` targets that share its value of ``by``.
 
-    centre: np.ndarray
-    axes: np.ndarray
+    The probes with one such value are dealt to ``shards`` tiles, and each tile gets a copy of their targets.
+    """
 
-    @classmethod
-    def of(cls, rows: DataFrame, rank: int) -> "_Cloud":
-        means = [f"avg(vector[{i}])" for i in range(rank)]
-        means += [f"avg(vector[{i}] * vector[{j}])" for i in range(rank) for j in range(rank)]
-        moments = np.nan_to_num(np.array(rows.selectExpr(*means).first(), dtype=float))
-        centre = moments[:rank]
-        variances, directions = np.linalg.eigh(moments[rank:].reshape(rank, rank) - np.outer(centre, centre))
-        return cls(centre, directions * np.sqrt(np.maximum(variances, _LEAST_VARIANCE)))
+    def search_tile(tile_probes: pa.Table, tile_targets: pa.Table) -> pa.Table:
+        return search(tile_probes, tile_targets, k, rank)
 
-    def distance(self) -> Column:
-        """How far ``vector`` lies from the centre, measured along the axes: its Mahalanobis distance."""
-        return mapped_norm("vector", np.linalg.inv(self.axes), self.centre)
+    probes = probes.withColumn("shard", F.pmod(F.hash("id"), shards))
+    targets = targets.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    # Both sides may stem from one table, and a cogroup needs their columns to be distinct.
+    targets = targets.toDF(*targets.columns)
+    tiles = probes.groupBy(by, "shard").cogroup(targets.groupBy(by, "shard"))
+    return tiles.applyInArrow(search_tile, "id bigint, matches array<struct<score: double, match: bigint>>")
 
-    def best_score(self, distance: float) -> Column:
-        """The greatest dot product of ``vector`` with any point within ``distance``."""
-        at_centre = sum(F.col("vector")[slot] * value for slot, value in enumerate(self.centre.tolist()))
-        return at_centre + distance * mapped_norm("vector", self.axes.T, np.zeros_like(self.centre))
 
+def listed_matches(found: DataFrame) -> DataFrame:
+    """``(id, position, match, score)`` from lists of matches."""
+    return found.select("id", F.posexplode("matches")).selectExpr("id", "pos + 1 AS position", "col.match", "col.score")
 
-def _later_tiers(books: DataFrame) -> list[tuple[int, int, float]]:
-    """The first block, last block and greatest distance of blocks 1-7, 8-15, 16-31 and so on: a few dozen at most."""
-    tier = F.length(F.bin(F.greatest("cell", F.lit(7))))
-    tiers = books.where(F.col("cell") > 0).groupBy(tier).agg(F.min("cell"), F.max("cell"), F.max("distance"))
-    return sorted(row[1:] for row in tiers.collect())
+
+def shard_count(probes_per_cell: float) -> int:
+    return max(1, math.ceil(probes_per_cell / PROBES_PER_TILE))
 
 
 def _directions(books: DataFrame, rank: int) -> DataFrame:
@@ -149,34 +94,8 @@ def _directions(books: DataFrame, rank: int) -> DataFrame:
 
 
 def _search_own_cells(probes: DataFrame, targets: DataFrame, k: int, rank: int, shards: int) -> DataFrame:
-    """``_search`` where a probe visits each of its few ``cells`` and a target lies in the first of its own."""
+    """``search_cells`` where a probe visits each of its few ``cells`` and a target lies in the first of its own."""
     visits = probes.select(F.explode("cells").alias("cell"), "id", "vector", "excluded")
-    found = _search(visits, targets.selectExpr("cells[0] AS cell", "id", "vector"), k, rank, shards)
+    found = search_cells(visits, targets.selectExpr("cells[0] AS cell", "id", "vector"), k, rank, F.lit(shards))
     best = F.slice(F.sort_array(F.flatten(F.collect_list("matches")), asc=False), 1, k)
     return found.groupBy("id").agg(best.alias("matches"))
-
-
-def _search(probes: DataFrame, targets: DataFrame, k: int, rank: int, shards: int) -> DataFrame:
-    """``(id, matches)``: the best ``k`` targets in the cell of each probe, best first.
-
-    The probes of a cell are dealt to ``shards`` tiles, and each tile gets a copy of the cell's targets.
-    """
-
-    def search_tile(tile_probes: pa.Table, tile_targets: pa.Table) -> pa.Table:
-        return best_dot_products(tile_probes, tile_targets, k, rank)
-
-    probes = probes.withColumn("shard", F.pmod(F.hash("id"), F.lit(shards)))
-    targets = targets.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    # Both sides may stem from one table, and a cogroup needs their columns to be distinct.
-    targets = targets.toDF(*targets.columns)
-    tiles = probes.groupBy("cell", "shard").cogroup(targets.groupBy("cell", "shard"))
-    return tiles.applyInArrow(search_tile, "id bigint, matches array<struct<score: double, match: bigint>>")
-
-
-def _listed(found: DataFrame) -> DataFrame:
-    """``(id, position, match, score)`` from lists of matches."""
-    return found.select("id", F.posexplode("matches")).selectExpr("id", "pos + 1 AS position", "col.match", "col.score")
-
-
-def _shards(probes_per_cell: float) -> int:
-    return max(1, math.ceil(probes_per_cell / PROBES_PER_TILE))

@@ -1,50 +1,56 @@
 """Joins and groupings that stay balanced when one key holds a large share of the rows."""
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.session import small_table
+from shelfwatch.sources.scratch import materialize
+
 # A key with more rows than this is hot, and is cut into pieces of about ROWS_PER_PIECE rows.
 HOT_ROWS = 100_000
 ROWS_PER_PIECE = 10_000
-MAX_PIECES = 65_536
-# Only this many of the hottest keys are cut; any other holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# More pieces than any shuffle has partitions would spread a key no further.
+MAX_PIECES = 1 << 22
+# Up to this many hot keys are broadcast. Any more are written to a table, which Spark joins as it sees fit.
+BROADCAST_KEYS = 10_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """For some integer columns of a table, the values with very many rows and their exact row counts.
+    """For some integer columns of a table, all values with very many rows, as a table ``(value, count)`` each.
 
     Finding them takes one aggregation, after which they serve any number of joins of that table or of
     tables derived from it. Null counts as a value. Results never depend on which keys are hot.
     """
 
-    counts: dict[str, dict[int | None, int]]
+    tables: dict[str, DataFrame]
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: str) -> "HotKeys":
-        hottest = (
-            rows.select(F.posexplode(F.array(*keys)).alias("column", "value"))
-            .groupBy("column", "value")
-            .count()
-            .where(F.col("count") > HOT_ROWS)
-            .orderBy(F.desc("count"), "column", "value")
-            .limit(MAX_HOT_KEYS * len(keys))
-        )
-        counts = {key: {} for key in keys}
-        for column, value, count in hottest.collect():
-            counts[keys[column]][value] = count
-        return cls(counts)
-
-    def __bool__(self) -> bool:
-        return any(self.counts.values())
-
-    def piece(self, key: str, *spread_by: Column | str) -> Column:
-        """The piece of its key that a row falls in, by a hash of ``spread_by``; 0 unless the key is hot."""
-        return F.pmod(F.xxhash64(*spread_by), self._pieces(key)) if self.counts[key] else F.lit(0)
+        values = rows.select(F.posexplode(F.array(*keys)).alias("column", "value"))
+        hot = values.groupBy("column", "value").count().where(F.col("count") > HOT_ROWS)
+        listed = hot.orderBy("column", "value").limit(BROADCAST_KEYS + 1).collect()
+        if not listed:
+            return cls({})
+        if len(listed) > BROADCAST_KEYS:
+            table, columns = materialize(hot), range(len(keys))
+        else:
+            table = F.broadcast(small_table(rows.sparkSession, listed, "column int, value bigint, count bigint"))
+            columns = {row.column for row in listed}
+        return cls({keys[column]: table.where(F.col("column") == column).drop("column") for column in columns})
+
+    def __contains__(self, key: str) -> bool:
+        return key in self.tables
+
+    def with_pieces(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """Add as ``name`` the number of pieces into which each row's key is to be cut; 1 unless it is hot."""
+        if key not in self:
+            return rows.withColumn(name, F.lit(1))
+        counted = rows.join(self.tables[key].toDF("_value", "_count"), F.col(key).eqNullSafe(F.col("_value")), "left")
+        pieces = F.least(F.ceil(F.coalesce("_count", F.lit(1)) / ROWS_PER_PIECE), F.lit(MAX_PIECES))
+        return counted.withColumn(name, pieces).drop("_value", "_count")
 
     def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of ``rows`` to a ``lookup`` with few rows per key.
@@ -52,29 +58,16 @@ class HotKeys:
         The rows of a hot key are spread over its pieces, and each piece gets a copy of the lookup rows.
         Adaptive execution alone would not do this: it leaves a join alone if one side is an aggregate.
         """
-        if not self.counts[key]:
+        if key not in self:
             return rows.join(lookup, key, how)
         # The partition number separates exact copies and, unlike a random salt, is the same on a retry.
-        spread = rows.withColumn("_piece", self.piece(key, F.spark_partition_id(), *rows.columns))
-        copies = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), self._pieces(key) - 1)))
-        return spread.join(copies, [key, "_piece"], how).drop("_piece")
-
-    def _pieces(self, key: str) -> Column:
-        pieces = {value: min(math.ceil(n / ROWS_PER_PIECE), MAX_PIECES) for value, n in self.counts[key].items()}
-        return F.coalesce(value_for_key(key, pieces), F.lit(1))
+        salted = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns))
+        spread = self.with_pieces(salted, key, "_piece").withColumn("_piece", F.pmod("_salt", "_piece"))
+        pieces = F.explode(F.sequence(F.lit(0), F.col("_piece") - 1))
+        copies = self.with_pieces(lookup, key, "_piece").withColumn("_piece", pieces)
+        return spread.join(copies, [key, "_piece"], how).drop("_piece", "_salt")
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """``HotKeys.join`` for a table that is joined only once and is cheap to read twice."""
     return HotKeys.find(rows, key).join(rows, lookup, key, how)
-
-
-def value_for_key(key: str, values: dict[int | None, int]) -> Column:
-    """The number that ``values`` lists for a row's key, or null."""
-    result = F.when(F.isnull(key), F.lit(values.get(None)).cast("bigint"))
-    listed = [value for value in values if value is not None]
-    if not listed:
-        return result
-    # A map literal is searched entry by entry, so a set test keeps all other rows away from it.
-    entries = F.expr("map(" + ", ".join(f"{value}L, {values[value]}L" for value in listed) + ")")
-    return result.when(F.col(key).isin(listed), entries[F.col(key)])
