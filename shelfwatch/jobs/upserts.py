@@ -1,14 +1,18 @@
-"""Stored tables that are brought up to date batch by batch. Replaying a batch never changes them."""
+"""Stored tables that are brought up to date batch by batch.
 
-from datetime import date
+A replay is known by its content and changes nothing. Any other input is merged, or refused with an error.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.partitions import month_of
+from shelfwatch.functions.partitions import hash_bucket, micros_of, month_of
 from shelfwatch.operators.ratings import PAIR, complete_ratings
-from shelfwatch.sources.scratch import scratch_folder
-from shelfwatch.sources.stored import StoredTable, newest, summed
+from shelfwatch.sources.scratch import materialize, scratch_folder, scratch_scope
+from shelfwatch.sources.stored import Combine, StoredTable, newest
 
 
 class CurrentRatings:
@@ -21,99 +25,139 @@ class CurrentRatings:
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "item_id bigint, user_id bigint, event_time timestamp_ntz, event_id bigint, rating int"
         combine = newest(list(PAIR), ["event_time", "event_id"], ["rating"])
-        self._table = StoredTable(spark, path, schema, combine=combine)
+        self._table = StoredTable(spark, path, schema, hash_bucket(*PAIR), combine)
 
-    def merge(self, events: DataFrame, batch: int) -> None:
-        """Merge rating events as batch number ``batch``. Batches may overlap and come in any order of time."""
+    def merge(self, events: DataFrame) -> None:
+        """Merge rating events. Batches may overlap, repeat and come in any order, since no event beats itself."""
         timed = complete_ratings(events).withColumn("event_time", F.coalesce("rated_at", "received_at"))
-        self._table.add(timed, batch)
+        self._table.add(timed, self._table.next_batch)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*PAIR, "rating", "event_id")
 
 
 class CurrentCatalogue:
-    """One row per book key: its latest title and line, its first line, and its number of entries."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = "item_id bigint, title string, line_id bigint, first_line_id bigint, n_entries bigint"
-        self._table = StoredTable(spark, path, schema, combine=self._latest)
+    """One row per book key: its latest title and line, its first line, and its number of entries.
 
-    def merge(self, entries: DataFrame) -> None:
-        """Merge the next delivery of entries ``(line_id, item_id, title)``.
+    Beside the books, and in the same commit, the table keeps each merged entry, by which it knows a replay.
+    """
 
-        Line ids rise in order of delivery, so a batch goes by its greatest one, and entries up to the last
-        batch's are replays, however the batches were cut.
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        line = "struct<delivery: bigint, line_id: bigint>"
+        schema = f"entry {line}, item_id bigint, title string, last {line}, first {line}, n_entries bigint"
+        figures = {"title": F.max_by("title", "last"), "last": F.max("last"), "first": F.min("first")}
+        aggregates = [*(figure.alias(name) for name, figure in figures.items()), F.sum("n_entries").alias("n_entries")]
+        partition = F.coalesce(F.concat(F.lit("delivery-"), "entry.delivery"), F.lit("books"))
+        self._table = StoredTable(spark, path, schema, partition, Combine(["entry", "item_id"], aggregates))
+
+    @scratch_scope()
+    def merge(self, entries: DataFrame, delivery: int = 0) -> None:
+        """Merge entries ``(line_id, item_id, title)``, in batches that are cut and ordered in any way.
+
+        An entry is named by its ``delivery`` and line, and the greatest is the latest. Where each delivery numbers its
+        lines anew, give it a higher number than those before. Another entry under a known name is refused.
         """
-        if self._table.last_batch is not None:
-            entries = entries.where(F.col("line_id") > self._table.last_batch)
-        last_line = entries.agg(F.max("line_id")).first()[0]
-        if last_line is not None:
-            self._table.add(entries.withColumns({"first_line_id": F.col("line_id"), "n_entries": F.lit(1)}), last_line)
+        line = F.struct(F.lit(delivery).cast("bigint").alias("delivery"), "line_id")
+        given = materialize(entries.select(line.alias("entry"), "item_id", "title").distinct())
+        merged = self._table.read([f"delivery-{delivery}"], keys=given.select("entry"))
+        content = F.struct("item_id", "title")
+        versions = given.withColumn("is_new", F.lit(True)).union(merged.select(*given.columns, F.lit(False)))
+        checks = F.bool_and("is_new").alias("is_new"), (F.min(content) != F.max(content)).alias("clashes")
+        compared = materialize(versions.groupBy("entry").agg(F.min(content).alias("content"), *checks))
+        clash, any_new = compared.agg(F.min(F.when(F.col("clashes"), F.col("entry.line_id"))), F.bool_or("is_new")).first()
+        if clash is not None:
+            raise ValueError(f"line {clash} of delivery {delivery} has two contents; a new delivery needs a new number")
+        if any_new:
+            for_entry_and_book = F.explode(F.array("entry", F.lit(None))).alias("entry")
+            ends = F.col("entry").alias("last"), F.col("entry").alias("first")
+            rows = compared.where("is_new").select(for_entry_and_book, "content.*", *ends, F.lit(1).alias("n_entries"))
+            self._table.add(rows, self._table.next_batch)
 
     def read(self) -> DataFrame:
-        return self._table.read()
-
-    @staticmethod
-    def _latest(entries: DataFrame) -> DataFrame:
-        return entries.groupBy("item_id").agg(
-            F.max_by("title", "line_id").alias("title"),
-            F.max("line_id").alias("line_id"),
-            F.min("first_line_id").alias("first_line_id"),
-            F.sum("n_entries").alias("n_entries"),
-        )
+        books = self._table.read(["books"])
+        return books.selectExpr("item_id", "title", "last.line_id", "first.line_id AS first_line_id", "n_entries")
+
+
+class _Period(NamedTuple):
+    """Ratings that were applied together: the microsecond in which the last was received, their number and checksum."""
+
+    until: int
+    n_ratings: int
+    checksum: int
 
 
 class MonthlyItemStats:
-    """Each book's rating count and mean, updated one calendar month of ``received_at`` after another."""
+    """Each book's rating count and mean, updated one calendar month of ``received_at`` after another.
+
+    The totals are the rows without a month, so that one commit changes them and the history together.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        totals = "item_id bigint, rating_count bigint, points bigint"
-        combine = summed(["item_id"], ["rating_count", "points"])
-        self._totals = StoredTable(spark, f"{path}/totals", totals, combine=combine)
-        history = "month date, item_id bigint, new_count bigint, rating_count bigint, avg_rating double"
-        self._history = StoredTable(spark, f"{path}/history", history, month_of("month"))
-
-    def update(self, ratings: DataFrame, before: date | None = None) -> None:
-        """Apply the months that have not been applied yet, reading only their ratings, and those once.
-
-        A month is applied for good. Give the first day of the running month as ``before`` to hold it back.
+        schema = "month date, item_id bigint, new_count bigint, rating_count bigint, points bigint"
+        figures = F.sum("new_count"), F.max("rating_count"), F.max_by("points", "rating_count")
+        aggregates = [figure.alias(name) for figure, name in zip(figures, ("new_count", "rating_count", "points"))]
+        partition = F.coalesce(month_of("month"), F.lit("totals"))
+        self._table = StoredTable(spark, path, schema, partition, Combine(["month", "item_id"], aggregates))
+
+    @scratch_scope()
+    def update(self, ratings: DataFrame) -> None:
+        """Apply the ratings that were received after those applied so far, reading the input once.
+
+        A month may be applied in several parts while it runs. The input may hold earlier months and parts again, each
+        in whole. If it holds other ratings from their time, which would change the history, it is refused.
         """
-        month = F.trunc(F.to_date("received_at"), "month")
-        if self._totals.last_batch is not None:
-            ratings = ratings.where(F.unix_date(month) > self._totals.last_batch)
-        if before is not None:
-            ratings = ratings.where(month < before)
-        monthly = ratings.groupBy(F.unix_date(month).alias("batch"), "item_id").agg(
-            F.count("*").alias("rating_count"), F.sum("rating").alias("points")
+        applied = [_Period(*period) for period in self._table.notes or []]
+        time, month = micros_of("received_at"), F.trunc(F.to_date("received_at"), "month")
+        period = _place_among(time, [period.until for period in applied])
+        monthly = ratings.groupBy(period.alias("period"), month.alias("month"), "item_id").agg(
+            F.count("*").alias("new_count"),
+            F.sum("rating").alias("new_points"),
+            F.max(time).alias("until"),
+            F.sum(F.hash("item_id", "rating", time) % 1_000_003).alias("checksum"),
         )
         folder = scratch_folder(self._spark, "months")
-        monthly.write.partitionBy("batch").parquet(folder.path)
-        for batch in sorted(int(name.removeprefix("batch=")) for name in folder.names()):
-            reader = self._spark.read.schema(monthly.drop("batch").schema)
-            self._apply(reader.parquet((folder / f"batch={batch}").path), batch)
-        folder.remove()
+        monthly.write.partitionBy("month").parquet(folder.path)
+        monthly = self._spark.read.schema(monthly.schema).parquet(folder.path)
+
+        found = monthly.groupBy("period", "month").agg(F.max("until"), F.sum("new_count"), F.sum("checksum"))
+        n_known = len(applied)
+        for place, first_day, *figures in sorted(found.collect()):
+            if place == n_known:
+                applied.append(_Period(*figures))
+                self._apply(monthly.where((F.col("period") == place) & (F.col("month") == first_day)), applied)
+            elif _Period(*figures) != applied[place]:
+                raise ValueError(f"the ratings received in {first_day:%Y-%m} differ from those applied for that time")
 
     def current(self) -> DataFrame:
-        """``(item_id, rating_count, avg_rating)`` over all months applied so far."""
-        mean = F.col("points") / F.col("rating_count")
-        return self._totals.read().select("item_id", "rating_count", mean.alias("avg_rating"))
+        """``(item_id, rating_count, avg_rating)`` over all ratings applied so far."""
+        return self._with_mean(["totals"]).drop("month", "new_count")
 
     def history(self) -> DataFrame:
         """For each month, the books rated in it: their ``new_count``, and their figures at the month's end."""
-        return self._history.read()
+        return self._with_mean(set(self._table.partitions()) - {"totals"})
 
-    def _apply(self, new: DataFrame, batch: int) -> None:
-        before = self._totals.read().toDF("item_id", "count_before", "points_before")
-        count = F.col("rating_count") + F.col("count_before")
-        changed = new.join(before, "item_id", "left").fillna(0).select(
-            F.date_from_unix_date(F.lit(batch)).alias("month"),
+    def _with_mean(self, partitions) -> DataFrame:
+        mean = F.col("points") / F.col("rating_count")
+        return self._table.read(partitions).withColumn("avg_rating", mean).drop("points")
+
+    def _apply(self, new: DataFrame, applied: list[_Period]) -> None:
+        before = self._table.read(["totals"], keys=new.select("item_id")).drop("month", "new_count")
+        changed = new.join(before, "item_id", "left").fillna(0, ["rating_count", "points"])
+        rows = changed.select(
+            F.explode(F.array("month", F.lit(None))).alias("month"),
             "item_id",
-            F.col("rating_count").alias("new_count"),
-            count.alias("rating_count"),
-            ((F.col("points") + F.col("points_before")) / count).alias("avg_rating"),
+            "new_count",
+            (F.col("rating_count") + F.col("new_count")).alias("rating_count"),
+            (F.col("points") + F.col("new_points")).alias("points"),
         )
-        # The history goes first, as it needs the totals from before this month; they mark the month as done.
-        self._history.add(changed, batch)
-        self._totals.add(new, batch, one_per_key=True)
+        self._table.add(rows, self._table.next_batch, one_per_key=True, notes=list(applied))
+
+
+def _place_among(value: Column, ends: Sequence[int], first: int = 0) -> Column:
+    """The number of the first of some sorted ``ends`` that ``value`` does not exceed, by binary search."""
+    if not ends:
+        return F.lit(first)
+    middle = len(ends) // 2
+    above = _place_among(value, ends[middle + 1 :], first + middle + 1)
+    return F.when(value <= ends[middle], _place_among(value, ends[:middle], first)).otherwise(above)

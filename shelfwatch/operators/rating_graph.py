@@ -3,43 +3,71 @@
 Each loop writes its state to the shared folder as it goes, so a lost executor costs only the steps since then.
 """
 
+import math
 from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.partitions import hash_bucket
 from shelfwatch.functions.tiles import local_leaders
-from shelfwatch.operators.ratings import PAIR, both_sides, rated_pairs
-from shelfwatch.operators.skew import HotKeys, skew_join, value_for_key
+from shelfwatch.operators.ratings import ITEM, PAIR, USER, both_sides, by_side, one_side, rated_pairs
+from shelfwatch.operators.skew import HotKeys, skew_join
 from shelfwatch.session import concurrently
-from shelfwatch.sources.scratch import WorkingTable, materialize
+from shelfwatch.sources.scratch import WorkingTable, materialize, scratch_folder
+from shelfwatch.sources.stored import Combine, StoredTable
 
 # Iterations within one plan share their two shuffles of the ratings.
 BIAS_ITERATIONS_PER_PLAN = 5
+# The partners of each id are stored in buckets of about this many pairs, so that a few ids need only a few buckets.
+PAIRS_PER_BUCKET = 20_000_000
+MAX_BUCKETS = 4_096
+
+_NODE = ["side", "id"]
 
 
 def dense_core(ratings: DataFrame, least: int = 5) -> DataFrame:
     """The largest set of pairs in which every book has ``least`` readers and every reader ``least`` books.
 
-    Thin readers and thin books are removed in turn until none is left. Each remaining pair comes with its
-    ``n_ratings`` and with ``book_users`` and ``user_books``, the degrees of its two ends within the core.
+    Each remaining pair comes with its ``n_ratings`` and with ``book_users`` and ``user_books``, the degrees of its
+    two ends within the core.
+    """
+    pairs = materialize(rated_pairs(ratings))
+    steps = [partial(HotKeys.find, pairs, *PAIR), partial(_degrees_after_peeling, pairs, least)]
+    hot, degrees = concurrently(ratings.sparkSession, steps)
+    for side, name in ((ITEM, "book_users"), (USER, "user_books")):
+        pairs = hot.join(pairs, one_side(degrees, side).withColumnRenamed("degree", name), f"{side}_id")
+    return pairs.select(*PAIR, "n_ratings", "book_users", "user_books")
+
+
+def _degrees_after_peeling(pairs: DataFrame, least: int) -> DataFrame:
+    """``(side, id, degree)`` of the ids that stay when thin ones are removed until none is left.
+
+    The pairs are written once. A pass looks up only the partners of the ids that have just become thin, and stores
+    only their new degrees, so a long chain beside a large core does not have the core shuffled or written again.
     """
-    state = WorkingTable()
-    pairs = state.replace(rated_pairs(ratings))
-    hot, size = concurrently(ratings.sparkSession, [partial(HotKeys.find, pairs, *PAIR), pairs.count])
-    while True:
-        for key, partner, degree in (("user_id", "item_id", "user_books"), ("item_id", "user_id", "book_users")):
-            # A hot key is spread over many windows and goes by its count at the start of the pass.
-            counted = F.count("*").over(Window.partitionBy(key, hot.piece(key, partner)))
-            pairs = pairs.withColumn(degree, F.coalesce(value_for_key(key, hot.counts[key]), counted))
-            pairs = pairs.where(F.col(degree) >= least)
-        pairs = state.replace(pairs)
-        size, before = pairs.count(), size
-        if size == before:
-            return pairs.select(*PAIR, "n_ratings", "book_users", "user_books")
-        if hot:
-            hot = HotKeys.find(pairs, *PAIR)
+    spark = pairs.sparkSession
+    n_buckets = min(math.ceil(pairs.count() / PAIRS_PER_BUCKET), MAX_BUCKETS)
+    bucket = hash_bucket(*_NODE, buckets=n_buckets) if n_buckets > 1 else None
+    lowest = Combine(_NODE, [F.min("degree").alias("degree")])
+    partners = StoredTable(spark, scratch_folder(spark, "partners").path, "side string, id bigint, partner bigint", bucket)
+    degrees = StoredTable(spark, scratch_folder(spark, "degrees").path, "side string, id bigint, degree bigint", bucket, lowest)
+
+    is_item, is_thin = F.col("side") == ITEM, F.col("degree") < least
+    ends = by_side(pairs, *PAIR).withColumn("partner", F.when(is_item, F.col("user_id")).otherwise(F.col("item_id")))
+    counts = ends.groupBy(*_NODE).agg(F.count("*").alias("degree"))
+    concurrently(spark, [partial(partners.add, ends, 0), partial(degrees.add, counts, 0, one_per_key=True)])
+
+    loss_table, change_table, removed = WorkingTable(), WorkingTable(), materialize(degrees.read().where(is_thin))
+    other_end = F.when(is_item, USER).otherwise(ITEM).alias("side"), F.col("partner").alias("id")
+    while not removed.isEmpty():
+        losses = loss_table.replace(partners.read(keys=removed.select(*_NODE)).groupBy(*other_end).count())
+        alive = degrees.read(keys=losses.select(*_NODE)).where(~is_thin)
+        changes = change_table.replace(alive.join(losses, _NODE).selectExpr(*_NODE, "degree - count AS degree"))
+        degrees.add(changes, degrees.next_batch, one_per_key=True)
+        removed = changes.where(is_thin)
+    return materialize(degrees.read().where(~is_thin))
 
 
 def connected_components(ratings: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ _made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder named in ``spark.checkpoint.dir``, which MLlib's own checkpoints then use as well.
+    """The folder named in ``spark.checkpoint.dir``, which Spark's own checkpoints then use as well.
 
     Only a local session may leave it unset; it gets a temporary folder that goes when Python exits.
     """
@@ -62,7 +62,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but row by row and in the same partitions, which suits passes over whole vectors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    files = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    _made_in_scope.get([]).append(OwnFolder(rows.sparkSession, files))
+    return saved
 
 
 class WorkingTable:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.numeric import squared
+from shelfwatch.functions.partitions import micros_of
 from shelfwatch.operators.class_metrics import is_correct, is_decided
 from shelfwatch.operators.ordering import running_totals_by_key
 from shelfwatch.operators.rating_errors import is_usable_prediction
@@ -55,7 +56,7 @@ class PredictionErrors(StreamJob):
 
     Start it with a stream of predictions and a stream of rating events. Either partner may come first and
     arbitrarily late, which a stream-stream join allows only by keeping every row in its state. Here both go
-    to a log partitioned by time, and a batch reads only the partitions within reach of its own rows.
+    to a log partitioned by time, and a batch takes only its own pairs from the partitions within reach.
     """
 
     def __init__(self, spark: SparkSession, output: str, hours: int = 168) -> None:
@@ -71,9 +72,7 @@ class PredictionErrors(StreamJob):
         """Both streams as one; ratings are the rows without a ``model_name``."""
 
         def logged(rows: DataFrame, model: Column, time: str, value: str) -> DataFrame:
-            seconds = (F.col(time) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(19, 6)")
-            micros = (seconds * 1_000_000).cast("bigint")
-            columns = model, F.to_date(time), *PAIR, micros, F.col(value).cast("double")
+            columns = model, F.to_date(time), *PAIR, micros_of(time), F.col(value).cast("double")
             return rows.select(*columns).toDF("model_name", "day", *PAIR, "time", "value")
 
         predicted = logged(predictions.where(is_usable_prediction()), F.col("model_name"), "predicted_at", "prediction")
@@ -95,7 +94,7 @@ class PredictionErrors(StreamJob):
         """The new rows and the logged ones within reach, of the pairs that have a prediction and a rating."""
         earliest, latest = (_floor(F.col("time") + step, _LOG_SPAN) for step in (-self._reach, self._reach))
         spans = new.select(F.explode(F.sequence(earliest, latest))).distinct().collect()
-        logged = self._log.read([str(span) for (span,) in spans])
+        logged = materialize(self._log.read([str(span) for (span,) in spans], keys=new.select(*PAIR)))
         rows = new.withColumn("is_new", F.lit(True)).unionByName(logged.withColumn("is_new", F.lit(False)))
         can_match = F.bool_or("is_new") & F.bool_or(F.isnull("model_name")) & F.bool_or(F.isnotnull("model_name"))
         pairs = rows.groupBy(*PAIR).agg(can_match.alias("can_match")).where("can_match").select(*PAIR)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.partitions import month_of, week_of
 from shelfwatch.operators.ingest import ingest_ratings
-from shelfwatch.operators.leaderboards import BOARD_SIZE, top_rated
+from shelfwatch.operators.leaderboards import BOARD_SIZE, best_by_mean, leading_titles
 from shelfwatch.operators.ratings import MIN_SUPPORT, PAIR, complete_ratings, filter_min_support, item_rating_stats
+from shelfwatch.sources.outputs import OutputFolder
+from shelfwatch.sources.scratch import materialize
 from shelfwatch.sources.stored import StoredTable, newest, summed
 from shelfwatch.sources.tables import SCHEMAS
 from shelfwatch.streaming.job import StreamJob
@@ -56,8 +58,9 @@ class LandRatings(StreamJob):
 class TopRatedBoard(StreamJob):
     """Publish the best-rated books after each batch of rating lines. Bad lines are passed over.
 
-    Spark's state store keeps each book's count and sum. Only well-supported books leave it, and all of
-    them are ranked again each time, since a book that has dropped off the board can return.
+    Spark's state store keeps each book's count and sum. Only well-supported books leave it, and are stored with
+    their titles, which are taken from the catalogue once, when the job first starts. A book that has dropped off the
+    board can return, so the board is picked from all stored books, but only changed ones are ever shuffled.
     """
 
     output_mode = "update"
@@ -66,9 +69,11 @@ class TopRatedBoard(StreamJob):
         self, spark: SparkSession, output: str, entries: DataFrame, more_than: int = MIN_SUPPORT, k: int = BOARD_SIZE
     ) -> None:
         super().__init__(spark, output)
-        self._entries, self._more_than, self._k = entries, more_than, k
-        stats = "item_id bigint, rating_count bigint, avg_rating double"
-        combine = newest(["item_id"], ["rating_count"], ["avg_rating"])
+        self._more_than, self._k = more_than, k
+        folder = OutputFolder.for_run(output, {"entries": entries}, {"more_than": more_than, "k": k})
+        self._titles = folder.table("leading_titles", lambda: leading_titles(entries, k))
+        stats = "item_id bigint, rating_count bigint, avg_rating double, titles array<string>"
+        combine = newest(["item_id"], ["rating_count"], ["avg_rating", "titles"])
         self._supported = StoredTable(spark, f"{output}/supported_books", stats, combine=combine)
         board = "position int, item_id bigint, title string, rating_count bigint, avg_rating double"
         self._board = StoredTable(spark, f"{output}/board", board)
@@ -77,8 +82,10 @@ class TopRatedBoard(StreamJob):
         return filter_min_support(item_rating_stats(ingest_ratings(lines, "drop")), self._more_than)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.add_updates(self._supported, rows, batch)
-        self._board.replace(top_rated(self._supported.read(), self._entries, self._more_than, self._k), batch)
+        # Writing the updates down also advances the state, which must happen even when the batch is a replay.
+        self._supported.add(materialize(rows).join(self._titles, "item_id"), batch, one_per_key=True)
+        titled = self._supported.read().withColumn("title", F.explode("titles"))
+        self._board.replace(best_by_mean(titled, self._k), batch)
 
     def result(self) -> DataFrame:
         return self._board.read()

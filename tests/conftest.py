@@ -1,4 +1,6 @@
 import os
+import threading
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -18,6 +20,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.local.dir": str(tmp_path_factory.mktemp("local")),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the session's time zone, so the tests use one with daylight saving.
@@ -68,6 +71,35 @@ def settings(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """A function that gives the size of the shuffle files that have appeared since it was last called.
+
+    Spark removes such files at any time, so a thread watches for them.
+    """
+    folder, sizes, counted, is_over = Path(spark.conf.get("spark.local.dir")), {}, set(), threading.Event()
+
+    def look() -> None:
+        for file in folder.glob("blockmgr-*/*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = sizes.get(file) or file.stat().st_size
+
+    def watch() -> None:
+        while not is_over.wait(0.2):
+            look()
+
+    def since_last_call() -> int:
+        look()
+        new = set(sizes) - counted
+        counted.update(new)
+        return sum(sizes[file] for file in new)
+
+    since_last_call()
+    threading.Thread(target=watch, daemon=True).start()
+    yield since_last_call
+    is_over.set()
+
+
 @pytest.fixture
 def as_if_large(monkeypatch, settings):
     """Make a few rows take the paths of very many: hot keys are cut, and nothing is broadcast or coalesced."""

@@ -17,7 +17,16 @@ from shelfwatch.sources.tables import read_table, table_path
 from shelfwatch.streaming.monitoring import PredictionErrors, VerdictAccuracy
 from shelfwatch.streaming.ratings import DailyItemStats, LandRatings, TopRatedBoard
 from shelfwatch.streaming.serving import ClassifySites, RefreshFactors, ScoreRequests
-from tests.support import RATINGS, arrow_table, assert_matches_sql, assert_same_rows, run_sql, stop_at_commit, tuples
+from tests.support import (
+    RATINGS,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    numbered,
+    run_sql,
+    stop_at_commit,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -100,7 +109,7 @@ def test_each_request_is_answered_once(spark, awkward_dir, tmp_path, interrupted
     assert_same_rows(job.result(), run_sql(awkward_dir, expected))
 
 
-def test_a_rating_waits_for_its_partner_and_counts_once_after_a_stop(spark, tmp_path):
+def test_each_rating_counts_once_on_both_sides_even_in_a_new_circle_and_after_a_stop(spark, tmp_path):
     model = saved_model(spark, tmp_path / "model", [("item", 1, 1, 6.0, [2.0]), ("user", 1, 1, 6.0, [3.0])])
     (tmp_path / "feed").mkdir()
 
@@ -114,23 +123,64 @@ def test_a_rating_waits_for_its_partner_and_counts_once_after_a_stop(spark, tmp_
     def catch_up():
         return job().catch_up(read_stream(spark, "rating_events", f"{tmp_path}/feed"))
 
-    # Reader 2 is new and rates the known book 1 and the new book 2.
-    deliver("first", (1, 2, 8), (2, 2, 4))
-    reader = 8 * 2 / (2**2 + 0.1)
-    unchanged = ("user", 1, 1, False, [3.0])
-    assert_same_rows(catch_up(), [("item", 1, 1, False, [2.0]), unchanged, ("user", 2, 1, True, [reader])])
-    deliver("second")
-    with stop_at_commit(2), pytest.raises(StreamingQueryException, match="Stop"):
-        catch_up()
-    new_book = 4 * reader / (reader**2 + 0.1)
-    expected = [
-        ("item", 1, 2, True, [(6 * 3 + 8 * reader) / (3**2 + reader**2 + 0.2)]),
-        ("item", 2, 1, True, [new_book]),
-        unchanged,
-        ("user", 2, 1, True, [reader]),
-    ]
+    def best(*rated):
+        return sum(rating * partner for rating, partner in rated) / sum(partner**2 + 0.1 for _, partner in rated)
+
+    # The new reader 2 rates the known book 1, and the known reader 1 rates the new book 2.
+    deliver("first", (1, 2, 8), (2, 1, 4))
+    known, new = best((6, 2.0), (4, best((4, 3.0)))), best((8, 2.0))
+    expected = [("item", 1, 2, True, [best((6, 3.0), (8, new))]), ("item", 2, 1, True, [best((4, known))])]
+    expected += [("user", 1, 2, True, [known]), ("user", 2, 1, True, [new])]
     assert_same_rows(catch_up(), expected)
-    assert_same_rows(job().model().predict(small_table(spark, [(2, 1, 0)], RATINGS)), [(2, 1, 0, 3 * new_book)])
+
+    circle = [(8, 8, 9), (8, 9, 6), (9, 8, 3), (9, 9, 2)]
+    deliver("second", *circle)
+    with stop_at_commit(1), pytest.raises(StreamingQueryException, match="Stop"):
+        catch_up()
+    vectors = catch_up()
+    assert_same_rows(vectors.where("id < 8"), expected)
+    assert tuples(vectors.where("id >= 8").select("n_ratings")) == [(2,)] * 4
+    predicted = job().model().predict(small_table(spark, circle, RATINGS))
+    assert all(abs(row.prediction - row.rating) < 0.2 for row in predicted.collect())
+
+
+def test_the_board_is_published_after_each_batch_and_a_book_can_return(spark, tmp_path):
+    entries = small_table(spark, [(1, 1, "One"), (2, 2, "Two")], "line_id bigint, item_id bigint, title string")
+    (tmp_path / "lines").mkdir()
+    boards = []
+    for batch, lines in enumerate([["7;1;8", "7;1;8", "7;2;10"], ["7;2;10", "7;3;10", "7;3;10", "bad"], ["7;2;1"]]):
+        pq.write_table(arrow_table("rating_lines", numbered(lines)), tmp_path / "lines" / f"{batch}.parquet")
+        job = TopRatedBoard(spark, f"{tmp_path}/output", entries, more_than=1, k=1)
+        boards += tuples(job.catch_up(read_stream(spark, "rating_lines", f"{tmp_path}/lines")))
+    assert boards == [(1, 1, "One", 2, 8.0), (1, 2, "Two", 2, 10.0), (1, 1, "One", 2, 8.0)]
+
+
+def scoring_job(spark, folder, ids):
+    vectors = ids.selectExpr("explode(array('item', 'user')) AS side", "id", "1L AS n_ratings", "5D AS avg_rating")
+    FactorModel(vectors.selectExpr("*", "array(rand(1)) AS factors"), AlsSettings(rank=1)).save(f"{folder}/model")
+    job = ScoreRequests(spark, f"{folder}/output", f"{folder}/model")
+    return job, ids.selectExpr("id AS item_id", "id AS user_id", "id AS request_id")
+
+
+def error_job(spark, folder, ids):
+    kinds = "explode(array('model', NULL)) AS model_name", "date '2025-01-01' AS day"
+    rows = ids.selectExpr(*kinds, "id AS item_id", "id AS user_id", "0L AS time", "5D AS value")
+    return PredictionErrors(spark, folder), rows
+
+
+def board_job(spark, folder, ids):
+    job = TopRatedBoard(spark, folder, ids.selectExpr("id AS line_id", "id AS item_id", "md5(string(id)) AS title"))
+    return job, ids.selectExpr("id AS item_id", "101L AS rating_count", "sin(id) AS avg_rating")
+
+
+@pytest.mark.parametrize("new_job", [scoring_job, error_job, board_job])
+def test_ten_rows_shuffle_little_of_a_large_history(spark, settings, tmp_path, shuffled_bytes, new_job):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    job, rows = new_job(spark, str(tmp_path), spark.range(50_000))
+    job.apply(rows, 0)
+    for_all = shuffled_bytes()
+    job.apply(rows.where("item_id < 10"), 1)
+    assert shuffled_bytes() < for_all / 50
 
 
 @pytest.mark.parametrize("n_files", [1, 7])
