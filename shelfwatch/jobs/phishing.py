@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from shelfwatch.jobs.load import folder_for_deliveries, load_into
 from shelfwatch.operators import classifiers
-from shelfwatch.operators.class_metrics import OUTCOMES, class_report, confusion_matrix, label_pairs
+from shelfwatch.operators.class_metrics import (
+    OUTCOMES,
+    class_report,
+    confusion_matrix,
+    label_pairs,
+    swapped_class_report,
+)
 from shelfwatch.operators.classifiers import Coding, TreeSettings, classify, fit_pipeline, prepare_examples
 from shelfwatch.operators.features import VECTOR
 from shelfwatch.operators.ingest import CLASS_LABELS
@@ -35,14 +41,15 @@ def run_phishing(
     """Fill the folder ``output`` and return each model's figures for both labels on one shared holdout.
 
     The folder gets the typed and the rejected lines, ``results``, and below each model's name its ``model``,
-    ``nodes``, scored ``holdout``, ``confusion_matrix`` and ``class_report``. Started again after a stop, the
-    job does only what is missing, and never trains a saved model again.
+    ``nodes``, scored ``holdout``, ``confusion_matrix``, ``class_report`` and ``swapped_class_report``. Started
+    again after a stop, the job does only what is missing, and never trains a saved model again.
     """
     described = {name: asdict(settings) for name, settings in models.items()}
     folder = folder_for_deliveries(output, {"site_lines": site_lines}, models=described, strict=strict)
     spark = folder.spark
     loaded, _ = load_into(folder, "site_lines", site_lines, strict)
-    examples = prepare_examples(repeatable_layout(loaded, "line_id"))
+    unfinished = any(not folder.has(f"{name}/holdout") for name in models)
+    examples = prepare_examples(repeatable_layout(loaded, "line_id")) if unfinished else loaded
     train, test = train_test_split(examples, ["line_id"])
     # Models with the same number of components share one coding, fitted on all examples.
     sizes = list({settings.pca_k for name, settings in models.items() if not folder.has(f"{name}/model")})
@@ -55,8 +62,12 @@ def run_phishing(
 
         folder.table(f"{name}/nodes", lambda: tree_nodes(spark, model()))
         pairs = label_pairs(folder.table(f"{name}/holdout", lambda: classify(model(), test).drop(VECTOR)))
-        folder.table(f"{name}/confusion_matrix", lambda: confusion_matrix(pairs, labels=_LABELS))
-        report = folder.table(f"{name}/class_report", lambda: class_report(pairs, labels=_LABELS))
+        tables = {
+            "class_report": partial(class_report, pairs, labels=_LABELS),
+            "swapped_class_report": partial(swapped_class_report, pairs),
+            "confusion_matrix": partial(confusion_matrix, pairs, labels=_LABELS),
+        }
+        report, *_ = concurrently(spark, (partial(folder.table, f"{name}/{own}", tables[own]) for own in tables))
         return report.withColumn("model", F.lit(name))
 
     reports = concurrently(spark, (partial(run_model, *model) for model in models.items()), over=examples)

@@ -1,6 +1,5 @@
 """Decision trees and random forests over examples with a feature ``vector`` and a ``label`` of 0.0 or 1.0."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
@@ -10,14 +9,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.features import MAX_CATEGORIES, assemble_features, decode_labels, index_features, index_labels
-from shelfwatch.operators.pca import N_COMPONENTS, PROJECTED, has_covariance, pca_fit
+from shelfwatch.operators.features import (
+    MAX_CATEGORIES,
+    VECTOR,
+    assemble_features,
+    decode_labels,
+    index_features,
+    index_labels,
+)
+from shelfwatch.operators.pca import N_COMPONENTS, PROJECTED, pca_fit
 from shelfwatch.operators.splits import train_test_split
 from shelfwatch.session import concurrently
 from shelfwatch.sources.scratch import checkpointed
 
-logger = logging.getLogger(__name__)
-
 # A smaller gain than this is rounding noise, and no reason to split.
 _LEAST_GAIN = 1e-12
 # MLlib refuses fewer rows than a slot has categories, unseen ones included; copies without weight make up for it.
@@ -79,11 +83,11 @@ def prepare_examples(rows: DataFrame) -> DataFrame:
 def fit_pipeline(train: DataFrame, settings: TreeSettings, coding: Coding | None = None) -> PipelineModel:
     """Label coding, feature coding, the classifier and label decoding, as one model that can be saved.
 
-    The coding is fitted on ``train`` unless one is given. Without examples the model has no stages.
+    The coding is fitted on ``train`` unless one is given. Without examples the model has no stages, and scoring
+    any row with it is an error.
     """
     n_rows = len(train.select().take(_LEAST_ROWS))
     if not n_rows:
-        logger.warning("There are no training examples; every row will get a probability of 0.5.")
         return PipelineModel([])
     coding = coding or Coding.fit(train, settings.pca_k)
     stages, estimator = [coding.labels, *coding.features], settings.estimator()
@@ -99,16 +103,31 @@ def model_labels(model: PipelineModel) -> list[float]:
     return [float(label) for label in model.stages[0].labelsArray[0]]
 
 
-def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``predicted_label`` and the ``probability`` of label 1.0 to a batch or stream with a ``vector``."""
-    if not model.stages:
-        return rows.withColumns({"predicted_label": F.lit(0.0), "probability": F.lit(0.5)})
-    labels = model_labels(model)
-    probability = vector_to_array("class_shares")[labels.index(1.0)] if 1.0 in labels else F.lit(0.0)
-    # The first stage numbers the true label, which scoring must not need.
-    scored = PipelineModel(model.stages[1:]).transform(rows)
-    predicted = F.col("decoded_label").cast("double")
-    return scored.select(*rows.columns, predicted.alias("predicted_label"), probability.alias("probability"))
+def classify(model: PipelineModel, rows: DataFrame, details: bool = False) -> DataFrame:
+    """Add ``predicted_label`` and the ``probability`` of label 1.0 to a batch or stream with a ``vector``.
+
+    ``details`` adds the ``predicted_index`` and, in the order of ``model_labels``, the trees' raw ``class_scores``
+    and the ``class_shares`` that these amount to.
+    """
+    added = {
+        "predicted_label": F.col("decoded_label").cast("double"),
+        "probability": F.lit(0.0),
+        "predicted_index": F.col("prediction").cast("int"),
+        "class_scores": vector_to_array("rawPrediction"),
+        "class_shares": vector_to_array("class_shares"),
+    }
+    if model.stages:
+        if 1.0 in (labels := model_labels(model)):
+            added["probability"] = added["class_shares"][labels.index(1.0)]
+        # The first stage numbers the true label, which scoring must not need.
+        scored = PipelineModel(model.stages[1:]).transform(rows)
+    else:
+        # No rows still give an empty table of the usual columns. In a filter the check cannot be pruned away.
+        refused = rows.where(F.isnull(F.assert_true(F.isnull(VECTOR), "the classifier had no training examples")))
+        stand_ins = {"decoded_label": F.lit(None), "prediction": F.lit(None)}
+        scored = refused.withColumns(stand_ins | dict.fromkeys(["rawPrediction", "class_shares"], F.col(VECTOR)))
+    names = added if details else ["predicted_label", "probability"]
+    return scored.select(*rows.columns, *(added[name].alias(name) for name in names))
 
 
 def classify_holdout(examples: DataFrame, row_id: str, settings: TreeSettings) -> tuple[PipelineModel, DataFrame]:
@@ -122,7 +141,11 @@ def classify_holdout(examples: DataFrame, row_id: str, settings: TreeSettings) -
 
 
 def _feature_stages(examples: DataFrame, pca_k: int | None) -> list[Transformer]:
-    if pca_k and has_covariance(examples):
-        pca = pca_fit(examples, pca_k)
-        return [pca, index_features(pca.transform(examples), PROJECTED)]
-    return [] if examples.isEmpty() else [index_features(examples)]
+    n_rows = len(examples.select().take(2))
+    if not n_rows:
+        return []
+    if not pca_k:
+        return [index_features(examples)]
+    # MLlib wants two rows for a covariance. A lone example and its copy have the same one: zero.
+    pca = pca_fit(examples if n_rows > 1 else examples.union(examples), pca_k)
+    return [pca, index_features(pca.transform(examples), PROJECTED)]

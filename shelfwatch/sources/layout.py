@@ -4,6 +4,10 @@ import math
 
 from pyspark.sql import DataFrame
 
+# Training examples are dealt to at least this many partitions, and to more where these would hold too many rows.
+LEAST_PARTITIONS = 8
+ROWS_PER_PARTITION = 500_000
+
 
 def tasks(scan: DataFrame) -> int:
     """The number of tasks in which Spark reads a scan; at least 1."""
@@ -28,5 +32,9 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
 
 def repeatable_layout(scan: DataFrame, row_id: str) -> DataFrame:
-    """Deal and order rows by their id. Trees sample rows by position, so the files would change the model."""
-    return scan.repartition(cores(scan) * waves(scan), row_id).sortWithinPartitions(row_id)
+    """Deal and order rows by their ids and their number alone.
+
+    Trees sample rows by position, so any trace of the files or of the cluster's size would change the model.
+    """
+    n_partitions = max(LEAST_PARTITIONS, math.ceil(scan.count() / ROWS_PER_PARTITION))
+    return scan.repartition(n_partitions, row_id).sortWithinPartitions(row_id)

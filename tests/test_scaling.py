@@ -8,17 +8,20 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from shelfwatch.functions import tiles
-from shelfwatch.operators import als, co_rating, neighbours
+from shelfwatch.functions import factor_blocks, tiles
+from shelfwatch.operators import als, co_rating, neighbours, rating_graph, recommendations, skew
 from shelfwatch.operators.factor_model import AlsSettings, FactorModel
 from shelfwatch.operators.ordering import running_totals
 from shelfwatch.operators.skew import HotKeys, skew_join
-from shelfwatch.plans import books, books_sql, evaluation
+from shelfwatch.plans import books, books_sql, evaluation, sites
 from shelfwatch.session import small_table
+from shelfwatch.sources import stored
+from shelfwatch.sources.tables import read_table, table_path
 from tests import factor_checks
-from tests.support import RATINGS, assert_matches_sql, frame, tuples, write_tables
+from tests.support import RATINGS, assert_matches_sql, assert_same_rows, frame, tuples, write_tables
 
 VECTORS = "side string, id bigint, n_ratings bigint, factors array<double>"
 
@@ -61,18 +64,26 @@ def tastes(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_skew_join_equals_a_plain_join(spark, as_if_large, skewed_rows, how):
+@pytest.mark.parametrize("broadcast_keys", [1, 100])
+def test_skew_join_equals_a_plain_join(spark, as_if_large, monkeypatch, skewed_rows, how, broadcast_keys):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
     lookup = spark.range(0, 3_000).selectExpr("id div 2 AS key", "id AS value")
     assert tuples(skew_join(skewed_rows, lookup, "key", how)) == tuples(skewed_rows.join(lookup, "key", how))
 
 
 def test_skew_join_spreads_copies_and_nulls(spark, as_if_large, skewed_rows):
     lookup = skewed_rows.groupBy("key").count()
-    assert HotKeys.find(skewed_rows, "key").counts == {"key": {0: 2_000, None: 2_000}}
+    assert tuples(HotKeys.find(skewed_rows, "key").tables["key"]) == [(None, 2_000), (0, 2_000)]
     assert largest_task(skewed_rows.join(lookup, "key", "left").where("count IS DISTINCT FROM 0")) > 2_000
     assert largest_task(skew_join(skewed_rows, lookup, "key", "left")) < 1_200
 
 
+def test_no_hot_key_is_left_out(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 10)
+    hot = HotKeys.find(spark.range(90_000).selectExpr("id % 3000 AS a", "id % 2 AS b", "id"), "a", "b", "id")
+    assert [hot.tables[key].count() for key in ("a", "b", "id")] == [3_000, 2, 0]
+
+
 def test_running_totals_cross_the_borders_of_ranges(spark, as_if_large):
     rows = spark.range(500).selectExpr("CASE WHEN id % 9 > 0 THEN id % 9 div 7 END AS part", "id")
     found = tuples(running_totals(rows, [F.desc("id")], {"total": F.col("id")}, by=["part"]))
@@ -81,30 +92,44 @@ def test_running_totals_cross_the_borders_of_ranges(spark, as_if_large):
         assert list(totals) == list(accumulate(ids))
 
 
-def test_stand_ins_train_as_good_an_explicit_model(as_if_large, monkeypatch, tastes):
-    def error(vectors):
-        return factor_checks.root_mean_square(factor_checks.predictions(vectors, ratings) - ratings.rating)
+@pytest.mark.parametrize("implicit", [False, True])
+def test_split_ids_train_the_model_of_plain_alternation(as_if_large, monkeypatch, tastes, implicit):
+    monkeypatch.setattr(als, "MAX_RATINGS_PER_BLOCK", 400)
+    monkeypatch.setattr(als, "STEPS_PER_PLAN", 2)
+    monkeypatch.setattr(factor_blocks, "IDS_PER_STEP", 7)
+    ratings = tastes.union(tastes.sparkSession.range(1_000, numPartitions=4).selectExpr("0L", "0L", "3"))
+    settings = AlsSettings(rank=3, max_iter=2, implicit=implicit)
+    assert_same_rows(als.als_fit(ratings, settings).vectors, factor_checks.alternate(frame(ratings), settings), 1e-7)
+
 
-    ratings, plain = frame(tastes), frame(als.als_fit(tastes).vectors)
-    monkeypatch.setattr(als, "MAX_RATINGS_PER_ID", 60)
-    split = frame(als.als_fit(tastes).vectors)
-    assert sorted(zip(split.side, split.id)) == sorted(zip(plain.side, plain.id))
-    factor_checks.assert_users_are_optimal(split, ratings)
-    assert error(plain) != error(split) < 1.05 * error(plain)
+def test_one_model_for_any_cores_partitioning_and_hot_keys(spark, monkeypatch):
+    item = F.when(F.col("id") % 3 == 0, 0).otherwise(F.pmod(F.xxhash64("id"), F.lit(2_000))).alias("item_id")
+    pairs = spark.range(240_000).select(item, ((F.pmod(F.hash("id"), F.lit(20_000)) - 500) * 2**40).alias("user_id"))
+    ratings = pairs.withColumn("rating", F.expr("int(5 + 3 * sin(item_id) * cos(user_id) + 2 * cos(3 * item_id))"))
 
+    def vectors(n_cores, rows):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        return np.stack(frame(als.als_fit(rows).vectors).sort_values(["side", "id"]).factors)
 
-def test_stand_ins_train_as_good_an_implicit_model(as_if_large, monkeypatch, tastes):
-    reads, settings = tastes.withColumn("rating", F.lit(1)), AlsSettings(implicit=True)
-    pairs, plain = frame(reads), frame(als.als_fit(reads, settings).vectors)
-    monkeypatch.setattr(als, "MAX_RATINGS_PER_ID", 60)
-    split = frame(als.als_fit(reads, settings).vectors)
-    factor_checks.assert_users_are_optimal(split, pairs, implicit=True)
-    assert factor_checks.implicit_loss(split, pairs) < 1.05 * factor_checks.implicit_loss(plain, pairs)
+    plain = vectors(1, ratings)
+    monkeypatch.setattr(skew, "HOT_ROWS", 100)
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 30)
+    np.testing.assert_allclose(vectors(8, ratings.repartition(5, "user_id")), plain, atol=1e-6)
 
 
-@pytest.mark.parametrize("books_per_block", [4, 32])
-def test_pruned_recommendations_stay_exact(spark, as_if_large, monkeypatch, books_per_block):
-    monkeypatch.setattr(neighbours, "BOOKS_PER_BLOCK", books_per_block)
+def test_one_forest_for_any_cores_and_files(spark, sample_dir, monkeypatch, tmp_path):
+    read_table(spark, sample_dir, "site_lines").repartition(11).write.parquet(table_path(str(tmp_path), "site_lines"))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    on_two_cores = tuples(sites.phishing_forest(spark, sample_dir))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    assert tuples(sites.phishing_forest(spark, str(tmp_path))) == on_two_cores
+
+
+@pytest.mark.parametrize(("books_per_cell", "books_per_region"), [(3, 32), (16, 2)])
+def test_pruned_recommendations_stay_exact(spark, as_if_large, monkeypatch, books_per_cell, books_per_region):
+    monkeypatch.setattr(recommendations, "BOOKS_PER_CELL", books_per_cell)
+    monkeypatch.setattr(recommendations, "BOOKS_PER_REGION", books_per_region)
+    monkeypatch.setattr(recommendations, "MAX_CELLS_PER_SHELL", 8)
     monkeypatch.setattr(neighbours, "PROBES_PER_TILE", 40)
     monkeypatch.setattr(tiles, "SCORES_PER_STEP", 100)
     random = np.random.default_rng(2)
@@ -114,10 +139,28 @@ def test_pruned_recommendations_stay_exact(spark, as_if_large, monkeypatch, book
     rated = [(i, u, 5) for i in range(200) for u in range(2, 100) if random.random() < 0.1]
     rated += [(i, 0, 5) for i in range(200)] + [(i, 1, 5) for i in range(3, 200)]
     model, ratings = model_of(spark, items, users), small_table(spark, rated, RATINGS)
-    listed = frame(neighbours.recommend_books(model, ratings, more_than=0))
+    listed = frame(recommendations.recommend_books(model, ratings, more_than=0))
     factor_checks.assert_best_unrated(listed, frame(model.vectors), frame(ratings), more_than=0)
 
 
+def test_readers_meet_an_ever_smaller_share_of_a_growing_catalogue(spark):
+    readers = np.random.default_rng(3).normal(size=(200, 8))
+
+    def share_scored(n_books):
+        vector = F.array(*(F.randn(slot * 1_000) for slot in range(8))).alias("vector")
+        cells = recommendations.BookCells.of(spark.range(n_books).select("id", vector), 8)
+        placed = frame(cells.books)
+        scores = readers @ np.stack(placed.vector).T
+        first = cells.cones.first_regions(readers)[:, None] == placed.region.to_numpy()
+        floors = np.array([np.sort(row[own])[-10] for row, own in zip(scores, first)])
+        met = first | cells.cones.open_cells(readers, floors)[:, placed.cell]
+        assert all(own[np.argsort(row)[-10:]].all() for row, own in zip(scores, met))
+        return np.mean(met)
+
+    small, large = share_scored(10_000), share_scored(100_000)
+    assert large < min(small / 3, 0.12)
+
+
 def test_similar_books_through_several_levels_of_cells(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BOOKS_PER_CELL", 20)
     monkeypatch.setattr(neighbours, "MAX_SUBCELLS", 16)
@@ -134,14 +177,15 @@ def test_few_books_list_all_others(spark, n_books):
     assert sorted(zip(listed.item_id, listed.other_item_id)) == list(permutations(range(n_books), 2))
 
 
-def test_avid_readers_and_split_books_keep_overlaps_exact(spark, as_if_large, monkeypatch, tmp_path):
+@pytest.mark.parametrize("n_avid", [4, 200])
+def test_avid_readers_and_split_books_keep_overlaps_exact(spark, as_if_large, monkeypatch, tmp_path, n_avid):
     monkeypatch.setattr(co_rating, "AVID_BOOKS", 15)
-    monkeypatch.setattr(co_rating, "MARK_BITS", 3)
-    monkeypatch.setattr(co_rating, "MEETINGS_PER_TILE", 1_500)
+    monkeypatch.setattr(co_rating, "BOOKS_PER_SLICE", 30)
+    monkeypatch.setattr(co_rating, "MEETINGS_PER_TILE", 1_500 if n_avid < 10 else 15_000)
     monkeypatch.setattr(tiles, "MEETINGS_PER_STEP", 200)
     random = Random(5)
     pairs = [(book, reader) for reader in range(600) for book in {0, *random.sample(range(30), 5)}]
-    pairs += [(book, -avid) for avid in range(1, 5) for book in range(45) if avid == 1 or random.random() < 0.5]
+    pairs += [(book, -avid) for avid in range(1, n_avid + 1) for book in range(45) if avid == 1 or random.random() < 0.5]
     # Books 30 to 44 owe their support to copies, and share readers with other books only through the avid.
     pairs += [(book, 1_000 + book) for book in range(30, 45)] * 101
     data_dir = feed_of(tmp_path, pairs)
@@ -156,7 +200,9 @@ def test_components_follow_long_paths(spark, as_if_large, tmp_path):
     assert set(zip(found.n_books, found.n_users)) == {(500, 501)}
 
 
-def test_dense_core_unravels_a_band_from_its_end(spark, as_if_large, tmp_path):
+def test_dense_core_unravels_a_band_from_its_end(spark, as_if_large, monkeypatch, tmp_path):
+    monkeypatch.setattr(rating_graph, "PAIRS_PER_BUCKET", 70)
+    monkeypatch.setattr(stored, "SMALL_BYTES", 0)
     core = [(book, reader) for book in range(-5, 0) for reader in range(-30, 0)]
     band = [(reader - back, reader) for reader in range(12) for back in range(5)]
     found = frame(books.ratings_dense_core(spark, feed_of(tmp_path, core + band)))
@@ -164,6 +210,15 @@ def test_dense_core_unravels_a_band_from_its_end(spark, as_if_large, tmp_path):
     assert set(zip(found.n_ratings, found.book_users, found.user_books)) == {(1, 30, 5)}
 
 
+def test_a_long_chain_does_not_have_a_large_core_shuffled_again(spark, shuffled_bytes):
+    core = spark.range(100_000).selectExpr("xxhash64(id % 400) AS item_id", "xxhash64(id div 400) AS user_id", "5 AS rating")
+    band = small_table(spark, [(reader - back, reader, 5) for reader in range(40) for back in range(5)], RATINGS)
+    assert rating_graph.dense_core(core).count() == 100_000
+    for_core_alone = shuffled_bytes()
+    assert rating_graph.dense_core(core.union(band)).count() == 100_000
+    assert shuffled_bytes() < 1.2 * for_core_alone
+
+
 @pytest.mark.parametrize("query", [books.top_rated_books, books.most_rated_books, books.top_rated_books_by_text])
 def test_boards_need_no_python_and_no_global_sort(spark, awkward_dir, capsys, query):
     plan = final_plan(query(spark, awkward_dir), capsys)
