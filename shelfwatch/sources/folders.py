@@ -75,6 +75,9 @@ class Folder:
 class OwnFolder(Folder):
     """A folder or file that this process has made. Only these can be moved or removed."""
 
+    def __truediv__(self, name: str) -> "OwnFolder":
+        return OwnFolder(self.spark, super().__truediv__(name).path)
+
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]

@@ -6,7 +6,7 @@ from functools import reduce
 from typing import Any
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.sources.folders import Folder
@@ -65,8 +65,26 @@ class OutputFolder:
         if self.has(name):
             return self.spark.read.parquet((self._folder / name).path)
         with scratch_scope():
-            rows = build()
-            return self.spark.read.schema(rows.schema).parquet(self.publish(name, rows.write.parquet))
+            return self._published(name, build())
+
+    def tables(self, rows: DataFrame, table_of_row: Column, columns: dict[str, list[str]]) -> list[DataFrame]:
+        """Several tables from one pass over ``rows``, each of which goes to the table that ``table_of_row`` names.
+
+        All tables' files have the columns of ``rows``; each is read with its own ``columns``.
+        """
+        missing = [name for name in columns if not self.has(name)]
+        if missing:
+            draft = self._folder.new_child("_draft")
+            try:
+                rows.withColumn("table", table_of_row).write.partitionBy("table").parquet(draft.path)
+                for name in missing:
+                    if (written := draft / f"table={name}").exists():
+                        written.move_to(self._folder / name)
+            finally:
+                draft.remove()
+        # Whatever is still missing got no row.
+        empty = {name: rows.select(*own).limit(0) for name, own in columns.items()}
+        return [self._published(name, table) for name, table in empty.items()]
 
     def model(self, name: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
         """The MLlib model ``name``; ``fit`` is called only if it has not been saved yet."""
@@ -76,6 +94,9 @@ class OutputFolder:
         self.publish(name, model.save)
         return model
 
+    def _published(self, name: str, rows: DataFrame) -> DataFrame:
+        return self.spark.read.schema(rows.schema).parquet(self.publish(name, rows.write.parquet))
+
 
 def _fingerprints(inputs: dict[str, DataFrame]) -> dict[str, list[int]]:
     """A row count and a checksum for each input, both independent of row order and file layout."""

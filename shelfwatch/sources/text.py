@@ -1,32 +1,40 @@
 """Folders of plain UTF-8 text files. LF, CR and CR LF each end a line, and no header is skipped."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import string
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.ordering import running_totals
 from shelfwatch.sources.scratch import materialize
 
 _SPLIT = ["file_path", "file_block_start"]
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row ``(line_id, file_name, line)`` for each line of a file, folder or glob.
-
-    ``line_id`` is unique, but has gaps and depends on how Spark splits the files.
-    """
-    return _scan(spark, path).drop(*_SPLIT)
+    """One row ``(line_id, file_name, line)`` for each line of a file, folder or glob, exactly as it stands there.
 
-
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``read_lines`` with ids that count from 1 through the files in order of name, at the cost of one more pass.
-
-    Use this where ids decide something: which examples are held out, or which title is the latest.
+    The ids count from 1 through the files in order of name, however Spark splits them, at the cost of one more
+    pass. So they locate a line, and can decide which examples are held out or which title is the latest.
     """
-    lines = _scan(spark, path)
-    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("n_lines"), F.max("line_id").alias("last_id"))
-    ends = running_totals(splits, _SPLIT, {"last_number": F.col("n_lines")})
-    shifts = materialize(ends.selectExpr(*_SPLIT, "last_number - last_id AS shift"))
-    return lines.join(shifts, _SPLIT).selectExpr("line_id + shift AS line_id", "file_name", "line")
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("scan_id"), "value", *(f"_metadata.{name}" for name in ("file_name", *_SPLIT))
+    )
+    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("n_lines"), F.min("scan_id").alias("first_id"))
+    splits = running_totals(splits, _SPLIT, {"last_number": F.col("n_lines")})
+    is_marked = _starts_with_mark(F.when(F.col("file_block_start") == 0, F.col("file_path")))
+    place = F.col("scan_id") - F.col("first_id")
+    lost = F.when(F.col("is_marked") & (place == 0), _BYTE_ORDER_MARK).otherwise("")
+    return lines.join(materialize(splits.withColumn("is_marked", is_marked)), _SPLIT).select(
+        (F.col("last_number") - F.col("n_lines") + 1 + place).alias("line_id"),
+        "file_name",
+        F.concat(lost, "value").alias("line"),
+    )
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -34,10 +42,17 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.select("line").dropna().write.text(path, lineSep="\n")
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        "_metadata.file_name",
-        F.col("value").alias("line"),
-        *(f"_metadata.{name}" for name in _SPLIT),
-    )
+def _starts_with_mark(file_uri: Column) -> Column:
+    """Whether a file begins with a byte order mark, which Spark's line reader drops without a trace."""
+    mark = _BYTE_ORDER_MARK.encode()
+
+    def first_bytes(uri: str) -> bytes:
+        system, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe=string.punctuation)))
+        with system.open_input_stream(path) as stream:
+            return stream.read(len(mark))
+
+    @F.arrow_udf("boolean")
+    def is_marked(uris: pa.Array) -> pa.Array:
+        return pa.array([uri is not None and first_bytes(uri) == mark for uri in uris.to_pylist()], pa.bool_())
+
+    return is_marked(file_uri)

@@ -1,5 +1,6 @@
 """Scratch space, write-once outputs and stored tables, in particular after a failure."""
 
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,9 +11,9 @@ from shelfwatch.session import small_table
 from shelfwatch.sources import stored
 from shelfwatch.sources.folders import Folder
 from shelfwatch.sources.outputs import OutputFolder
-from shelfwatch.sources.scratch import WorkingTable, materialize, shared_folder
+from shelfwatch.sources.scratch import WorkingTable, checkpointed, materialize, scratch_scope, shared_folder
 from shelfwatch.sources.stored import StoredTable, summed
-from shelfwatch.sources.text import read_lines, read_numbered_lines, write_lines
+from shelfwatch.sources.text import read_lines, write_lines
 from tests.support import Stop, line_table, stop, tuples
 
 COUNTERS = "key int, n bigint"
@@ -47,13 +48,31 @@ def test_text_files_keep_their_lines(spark, tmp_path):
     assert lines.select("line_id").distinct().count() == 5
 
 
-def test_numbered_lines_count_through_files_and_their_splits(spark, settings, tmp_path):
+def test_line_ids_count_through_files_and_their_splits(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
     files = {"a.txt": range(1, 4), "b.txt": range(4, 900), "c.txt": [], "d.txt": range(900, 920)}
     for name, numbers in files.items():
         (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
     expected = [(number, name, str(number)) for name, numbers in files.items() for number in numbers]
-    assert tuples(read_numbered_lines(spark, str(tmp_path))) == expected
+    assert tuples(read_lines(spark, str(tmp_path))) == expected
+
+
+def test_a_byte_order_mark_stays_in_the_first_line(spark, tmp_path):
+    (tmp_path / "ä b.txt").write_text("\ufeffone\n\ufefftwo\nthree\n", "utf-8")
+    (tmp_path / "c.txt.gz").write_bytes(gzip.compress("\ufeff\nfour".encode()))
+    lines = [line for _, _, line in tuples(read_lines(spark, str(tmp_path)))]
+    assert sorted(lines) == ["four", "three", "\ufeff", "\ufeffone", "\ufefftwo"]
+
+
+def test_a_scope_removes_its_checkpoints(spark):
+    def checkpoints():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+
+    before = checkpoints()
+    with scratch_scope():
+        checkpointed(spark.range(3))
+        assert checkpoints() > before
+    assert checkpoints() == before
 
 
 def test_a_failed_result_is_not_published_and_a_finished_one_is_not_built_again(spark, tmp_path):
@@ -87,7 +106,14 @@ def test_a_stop_before_the_commit_leaves_the_last_version(spark, tmp_path, monke
     for batch in (1, 1, 0):
         counters(spark, tmp_path).add(rows, batch)
     assert tuples(counters(spark, tmp_path).read()) == [(1, 20), (2, 40)]
-    assert tuples(counters(spark, tmp_path).read(["1"], as_of=0)) == [(1, 10)]
+
+
+@pytest.mark.parametrize("batch", [1, 4])
+def test_an_unseen_batch_out_of_turn_is_refused(spark, tmp_path, batch):
+    rows = small_table(spark, [(1, 10)], COUNTERS)
+    counters(spark, tmp_path).add(rows, 2)
+    with pytest.raises(ValueError, match="expects batch 3"):
+        counters(spark, tmp_path).add(rows, batch)
 
 
 def test_a_batch_rewrites_only_what_it_has_outgrown(spark, tmp_path):
@@ -111,3 +137,4 @@ def test_a_writer_removes_only_its_own_replaced_files(spark, tmp_path, monkeypat
     of_earlier_run, table = write(counters(spark, tmp_path), 0), counters(spark, tmp_path)
     files = [of_earlier_run, *(write(table, batch) for batch in (1, 2, 3))]
     assert [file.exists() for file in files] == [True, False, True, True]
+    assert table.unused_folders() == [str(of_earlier_run.parents[1])]
