@@ -1,3 +1,3 @@
 """Book-rating analytics, recommenders and phishing-site classifiers on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -40,7 +40,9 @@ class Cones:
         by_region = (np.logical_or.reduceat(self.open_cells(*step), firsts, axis=1) for step in steps)
         return [np.flatnonzero(row) for rows in by_region for row in rows]
 
-    def open_cells(self, readers: np.ndarray, floors: np.ndarray, cells: np.ndarray | slice = slice(None)) -> np.ndarray:
+    def open_cells(
+        self, readers: np.ndarray, floors: np.ndarray, cells: np.ndarray | slice = slice(None)
+    ) -> np.ndarray:
         """Whether any point of each of some ``cells`` scores above each reader's floor."""
         tastes, spreads = readers @ self.axes, self.spreads[cells]
         along, length = tastes @ self.directions[cells].T, np.linalg.norm(tastes, axis=1, keepdims=True)
@@ -54,12 +56,15 @@ class Cones:
         is_open = self.open_cells(matrix(probes["vector"], rank), probes["floor"].to_numpy(), cells)
         found = [best_dot_products(probes[:0], targets, k, rank)]
         for cell, visitors in zip(cells, is_open.T):
-            found.append(best_dot_products(probes.filter(visitors), targets.filter(pc.equal(targets["cell"], cell)), k, rank))
+            books = targets.filter(pc.equal(targets["cell"], cell))
+            found.append(best_dot_products(probes.filter(visitors), books, k, rank))
         matched = pa.concat_tables(found)
         return matched.filter(pc.greater(pc.list_value_length(matched["matches"]), 0)).combine_chunks()
 
 
-def nearest_leaders(units: np.ndarray, shells: np.ndarray, leaders: np.ndarray, leader_shells: np.ndarray) -> np.ndarray:
+def nearest_leaders(
+    units: np.ndarray, shells: np.ndarray, leaders: np.ndarray, leader_shells: np.ndarray
+) -> np.ndarray:
     """For each unit vector, the number of the leader in its own shell that is nearest in direction."""
     nearest = np.zeros(len(units), np.int32)
     for shell in np.unique(shells):

@@ -64,7 +64,8 @@ class CurrentCatalogue:
         versions = given.withColumn("is_new", F.lit(True)).union(merged.select(*given.columns, F.lit(False)))
         checks = F.bool_and("is_new").alias("is_new"), (F.min(content) != F.max(content)).alias("clashes")
         compared = materialize(versions.groupBy("entry").agg(F.min(content).alias("content"), *checks))
-        clash, any_new = compared.agg(F.min(F.when(F.col("clashes"), F.col("entry.line_id"))), F.bool_or("is_new")).first()
+        first_clash = F.min(F.when(F.col("clashes"), F.col("entry.line_id")))
+        clash, any_new = compared.agg(first_clash, F.bool_or("is_new")).first()
         if clash is not None:
             raise ValueError(f"line {clash} of delivery {delivery} has two contents; a new delivery needs a new number")
         if any_new:

@@ -69,7 +69,8 @@ def _bounds(avid: DataFrame, last_partners: DataFrame, fewest_readers: int) -> D
     That is half of the readers that a partner must share to reach the floor, so that the other half still tells
     candidates from chance meetings.
     """
-    books = avid.groupBy("item_id", "readers").count().join(last_partners.select("item_id", "jaccard"), "item_id", "left")
+    reached = last_partners.select("item_id", "jaccard")
+    books = avid.groupBy("item_id", "readers").count().join(reached, "item_id", "left")
     floor, readers = F.coalesce("jaccard", F.lit(0.0)) * (1 - _ROUNDING), F.col("readers")
     must_share = F.ceil(F.greatest(floor * readers, floor * (readers + fewest_readers) / (1 + floor)))
     return books.select("item_id", floor.alias("floor"), F.least("count", F.floor(must_share / 2)).alias("passed_over"))
@@ -110,7 +111,8 @@ def _overlaps(reads: DataFrame, shelved: DataFrame, k: int, hot: HotKeys) -> Dat
 
     def by_tile(rows: DataFrame, slices: Column):
         tiled = rows.withColumn("slice", slices).withColumn("tile", F.expr(f"int(row * {n_slices} + slice)"))
-        return tiled.toDF(*tiled.columns).drop("row", "slice").repartitionById(n_rows * n_slices, "tile").groupBy("tile")
+        distinct_columns = tiled.toDF(*tiled.columns).drop("row", "slice")
+        return distinct_columns.repartitionById(n_rows * n_slices, "tile").groupBy("tile")
 
     def count_tile(tile_reads: pa.Table, tile_shelves: pa.Table) -> pa.Table:
         return reader_overlaps(tile_reads, tile_shelves, k)

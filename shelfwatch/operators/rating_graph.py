@@ -51,8 +51,9 @@ def _degrees_after_peeling(pairs: DataFrame, least: int) -> DataFrame:
     n_buckets = min(math.ceil(pairs.count() / PAIRS_PER_BUCKET), MAX_BUCKETS)
     bucket = hash_bucket(*_NODE, buckets=n_buckets) if n_buckets > 1 else None
     lowest = Combine(_NODE, [F.min("degree").alias("degree")])
-    partners = StoredTable(spark, scratch_folder(spark, "partners").path, "side string, id bigint, partner bigint", bucket)
-    degrees = StoredTable(spark, scratch_folder(spark, "degrees").path, "side string, id bigint, degree bigint", bucket, lowest)
+    folder = scratch_folder(spark, "peeling")
+    partners = StoredTable(spark, (folder / "partners").path, "side string, id bigint, partner bigint", bucket)
+    degrees = StoredTable(spark, (folder / "degrees").path, "side string, id bigint, degree bigint", bucket, lowest)
 
     is_item, is_thin = F.col("side") == ITEM, F.col("degree") < least
     ends = by_side(pairs, *PAIR).withColumn("partner", F.when(is_item, F.col("user_id")).otherwise(F.col("item_id")))
@@ -67,7 +68,9 @@ def _degrees_after_peeling(pairs: DataFrame, least: int) -> DataFrame:
         changes = change_table.replace(alive.join(losses, _NODE).selectExpr(*_NODE, "degree - count AS degree"))
         degrees.add(changes, degrees.next_batch, one_per_key=True)
         removed = changes.where(is_thin)
-    return materialize(degrees.read().where(~is_thin))
+    remaining = materialize(degrees.read().where(~is_thin))
+    folder.remove()
+    return remaining
 
 
 def connected_components(ratings: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Each reader's best unrated books, exactly, without scoring every book for every reader.
 
 Only a book far from the average book, and in a reader's own direction, can be among their favourites. So books are
-cut into shells by their distance and each shell into cells by direction. A reader first tries the most promising region,
-and then only the cells in which something could still beat their ``k``-th best. The larger the catalogue, the narrower
-the cells and the higher that score, so the share of books that a reader meets keeps falling.
+cut into shells by their distance and each shell into cells by direction. A reader first tries the most promising
+region, and then only the cells in which something could still beat their ``k``-th best. The larger the catalogue,
+the narrower the cells and the higher that score, so the share of books that a reader meets keeps falling.
 """
 
 import math
@@ -116,7 +116,7 @@ class BookCells:
         return regions("vector", "floor")
 
     def search(self, readers: DataFrame, rated: DataFrame, k: int, search_tile) -> DataFrame:
-        """What ``search_tile`` finds in each reader's ``regions``. A region is copied as often as its visitors require."""
+        """What ``search_tile`` finds in each reader's ``regions``. A region is copied as its visitors require."""
         visits = readers.withColumn("region", F.explode("regions")).drop("regions")
         loads = visits.groupBy("region").count().collect()
         rows = [(region, _block_count(self.region_sizes[region]), shard_count(load)) for region, load in loads]
@@ -148,8 +148,8 @@ def _centre_and_axes(books: DataFrame, rank: int) -> tuple[np.ndarray, np.ndarra
 def _in_shells(books: DataFrame, centre: np.ndarray, axes: np.ndarray) -> DataFrame:
     """Add each book's Mahalanobis ``distance``, its direction as ``unit``, its ``shell``, and whether it ``leads``."""
     rank = len(centre)
-    offsets = books.withColumn("unit", mapped("vector", np.linalg.inv(axes), centre)).withColumn("distance", norm("unit", rank))
-    ranked = with_position(offsets, [F.desc("distance"), "id"])
+    offsets = books.withColumn("unit", mapped("vector", np.linalg.inv(axes), centre))
+    ranked = with_position(offsets.withColumn("distance", norm("unit", rank)), [F.desc("distance"), "id"])
     place = F.col("position") - 1 + BOOKS_PER_CELL
     shell = F.length(F.bin(F.floor(place / BOOKS_PER_CELL))) - 1
     stride = BOOKS_PER_CELL * F.ceil(F.pow(2, shell) / MAX_CELLS_PER_SHELL)

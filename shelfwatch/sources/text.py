@@ -23,7 +23,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     pass. So they locate a line, and can decide which examples are held out or which title is the latest.
     """
     lines = spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("scan_id"), "value", *(f"_metadata.{name}" for name in ("file_name", *_SPLIT))
+        F.monotonically_increasing_id().alias("scan_id"),
+        "value",
+        *(f"_metadata.{name}" for name in ("file_name", *_SPLIT)),
     )
     splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("n_lines"), F.min("scan_id").alias("first_id"))
     splits = running_totals(splits, _SPLIT, {"last_number": F.col("n_lines")})

@@ -38,7 +38,9 @@ def marks(rows):
 
 @pytest.fixture(scope="module")
 def ratings(awkward_dir):
-    return [row for row in stored_rows(awkward_dir, "rating_events") if all_finite(row.item_id, row.user_id, row.rating)]
+    return [
+        row for row in stored_rows(awkward_dir, "rating_events") if all_finite(row.item_id, row.user_id, row.rating)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -65,9 +67,8 @@ def latest(predictions):
 @pytest.fixture(scope="module")
 def scored(awkward_dir):
     rows = (row for row in stored_rows(awkward_dir, "site_verdicts") if row.actual in (0, 1) and all_finite(row.score))
-    return {
-        model: np.array([(row.score, row.actual) for row in own]).T for (model,), own in grouped(rows, "model_name").items()
-    }
+    by_model = grouped(rows, "model_name")
+    return {model: np.array([(row.score, row.actual) for row in own]).T for (model,), own in by_model.items()}
 
 
 @pytest.fixture(scope="module")
@@ -83,7 +84,9 @@ def usable(awkward_dir):
 
 @pytest.fixture(scope="module")
 def categories(usable):
-    values = (sorted({row.features[slot] for row in usable}, key=lambda value: (value != 0, value)) for slot in range(30))
+    values = (
+        sorted({row.features[slot] for row in usable}, key=lambda value: (value != 0, value)) for slot in range(30)
+    )
     return {slot: own for slot, own in enumerate(values) if len(own) <= 4}
 
 
@@ -116,7 +119,9 @@ def test_rmse_by_support(spark, awkward_dir, ratings, latest, by_pair):
     errors = defaultdict(list)
     for row in latest:
         for rated in by_pair[row.item_id, row.user_id]:
-            errors[row.model_name, band(items[row.item_id]), band(users[row.user_id])].append(row.prediction - rated.rating)
+            errors[row.model_name, band(items[row.item_id]), band(users[row.user_id])].append(
+                row.prediction - rated.rating
+            )
     expected = [(*key, len(own), root_mean_square(own), np.abs(own).mean()) for key, own in errors.items()]
     assert_same_rows(evaluation.rmse_by_support(spark, awkward_dir), expected)
 
@@ -149,7 +154,9 @@ def test_threshold_curve(spark, awkward_dir, scored):
         for threshold in set(score):
             passed = [score[actual == label] >= threshold for label in (1, 0)]
             tp, fp = (int(own.sum()) for own in passed)
-            expected.append((model, threshold, tp, fp, *(own.mean() if own.size else None for own in passed), tp / (tp + fp)))
+            expected.append(
+                (model, threshold, tp, fp, *(own.mean() if own.size else None for own in passed), tp / (tp + fp))
+            )
     assert_same_rows(evaluation.threshold_curve(spark, awkward_dir), expected)
 
 
@@ -164,12 +171,16 @@ def test_calibration(spark, awkward_dir, scored):
 
 
 def test_model_disagreement(spark, awkward_dir, decided):
-    last = {(row.model_name, row.site_id): row for row in sorted(decided, key=lambda row: (row.scored_at, row.verdict_id))}
+    last = {
+        (row.model_name, row.site_id): row for row in sorted(decided, key=lambda row: (row.scored_at, row.verdict_id))
+    }
     counts = defaultdict(Counter)
     for verdicts in grouped(last.values(), "site_id").values():
         for a, b in combinations(sorted(verdicts, key=lambda row: row.model_name), 2):
             outcome = a.predicted == a.actual, b.predicted == b.actual
-            counts[a.model_name, b.model_name].update({"sites": 1, outcome: 1, "differ": int(a.predicted != b.predicted)})
+            counts[a.model_name, b.model_name].update(
+                {"sites": 1, outcome: 1, "differ": int(a.predicted != b.predicted)}
+            )
     columns = ["sites", *product([True, False], repeat=2), "differ"]
     expected = [(*models, *(own[column] for column in columns)) for models, own in counts.items()]
     assert_same_rows(evaluation.model_disagreement(spark, awkward_dir), expected)
@@ -232,7 +243,9 @@ def test_rating_biases(spark, awkward_dir, ratings):
         for (own_id,), own in grouped(ratings, f"{side}_id").items():
             surplus = sum(row.rating - mean - biases[other, getattr(row, f"{other}_id")] for row in own)
             biases[side, own_id], counts[side, own_id] = surplus / (1.1 * len(own)), len(own)
-    assert_same_rows(books.rating_biases(spark, awkward_dir), [(*key, n, biases[key]) for key, n in counts.items()], 1e-6)
+    assert_same_rows(
+        books.rating_biases(spark, awkward_dir), [(*key, n, biases[key]) for key, n in counts.items()], 1e-6
+    )
 
 
 def test_spread_of_supported_books(spark, awkward_dir, ratings):
@@ -241,7 +254,9 @@ def test_spread_of_supported_books(spark, awkward_dir, ratings):
         if len(own := marks(rows)) > 100:
             quartiles = np.quantile(own, [0.25, 0.5, 0.75], method="inverted_cdf")
             values, counts = np.unique(own, return_counts=True)
-            expected.append((item, len(own), own.mean(), own.std(ddof=1), (own == 0).mean(), *quartiles, values[counts.argmax()]))
+            expected.append(
+                (item, len(own), own.mean(), own.std(ddof=1), (own == 0).mean(), *quartiles, values[counts.argmax()])
+            )
     assert_same_rows(books.supported_book_spread(spark, awkward_dir), expected)
 
 

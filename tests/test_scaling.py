@@ -185,7 +185,9 @@ def test_avid_readers_and_split_books_keep_overlaps_exact(spark, as_if_large, mo
     monkeypatch.setattr(tiles, "MEETINGS_PER_STEP", 200)
     random = Random(5)
     pairs = [(book, reader) for reader in range(600) for book in {0, *random.sample(range(30), 5)}]
-    pairs += [(book, -avid) for avid in range(1, n_avid + 1) for book in range(45) if avid == 1 or random.random() < 0.5]
+    pairs += [
+        (book, -avid) for avid in range(1, n_avid + 1) for book in range(45) if avid == 1 or random.random() < 0.5
+    ]
     # Books 30 to 44 owe their support to copies, and share readers with other books only through the avid.
     pairs += [(book, 1_000 + book) for book in range(30, 45)] * 101
     data_dir = feed_of(tmp_path, pairs)
@@ -211,7 +213,9 @@ def test_dense_core_unravels_a_band_from_its_end(spark, as_if_large, monkeypatch
 
 
 def test_a_long_chain_does_not_have_a_large_core_shuffled_again(spark, shuffled_bytes):
-    core = spark.range(100_000).selectExpr("xxhash64(id % 400) AS item_id", "xxhash64(id div 400) AS user_id", "5 AS rating")
+    core = spark.range(100_000).selectExpr(
+        "xxhash64(id % 400) AS item_id", "xxhash64(id div 400) AS user_id", "5 AS rating"
+    )
     band = small_table(spark, [(reader - back, reader, 5) for reader in range(40) for back in range(5)], RATINGS)
     assert rating_graph.dense_core(core).count() == 100_000
     for_core_alone = shuffled_bytes()
