@@ -12,6 +12,9 @@ The boundary between them is the size at which the two costs add up to the least
 Lists name blocks of sets, not single sets, and likely near copies share a block. A set travels once to each block
 that it meets, where its overlaps are counted exactly. A large group of near copies thus becomes evenly spread
 matrix products and never a row per pair. Exact copies are one set from the start.
+
+Counting the links within such a group still takes the square of its size. Where only the components are wanted, the
+group first meets just one of its blocks, and the sets that this connects then no longer visit each other.
 """
 
 import math
@@ -26,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.arrays import flat, list_bounds, owners, places, ranges, reduced, run_bounds, steps
+from shelfwatch.llm.components import connected_components
 from shelfwatch.llm.frames import or_empty, stored, stored_result, unpacked, whole_row
 from shelfwatch.llm.links import TALLIES, LinkTally, link_classes
 from shelfwatch.llm.shingle_sets import least_overlap, shingle_sets, text_digest
@@ -35,31 +39,37 @@ from shelfwatch.llm.words import BLANK
 # A block holds about this many shingles, with each set counting for some more than it has.
 BLOCK_SHINGLES = 1 << 19
 SET_OVERHEAD = 128
+# Likely near copies that fill more blocks than this are a crowd.
+CROWDED_BLOCKS = 16
+VISITORS_PER_TASK = 50_000
 # The most matrix cells or list entries that a task works on at a time.
 STEP_CELLS = 1 << 20
 # Shingles that this share of a block's sets have are counted by a matrix product, if the matrix has room.
 DENSE_SHARE = 1 / 64
 DENSE_CELLS = 1 << 23
 
+_NO_CROWD = -1
+
 
-def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.75, boundary: int | None = None) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, width: int = 5, threshold: float = 0.75, boundary: int | None = None, count_links: bool = True
+) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``n_links`` to each row, in place of columns of those names.
 
     A text's set holds its distinct runs of ``width`` words, with A to Z lower-cased and compared by 64-bit hashes;
     a text with fewer words has one. Two rows link if their sets' similarity is at least ``threshold``.
-    ``n_links`` counts a row's partners, copies included, and ``component_id`` is the smallest ``doc_id`` that links
-    lead to. ``boundary`` fixes the largest size of a small set, which changes the cost but not the result.
+    ``component_id`` is the smallest ``doc_id`` that links lead to. ``n_links`` counts a row's partners, copies
+    included, and is left out without ``count_links``. ``boundary`` fixes the largest size of a small set, which
+    changes the cost but not the result.
 
     A null or blank text has no shingles, links with nothing and is its own component. Every row is a document,
     whether or not its id is repeated or null. A component in which all ids are null has a null ``component_id``.
     """
     keyed = docs.select(whole_row(), F.col("doc_id").cast("bigint").alias("own_id"), text_digest())
-    return unpacked(
-        keyed.join(_text_classes(docs, width, threshold, boundary), "digest", "left"),
-        n_shingles=F.coalesce("n_shingles", F.lit(0)),
-        component_id=F.coalesce("component_id", "own_id"),
-        n_links=F.coalesce("n_links", F.lit(0)),
-    )
+    added = {"n_shingles": F.coalesce("n_shingles", F.lit(0)), "component_id": F.coalesce("component_id", "own_id")}
+    if count_links:
+        added["n_links"] = F.coalesce("n_links", F.lit(0))
+    return unpacked(keyed.join(_text_classes(docs, width, threshold, boundary, count_links), "digest", "left"), **added)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -67,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
 
     Rows without words link with nothing, so all of them stay.
     """
-    firsts = _text_classes(docs, width, threshold, None).where("is_first")
+    firsts = _text_classes(docs, width, threshold, None, count_links=False).where("is_first")
     winners = firsts.select(F.struct("digest", "first_id").alias("key"))
     key = F.struct(text_digest(), F.col("doc_id").cast("bigint").alias("first_id")).alias("key")
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
@@ -100,7 +110,7 @@ def cheapest_boundary(classes: list[SizeClass], n_blocks: int) -> int:
     return min(sorted({0, *(sets.size for sets in classes)}), key=cost)
 
 
-def _text_classes(docs: DataFrame, width: int, threshold: float, boundary: int | None) -> DataFrame:
+def _text_classes(docs: DataFrame, width: int, threshold: float, boundary: int | None, count_links: bool) -> DataFrame:
     """The links and the component of each distinct text that has words, by its digest."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -108,28 +118,44 @@ def _text_classes(docs: DataFrame, width: int, threshold: float, boundary: int |
 
     def build() -> DataFrame:
         sets = shingle_sets(docs, width, share).where("n_shingles > 0")
-        classes = link_classes(sets, _tallies(sets.where("prefix_holders > 0"), share, boundary))
+        classes = link_classes(sets, _tallies(sets.where("prefix_holders > 0"), share, boundary, count_links))
         return classes.select("digest", "first_id", "n_shingles", "n_links", "component_id", "is_first")
 
     return stored_result(docs.sparkSession, build)
 
 
-def _tallies(sets: DataFrame, share: Fraction, boundary: int | None) -> DataFrame:
+def _tallies(sets: DataFrame, share: Fraction, boundary: int | None, count_links: bool) -> DataFrame:
     sets = sets.withColumn("weight", F.size("shared") + SET_OVERHEAD)
     classes = _size_classes(sets, share)
     n_blocks = group_count(sets.sparkSession, sum(sized.weight for sized in classes), BLOCK_SHINGLES)
-    members = _in_blocks(sets, n_blocks)
-    visits = _visits(sets, members, share, cheapest_boundary(classes, n_blocks) if boundary is None else boundary)
-    columns = "group", "node", "copies", "n_shingles", "shared"
-    visitors = visits.join(sets, "node").select(*columns, F.lit(True))
-    rows = members.select(*columns, F.lit(False).alias("is_visitor")).union(visitors)
-    return in_groups(rows, n_blocks, partial(_verify_block, share=share), TALLIES, order=["is_visitor"])
+    boundary = cheapest_boundary(classes, n_blocks) if boundary is None else boundary
+    visits = partial(_visits, share=share, boundary=boundary)
+    verified = partial(_verified, share=share, n_blocks=n_blocks)
+    placed = _in_blocks(sets, n_blocks)
+    crowded = placed.where(F.col("pieces") > CROWDED_BLOCKS)
+    if count_links or crowded.isEmpty():
+        return verified(placed, visits(placed, placed))
+
+    hubs = crowded.where("piece = 0")
+    first = stored(verified(crowded, visits(crowded, hubs).union(visits(hubs, crowded)).distinct()))
+    marked = _in_blocks(_with_crowds(sets, first), n_blocks)
+    return first.union(verified(marked, visits(marked, marked)))
+
+
+def _with_crowds(sets: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Mark as a ``crowd`` each component that fills a block, and part its sets from those that it left behind."""
+    leaders = connected_components(tallies.selectExpr("node AS a", "leader AS b"))
+    weights = sets.join(leaders, "node").groupBy("leader").agg(F.sum("weight").alias("weight"))
+    crowds = leaders.join(stored(weights.where(F.col("weight") > BLOCK_SHINGLES).drop("weight")), "leader")
+    marks = {"crowd": F.coalesce("leader", F.lit(_NO_CROWD)), "typical": F.xxhash64("typical", "leader")}
+    return stored(sets.join(crowds, "node", "left").withColumns(marks).drop("leader"))
 
 
 def _size_classes(sets: DataFrame, share: Fraction) -> list[SizeClass]:
     """A histogram by powers of two, so of a few hundred rows at most."""
     prefix = F.size("shared") - least_overlap(F.col("n_shingles"), share) + 1
-    keys = (F.pow(2, F.ceil(F.log2(value))).cast("bigint") for value in ("n_shingles", F.col("prefix_holders") / prefix))
+    frequency = F.col("prefix_holders") / prefix
+    keys = (F.pow(2, F.ceil(F.log2(value))).cast("bigint") for value in ("n_shingles", frequency))
     totals = sets.groupBy(*keys).agg(F.sum("weight"), F.sum(prefix), F.sum(prefix * (prefix + 1) / 2))
     return [SizeClass(*row) for row in totals.collect()]
 
@@ -139,27 +165,48 @@ def _in_blocks(sets: DataFrame, n_blocks: int) -> DataFrame:
     pieces = sets.groupBy("typical").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("pieces"))
     piece = F.pmod(F.xxhash64("node"), F.coalesce("pieces", F.lit(1)))
     block = (F.pmod(F.xxhash64("typical"), F.lit(n_blocks)) + piece) % n_blocks
-    return sets.join(stored(pieces.where("pieces > 1")), "typical", "left").withColumn("group", block)
+    return sets.join(stored(pieces.where("pieces > 1")), "typical", "left").withColumns(
+        {"piece": piece, "group": block}
+    )
+
 
+def _visits(probing: DataFrame, members: DataFrame, share: Fraction, boundary: int) -> DataFrame:
+    """``(node, group)`` for each block in which a set may have a partner that comes before it by size and number.
 
-def _visits(sets: DataFrame, members: DataFrame, share: Fraction, boundary: int) -> DataFrame:
-    """``(node, group)`` for each block in which a set may have a partner that comes before it by size and number."""
-    size = F.col("n_shingles")
-    rank = F.struct("n_shingles", "node")
+    If the sets are marked by ``crowd``, partners in a set's own crowd are no reason for a visit.
+    """
+    size, marks = F.col("n_shingles"), ["crowd"] if "crowd" in members.columns else []
     # Where one shared shingle is enough there is no pair of them to look for.
     is_tiny = least_overlap(size, share) < 2
     is_small = (size <= boundary) & ~is_tiny
-    probes = sets.select(rank.alias("rank"), _signatures(share, subsets=is_small, singles=~is_small))
+    probes = probing.select("n_shingles", "node", *marks, _signatures(share, subsets=is_small, singles=~is_small))
 
     # The smaller set of a pair shares more of itself, so it posts a shorter prefix.
     fits_large_set = size >= math.ceil(share * (boundary + 1))
     posted = _signatures(2 * share / (1 + share), subsets=size <= boundary, singles=fits_large_set | is_tiny)
     sizes = F.min(size).alias("smallest"), F.max(size).alias("largest"), F.min("node").alias("first_node")
-    postings = stored(members.select("group", "n_shingles", "node", posted).groupBy("signature", "group").agg(*sizes))
-
-    before = F.struct(F.col("smallest").alias("n_shingles"), F.col("first_node").alias("node")) < F.col("rank")
-    large_enough = F.col("largest") >= least_overlap(F.col("rank.n_shingles"), share)
-    return probes.join(postings, "signature").where(before & large_enough).select("rank.node", "group").distinct()
+    postings = stored(members.select("*", posted).groupBy("signature", *marks, "group").agg(*sizes))
+
+    if marks:
+        lists = stored(postings.select("signature", "crowd").distinct())
+        probes = probes.withColumnRenamed("crowd", "own_crowd").join(lists, "signature")
+        probes = probes.where((F.col("crowd") != F.col("own_crowd")) | (F.col("crowd") == _NO_CROWD))
+    before = (F.col("smallest") < size) | (F.col("smallest") == size) & (F.col("first_node") < F.col("node"))
+    large_enough = F.col("largest") >= least_overlap(size, share)
+    return probes.join(postings, ["signature", *marks]).where(before & large_enough).select("node", "group").distinct()
+
+
+def _verified(placed: DataFrame, visits: DataFrame, share: Fraction, n_blocks: int) -> DataFrame:
+    """The tallies of all visits. A block with very many visitors is copied, and each copy takes a share of them."""
+    visits = stored(visits)
+    loads = stored(visits.groupBy("group").agg(F.ceil(F.count("*") / VISITORS_PER_TASK).alias("shards")))
+    hosts = placed.join(loads, "group").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    guests = visits.join(loads, "group").withColumn("shard", F.pmod(F.hash("node"), "shards"))
+    task = (F.col("group") + F.col("shard") * (n_blocks + 1)).alias("group")
+    columns = task, "node", "copies", "n_shingles", "shared"
+    rows = hosts.select(*columns, F.lit(False).alias("is_visitor"))
+    rows = rows.union(guests.join(placed.drop("group"), "node").select(*columns, F.lit(True)))
+    return in_groups(rows, n_blocks, partial(_verify_block, share=share), TALLIES, order=["is_visitor"])
 
 
 def _signatures(share: Fraction, subsets: Column, singles: Column) -> Column:

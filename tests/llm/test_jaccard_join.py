@@ -8,13 +8,21 @@ import pytest
 from shelfwatch.llm import jaccard_join as join
 from shelfwatch.llm import shingle_sets
 from shelfwatch.llm.jaccard_join import SizeClass, cheapest_boundary, drop_near_duplicates, jaccard_join
-from tests.llm.corpus import assert_clashing_columns_kept, classes_by_all_pairs, docs_of, made_up_words, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_kept,
+    classes_by_all_pairs,
+    docs_of,
+    made_up_words,
+    with_clashing_columns,
+)
 from tests.support import tuples
 
 
 def by_all_pairs(rows, width, threshold):
     split = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in split]
+    sets = [
+        {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in split
+    ]
     least = Fraction(str(threshold))
 
     def is_linked(a, b):
@@ -27,12 +35,15 @@ def by_all_pairs(rows, width, threshold):
 
 def assert_exact(spark, rows, width=5, threshold=0.75, boundary=None):
     found = jaccard_join(docs_of(spark, rows), width, threshold, boundary)
-    assert tuples(found.select("doc_id", "n_shingles", "n_links", "component_id")) == tuples(by_all_pairs(rows, width, threshold))
+    assert tuples(found.select("doc_id", "n_shingles", "n_links", "component_id")) == tuples(
+        by_all_pairs(rows, width, threshold)
+    )
 
 
 @pytest.fixture
 def many_blocks(monkeypatch, in_small_steps):
-    for name, value in {"BLOCK_SHINGLES": 6_000, "STEP_CELLS": 500, "DENSE_CELLS": 1_000}.items():
+    limits = {"BLOCK_SHINGLES": 6_000, "STEP_CELLS": 500, "DENSE_CELLS": 1_000, "VISITORS_PER_TASK": 40}
+    for name, value in limits.items():
         monkeypatch.setattr(join, name, value)
     for name, value in {"BUCKET_TEXT_BYTES": 60_000, "STEP_BYTES": 2_000, "VERY_FREQUENT": 30}.items():
         monkeypatch.setattr(shingle_sets, name, value)
@@ -41,7 +52,9 @@ def many_blocks(monkeypatch, in_small_steps):
 def test_near_copies_chains_and_odd_rows(spark, many_blocks):
     random = Random(2)
     base, chain, long = made_up_words(random, 70), made_up_words(random, 400), made_up_words(random, 20_000)
-    texts = [" ".join(word if random.random() < 0.98 else f"edit{random.randrange(9)}" for word in base) for _ in range(130)]
+    texts = [
+        " ".join(word if random.random() < 0.98 else f"edit{random.randrange(9)}" for word in base) for _ in range(130)
+    ]
     texts += [" ".join(chain[start : start + 60]) for start in range(0, 340, 8)]
     texts += [" ".join(chain[:7]), " ".join(chain[:8]), " ".join(chain[:9]), " ".join(long), " ".join(long[900:])]
     texts += ["a b", "A\nB ", "É b", "é b", "a b c d e", "a b c d e f", "", "", " ", None, None, "la " * 90, "la " * 5]
@@ -57,6 +70,26 @@ def test_the_boundary_changes_no_result(spark, many_blocks, boundary, threshold)
     assert_exact(spark, rows, 1, threshold, boundary)
 
 
+def test_a_crowd_is_connected_without_visiting_itself(spark, monkeypatch):
+    monkeypatch.setattr(join, "BLOCK_SHINGLES", 4_000)
+    n_visits, find_visits = [], join._visits
+
+    def counted_visits(*arguments, **options):
+        visits = find_visits(*arguments, **options)
+        n_visits.append(visits.count())
+        return visits
+
+    monkeypatch.setattr(join, "_visits", counted_visits)
+    words = made_up_words(Random(4), 200)
+    # The crowd fills some thirty blocks. One of its members also links with the first text of a chain.
+    texts = [" ".join([f"copy{n}", *words[:60]]) for n in range(700)]
+    texts += [" ".join(words[start : start + 60]) for start in (6, 13, 20, 27, 100)]
+    rows = list(enumerate(reversed(texts)))
+    found = jaccard_join(docs_of(spark, rows), count_links=False).drop("text")
+    assert tuples(found) == [(doc_id, size, component) for doc_id, size, _, component in by_all_pairs(rows, 5, 0.75)]
+    assert sum(n_visits) < 3 * len(rows)
+
+
 def test_sets_enumerate_subsets_only_where_lists_would_cost_more():
     def classes(frequency):
         return [SizeClass(size, frequency, size, size // 4, (size // 4) ** 2 / 2) for size in (32, 256, 4096)]
