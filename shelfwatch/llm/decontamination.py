@@ -134,13 +134,15 @@ def _through_bitmap(fingerprints: DataFrame, wanted: DataFrame) -> DataFrame:
     row = F.pmod(F.shiftright("fingerprint", 18), F.lit(BITMAP_ROWS)).alias("bitmap_row")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {shift}) & 63))" for shift in (0, 6, 12)))
     bitmap = wanted.groupBy(row).agg(F.bit_or(bits).alias("bits"))
-    return fingerprints.select("*", row).join(F.broadcast(bitmap), "bitmap_row").where(F.col("bits").bitwiseAND(bits) == bits)
+    looked_up = fingerprints.select("*", row).join(F.broadcast(bitmap), "bitmap_row")
+    return looked_up.where(F.col("bits").bitwiseAND(bits) == bits)
 
 
 def _by_document(matches: DataFrame) -> DataFrame:
     """Merge each document's matches. A group holds no more than the document's own spans and the items in it."""
     found = matches.groupBy("key").agg(
-        F.collect_set(F.struct("start", "length")).alias("matches"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+        F.collect_set(F.struct("start", "length")).alias("matches"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     covered = F.transform("matches", lambda match: F.sequence(match.start, match.start + match.length - 1))
     hit = found.select("key", "item_ids", F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit"))

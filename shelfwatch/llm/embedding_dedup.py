@@ -137,8 +137,8 @@ def _principal_axes(points: DataFrame, width: int) -> np.ndarray:
 def _near_blocks(sequence: DataFrame, n_blocks: int, n_axes: int, reach: float) -> DataFrame:
     """``(width, a, b)`` with a <= b for the blocks whose boxes are within ``reach``, found from the top down."""
     low, high = (F.array(*(edge(F.col("projection")[axis]) for axis in range(n_axes))) for edge in (F.min, F.max))
-    gaps = (f"pow(greatest(0, a_low[{axis}] - b_high[{axis}], b_low[{axis}] - a_high[{axis}]), 2)" for axis in range(n_axes))
-    is_near = F.expr(" + ".join(gaps)) <= reach**2
+    gaps = (f"greatest(0, a_low[{axis}] - b_high[{axis}], b_low[{axis}] - a_high[{axis}])" for axis in range(n_axes))
+    is_near = F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= reach**2
 
     lengths = [1]
     while lengths[-1] * FAN_OUT < n_blocks:
@@ -176,7 +176,7 @@ def _join_tile(_: int, batches: Batches, threshold: float, reach: float) -> Batc
 
 
 def near_intervals(projections: np.ndarray, left: range, right: range, reach: float) -> Iterator[tuple[range, range]]:
-    """The short parts of two intervals in which a point of ``left`` may be within ``reach`` of a later one of ``right``."""
+    """The pairs of short parts in which a point of ``left`` may be within ``reach`` of a later one of ``right``."""
     if not left or left.start >= right.stop - 1:
         return
     a, b = projections[:, left.start : left.stop], projections[:, right.start : right.stop]

@@ -14,13 +14,18 @@ _REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each query in the block when it ends, not at some later collection."""
-    before = spark.conf.get(_REMOVE_SHUFFLE_FILES)
-    spark.conf.set(_REMOVE_SHUFFLE_FILES, "true")
+    """Have Spark drop the shuffle files of each query in the block when it ends, not at some later collection.
+
+    Only the block that turned the setting on turns it off, so it is left as it was found even if threads overlap.
+    """
+    was_off = spark.conf.get(_REMOVE_SHUFFLE_FILES) == "false"
+    if was_off:
+        spark.conf.set(_REMOVE_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_REMOVE_SHUFFLE_FILES, before)
+        if was_off:
+            spark.conf.set(_REMOVE_SHUFFLE_FILES, "false")
 
 
 def stored(rows: DataFrame) -> DataFrame:

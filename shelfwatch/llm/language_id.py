@@ -165,7 +165,8 @@ def _count(batches: Batches) -> Batches:
             counts[language][_N_FEATURES:] += np.bincount(vocabulary.scripts, uses, _N_SCRIPTS)
     for language, own in counts.items():
         seen = np.flatnonzero(own)
-        yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "feature": seen, "n": own[seen].astype(np.int64)})
+        figures = {"feature": seen, "n": own[seen].astype(np.int64)}
+        yield pa.record_batch({"lang": pa.repeat(language, len(seen))} | figures)
 
 
 def _word_scores(vocabulary: _Vocabulary, model: LanguageModel, penalty: int) -> np.ndarray:

@@ -75,7 +75,10 @@ spans AS (
            unnest([array_to_string(list[i:i + n - 1], ' ') FOR i IN range(1, len(list) - n + 2)]) AS phrase
     FROM docs JOIN (SELECT DISTINCT n FROM items) ON n <= len(list)
 ),
-hits AS (SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + n)) AS place FROM spans JOIN phrases USING (n, phrase))
+hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + n)) AS place
+    FROM spans JOIN phrases USING (n, phrase)
+)
 SELECT doc_id, any_value(len(list)) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id
@@ -86,7 +89,8 @@ WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest FROM pages
 ),
 referring AS (
-    SELECT *, if(payload_bytes >= 1000, nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS target
+    SELECT *,
+           if(payload_bytes >= 1000, nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS target
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest, if(target IS NULL, 'response', 'revisit') AS record_type,
@@ -100,7 +104,8 @@ WITH RECURSIVE docs AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT id, unnest([array_to_string(list[i:i + 4], ' ') FOR i IN range(1, greatest(len(list) - 3, 2))]) AS shingle
+    SELECT DISTINCT id,
+           unnest([array_to_string(list[i:i + 4], ' ') FOR i IN range(1, greatest(len(list) - 3, 2))]) AS shingle
     FROM docs WHERE len(list) > 0
 ),
 sizes AS (SELECT id, count(shingle) AS n FROM docs LEFT JOIN shingles USING (id) GROUP BY id),

@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.arrays import bounds_of, distinct_within, flat, list_bounds, lists, owners, places, reduced
 from shelfwatch.llm.frames import stored, stored_result
-from shelfwatch.llm.tasks import Batches, block_id, gathered, group_count, in_batches, in_groups, parcels, runs, with_constant
+from shelfwatch.llm.tasks import (
+    Batches,
+    block_id,
+    gathered,
+    group_count,
+    in_batches,
+    in_groups,
+    parcels,
+    runs,
+    with_constant,
+)
 from shelfwatch.llm.words import Words
 
 # One counting bucket gets the shingles of this much text, and takes in this much of its input at a time.
@@ -58,7 +68,8 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     def build() -> DataFrame:
         texts = _distinct_texts(docs)
         n_buckets = group_count(spark, texts.agg(F.sum("n_bytes")).first()[0] or 0, BUCKET_TEXT_BYTES)
-        questions = in_batches(texts.select("group", "text"), partial(_ask, width=width, n_buckets=n_buckets), _QUESTIONS)
+        ask = partial(_ask, width=width, n_buckets=n_buckets)
+        questions = in_batches(texts.select("group", "text"), ask, _QUESTIONS)
         answers = stored(in_groups(questions, n_buckets, _answer, _ANSWERS)).withColumn("is_text", F.lit(False))
         both = answers.unionByName(texts.withColumn("is_text", F.lit(True)), allowMissingColumns=True)
         describe = partial(_describe_block, width=width, n_buckets=n_buckets, threshold=threshold)
@@ -71,7 +82,8 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     """Each text once, in blocks of one batch. Copies are counted before the shuffle."""
     figures = F.count("*").alias("copies"), F.min("doc_id").cast("bigint").alias("first_id")
     texts = docs.where(F.isnotnull("text")).groupBy("text").agg(*figures)
-    numbered = texts.select(F.monotonically_increasing_id(), text_digest(), "copies", "first_id", F.octet_length("text"), "text")
+    description = F.monotonically_increasing_id().alias("node"), text_digest(), "copies", "first_id"
+    numbered = texts.select(*description, F.octet_length("text").alias("n_bytes"), "text")
 
     def in_blocks(batches: Batches) -> Batches:
         return (with_constant(batch, "group", block_id(number)) for number, batch in enumerate(batches))

@@ -81,8 +81,9 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
     parsed = _with_documents(references, placed, n_blocks, partial(_parse_block, width=min_words), schema)
 
     result = unpacked(parsed, **{name: F.col(name) for name in ("text", "n_words", "n_removed", "spans")})
-    order = {name.lower(): place for place, name in enumerate(docs.columns)}
-    return result.select(*(f"`{name}`" for name in sorted(result.columns, key=lambda n: order.get(n.lower(), len(order)))))
+    places_before = {name.lower(): place for place, name in enumerate(docs.columns)}
+    names = sorted(result.columns, key=lambda name: places_before.get(name.lower(), len(docs.columns)))
+    return result.select(*(f"`{name}`" for name in names))
 
 
 def _block_of(doc_id: Column | np.ndarray, n_blocks: int) -> Column | np.ndarray:
@@ -185,7 +186,8 @@ def _cut_sections(_: int, batches: Batches, width: int) -> Batches:
 
 def _stretches(requests: Batches) -> tuple[np.ndarray, ...]:
     """Document, asking block, and first and last section of each run of neighbouring wanted sections."""
-    opened = (pa.table({name: flat(step[name]) for name in _Holders._fields}) for step in gathered(requests, STEP_BYTES))
+    received = gathered(requests, STEP_BYTES)
+    opened = (pa.table({name: flat(step[name]) for name in _Holders._fields}) for step in received)
     blocks, doc_ids, sections = (column.to_numpy() for column in _all_distinct(opened).select(_Holders._fields))
     order = np.lexsort((sections, blocks, doc_ids))
     blocks, doc_ids, sections = blocks[order], doc_ids[order], sections[order].astype(np.int64)
@@ -280,7 +282,8 @@ def _without_factors(batch: pa.RecordBatch, words: Words, starts: np.ndarray, en
     texts = utf8(batch["text"])
     for row in np.unique(text):
         own = slice(bounds[row], bounds[row + 1])
-        texts[row] = b"".join(texts[row][start:end] for start, end in zip([0, *cut_ends[own]], [*cut_starts[own], None]))
+        kept = zip([0, *cut_ends[own]], [*cut_starts[own], None])
+        texts[row] = b"".join(texts[row][start:end] for start, end in kept)
     return pa.record_batch(
         {
             "text": _texts(texts, batch["text"].is_null().to_numpy(zero_copy_only=False)),

@@ -58,8 +58,8 @@ def _decisions(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None)
     leaders = connected_components(links.select(resource_key("url").alias("a"), resource_key("target").alias("b")))
 
     urls = links.select(F.explode(F.array("url", "target")).alias("url")).dropna()
-    judged = _with_own_rule(urls, rules).withColumn("node", resource_key("url"))
-    judged = stored(judged.join(leaders, "node", "left").select("url", "own", F.coalesce("leader", "node").alias("class")))
+    judged = _with_own_rule(urls, rules).withColumn("node", resource_key("url")).join(leaders, "node", "left")
+    judged = stored(judged.select("url", "own", F.coalesce("leader", "node").alias("class")))
     # "allow" sorts before "block", so the least verdict of a class gives allows their precedence.
     classes = stored(judged.where(F.isnotnull("own")).groupBy("class").agg(F.min("own").alias("inherited")))
     return judged.join(classes, "class").drop("class")
@@ -72,7 +72,8 @@ def _with_own_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     most_labels = rules.agg(F.max(_n_labels(F.col("domain")))).first()[0] or 1
 
     parts = urls.select("url", url_host("url").alias("host"), url_path("url").alias("path"))
-    depths = parts.withColumn("depth", F.explode(F.sequence(F.lit(1), F.least(_n_labels(F.col("host")), F.lit(most_labels)))))
+    deepest = F.least(_n_labels(F.col("host")), F.lit(most_labels))
+    depths = parts.withColumn("depth", F.explode(F.sequence(F.lit(1), deepest)))
     suffixes = depths.selectExpr("url", "path", "substring_index(host, '.', -depth) AS suffix")
     fitting = suffixes.join(rules, (F.col("suffix") == F.col("domain")) & F.startswith("path", "prefix"), "left")
     rule = F.concat("domain", "prefix").alias("rule")

@@ -85,7 +85,7 @@ def write_warc(pages: DataFrame, path: str, settings: WarcSettings = DEFAULT_WAR
 
         def write() -> DataFrame:
             borders = _shard_borders(index, weight, settings)
-            shard = per_row(spark, lambda keys: pa.array([bisect_right(borders, key) for key in keys.to_pylist()]), "bigint")
+            shard = per_row(spark, partial(_shards_of, borders=borders), "bigint")
             placed = _with_originals(records, index, settings).withColumn("group", shard("key"))
             work = partial(_write_shard, folder_uri=(Folder(spark, path) / "archives").uri, settings=settings)
             return in_groups(placed, len(borders) + 1, work, _MANIFEST, order=["key"])
@@ -117,7 +117,8 @@ def _described(pages: DataFrame) -> DataFrame:
         F.sha1(payload).alias("digest"),
     )
     identity = F.sha1(F.concat_ws(" ", or_empty(F.col("page_id").cast("string")), "digest", "url"))
-    return rows.withColumn("key", F.concat_ws("\x00", F.substring(or_empty("url"), 1, SORTED_URL_CHARS), identity).cast("binary"))
+    key = F.concat_ws("\x00", F.substring(or_empty("url"), 1, SORTED_URL_CHARS), identity)
+    return rows.withColumn("key", key.cast("binary"))
 
 
 def _with_originals(records: DataFrame, index: DataFrame, settings: WarcSettings) -> DataFrame:
@@ -140,6 +141,10 @@ def _shard_borders(index: DataFrame, weight: int, settings: WarcSettings) -> lis
     return sorted({bytes(key) for (key,) in crossing.select("key").collect()})
 
 
+def _shards_of(keys: pa.Array, borders: list[bytes]) -> pa.Array:
+    return pa.array([bisect_right(borders, key) for key in keys.to_pylist()], pa.int64())
+
+
 def _members(batches: Batches, date: str) -> Iterator[tuple[str | None, bytes]]:
     pages = (page for batch in batches for page in batch.to_pylist())
     for _, equal in groupby(pages, itemgetter("key")):

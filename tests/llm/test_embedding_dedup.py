@@ -31,7 +31,9 @@ def test_clusters_chains_and_odd_vectors_through_two_levels(spark, monkeypatch,
     cluster = scattered[0] + random.normal(0, 0.5, (150, 6))
     arc = [[0, 0, 0, 0, math.cos(step / 4), math.sin(step / 4)] for step in range(12)]
     vectors = [*scattered.tolist(), *cluster.tolist(), *arc, *[scattered[1].tolist()] * 100]
-    vectors += [None, [], [0.0] * 6, [0.0] * 6, [1.0] * 5 + [None], [1.0] * 5 + [math.nan], [math.inf] * 6, [-math.inf] * 6]
+    vectors += [
+        None, [], [0.0] * 6, [0.0] * 6, [1.0] * 5 + [None], [1.0] * 5 + [math.nan], [math.inf] * 6, [-math.inf] * 6
+    ]
     vectors += [[1e300] * 6, [1e-300] * 6, [1.0] * 5, [2.0] * 5, [1.0] * 5 + [0.0], [1.0] * 9, [1.0] * 8 + [1.1]]
     rows = list(zip(random.permutation(len(vectors)).tolist(), vectors))
     rows += [rows[2], (rows[3][0], [7.0]), (None, [3.0]), (None, [-1.0]), (None, None)]

@@ -42,7 +42,9 @@ def test_the_spans_have_the_best_possible_score(monkeypatch, penalty):
 
 def test_mixed_text_is_cut_at_the_switches(spark, model):
     random = Random(9)
-    parts = [(lang, prose(random, n, LETTERS[lang])) for lang, n in [("north", 40), ("east", 1), ("south", 120), ("far", 5)]]
+    parts = [
+        (lang, prose(random, n, LETTERS[lang])) for lang, n in [("north", 40), ("east", 1), ("south", 120), ("far", 5)]
+    ]
     text = " ".join(part for _, part in parts)
     row = identify_languages(docs_of(spark, [(1, text)]), model).first()
     assert [(span.lang, text[span.start : span.end]) for span in row.spans] == parts
@@ -61,8 +63,12 @@ def test_odd_texts(spark, model, in_small_steps):
     long = prose(Random(11), 50_000, LETTERS["south"])
     rows = [(1, None), (2, ""), (3, " 12 + 3 …\n"), (None, "ДОМ"), (4, "山"), (4, "山"), (5, long), (6, "ᚠᚢᚦ")]
     found = identify_languages(with_clashing_columns(docs_of(spark, rows), "score"), model)
-    expected = [(None, "east", 1.0), (1, "und", 0.0), (2, "und", 0.0), (3, "und", 0.0), (4, "far", 1.0), (4, "far", 1.0)]
-    assert tuples(found.selectExpr("doc_id", "lang_pred", "round(score, 3)")) == [*expected, (5, "south", 1.0), (6, "east", 0.25)]
+    expected = [
+        (None, "east", 1.0), (1, "und", 0.0), (2, "und", 0.0), (3, "und", 0.0), (4, "far", 1.0), (4, "far", 1.0)
+    ]
+    assert tuples(found.selectExpr("doc_id", "lang_pred", "round(score, 3)")) == [
+        *expected, (5, "south", 1.0), (6, "east", 0.25)
+    ]
     assert_clashing_columns_kept(found)
 
 

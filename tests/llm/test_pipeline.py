@@ -16,7 +16,9 @@ LEAK = prose(Random(17), 25)
 
 
 def documents_of(spark, texts):
-    return small_table(spark, [(doc_id, text, "xx", None, text and len(text) or None) for doc_id, text in texts], DOCUMENTS)
+    return small_table(
+        spark, [(doc_id, text, "xx", None, text and len(text) or None) for doc_id, text in texts], DOCUMENTS
+    )
 
 
 def write_tables(spark, folder, texts, labels):
@@ -34,7 +36,9 @@ def test_each_stage_takes_effect_and_clean_documents_pass(spark, piece_model, tm
     random = Random(18)
     clean = {n: prose(random, random.randint(150, 400)) for n in range(60)}
     passage, own = " ".join(clean[3].split()[20:80]), prose(random, 200)
-    planted = {100: clean[1], 101: clean[2] + " One more.", 102: f"{passage}\n{own}", 103: f"{prose(random, 200)} {LEAK}"}
+    planted = {
+        100: clean[1], 101: clean[2] + " One more.", 102: f"{passage}\n{own}", 103: f"{prose(random, 200)} {LEAK}"
+    }
     planted |= {104: " ".join(clean[4].split()[:99])} | {n: debris(random, 200) for n in range(200, 230)}
     labels = [(n, 1) for n in range(40)] + [(n, 0) for n in range(200, 220)]
     encoded = corpus_pipeline.run(spark, write_tables(spark, tmp_path, (clean | planted).items(), labels))
@@ -44,7 +48,10 @@ def test_each_stage_takes_effect_and_clean_documents_pass(spark, piece_model, tm
 
 @pytest.mark.parametrize(
     ("texts", "left"),
-    [([], []), ([(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "x" * 100_000)], [None, 1, 2, 3, 4])],
+    [
+        ([], []),
+        ([(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "x" * 100_000)], [None, 1, 2, 3, 4]),
+    ],
     ids=["empty", "odd"],
 )
 def test_odd_rows_and_extra_columns_pass_every_stage(spark, tmp_path, texts, left):

@@ -42,17 +42,23 @@ def test_scores_are_the_posterior_of_two_gaussians():
     random = np.random.default_rng(13)
     points, means, roots = random.normal(size=(20, 3)), random.normal(size=(2, 3)), random.normal(size=(2, 3, 5))
     classes = [(mean, root @ root.T, prior) for mean, root, prior in zip(means, roots, (0.3, 0.7))]
-    poor, good = (
-        prior * np.exp(-np.diag((points - mean) @ np.linalg.inv(spread) @ (points - mean).T) / 2) / np.linalg.det(spread) ** 0.5
-        for mean, spread, prior in classes
+
+    def density(mean, spread, prior):
+        distances = np.diag((points - mean) @ np.linalg.inv(spread) @ (points - mean).T)
+        return prior * np.exp(-distances / 2) / np.sqrt(np.linalg.det(spread))
+
+    poor, good = (density(*own) for own in classes)
+    np.testing.assert_allclose(
+        QualityModel(*(ClassDensity.of(*own) for own in classes)).scores(points), good / (poor + good)
     )
-    np.testing.assert_allclose(QualityModel(*(ClassDensity.of(*own) for own in classes)).scores(points), good / (poor + good))
 
 
 def test_statistics_of_a_hand_worked_text():
     found = dict(zip(STATISTICS, text_statistics(pa.array(["go", "go go go go\nSTOP! 12."]))[1]))
     assert np.expm1([found["words"], found["line_length"]]) == pytest.approx([6, 3])
-    shares = {"capitals": 4 / 17, "digits": 2 / 17, "symbols": 1 / 17, "doubled_words": 3 / 7, "repeated_trigrams": 1 / 7}
+    shares = {
+        "capitals": 4 / 17, "digits": 2 / 17, "symbols": 1 / 17, "doubled_words": 3 / 7, "repeated_trigrams": 1 / 7
+    }
     assert {name: np.sin(found[name]) ** 2 for name in shares} == pytest.approx(shares)
 
 
@@ -69,7 +75,7 @@ def test_odd_texts_get_scores(spark, model):
 def test_labels_that_tell_no_texts_apart(spark, labels, score):
     docs = docs_of(spark, [(1, "a text"), (2, None)])
     model = fit_quality_model(docs, small_table(spark, labels, LABELS))
-    assert [(row.score, row.predicted) for row in score_quality(docs, model).collect()] == [(pytest.approx(score), 1)] * 2
+    assert tuples(score_quality(docs, model).select("score", "predicted")) == [(pytest.approx(score), 1)] * 2
 
 
 def test_no_documents(spark):

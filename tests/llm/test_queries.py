@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfwatch.llm import queries, queries_sql
+from shelfwatch.llm.__main__ import main
 from shelfwatch.sources.tables import table_path
 from tests.support import assert_same_rows, frame, tuples
 
@@ -78,3 +79,8 @@ def test_training_shards_have_room_for_all_tokens(spark, sample_dir, token_ids):
     found = frame(queries.training_shards(spark, sample_dir))
     assert sorted(found.slot) == sorted(found.sequence) == list(range(len(found)))
     assert 0 <= len(found) - sum(map(len, token_ids)) / 2048 < 2
+
+
+def test_the_command_line_writes_a_result(spark, sample_dir, documents, tmp_path):
+    main(["quality_scores", "--data", sample_dir, "--write", f"{tmp_path}/scores"])
+    assert spark.read.parquet(f"{tmp_path}/scores").count() == len(documents)

@@ -36,7 +36,9 @@ def test_encoding_and_decoding_through_many_blocks(spark, piece_model, processor
     for name, value in {"TABLE_CHUNKS": 400, "SEGMENT_STEP": 50, "JOIN_STEP": 300}.items():
         monkeypatch.setattr(chunks, name, value)
     random = Random(14)
-    texts = [*ODD_TEXTS, *(prose(random, random.randrange(150)) for _ in range(200)), prose(random, 30_000), "x" * 70_000]
+    texts = [
+        *ODD_TEXTS, *(prose(random, random.randrange(150)) for _ in range(200)), prose(random, 30_000), "x" * 70_000
+    ]
     rows = [*enumerate(texts), (None, "no id"), (20, texts[20]), (20, "another text")]
     encoded = encode(with_clashing_columns(docs_of(spark, rows), "ids"), piece_model)
     expected = [(doc_id, processor.encode(text or "", add_bos=True, add_eos=True)) for doc_id, text in rows]

@@ -20,7 +20,9 @@ def by_all_windows(rows, width):
         starts = [] if doc_id is None else range(len(words) - width + 1)
         seen = (start for start in starts if earliest[tuple(words[start : start + width])] < doc_id)
         gone = {place for start in seen for place in range(start, start + width)}
-        yield doc_id, len(words), len(gone), sorted(gone), [word for place, word in enumerate(words) if place not in gone]
+        yield doc_id, len(words), len(gone), sorted(gone), [
+            word for place, word in enumerate(words) if place not in gone
+        ]
 
 
 def assert_exact(spark, rows, width):
@@ -44,7 +46,9 @@ def test_overlapping_passages_copies_and_odd_rows(spark, many_blocks):
     rows = []
     for doc_id in random.sample(range(-(2**62), 2**62 - 1), 120):
         cuts = ((random.randrange(380), random.choice([5, 12, 13, 14, 60])) for _ in range(3))
-        parts = (source[start : start + length] + made_up_words(random, random.choice([0, 0, 4])) for start, length in cuts)
+        parts = (
+            source[start : start + length] + made_up_words(random, random.choice([0, 0, 4])) for start, length in cuts
+        )
         rows.append((doc_id, "".join(word + random.choice([" ", " ", "\n", " \t"]) for part in parts for word in part)))
     whole, long = " ".join(source), " ".join(made_up_words(random, 30_000))
     rows += [(doc_id, rows[0][1]) for doc_id in range(100, 160)]
@@ -63,7 +67,9 @@ def test_layout_and_other_columns_stay(spark):
     rows = [(1, "a b c"), (2, " x\n\na  b c\ty \n"), (3, None), (4, "z a b c")]
     docs = with_clashing_columns(docs_of(spark, rows), "N_Words")
     cleaned = remove_repeated_spans(docs, 3)
-    assert tuples(cleaned.select("doc_id", "text", "n_words")) == [(1, "a b c", 3), (2, " x\n\ny \n", 5), (3, None, 0), (4, "z ", 4)]
+    assert tuples(cleaned.select("doc_id", "text", "n_words")) == [
+        (1, "a b c", 3), (2, " x\n\ny \n", 5), (3, None, 0), (4, "z ", 4)
+    ]
     assert_clashing_columns_kept(cleaned)
 
 

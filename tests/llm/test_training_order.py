@@ -43,7 +43,9 @@ def test_keys_give_unrelated_orders():
 
 
 def test_the_shards_hold_every_document_once(spark, piece_model, rows, tmp_path):
-    manifest = write_training_shards(with_clashing_columns(docs_of(spark, rows), "place"), piece_model, str(tmp_path), SETTINGS)
+    manifest = write_training_shards(
+        with_clashing_columns(docs_of(spark, rows), "place"), piece_model, str(tmp_path), SETTINGS
+    )
     sequences, files = tuples(read_training_shards(spark, str(tmp_path))), shard_bytes(tmp_path)
     slots, _, numbers, tokens = zip(*sequences)
     assert list(slots) == sorted(numbers) == list(range(len(slots))) != list(numbers)

@@ -24,7 +24,9 @@ def rows():
     random = Random(16)
     pages = [(n, f"http://site{n % 7}.test/{n}", prose(random, random.randrange(200))) for n in range(80)]
     pages += [(n, "http://copy.test/", SHARED) for n in (None, *range(100, 140), 139)]
-    pages += [(200, None, None), (201, "http://a.test/", ""), (202, "http://a.test/", SMALL), (203, None, SMALL), pages[0]]
+    pages += [
+        (200, None, None), (201, "http://a.test/", ""), (202, "http://a.test/", SMALL), (203, None, SMALL), pages[0]
+    ]
     return [*pages, (204, "http://a.test/ü", "\r\n\r\nWARC/1.1\r\n\x00"), (None, None, prose(random, 20_000))]
 
 
@@ -64,7 +66,9 @@ def test_files_are_sorted_rolled_by_size_and_listed(spark, rows, folder):
     files = archives(folder)
     records = {name: list(members(content)) for name, content in files.items()}
     listed = spark.read.parquet(str(folder / "manifest"))
-    described = [(name, len(records[name]) - 1, len(own), hashlib.sha256(own).hexdigest()) for name, own in files.items()]
+    described = [
+        (name, len(records[name]) - 1, len(own), hashlib.sha256(own).hexdigest()) for name, own in files.items()
+    ]
     assert tuples(listed.select("file", "n_records", "n_bytes", "sha256")) == described
     assert all(n_bytes <= 6_000 or n_records == 1 for _, n_records, n_bytes, _ in described)
     assert min(listed.selectExpr("max(shard)", "max(part)").first()) > 1
