@@ -19,8 +19,12 @@ from shelfwatch.sources.scratch import WorkingTable
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on ``labels`` rejects. Without any label, all stay."""
-    return drop_low_quality(docs, fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")))
+    """Drop the rows that a classifier of the folder's labelled documents rejects. Without any label, all stay.
+
+    A null text is judged as an empty one, and repeated rows are judged alike.
+    """
+    examples, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_low_quality(docs, fit_quality_model(examples, labels))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
