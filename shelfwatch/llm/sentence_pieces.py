@@ -24,7 +24,17 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.arrays import bounds_of, flat, list_bounds, lists, run_bounds
 from shelfwatch.llm.chunks import ChunkTable, PieceModel, binaries, chunked, joined_ids
-from shelfwatch.llm.tasks import Batches, block_id, gathered, group_count, in_batches, in_groups, per_row, runs, text_bytes
+from shelfwatch.llm.tasks import (
+    Batches,
+    block_id,
+    gathered,
+    group_count,
+    in_batches,
+    in_groups,
+    per_row,
+    runs,
+    text_bytes,
+)
 from shelfwatch.llm.words import byte_hashes
 
 # Larger blocks repeat fewer chunks among them, but take more memory.
@@ -77,14 +87,13 @@ def _ask(batches: Batches, n_buckets: int) -> Batches:
         chunks, codes, bounds = chunked(rows["text"].chunks)
         lengths, raw = _spelled(chunks)
         buckets = (byte_hashes(raw.tobytes(), bounds_of(lengths)[:-1], lengths) % n_buckets).astype(np.uint16)
-        # Chunks are numbered as they first appear, so a first appearance needs no number; 0 compresses better.
-        is_first = np.diff(np.maximum.accumulate(codes), prepend=np.int32(-1)) > 0
-        positions = _packed(np.where(is_first, 0, codes + 1), np.diff(bounds), buckets)
+        positions = _packed(*_ranked(codes), np.diff(bounds), buckets)
         yield _messages([(block, block, True, rows["doc_id"].to_pylist(), positions)])
 
         order = np.argsort(buckets, kind="stable")
         by_bucket = (order[start:end] for start, end in pairwise(run_bounds(buckets[order])))
-        yield _messages([(buckets[own[0]], block, False, None, _packed(*_spelled(chunks.take(own)))) for own in by_bucket])
+        questions = {buckets[own[0]]: _packed(*_spelled(chunks.take(own))) for own in by_bucket}
+        yield _messages([(bucket, block, False, None, content) for bucket, content in questions.items()])
 
 
 def _answer(bucket: int, batches: Batches, model: PieceModel) -> Batches:
@@ -98,24 +107,40 @@ def _answer(bucket: int, batches: Batches, model: PieceModel) -> Batches:
             ids = table.ids(pa.concat_arrays(asked))
             parts = (ids[start:end] for start, end in pairwise(bounds_of(list(map(len, asked)))))
             contents = (_packed(pc.list_value_length(part).to_numpy(), flat(part)) for part in parts)
-            yield _messages([(block, bucket, False, None, part) for block, part in zip(step["sender"].to_pylist(), contents)])
+            answers = zip(step["sender"].to_pylist(), contents)
+            yield _messages([(block, bucket, False, None, content) for block, content in answers])
 
 
 def _assemble(_: int, batches: Batches, begin: int, end: int) -> Batches:
     messages = pa.concat_batches(batches)
-    *answers, (marks, counts, buckets) = map(_opened, messages["content"].to_pylist())
+    *answers, (ranks, uses, counts, buckets) = map(_opened, messages["content"].to_pylist())
     nothing = np.zeros(0, np.int32)
     lengths, ids = (np.concatenate(parts) for parts in zip((nothing, nothing), *answers))
     # The answers come bucket by bucket; this is where each chunk stands among them.
     place = np.empty(len(buckets), np.int32)
     place[np.argsort(buckets, kind="stable")] = np.arange(len(lengths))
-    codes = place[marks - 1]
-    codes[marks == 0] = place
+    codes = place[np.argsort(-uses, kind="stable")][ranks - 1]
+    codes[ranks == 0] = place
     doc_ids = messages["doc_ids"][-1].values
     for step, joined in joined_ids(codes, bounds_of(counts), lists(bounds_of(lengths), ids), begin, end):
         yield pa.record_batch({"doc_id": doc_ids[step], "ids": joined})
 
 
+def _ranked(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in a form that compresses well: each chunk's rank by its number of uses, from 1, and those numbers.
+
+    Chunks are coded in the order in which they first appear, so a first appearance needs no rank and gets 0.
+    """
+    uses = np.zeros(codes.max(initial=-1) + 1, np.int32)
+    np.add.at(uses, codes, np.int32(1))
+    rank = np.empty_like(uses)
+    rank[np.argsort(-uses, kind="stable")] = np.arange(1, len(uses) + 1)
+    firsts = np.searchsorted(np.maximum.accumulate(codes), np.arange(len(uses), dtype=np.int32))
+    ranks = rank[codes]
+    ranks[firsts] = 0
+    return ranks, uses
+
+
 def _messages(rows: list[tuple]) -> pa.RecordBatch:
     columns = [pa.array([row[index] for row in rows], kind) for index, kind in enumerate(_MESSAGE_TYPES)]
     return pa.record_batch(columns, names=["group", "sender", "is_positions", "doc_ids", "content"])
@@ -128,16 +153,22 @@ def _spelled(chunks: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(*arrays: np.ndarray) -> bytes:
-    """Compress arrays of integers that are not negative. Bytes of equal significance go together, which shrinks best."""
+    """Compress arrays of integers that are not negative. Bytes of equal significance share a block, to shrink best."""
     shapes = [(values.itemsize, len(values)) for values in arrays]
-    header = np.array([len(arrays), *np.ravel(shapes)], "<i8").tobytes()
-    planes = (values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes() for values in arrays)
-    return zstandard.compress(b"".join([header, *planes]), 1)
+    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    parts = [stream.compress(np.array([len(arrays), *np.ravel(shapes)], "<i8").tobytes())]
+    for values in arrays:
+        for plane in values.view(np.uint8).reshape(-1, values.itemsize).T:
+            parts += [stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK), stream.compress(plane.tobytes())]
+    return b"".join([*parts, stream.flush()])
 
 
 def _opened(packed: bytes) -> list[np.ndarray]:
-    stream = io.BytesIO(zstandard.decompress(packed))
+    stream = io.BufferedReader(zstandard.ZstdDecompressor().stream_reader(packed))
     n_arrays = int.from_bytes(stream.read(8), "little")
-    shapes = np.frombuffer(stream.read(16 * n_arrays), "<i8").reshape(-1, 2)
-    planes = (np.frombuffer(stream.read(size * length), np.uint8).reshape(size, length) for size, length in shapes)
-    return [np.stack(own, axis=1).ravel().view(f"<i{len(own)}") for own in planes]
+    arrays = []
+    for size, length in np.frombuffer(stream.read(16 * n_arrays), "<i8").reshape(-1, 2):
+        arrays.append(np.empty(length, f"<i{size}"))
+        for plane in arrays[-1].view(np.uint8).reshape(-1, size).T:
+            plane[:] = np.frombuffer(stream.read(length), np.uint8)
+    return arrays

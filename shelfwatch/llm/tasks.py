@@ -42,8 +42,13 @@ def per_row(spark: SparkSession, work: Callable[[pa.Array], pa.Array], schema: s
 
 
 def in_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    def whole_task(batches: Batches) -> Batches:
+        yield from work(batches)
+        # The worker lives on, and would keep its peak while it waits for another task.
+        pa.default_memory_pool().release_unused()
+
     limit_batches(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(whole_task, schema)
 
 
 def in_groups(
@@ -69,7 +74,8 @@ def text_bytes(docs: DataFrame) -> int:
 
 def group_count(spark: SparkSession, size: int, size_per_group: int) -> int:
     """Enough groups to keep each within ``size_per_group``; small inputs get smaller groups to use all cores."""
-    return max(1, math.ceil(size / size_per_group), min(spark.sparkContext.defaultParallelism, 8 * size // size_per_group))
+    busy_cores = min(spark.sparkContext.defaultParallelism, 8 * size // size_per_group)
+    return max(1, math.ceil(size / size_per_group), busy_cores)
 
 
 def block_id(number: int) -> int:
