@@ -6,7 +6,7 @@ from functools import reduce
 from typing import Any
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.sources.folders import Folder
@@ -36,30 +36,13 @@ class OutputFolder:
         output.claim({"inputs": _fingerprints(inputs), "settings": settings})
         return output
 
-    def claim(self, run: Any, file: str = _RUN_FILE) -> None:
+    def claim(self, run: Any) -> None:
         """Record what this folder is for, or fail if it has been claimed for something else."""
-        if not self.has(file):
-            self._folder.write_json(file, run)
-        elif self._folder.read_json(file) != json.loads(json.dumps(run)):
+        if not self.has(_RUN_FILE):
+            self._folder.write_json(_RUN_FILE, run)
+        elif self._folder.read_json(_RUN_FILE) != json.loads(json.dumps(run)):
             raise ValueError(f"{self._folder.path} belongs to other inputs or settings; choose a new folder")
 
-    def claim_input(self, name: str, rows: DataFrame) -> None:
-        """``claim`` the folder for these rows as its input ``name``, at the cost of a pass over them."""
-        self.claim(rows.select(_row_hash(rows)).agg(*_fingerprint()).first().asDict(), f"_input-{name}.json")
-
-    def watch_input(self, name: str, rows: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
-        """``claim_input`` without a pass of its own on a first run.
-
-        Returns the rows to read, and a function to call once they have been read and before any result is published.
-        """
-        if self.has(f"_input-{name}.json"):
-            self.claim_input(name, rows)
-            return rows, lambda: None
-        seen = Observation()
-        watched = rows.select("*", _row_hash(rows)).observe(seen, *_fingerprint()).drop("_hash")
-        # Spark may skip a plan that it knows to be empty, and then observes nothing.
-        return watched, lambda: self.claim(seen.get or {"n_rows": 0, "checksum": None}, f"_input-{name}.json")
-
     def has(self, name: str) -> bool:
         return (self._folder / name).exists()
 
@@ -84,13 +67,7 @@ class OutputFolder:
         with scratch_scope():
             return self._published(name, build())
 
-    def tables(
-        self,
-        rows: DataFrame,
-        table_of_row: Column,
-        columns: dict[str, list[str]],
-        when_written: Callable[[], None] = lambda: None,
-    ) -> list[DataFrame]:
+    def tables(self, rows: DataFrame, table_of_row: Column, columns: dict[str, list[str]]) -> list[DataFrame]:
         """Several tables from one pass over ``rows``, each of which goes to the table that ``table_of_row`` names.
 
         All tables' files have the columns of ``rows``; each is read with its own ``columns``.
@@ -100,7 +77,6 @@ class OutputFolder:
             draft = self._folder.new_child("_draft")
             try:
                 rows.withColumn("table", table_of_row).write.partitionBy("table").parquet(draft.path)
-                when_written()
                 for name in missing:
                     if (written := draft / f"table={name}").exists():
                         written.move_to(self._folder / name)
@@ -122,16 +98,15 @@ class OutputFolder:
         return self.spark.read.schema(rows.schema).parquet(self.publish(name, rows.write.parquet))
 
 
-def _row_hash(rows: DataFrame) -> Column:
-    return F.hash(*rows.columns).alias("_hash")
-
-
-def _fingerprint() -> tuple[Column, Column]:
-    """A row count and a checksum, both independent of row order and file layout."""
-    return F.count("*").alias("n_rows"), F.sum(F.col("_hash") % 1_000_003).alias("checksum")
-
-
 def _fingerprints(inputs: dict[str, DataFrame]) -> dict[str, list[int]]:
-    hashes = (rows.select(F.lit(name).alias("name"), _row_hash(rows)) for name, rows in inputs.items())
-    sums = reduce(DataFrame.union, hashes).groupBy("name").agg(*_fingerprint())
+    """A row count and a checksum for each input, both independent of row order and file layout.
+
+    An ``Observation`` would spare this pass, but in Spark 4.1 it leaves the session unable to be serialised, after
+    which no MLlib model with a training summary can score.
+    """
+    hashes = (
+        rows.select(F.lit(name).alias("name"), F.hash(*rows.columns).alias("hash"))
+        for name, rows in inputs.items()
+    )
+    sums = reduce(DataFrame.union, hashes).groupBy("name").agg(F.count("*"), F.sum(F.col("hash") % 1_000_003))
     return {name: [count, checksum] for name, count, checksum in sums.collect()}
