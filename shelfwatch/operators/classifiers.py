@@ -5,18 +5,11 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import StringIndexerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.features import (
-    MAX_CATEGORIES,
-    VECTOR,
-    assemble_features,
-    decode_labels,
-    index_features,
-    index_labels,
-)
+from shelfwatch.operators.features import MAX_CATEGORIES, assemble_features, decode_labels, index_features, index_labels
 from shelfwatch.operators.pca import N_COMPONENTS, PROJECTED, pca_fit
 from shelfwatch.operators.splits import train_test_split
 from shelfwatch.session import concurrently
@@ -123,9 +116,9 @@ def classify(model: PipelineModel, rows: DataFrame, details: bool = False) -> Da
         scored = PipelineModel(model.stages[1:]).transform(rows)
     else:
         # No rows still give an empty table of the usual columns. In a filter the check cannot be pruned away.
-        refused = rows.where(F.isnull(F.assert_true(F.isnull(VECTOR), "the classifier had no training examples")))
-        stand_ins = {"decoded_label": F.lit(None), "prediction": F.lit(None)}
-        scored = refused.withColumns(stand_ins | dict.fromkeys(["rawPrediction", "class_shares"], F.col(VECTOR)))
+        refused = rows.where(F.isnull(F.raise_error("the classifier had no training examples")))
+        no_scores = dict.fromkeys(["rawPrediction", "class_shares"], array_to_vector(F.lit([0.0])))
+        scored = refused.withColumns(no_scores | dict.fromkeys(["decoded_label", "prediction"], F.lit(None)))
     names = added if details else ["predicted_label", "probability"]
     return scored.select(*rows.columns, *(added[name].alias(name) for name in names))
 

@@ -96,7 +96,7 @@ def test_running_totals_cross_the_borders_of_ranges(spark, as_if_large):
 def test_split_ids_train_the_model_of_plain_alternation(as_if_large, monkeypatch, tastes, implicit):
     monkeypatch.setattr(als, "MAX_RATINGS_PER_BLOCK", 400)
     monkeypatch.setattr(als, "STEPS_PER_PLAN", 2)
-    monkeypatch.setattr(factor_blocks, "IDS_PER_STEP", 7)
+    monkeypatch.setattr(factor_blocks, "VECTORS_PER_STEP", 70)
     ratings = tastes.union(tastes.sparkSession.range(1_000, numPartitions=4).selectExpr("0L", "0L", "3"))
     settings = AlsSettings(rank=3, max_iter=2, implicit=implicit)
     assert_same_rows(als.als_fit(ratings, settings).vectors, factor_checks.alternate(frame(ratings), settings), 1e-7)
