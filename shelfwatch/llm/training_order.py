@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.numeric import total
 from shelfwatch.llm.arrays import flat
 from shelfwatch.llm.chunks import PieceModel, binaries, chunked, joined_ids, segment
+from shelfwatch.llm.copies import numbered_copies
 from shelfwatch.llm.feistel import FeistelPermutation
 from shelfwatch.llm.frames import or_empty, releasing_shuffles, stored
 from shelfwatch.llm.shard_files import committed_file, open_file
@@ -32,6 +33,8 @@ from shelfwatch.sources.scratch import scratch_folder, scratch_scope
 
 # Documents are packed in streams of about this much text. Only a stream's last sequence needs padding.
 STREAM_BYTES = 24 << 20
+# Equal rows that together fill more than this share of a stream are spread over all streams.
+HEAVY_SHARE = 1 / 4
 
 _LAYOUT_FILE = "layout.json"
 _MANIFEST = "shard bigint, file string, n_sequences bigint, n_bytes bigint, sha256 string"
@@ -97,19 +100,20 @@ def write_training_shards(
     """
     spark, folder = docs.sparkSession, Folder(docs.sparkSession, path)
     texts = docs.select(F.xxhash64("doc_id", "text").alias("place"), or_empty("text").alias("text"))
-    n_bytes, checksum = texts.agg(total(F.octet_length("text") + ROW_BYTES), total(F.col("place") % 1_000_003)).first()
-    output = OutputFolder(spark, path)
-    tokenizer = hashlib.sha256(model.content).hexdigest()
-    output.claim({"input": [n_bytes, checksum], "tokenizer": tokenizer, "settings": asdict(settings)})
-    if not output.has(_LAYOUT_FILE):
-        with scratch_scope(), releasing_shuffles(spark):
+    output, tokenizer = OutputFolder(spark, path), hashlib.sha256(model.content).hexdigest()
+    with scratch_scope(), releasing_shuffles(spark):
+        weight = F.sum(F.octet_length("text") + ROW_BYTES).alias("weight")
+        places = stored(texts.groupBy("place").agg(weight, F.count("*").alias("copies")))
+        n_bytes, checksum = places.agg(total("weight"), total(F.col("place") % 1_000_003 * F.col("copies"))).first()
+        output.claim({"input": [n_bytes, checksum], "tokenizer": tokenizer, "settings": asdict(settings)})
+        if not output.has(_LAYOUT_FILE):
             id_bytes = 2 if len(model.processor()) <= 1 << 16 else 4
             pack = partial(_pack_stream, model=model, length=settings.sequence_length, id_bytes=id_bytes)
-            sequences, n_sequences = _numbered_sequences(texts, n_bytes // STREAM_BYTES + 1, pack)
+            sequences, n_sequences = _numbered_sequences(_spread(texts, places), n_bytes // STREAM_BYTES + 1, pack)
             layout = ShardLayout(settings, id_bytes, n_sequences)
             for number, shards in enumerate(layout.passes):
                 output.table(f"manifest/pass-{number}", partial(_write_pass, sequences, layout, shards, folder))
-        folder.write_json(_LAYOUT_FILE, asdict(layout))
+            folder.write_json(_LAYOUT_FILE, asdict(layout))
     return read_manifest(spark, path)
 
 
@@ -127,6 +131,13 @@ def read_training_shards(spark: SparkSession, path: str, first_slot: int = 0) ->
     return in_groups(wanted.withColumnRenamed("shard", "group"), layout.n_shards, read, schema)
 
 
+def _spread(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Give each copy of a heavily repeated row a place of its own."""
+    heavy = places.where((F.col("copies") > 1) & (F.col("weight") > HEAVY_SHARE * STREAM_BYTES)).select("place")
+    place = F.when(F.col("copy") > 0, F.xxhash64("place", "copy")).otherwise(F.col("place"))
+    return numbered_copies(texts, stored(heavy)).select(place.alias("place"), "text")
+
+
 def _numbered_sequences(texts: DataFrame, n_streams: int, pack) -> tuple[DataFrame, int]:
     """The packed ``(sequence, tokens)``, numbered from 0 without gaps, and how many they are."""
     spark = texts.sparkSession

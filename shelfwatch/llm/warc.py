@@ -4,7 +4,7 @@ Records are sorted by URL and cut into ranges by exact running totals of their s
 writes each range, and starts a new file whenever the compressed size would pass the limit. A file gets its name
 only when it is whole, and counts only once the manifest lists it, so lost or doubled tasks leave no trace.
 
-The payloads are shuffled once, and those of revisits not at all.
+The payloads are shuffled once, and those of revisits not at all. Copies of one row may span several ranges.
 """
 
 import gzip
@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfwatch.functions.numeric import total
+from shelfwatch.llm.copies import numbered_copies
 from shelfwatch.llm.frames import or_empty, releasing_shuffles, stored
 from shelfwatch.llm.shard_files import committed_file, open_file
 from shelfwatch.llm.tasks import BATCH_BYTES, Batches, in_groups, per_row
@@ -84,9 +85,11 @@ def write_warc(pages: DataFrame, path: str, settings: WarcSettings = DEFAULT_WAR
         output.claim({"input": [weight, checksum], "settings": asdict(settings)})
 
         def write() -> DataFrame:
-            borders = _shard_borders(index, weight, settings)
+            size = _shard_size(weight, settings)
+            heavy = _heavy_keys(index, size)
+            borders = _shard_borders(_told_apart(index, heavy), size)
             shard = per_row(spark, partial(_shards_of, borders=borders), "bigint")
-            placed = _with_originals(records, index, settings).withColumn("group", shard("key"))
+            placed = _with_originals(_told_apart(records, heavy), index, settings).withColumn("group", shard("key"))
             work = partial(_write_shard, folder_uri=(Folder(spark, path) / "archives").uri, settings=settings)
             return in_groups(placed, len(borders) + 1, work, _MANIFEST, order=["key"])
 
@@ -131,10 +134,25 @@ def _with_originals(records: DataFrame, index: DataFrame, settings: WarcSettings
     return joined.withColumns(exchanged).drop("last")
 
 
-def _shard_borders(index: DataFrame, weight: int, settings: WarcSettings) -> list[bytes]:
-    """The sorted keys at which the shards after the first begin."""
+def _shard_size(weight: int, settings: WarcSettings) -> int:
     size = min(settings.shard_bytes, max(LEAST_SHARD_BYTES, math.ceil(weight / WANTED_SHARDS)))
-    size = max(size, math.ceil(weight / MAX_SHARDS))
+    return max(size, math.ceil(weight / MAX_SHARDS))
+
+
+def _heavy_keys(index: DataFrame, size: int) -> DataFrame:
+    """The keys of the rows whose copies would overfill a shard."""
+    totals = F.count("*").alias("copies"), F.sum(F.col("n_bytes") + HEADER_BYTES).alias("weight")
+    return stored(index.groupBy("key").agg(*totals).where(f"copies > 1 AND weight > {size}").select("key"))
+
+
+def _told_apart(rows: DataFrame, heavy_keys: DataFrame) -> DataFrame:
+    """Number the copies under a heavy key as ``copy``, and end their keys in it, so that borders can part them."""
+    number = F.when(F.col("copy") > 0, F.lpad(F.hex("copy"), 16, "0")).otherwise("")
+    return numbered_copies(rows, heavy_keys).withColumn("key", F.concat("key", number.cast("binary")))
+
+
+def _shard_borders(index: DataFrame, size: int) -> list[bytes]:
+    """The sorted keys at which the shards after the first begin."""
     weights = index.select("key", (F.col("n_bytes") + HEADER_BYTES).alias("weight"))
     totals = running_totals(weights, ["key"], {"so_far": F.col("weight")})
     crossing = totals.where(f"(so_far - 1) div {size} > (so_far - weight - 1) div {size}")
@@ -148,8 +166,8 @@ def _shards_of(keys: pa.Array, borders: list[bytes]) -> pa.Array:
 def _members(batches: Batches, date: str) -> Iterator[tuple[str | None, bytes]]:
     pages = (page for batch in batches for page in batch.to_pylist())
     for _, equal in groupby(pages, itemgetter("key")):
-        for copy, page in enumerate(equal):
-            yield page["url"], page_record(page, copy, date)
+        for repeat, page in enumerate(equal):
+            yield page["url"], page_record(page, page["copy"] + repeat, date)
 
 
 def _write_shard(shard: int, batches: Batches, folder_uri: str, settings: WarcSettings) -> Batches:

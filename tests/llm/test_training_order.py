@@ -1,12 +1,13 @@
 """Token shards: an exact round trip, the same bytes under any layout, and restarts."""
 
 from dataclasses import replace
+from itertools import groupby
 from random import Random
 
 import numpy as np
 import pytest
 
-from shelfwatch.llm import training_order
+from shelfwatch.llm import copies, training_order
 from shelfwatch.llm.feistel import FeistelPermutation
 from shelfwatch.llm.training_order import ShardSettings, read_training_shards, write_training_shards
 from tests.llm.corpus import docs_of, prose, with_clashing_columns
@@ -78,6 +79,20 @@ def test_a_stopped_job_on_another_layout_writes_the_same_bytes(spark, piece_mode
         write("resumed", docs, replace(SETTINGS, key="epoch-1"))
 
 
+def test_copies_of_one_row_are_packed_among_the_other_documents(spark, piece_model, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(copies, "RUN_ROWS", 64)
+    rows += [(7, "the same again")] * 300
+    for name, docs in {"one": docs_of(spark, rows), "other": docs_of(spark, rows[::-1]).coalesce(1)}.items():
+        write_training_shards(docs, piece_model, str(tmp_path / name), replace(SETTINGS, passes=1))
+    assert shard_bytes(tmp_path / "one") == shard_bytes(tmp_path / "other")
+
+    packed = tuples(read_training_shards(spark, str(tmp_path / "one")).select("sequence", "tokens"))
+    ids = np.frombuffer(b"".join(tokens for _, tokens in packed), "<u2")
+    documents = [own[own > 2].tolist() for own in np.split(ids, np.flatnonzero(ids == 1))[1:]]
+    assert sorted(documents) == sorted(piece_model.processor().encode([text or "" for _, text in rows]))
+    assert max(len(list(run)) for _, run in groupby(documents)) < 50
+
+
 def test_no_documents_give_no_shards(spark, piece_model, tmp_path):
     assert write_training_shards(docs_of(spark, []), piece_model, str(tmp_path)).collect() == []
     assert read_training_shards(spark, str(tmp_path)).collect() == []
