@@ -12,6 +12,7 @@ window is enough. So Spark works out which sections those are and sends each blo
 3. Each block indexes its reference and parses its documents.
 
 A window leaves a batch once, however often it occurs there, so no passage or group of copies makes a hot bucket.
+A text's name decides its block. That is its id, unless many rows share the id: those get names of their own.
 """
 
 from collections.abc import Iterator
@@ -24,8 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.arrays import flat, lists, mixed, owners, places, ranges, reduced, run_bounds, steps, structs, utf8
-from shelfwatch.llm.frames import stored, unpacked
+from shelfwatch.llm.frames import or_empty, stored, unpacked
 from shelfwatch.llm.tasks import (
+    ROW_BYTES,
     Batches,
     gathered,
     group_count,
@@ -45,9 +47,13 @@ SECTION_WORDS = 64
 # How much of its input a task takes in at a time, and how many words of sections it sends at a time.
 STEP_BYTES = 32 << 20
 STEP_WORDS = 1 << 19
+# The rows of an id that has more than this many are spread over the blocks.
+CROWDED_ID_ROWS = 8
 
-# A parcel lists windows by fingerprint or, once it is settled, sections by the block that wants them.
-_PARCELS = "group bigint, keys array<bigint>, doc_ids array<bigint>, sections array<int>, settled boolean"
+# A parcel lists windows by fingerprint or, once it is settled, sections of named texts by the block that wants them.
+_PARCELS = "group bigint, keys array<bigint>, doc_ids array<bigint>, sections array<bigint>, settled boolean"
+# The sections of a text are numbered from its origin, which lies in these bits.
+_ORIGIN_BITS = -1 << 32
 _PARSED = "text string, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>"
 
 
@@ -63,15 +69,14 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
     same id. A row whose id is null neither loses words nor takes them from others.
     """
     n_blocks = group_count(docs.sparkSession, text_bytes(docs), BLOCK_BYTES)
-    doc_id = F.col("doc_id").cast("bigint")
     others = [name for name in docs.columns if name.lower() != "text"]
-    placed = docs.select(
-        _block_of(F.coalesce(doc_id, F.xxhash64("text")), n_blocks).alias("group"),
+    rows = docs.select(
         F.lit(True).alias("is_document"),
-        doc_id.alias("doc_id"),
+        F.col("doc_id").cast("bigint").alias("doc_id"),
         "text",
         F.struct(*(F.col(f"`{name}`") for name in others)).alias("row"),
     )
+    placed = _named(rows).withColumn("group", _block_of(F.col("name"), n_blocks))
     sources = placed.drop("row").dropna()
 
     requests = _wanted_sections(sources, min_words, n_blocks)
@@ -86,10 +91,27 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
     return result.select(*(f"`{name}`" for name in names))
 
 
-def _block_of(doc_id: Column | np.ndarray, n_blocks: int) -> Column | np.ndarray:
+def _named(rows: DataFrame) -> DataFrame:
+    """Add ``name``: the id, or 0 for none, with the bits of an origin flipped if that id is crowded.
+
+    Copies of a text that lie close together get one origin, so that their windows still leave a batch only once.
+    """
+    rows = rows.withColumn("name", F.coalesce("doc_id", F.lit(0)))
+    crowded = stored(rows.groupBy("name").count().where(F.col("count") > CROWDED_ID_ROWS).select("name"))
+    if crowded.isEmpty():
+        return rows
+    run_rows = F.ceil(F.lit(BLOCK_BYTES / 4) / (F.octet_length(or_empty("text")) + ROW_BYTES))
+    run = F.call_function("div", F.monotonically_increasing_id(), run_rows)
+    name = F.col("name").bitwiseXOR(F.xxhash64("text", run).bitwiseAND(_ORIGIN_BITS))
+    # These names depend on the order of the rows, so they are written down for the passes that must agree on them.
+    renamed = stored(rows.join(crowded, "name", "left_semi").withColumn("name", name))
+    return rows.join(crowded, "name", "left_anti").unionByName(renamed)
+
+
+def _block_of(name: Column | np.ndarray, n_blocks: int) -> Column | np.ndarray:
     """A multiplicative hash that Spark and NumPy compute alike."""
     prime = (1 << 31) - 1
-    return (doc_id % prime + prime) * 950_706_376 % prime % n_blocks
+    return (name % prime + prime) * 950_706_376 % prime % n_blocks
 
 
 def _with_documents(first: DataFrame, documents: DataFrame, n_blocks: int, work, schema: str) -> DataFrame:
@@ -101,7 +123,7 @@ def _with_documents(first: DataFrame, documents: DataFrame, n_blocks: int, work,
 def _wanted_sections(sources: DataFrame, width: int, n_blocks: int) -> DataFrame:
     """Parcels, addressed to the block of a document, that say which blocks need which of its sections."""
     # Sorting makes a repeated task cut the same batches, and so settle the same windows, as its first attempt.
-    texts = sources.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    texts = sources.select("doc_id", "name", "text").sortWithinPartitions("doc_id", "name", "text")
     windows = in_batches(texts, partial(_send_windows, width=width, n_blocks=n_blocks), _PARCELS)
     settled = in_groups(windows, n_blocks, partial(_settle_bucket, n_blocks=n_blocks), _PARCELS, order=["settled"])
     return stored(settled.drop("settled"))
@@ -117,14 +139,20 @@ class _Holders(NamedTuple):
     def take(self, chosen: np.ndarray) -> "_Holders":
         return self._make(column[chosen] for column in self)
 
+    @property
+    def names(self) -> np.ndarray:
+        return self.doc_ids ^ (self.sections & _ORIGIN_BITS)
+
 
 def _send_windows(batches: Batches, width: int, n_blocks: int) -> Batches:
     for batch in batches:
         words = Words(batch["text"])
         windows = words.windows(width)
         text = owners(windows.bounds)
-        sections = ((windows.starts - words.bounds[text]) // SECTION_WORDS).astype(np.int32)
-        holders = _Holders(windows.hashes.view(np.int64), batch["doc_id"].to_numpy()[text], sections)
+        doc_ids = batch["doc_id"].to_numpy()
+        origins = doc_ids ^ batch["name"].to_numpy()
+        sections = origins[text] + (windows.starts - words.bounds[text]) // SECTION_WORDS
+        holders = _Holders(windows.hashes.view(np.int64), doc_ids[text], sections)
         requests, earliest = _settle(holders, n_blocks)
         yield requests
         # Buckets go by a second hash, so only windows in one bucket need to differ in their fingerprints.
@@ -137,7 +165,7 @@ def _settle_bucket(_: int, batches: Batches, n_blocks: int) -> Batches:
         if settled:
             yield from own
             continue
-        holders = _Holders(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32))
+        holders = _Holders(*np.zeros((3, 0), np.int64))
         for step in gathered(own, STEP_BYTES):
             holders = _Holders._make(np.concatenate([old, flat(step[name])]) for name, old in holders._asdict().items())
             requests, earliest = _settle(holders, n_blocks)
@@ -146,7 +174,10 @@ def _settle_bucket(_: int, batches: Batches, n_blocks: int) -> Batches:
 
 
 def _settle(holders: _Holders, n_blocks: int) -> tuple[pa.RecordBatch, np.ndarray]:
-    """The requests of all later holders of each window, and a mask that leaves its one earliest holder."""
+    """The requests of all later holders of each window, and a mask that leaves its earliest holder.
+
+    Texts that tie for the earliest id are left once for each name, since each may yet have to ask for its own block.
+    """
     order = np.argsort(holders.keys)
     sizes = np.diff(run_bounds(holders.keys[order]))
     repeated = order[np.repeat(sizes > 1, sizes)]
@@ -154,10 +185,14 @@ def _settle(holders: _Holders, n_blocks: int) -> tuple[pa.RecordBatch, np.ndarra
     window = owners(bounds)
     is_later = doc_ids != reduced(np.minimum, doc_ids, bounds)[window]
     first = reduced(np.minimum, np.where(is_later, len(order), repeated), bounds)[window]
+    tied = repeated[~is_later]
+    _, one_per_name = np.unique(holders.sections[tied] & _ORIGIN_BITS | window[~is_later], return_index=True)
     earliest = np.ones(len(order), bool)
-    earliest[repeated] = repeated == first
+    earliest[repeated] = False
+    earliest[tied[one_per_name]] = True
 
-    wanted = holders.take(first[is_later])._replace(keys=_block_of(doc_ids[is_later], n_blocks))
+    asking, asked = holders.take(repeated[is_later]), holders.take(first[is_later])
+    wanted = _Holders(_block_of(asking.names, n_blocks), asked.names, asked.sections & ~_ORIGIN_BITS)
     table = _distinct(pa.table(wanted._asdict()))
     columns = {name: table[name].to_numpy() for name in wanted._fields}
     return with_constant(parcels(_block_of(columns["doc_ids"], n_blocks), **columns), "settled", True), earliest
@@ -185,31 +220,32 @@ def _cut_sections(_: int, batches: Batches, width: int) -> Batches:
 
 
 def _stretches(requests: Batches) -> tuple[np.ndarray, ...]:
-    """Document, asking block, and first and last section of each run of neighbouring wanted sections."""
+    """Name of the text, asking block, and first and last section of each run of neighbouring wanted sections."""
     received = gathered(requests, STEP_BYTES)
     opened = (pa.table({name: flat(step[name]) for name in _Holders._fields}) for step in received)
-    blocks, doc_ids, sections = (column.to_numpy() for column in _all_distinct(opened).select(_Holders._fields))
-    order = np.lexsort((sections, blocks, doc_ids))
-    blocks, doc_ids, sections = blocks[order], doc_ids[order], sections[order].astype(np.int64)
-    goes_on = (doc_ids[1:] == doc_ids[:-1]) & (blocks[1:] == blocks[:-1]) & (np.diff(sections) == 1)
+    blocks, names, sections = (column.to_numpy() for column in _all_distinct(opened).select(_Holders._fields))
+    order = np.lexsort((sections, blocks, names))
+    blocks, names, sections = blocks[order], names[order], sections[order]
+    goes_on = (names[1:] == names[:-1]) & (blocks[1:] == blocks[:-1]) & (np.diff(sections) == 1)
     opens, closes = np.append(True, ~goes_on), np.append(~goes_on, True)
-    return doc_ids[opens], blocks[opens], sections[opens], sections[closes]
+    return names[opens], blocks[opens], sections[opens], sections[closes]
 
 
 def _cut_from(
-    batch: pa.RecordBatch, doc_ids: np.ndarray, blocks: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, width: int
+    batch: pa.RecordBatch, names: np.ndarray, blocks: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, width: int
 ) -> Batches:
-    batch = batch.filter(np.isin(batch["doc_id"].to_numpy(), doc_ids))
-    words = Words(batch["text"])
-    low, high = (np.searchsorted(doc_ids, batch["doc_id"].to_numpy(), side) for side in ("left", "right"))
-    stretch, text = ranges(low, high - low), np.repeat(np.arange(len(batch)), high - low)
+    is_wanted = np.isin(batch["name"].to_numpy(), names)
+    wanted = _distinct(pa.table(batch.select(["name", "doc_id", "text"]).filter(is_wanted)))
+    words, doc_ids = Words(wanted["text"]), wanted["doc_id"].to_numpy()
+    low, high = (np.searchsorted(names, wanted["name"].to_numpy(), side) for side in ("left", "right"))
+    stretch, text = ranges(low, high - low), np.repeat(np.arange(len(wanted)), high - low)
     starts = words.bounds[text] + firsts[stretch] * SECTION_WORDS
     ends = np.minimum(words.bounds[text] + (lasts[stretch] + 1) * SECTION_WORDS + width - 1, words.bounds[text + 1])
-    # Of several texts under one id, a short one may not reach the section.
-    stretch, starts, ends = (column[starts < ends] for column in (stretch, starts, ends))
+    # Of several texts with one name, a short one may not reach the section.
+    stretch, text, starts, ends = (column[starts < ends] for column in (stretch, text, starts, ends))
     for step in steps(ends - starts, STEP_WORDS):
         texts = [words.raw[start:end] for start, end in zip(words.starts[starts[step]], words.ends[ends[step] - 1])]
-        yield pa.record_batch({"group": blocks[stretch[step]], "doc_id": doc_ids[stretch[step]], "text": _texts(texts)})
+        yield pa.record_batch({"group": blocks[stretch[step]], "doc_id": doc_ids[text[step]], "text": _texts(texts)})
 
 
 class _Reference:

@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwatch.llm import substring_dedup
 from shelfwatch.llm.substring_dedup import remove_repeated_spans
@@ -63,6 +64,22 @@ def test_matches_that_straddle_factor_boundaries(spark, many_blocks, width):
     assert_exact(spark, [(n, " ".join(random.choices("abc", k=random.randrange(90)))) for n in range(150)], width)
 
 
+@pytest.mark.parametrize("crowded_id", [-50, None])
+def test_a_crowded_id_is_spread_over_the_blocks(spark, many_blocks, crowded_id):
+    random = Random(2)
+    source = made_up_words(random, 2_000)
+
+    def text():
+        start = random.randrange(len(source))
+        return " ".join(source[start : start + 30] + made_up_words(random, 10))
+
+    rows = [(doc_id, text()) for doc_id in range(-80, 40)] + [(crowded_id, text()) for _ in range(200)]
+    rows += [(crowded_id, rows[0][1])] * 200 + [(crowded_id, None), (0, text())]
+    assert_exact(spark, rows, 13)
+    per_task = remove_repeated_spans(docs_of(spark, rows)).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < len(rows) / 3
+
+
 def test_layout_and_other_columns_stay(spark):
     rows = [(1, "a b c"), (2, " x\n\na  b c\ty \n"), (3, None), (4, "z a b c")]
     docs = with_clashing_columns(docs_of(spark, rows), "N_Words")
