@@ -5,7 +5,7 @@ projection moves them apart. Vectors are sorted by their cells in a grid of that
 axes. Two intervals of this sequence are joined by splitting them recursively, and skipped as soon as their
 bounding boxes are more than epsilon apart.
 
-Spark does the upper levels of the recursion, down to pairs of blocks; a task does the rest for a few such pairs.
+Spark does the upper levels of the recursion, down to pairs of blocks; a task does the rest for each such pair.
 How much is skipped depends on how much of the variance the leading axes hold. Vectors that fill all dimensions
 evenly leave nothing to skip, and the join then compares all blocks.
 """
@@ -26,15 +26,16 @@ from shelfwatch.llm.links import TALLIES, LinkTally, link_classes
 from shelfwatch.llm.moments import moments_by_group
 from shelfwatch.llm.tasks import Batches, in_groups, per_row
 from shelfwatch.operators.ordering import running_totals
+from shelfwatch.sources.layout import cores
 
 # The principal axes are those of a vector's first components, which bounds the covariance matrix.
 MAX_PCA_COMPONENTS = 1024
-# A block holds this many components, with short vectors counting as longer ones.
-BLOCK_COMPONENTS = 1 << 18
+# A block holds up to this many components, with short vectors counting as longer ones. A vector is shuffled once
+# for each block near its own, so blocks are as large as a task can hold two of.
+BLOCK_COMPONENTS = 1 << 21
 LEAST_WIDTH = 64
-# Spark splits an interval into this many. A task joins one block with at most TILE_BLOCKS others.
+# Spark splits an interval into this many.
 FAN_OUT = 16
-TILE_BLOCKS = 4
 # Intervals of up to this many vectors are compared by one matrix product.
 LEAF_ROWS = 512
 # Boxes must be this much further apart than epsilon to be skipped, which covers rounding.
@@ -89,7 +90,8 @@ def _tallies(points: DataFrame, threshold: float, grid_axes: int) -> DataFrame:
     weight = F.greatest("width", F.lit(LEAST_WIDTH))
     usual_width, total_weight = points.agg(F.mode("width", deterministic=True), F.sum(weight)).first()
     axes = _principal_axes(points, min(usual_width or 1, MAX_PCA_COMPONENTS))[:, :grid_axes]
-    n_axes, n_blocks = axes.shape[1], (total_weight or 0) // BLOCK_COMPONENTS + 1
+    block_size = _block_size(total_weight or 0, cores(points))
+    n_axes, n_blocks = axes.shape[1], math.ceil((total_weight or 1) / block_size)
     reach = math.sqrt(2 - 2 * threshold) + MARGIN
 
     def project(embeddings: pa.Array) -> pa.Array:
@@ -99,19 +101,24 @@ def _tallies(points: DataFrame, threshold: float, grid_axes: int) -> DataFrame:
     projected = points.select("node", "copies", "width", "embedding", projection)
     gridded = projected.withColumn("cell", F.transform("projection", lambda value: F.floor(value / reach)))
     ordered = running_totals(gridded, ["cell", "node"], {"position": weight}, by=["width"])
-    sequence = stored(ordered.drop("cell").withColumn("block", F.expr(f"(position - 1) div {BLOCK_COMPONENTS}")))
+    sequence = stored(ordered.drop("cell").withColumn("block", F.expr(f"(position - 1) div {block_size}")))
 
+    most_tiles = n_blocks * (n_blocks + 1) // 2
     tiles = _near_blocks(sequence, n_blocks, n_axes, reach).select(
         "width",
-        F.xxhash64("width", "b", F.expr(f"a div {TILE_BLOCKS}")).alias("group"),
-        F.expr(f"a div {TILE_BLOCKS} = b div {TILE_BLOCKS}").alias("with_itself"),
-        F.explode(F.array("a", "b")).alias("block"),
+        F.expr(f"bigint(width) * {most_tiles} + b * (b + 1) div 2 + a").alias("group"),
+        F.explode(F.array_distinct(F.array("a", "b"))).alias("block"),
     )
-    rows = sequence.join(tiles.distinct(), ["width", "block"])
-    most_tiles = n_blocks * math.ceil(n_blocks / TILE_BLOCKS)
+    rows = sequence.join(stored(tiles), ["width", "block"])
     return in_groups(rows, most_tiles, partial(_join_tile, threshold=threshold, reach=reach), TALLIES, ["position"])
 
 
+def _block_size(total_weight: int, n_cores: int) -> int:
+    """Small inputs get smaller blocks, so that there are a few pairs of them for each core."""
+    for_all_cores = math.ceil(total_weight / math.ceil(2 * math.sqrt(n_cores)))
+    return min(BLOCK_COMPONENTS, max(BLOCK_COMPONENTS // 8, for_all_cores))
+
+
 def _unit_rows(embeddings: pa.Array, width: int) -> np.ndarray:
     """The first ``width`` components of each vector scaled to length 1, padded with zeros."""
     values, bounds = flat(embeddings).astype(np.float64), list_bounds(embeddings)
@@ -158,19 +165,24 @@ def _near_blocks(sequence: DataFrame, n_blocks: int, n_axes: int, reach: float)
 
 
 def _join_tile(_: int, batches: Batches, threshold: float, reach: float) -> Batches:
-    """Join the last block of a tile with the blocks before it and, in one of its tiles, with itself."""
+    """Join two blocks with each other, or one block with itself.
+
+    Products in single precision, with room for their worst rounding, pick the vectors to compare in double precision.
+    """
     tile = pa.concat_batches(batches)
     units = _unit_rows(tile["embedding"], tile["width"][0].as_py())
     projections = flat(tile["projection"]).reshape(len(tile), -1).T.copy()
     blocks = tile["block"].to_numpy()
-    home = range(np.searchsorted(blocks, blocks[-1]), len(tile))
-    others = range(len(tile) if tile["with_itself"][0].as_py() else home.start)
+    second = range(np.searchsorted(blocks, blocks[-1]), len(tile))
+    first = range(second.start) or second
+    rough, least = units.astype(np.float32), threshold - (units.shape[1] + 4) * float(np.finfo(np.float32).eps)
 
     tally = LinkTally(tile["node"].to_numpy(), tile["copies"].to_numpy())
-    for left, right in near_intervals(projections, others, home, reach):
-        linked = units[left.start : left.stop] @ units[right.start : right.stop].T >= threshold
-        if linked.any():
-            rows, columns = np.arange(left.start, left.stop), np.arange(right.start, right.stop)
+    for left, right in near_intervals(projections, first, second, reach):
+        best = (rough[left.start : left.stop] @ rough[right.start : right.stop].T).max(axis=1)
+        if len(rows := left.start + np.flatnonzero(best >= least)):
+            columns = np.arange(right.start, right.stop)
+            linked = units[rows] @ units[right.start : right.stop].T >= threshold
             tally.add(rows, columns, linked & (rows[:, None] < columns))
     yield tally.batch()
 

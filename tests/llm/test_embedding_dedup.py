@@ -24,7 +24,7 @@ def by_all_pairs(rows):
 
 
 def test_clusters_chains_and_odd_vectors_through_two_levels(spark, monkeypatch, in_small_steps):
-    for name, value in {"BLOCK_COMPONENTS": 64 * 40, "FAN_OUT": 4, "TILE_BLOCKS": 3, "LEAF_ROWS": 8}.items():
+    for name, value in {"BLOCK_COMPONENTS": 64 * 40, "FAN_OUT": 4, "LEAF_ROWS": 8}.items():
         monkeypatch.setattr(embedding_dedup, name, value)
     random = np.random.default_rng(7)
     scattered = random.normal(size=(250, 6)) * [3, 2, 1, 1, 1, 1]
