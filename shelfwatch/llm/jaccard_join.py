@@ -81,7 +81,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     winners = firsts.select(F.struct("digest", "first_id").alias("key"))
     key = F.struct(text_digest(), F.col("doc_id").cast("bigint").alias("first_id")).alias("key")
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    kept = docs.select(whole_row(), key).join(winners, "key").withColumn("copy", copy).where("copy = 1")
+    # Ranking before the join lets each task drop its repeated rows before the shuffle, which both steps share.
+    kept = docs.select(whole_row(), key).withColumn("copy", copy).where("copy = 1").join(winners, "key")
     return unpacked(kept).union(docs.where(~or_empty("text").rlike(f"[^{BLANK}]")))
 
 

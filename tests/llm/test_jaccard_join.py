@@ -1,5 +1,6 @@
 """The Jaccard join against a comparison of all pairs."""
 
+import re
 from fractions import Fraction
 from random import Random
 
@@ -13,6 +14,7 @@ from tests.llm.corpus import (
     classes_by_all_pairs,
     docs_of,
     made_up_words,
+    plan_of,
     with_clashing_columns,
 )
 from tests.support import tuples
@@ -112,5 +114,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_clashing_columns_kept(kept)
 
 
+def test_repeated_rows_are_dropped_before_the_shuffle(spark, capsys, in_small_steps):
+    kept = drop_near_duplicates(docs_of(spark, [(1, "a b")] * 100))
+    plan = plan_of(kept, capsys)
+    assert re.search(r"Exchange hashpartitioning\(key.*\n.*WindowGroupLimit.*Partial", plan)
+    assert plan.count("Exchange hashpartitioning(key") == 2
+    assert tuples(kept) == [(1, "a b")]
+
+
 def test_no_documents(spark):
     assert jaccard_join(docs_of(spark, [])).collect() == []
