@@ -7,11 +7,12 @@ In principle the reference is every earlier document, which would cost the squar
 of text can give a long factor only where it shares a whole window with the block, and one earlier holder of each
 window is enough. So Spark works out which sections those are and sends each block only them:
 
-1. Window fingerprints meet in buckets, where every holder but the earliest asks for that one's section.
+1. Window fingerprints meet in buckets, where every holder but the earliest asks for an earlier one's section.
 2. The sections are cut from their documents and go to the blocks that asked.
-3. Each block indexes its reference and parses its documents.
+3. Each block indexes its reference, a part of bounded size at a time, and parses its documents against every part.
 
 A window leaves a batch once, however often it occurs there, so no passage or group of copies makes a hot bucket.
+Its holders ask each other along a tree, so its earliest holder does not have to serve the whole corpus either.
 A text's name decides its block. That is its id, unless many rows share the id: those get names of their own.
 """
 
@@ -21,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,12 +40,16 @@ from shelfwatch.llm.tasks import (
     text_bytes,
     with_constant,
 )
-from shelfwatch.llm.words import Words
+from shelfwatch.llm.words import Windows, Words
 
 # The text of one block. There are as many buckets of fingerprints as blocks.
 BLOCK_BYTES = 6 << 20
 # A reference is made of sections of this many window starts.
 SECTION_WORDS = 64
+# This much of a reference is indexed at a time. The whole can be far larger than its block: a section for each word.
+REFERENCE_BYTES = 2 << 20
+# Of the holders of a window that meet in one step, this many ask the same earlier one.
+ASKERS_PER_HOLDER = 64
 # How much of its input a task takes in at a time, and how many words of sections it sends at a time.
 STEP_BYTES = 32 << 20
 STEP_WORDS = 1 << 19
@@ -54,6 +60,7 @@ CROWDED_ID_ROWS = 8
 _PARCELS = "group bigint, keys array<bigint>, doc_ids array<bigint>, sections array<bigint>, settled boolean"
 # The sections of a text are numbered from its origin, which lies in these bits.
 _ORIGIN_BITS = -1 << 32
+_SECTIONS = "group bigint, doc_id bigint, text string"
 _PARSED = "text string, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>"
 
 
@@ -80,10 +87,10 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
     sources = placed.drop("row").dropna()
 
     requests = _wanted_sections(sources, min_words, n_blocks)
-    cut = partial(_cut_sections, width=min_words)
-    references = _with_documents(requests, sources, n_blocks, cut, "group bigint, doc_id bigint, text string")
+    cut, parse = partial(_cut_sections, width=min_words), partial(_parse_block, width=min_words)
+    references = in_groups(_beside(requests, sources), n_blocks, cut, _SECTIONS, order=["is_document"])
     schema = f"{_PARSED}, {placed.select('row').schema.toNullable().toDDL()}"
-    parsed = _with_documents(references, placed, n_blocks, partial(_parse_block, width=min_words), schema)
+    parsed = in_groups(_beside(references, placed), n_blocks, parse, schema, order=[F.desc("is_document")])
 
     result = unpacked(parsed, **{name: F.col(name) for name in ("text", "n_words", "n_removed", "spans")})
     places_before = {name.lower(): place for place, name in enumerate(docs.columns)}
@@ -114,10 +121,8 @@ def _block_of(name: Column | np.ndarray, n_blocks: int) -> Column | np.ndarray:
     return (name % prime + prime) * 950_706_376 % prime % n_blocks
 
 
-def _with_documents(first: DataFrame, documents: DataFrame, n_blocks: int, work, schema: str) -> DataFrame:
-    """Give ``work`` the rows of ``first`` for each block, and then the block's documents."""
-    rows = first.withColumn("is_document", F.lit(False)).unionByName(documents, allowMissingColumns=True)
-    return in_groups(rows, n_blocks, work, schema, order=["is_document"])
+def _beside(messages: DataFrame, documents: DataFrame) -> DataFrame:
+    return messages.withColumn("is_document", F.lit(False)).unionByName(documents, allowMissingColumns=True)
 
 
 def _wanted_sections(sources: DataFrame, width: int, n_blocks: int) -> DataFrame:
@@ -181,23 +186,36 @@ def _settle(holders: _Holders, n_blocks: int) -> tuple[pa.RecordBatch, np.ndarra
     order = np.argsort(holders.keys)
     sizes = np.diff(run_bounds(holders.keys[order]))
     repeated = order[np.repeat(sizes > 1, sizes)]
+    repeated = repeated[np.lexsort(holders.take(repeated)[::-1])]
     bounds, doc_ids = run_bounds(holders.keys[repeated]), holders.doc_ids[repeated]
-    window = owners(bounds)
-    is_later = doc_ids != reduced(np.minimum, doc_ids, bounds)[window]
-    first = reduced(np.minimum, np.where(is_later, len(order), repeated), bounds)[window]
+    window, earlier = owners(bounds), earlier_holders(doc_ids, bounds)
+    is_later = earlier >= 0
     tied = repeated[~is_later]
     _, one_per_name = np.unique(holders.sections[tied] & _ORIGIN_BITS | window[~is_later], return_index=True)
     earliest = np.ones(len(order), bool)
     earliest[repeated] = False
     earliest[tied[one_per_name]] = True
 
-    asking, asked = holders.take(repeated[is_later]), holders.take(first[is_later])
+    asking, asked = holders.take(repeated[is_later]), holders.take(repeated[earlier[is_later]])
     wanted = _Holders(_block_of(asking.names, n_blocks), asked.names, asked.sections & ~_ORIGIN_BITS)
     table = _distinct(pa.table(wanted._asdict()))
     columns = {name: table[name].to_numpy() for name in wanted._fields}
     return with_constant(parcels(_block_of(columns["doc_ids"], n_blocks), **columns), "settled", True), earliest
 
 
+def earlier_holders(doc_ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For the holders of some windows, each window's in order of id, the place of one with a smaller id, or -1.
+
+    That is the first holder of its parent, in a tree over the window's distinct ids.
+    """
+    is_new = np.zeros(len(doc_ids) + 1, bool)
+    is_new[run_bounds(doc_ids)] = is_new[bounds] = True
+    number = np.cumsum(is_new[:-1]) - 1
+    root = np.repeat(number[bounds[:-1]], np.diff(bounds))
+    parent = root + np.maximum(number - root - 1, 0) // ASKERS_PER_HOLDER
+    return np.where(number > root, np.flatnonzero(is_new)[parent], -1)
+
+
 def _distinct(*tables: pa.Table) -> pa.Table:
     return pa.concat_tables(tables).group_by(tables[0].column_names, use_threads=False).aggregate([])
 
@@ -249,7 +267,7 @@ def _cut_from(
 
 
 class _Reference:
-    """The sections that one block is parsed against, earliest document first, indexed by their windows."""
+    """Some of the sections that one block is parsed against, earliest document first, indexed by their windows."""
 
     def __init__(self, sections: pa.Table, width: int) -> None:
         sections = sections.sort_by("doc_id")
@@ -258,14 +276,13 @@ class _Reference:
         section = owners(self._windows.bounds)
         self._doc_ids, self._ends = sections["doc_id"].to_numpy()[section], words.bounds[section + 1]
 
-    def factors(self, words: Words, doc_ids: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The long factors of a batch's texts from left to right, as the numbers of their first and after-last words.
+    def factors(self, words: Words, windows: Windows, doc_ids: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The long factors of a block's texts from left to right, as the numbers of their first and after-last words.
 
         A factor starts where the index offers an earlier document, and runs for as long as the two agree. Plain
         greedy parsing would go on at its end and miss a match that straddles that boundary, so the parse resumes
         at the first window that reaches beyond the factor. Words between factors are literals.
         """
-        windows = words.windows(self._width)
         entries, text = places(windows.hashes, self._windows.hashes), owners(windows.bounds)
         offered = np.flatnonzero(entries >= 0)
         offered = offered[self._doc_ids[entries[offered]] < doc_ids[text[offered]]]
@@ -292,17 +309,24 @@ def _common_prefix(left: np.ndarray, right: np.ndarray) -> int:
 
 
 def _parse_block(_: int, batches: Batches, width: int) -> Batches:
-    reference = None
-    for is_document, own in runs(batches, "is_document"):
-        if not is_document:
-            sections = (step.select(["doc_id", "text"]) for step in gathered(own, STEP_BYTES))
-            reference = _Reference(_all_distinct(sections), width)
-            continue
-        for batch in own:
-            words = Words(batch["text"])
-            doc_ids = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
-            factors = list(reference.factors(words, doc_ids)) if reference else []
-            yield _without_factors(batch, words, *np.array(factors, np.int64).reshape(-1, 2).T)
+    kinds = runs(batches, "is_document")
+    block = pa.concat_batches(next(kinds)[1])
+    words, doc_ids = Words(block["text"]), block["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
+    # Where the longest factor from each word ends, or 0.
+    ends = np.zeros(len(words.hashes), np.int64)
+    for _, sections in kinds:
+        windows = words.windows(width)
+        for part in _reference_parts(sections):
+            for start, end in _Reference(part, width).factors(words, windows, doc_ids):
+                ends[start] = max(ends[start], end)
+    starts = np.flatnonzero(ends)
+    yield _without_factors(block, words, starts, np.maximum.accumulate(ends[starts]))
+
+
+def _reference_parts(sections: Batches) -> Iterator[pa.Table]:
+    for table in gathered(sections, REFERENCE_BYTES):
+        for step in steps(pc.binary_length(table["text"]).to_numpy(), REFERENCE_BYTES):
+            yield table[step].select(["doc_id", "text"])
 
 
 def _without_factors(batch: pa.RecordBatch, words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:

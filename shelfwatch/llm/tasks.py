@@ -52,7 +52,11 @@ def in_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str)
 
 
 def in_groups(
-    rows: DataFrame, n_groups: int, work: Callable[[int, Batches], Batches], schema: str, order: Sequence[str] = ()
+    rows: DataFrame,
+    n_groups: int,
+    work: Callable[[int, Batches], Batches],
+    schema: str,
+    order: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Stream the rows of each value of the integer column ``group`` through ``work``, sorted by ``order``.
 
