@@ -17,7 +17,7 @@ A text's name decides its block. That is its id, unless many rows share the id:
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.arrays import flat, lists, mixed, owners, places, ranges, reduced, run_bounds, steps, structs, utf8
-from shelfwatch.llm.frames import or_empty, stored, unpacked
+from shelfwatch.llm.frames import or_empty, stored, stored_result, unpacked
 from shelfwatch.llm.tasks import (
     ROW_BYTES,
     Batches,
@@ -42,7 +42,7 @@ from shelfwatch.llm.tasks import (
 )
 from shelfwatch.llm.words import Windows, Words
 
-# The text of one block. There are as many buckets of fingerprints as blocks.
+# The text of one block. A bucket gets the fingerprints of as much.
 BLOCK_BYTES = 6 << 20
 # A reference is made of sections of this many window starts.
 SECTION_WORDS = 64
@@ -64,7 +64,7 @@ _SECTIONS = "group bigint, doc_id bigint, text string"
 _PARSED = "text string, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>"
 
 
-def remove_repeated_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, min_words: int = 13, passes: int = 2) -> DataFrame:
     """Remove each word in a run of ``min_words`` words that a document with a smaller ``doc_id`` has as well.
 
     Returns each row with the rest of its ``text``, its original ``n_words``, ``n_removed``, and the removed
@@ -74,8 +74,14 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
 
     A null text stays null and has no words. Repeats within a document stay, and so do repeats among rows with the
     same id. A row whose id is null neither loses words nor takes them from others.
+
+    Fingerprints outweigh their text, so they meet in ``passes`` that each shuffle one share of them. More passes
+    need less disk and read the texts more often; the result is the same.
     """
-    n_blocks = group_count(docs.sparkSession, text_bytes(docs), BLOCK_BYTES)
+    if min(min_words, passes) < 1:
+        raise ValueError("min_words and passes must be at least 1")
+    spark, n_bytes = docs.sparkSession, text_bytes(docs)
+    n_blocks, n_buckets = (group_count(spark, size, BLOCK_BYTES) for size in (n_bytes, n_bytes // passes))
     others = [name for name in docs.columns if name.lower() != "text"]
     rows = docs.select(
         F.lit(True).alias("is_document"),
@@ -86,11 +92,15 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
     placed = _named(rows).withColumn("group", _block_of(F.col("name"), n_blocks))
     sources = placed.drop("row").dropna()
 
-    requests = _wanted_sections(sources, min_words, n_blocks)
-    cut, parse = partial(_cut_sections, width=min_words), partial(_parse_block, width=min_words)
-    references = in_groups(_beside(requests, sources), n_blocks, cut, _SECTIONS, order=["is_document"])
+    def references() -> DataFrame:
+        shares = (_Share(number, passes, n_buckets) for number in range(passes))
+        requests = reduce(DataFrame.union, (_wanted_sections(sources, min_words, n_blocks, share) for share in shares))
+        cut = partial(_cut_sections, width=min_words)
+        return in_groups(_beside(requests, sources), n_blocks, cut, _SECTIONS, order=["is_document"])
+
     schema = f"{_PARSED}, {placed.select('row').schema.toNullable().toDDL()}"
-    parsed = in_groups(_beside(references, placed), n_blocks, parse, schema, order=[F.desc("is_document")])
+    blocks = _beside(stored_result(spark, references), placed)
+    parsed = in_groups(blocks, n_blocks, partial(_parse_block, width=min_words), schema, order=[F.desc("is_document")])
 
     result = unpacked(parsed, **{name: F.col(name) for name in ("text", "n_words", "n_removed", "spans")})
     places_before = {name.lower(): place for place, name in enumerate(docs.columns)}
@@ -125,12 +135,20 @@ def _beside(messages: DataFrame, documents: DataFrame) -> DataFrame:
     return messages.withColumn("is_document", F.lit(False)).unionByName(documents, allowMissingColumns=True)
 
 
-def _wanted_sections(sources: DataFrame, width: int, n_blocks: int) -> DataFrame:
+class _Share(NamedTuple):
+    """The windows whose fingerprint leaves the remainder ``number`` by ``of``, and how many buckets they fill."""
+
+    number: int
+    of: int
+    n_buckets: int
+
+
+def _wanted_sections(sources: DataFrame, width: int, n_blocks: int, share: _Share) -> DataFrame:
     """Parcels, addressed to the block of a document, that say which blocks need which of its sections."""
     # Sorting makes a repeated task cut the same batches, and so settle the same windows, as its first attempt.
     texts = sources.select("doc_id", "name", "text").sortWithinPartitions("doc_id", "name", "text")
-    windows = in_batches(texts, partial(_send_windows, width=width, n_blocks=n_blocks), _PARCELS)
-    settled = in_groups(windows, n_blocks, partial(_settle_bucket, n_blocks=n_blocks), _PARCELS, order=["settled"])
+    windows = in_batches(texts, partial(_send_windows, width=width, n_blocks=n_blocks, share=share), _PARCELS)
+    settled = in_groups(windows, share.n_buckets, partial(_settle_bucket, n_blocks=n_blocks), _PARCELS, ["settled"])
     return stored(settled.drop("settled"))
 
 
@@ -149,19 +167,20 @@ class _Holders(NamedTuple):
         return self.doc_ids ^ (self.sections & _ORIGIN_BITS)
 
 
-def _send_windows(batches: Batches, width: int, n_blocks: int) -> Batches:
+def _send_windows(batches: Batches, width: int, n_blocks: int, share: _Share) -> Batches:
     for batch in batches:
         words = Words(batch["text"])
         windows = words.windows(width)
-        text = owners(windows.bounds)
+        chosen = np.flatnonzero(windows.hashes % share.of == share.number)
+        starts, hashes, text = windows.starts[chosen], windows.hashes[chosen], owners(windows.bounds)[chosen]
         doc_ids = batch["doc_id"].to_numpy()
         origins = doc_ids ^ batch["name"].to_numpy()
-        sections = origins[text] + (windows.starts - words.bounds[text]) // SECTION_WORDS
-        holders = _Holders(windows.hashes.view(np.int64), doc_ids[text], sections)
+        sections = origins[text] + (starts - words.bounds[text]) // SECTION_WORDS
+        holders = _Holders(hashes.view(np.int64), doc_ids[text], sections)
         requests, earliest = _settle(holders, n_blocks)
         yield requests
         # Buckets go by a second hash, so only windows in one bucket need to differ in their fingerprints.
-        buckets = mixed(windows.hashes + words.hashes[windows.starts])[earliest] % n_blocks
+        buckets = mixed(hashes + words.hashes[starts])[earliest] % share.n_buckets
         yield with_constant(parcels(buckets, **holders.take(earliest)._asdict()), "settled", False)
 
 

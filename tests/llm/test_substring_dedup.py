@@ -27,9 +27,9 @@ def by_all_windows(rows, width):
         ]
 
 
-def assert_exact(spark, rows, width):
+def assert_exact(spark, rows, width, **options):
     found = []
-    for row in remove_repeated_spans(docs_of(spark, rows), width).collect():
+    for row in remove_repeated_spans(docs_of(spark, rows), width, **options).collect():
         assert all(earlier.end < later.start for earlier, later in zip(row.spans, row.spans[1:]))
         gone = [place for span in row.spans for place in range(*span)]
         found.append((row.doc_id, row.n_words, row.n_removed, gone, (row.text or "").encode().split()))
@@ -82,12 +82,13 @@ def test_a_crowded_id_is_spread_over_the_blocks(spark, many_blocks, crowded_id):
     assert per_task.agg(F.max("count")).first()[0] < len(rows) / 3
 
 
-def test_a_text_whose_windows_all_come_from_different_documents(spark, many_blocks):
+@pytest.mark.parametrize("passes", [1, 3])
+def test_a_text_whose_windows_all_come_from_different_documents(spark, many_blocks, passes):
     random = Random(3)
     mosaic = made_up_words(random, 400)
     tiles = [mosaic[start : start + 13] + made_up_words(random, 20) for start in range(380) if not 90 < start < 120]
     random.shuffle(tiles)
-    assert_exact(spark, [(doc_id, " ".join(words)) for doc_id, words in enumerate([*tiles, mosaic])], 13)
+    assert_exact(spark, [(doc_id, " ".join(words)) for doc_id, words in enumerate([*tiles, mosaic])], 13, passes=passes)
 
 
 def test_no_holder_of_a_frequent_window_serves_all_others():
@@ -110,3 +111,9 @@ def test_layout_and_other_columns_stay(spark):
 
 def test_no_documents(spark):
     assert remove_repeated_spans(docs_of(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("setting", ["min_words", "passes"])
+def test_settings_below_one_are_refused(spark, setting):
+    with pytest.raises(ValueError, match="at least 1"):
+        remove_repeated_spans(docs_of(spark, []), **{setting: 0})
