@@ -52,7 +52,9 @@ class QualityModel:
         return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.1) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, pooling: float = 0.75, shrinkage: float = 0.1
+) -> QualityModel:
     """Learn from every text whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
     ``pooling`` and ``shrinkage`` are the weights of the pooled covariance and of the identity. Null ids and other
