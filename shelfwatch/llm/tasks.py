@@ -1,6 +1,8 @@
 """Run vectorised Python over a DataFrame in bounded steps, with Spark doing all partitioning and sorting."""
 
+import ctypes
 import math
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from typing import Any
@@ -30,12 +32,21 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker lives on, and would keep its peak while it waits for a task."""
+    pa.default_memory_pool().release_unused()
+    # NumPy allocates from the C heap, which glibc does not shrink below its last live block unless it is asked to.
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def per_row(spark: SparkSession, work: Callable[[pa.Array], pa.Array], schema: str) -> Callable[..., Column]:
     """``work`` as a column function. Spark is told not to copy it into filters, where it would run twice."""
 
     @F.arrow_udf(schema)
-    def each_batch(values: pa.Array) -> pa.Array:
-        return work(values)
+    def each_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(work, batches)
+        release_memory()
 
     limit_batches(spark)
     return each_batch.asNondeterministic()
@@ -44,8 +55,7 @@ def per_row(spark: SparkSession, work: Callable[[pa.Array], pa.Array], schema: s
 def in_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     def whole_task(batches: Batches) -> Batches:
         yield from work(batches)
-        # The worker lives on, and would keep its peak while it waits for another task.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     limit_batches(rows.sparkSession)
     return rows.mapInArrow(whole_task, schema)
