@@ -129,10 +129,10 @@ def _tallies(sets: DataFrame, share: Fraction, boundary: int | None, count_links
     sets = sets.withColumn("weight", F.size("shared") + SET_OVERHEAD)
     classes = _size_classes(sets, share)
     n_blocks = group_count(sets.sparkSession, sum(sized.weight for sized in classes), BLOCK_SHINGLES)
-    boundary = cheapest_boundary(classes, n_blocks) if boundary is None else boundary
+    placed = _in_blocks(sets, n_blocks)
+    boundary = _boundary(placed, classes, share, n_blocks) if boundary is None else boundary
     visits = partial(_visits, share=share, boundary=boundary)
     verified = partial(_verified, share=share, n_blocks=n_blocks)
-    placed = _in_blocks(sets, n_blocks)
     crowded = placed.where(F.col("pieces") > CROWDED_BLOCKS)
     if count_links or crowded.isEmpty():
         return verified(placed, visits(placed, placed))
@@ -156,11 +156,33 @@ def _size_classes(sets: DataFrame, share: Fraction) -> list[SizeClass]:
     """A histogram by powers of two, so of a few hundred rows at most."""
     prefix = F.size("shared") - least_overlap(F.col("n_shingles"), share) + 1
     frequency = F.col("prefix_holders") / prefix
-    keys = (F.pow(2, F.ceil(F.log2(value))).cast("bigint") for value in ("n_shingles", frequency))
+    keys = map(_next_power_of_two, ("n_shingles", frequency))
     totals = sets.groupBy(*keys).agg(F.sum("weight"), F.sum(prefix), F.sum(prefix * (prefix + 1) / 2))
     return [SizeClass(*row) for row in totals.collect()]
 
 
+def _boundary(placed: DataFrame, classes: list[SizeClass], share: Fraction, n_blocks: int) -> int:
+    """The cheapest boundary. Lists are measured if it would otherwise take more subsets than they have entries.
+
+    A shingle's frequency is only an upper bound on its list: thousands of near copies lie in a few blocks. Going by
+    that bound, one such group would have all long texts of a large corpus enumerate their subsets.
+    """
+    boundary = cheapest_boundary(classes, n_blocks)
+    if sum(sets.subsets for sets in classes if sets.size <= boundary) <= sum(sets.lists for sets in classes):
+        return boundary
+    singles = _signatures(share, subsets=F.lit(False), singles=F.lit(True))
+    entries = placed.select(_next_power_of_two("n_shingles").alias("size"), "group", singles)
+    entries = stored(entries.groupBy("signature", "group", "size").count())
+    lengths = entries.groupBy("signature").agg(F.count_distinct("group").alias("length"))
+    probes = entries.groupBy("signature", "size").agg(F.sum("count").alias("count")).join(lengths, "signature")
+    mean_length = dict(probes.groupBy("size").agg(F.expr("ceil(sum(length * count) / sum(count))")).collect())
+    return cheapest_boundary([sets._replace(frequency=mean_length[sets.size]) for sets in classes], n_blocks)
+
+
+def _next_power_of_two(value: Column | str) -> Column:
+    return F.pow(2, F.ceil(F.log2(value))).cast("bigint")
+
+
 def _in_blocks(sets: DataFrame, n_blocks: int) -> DataFrame:
     """Add the block as ``group``. Sets with one typical shingle stay together, unless they overfill a block."""
     pieces = sets.groupBy("typical").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("pieces"))

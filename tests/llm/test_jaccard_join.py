@@ -101,6 +101,31 @@ def test_sets_enumerate_subsets_only_where_lists_would_cost_more():
     assert cheapest_boundary(classes(frequency=500), n_blocks=10) == 32
 
 
+@pytest.fixture
+def boundaries(monkeypatch):
+    """The boundaries that joins use when they have as many blocks as a large corpus."""
+    used, find_visits = [], join._visits
+
+    def noted_visits(*sets, share, boundary):
+        used.append(boundary)
+        return find_visits(*sets, share, boundary)
+
+    monkeypatch.setattr(join, "group_count", lambda *_: 500)
+    monkeypatch.setattr(join, "_visits", noted_visits)
+    return used
+
+
+def long_near_copies():
+    words = made_up_words(Random(5), 200)
+    return [(n, " ".join([f"copy{n}", *words])) for n in range(150)]
+
+
+def test_dropping_near_copies_of_one_block_enumerates_no_subsets(spark, boundaries):
+    rows = long_near_copies()
+    assert tuples(drop_near_duplicates(docs_of(spark, rows))) == rows[:1]
+    assert boundaries == [0]
+
+
 def test_other_columns_stay(spark):
     linked = jaccard_join(with_clashing_columns(docs_of(spark, [(2, "a b"), (1, "a b")]), "component_id"))
     assert tuples(linked.select("doc_id", "component_id", "n_links")) == [(1, 1, 1), (2, 1, 1)]
