@@ -26,6 +26,9 @@ TABLE_CHUNKS = 1 << 21
 SEGMENT_STEP = 1 << 15
 JOIN_STEP = 1 << 18
 
+# The tag of ``denormalizer_spec`` in a model file, which is a list of tagged parts, each with its length in base 128.
+_DENORMALIZER_TAG = 0x2A
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -50,6 +53,18 @@ class PieceModel:
     def processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.content)
 
+    def rewrites_decoded_text(self) -> bool:
+        """Whether the model has rules to apply after decoding, which the library does not tell."""
+        at = 0
+        while at < len(self.content) and self.content[at] != _DENORMALIZER_TAG:
+            length = 0
+            for place, digit in enumerate(self.content[at + 1 : at + 6]):
+                length += (digit & 0x7F) << 7 * place
+                if digit < 0x80:
+                    break
+            at += place + 2 + length
+        return at != len(self.content)
+
 
 class ChunkedTexts(NamedTuple):
     """Some texts as their distinct ``chunks``, the place among these of every chunk, and the texts' bounds."""

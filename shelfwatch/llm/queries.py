@@ -17,7 +17,7 @@ from shelfwatch.llm.jaccard_join import jaccard_join
 from shelfwatch.llm.language_id import fit_language_model, identify_languages
 from shelfwatch.llm.quality import fit_quality_model, score_quality
 from shelfwatch.llm.substring_dedup import remove_repeated_spans
-from shelfwatch.llm.tasks import per_row
+from shelfwatch.llm.tasks import per_batch
 from shelfwatch.llm.training_order import read_training_shards, write_training_shards
 from shelfwatch.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
 from shelfwatch.llm.warc import read_warc, write_warc
@@ -102,7 +102,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        per_row(spark, _id_digests, "string")("ids").alias("ids_sha256"),
+        per_batch(spark, _id_digests, "string")("ids").alias("ids_sha256"),
         F.sha2(sentence_pieces.decoded(spark, "ids", model), 256).alias("decoded_sha256"),
     )
 

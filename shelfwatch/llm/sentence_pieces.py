@@ -12,6 +12,7 @@ shuffles together near the size of the compressed text.
 """
 
 import io
+import math
 from functools import partial
 from itertools import pairwise
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.arrays import bounds_of, flat, list_bounds, lists, run_bounds
 from shelfwatch.llm.chunks import ChunkTable, PieceModel, binaries, chunked, joined_ids
+from shelfwatch.llm.spellings import Spellings
 from shelfwatch.llm.tasks import (
     Batches,
     block_id,
@@ -31,7 +33,7 @@ from shelfwatch.llm.tasks import (
     group_count,
     in_batches,
     in_groups,
-    per_row,
+    per_batch,
     runs,
     text_bytes,
 )
@@ -39,7 +41,7 @@ from shelfwatch.llm.words import byte_hashes
 
 # Larger blocks repeat fewer chunks among them, but take more memory.
 BLOCK_BYTES = 32 << 20
-# There is a bucket for this much text. The vocabulary grows far more slowly than the text, so their number is limited.
+# There is a task for this much text, and at most one bucket.
 BUCKET_TEXT_BYTES = 16 << 20
 MAX_BUCKETS = 1 << 13
 # The compressed questions that a bucket takes in at a time.
@@ -57,7 +59,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     columns are left out.
     """
     n_groups = group_count(docs.sparkSession, text_bytes(docs), BUCKET_TEXT_BYTES)
-    n_buckets = min(n_groups, MAX_BUCKETS)
+    n_buckets = bucket_count(n_groups, docs.sparkSession.sparkContext.defaultParallelism)
     # Sorting makes a repeated task cut the same blocks as its first attempt, so that old answers still fit.
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").sortWithinPartitions("doc_id", "text")
     questions = in_batches(texts, partial(_ask, n_buckets=n_buckets), _MESSAGES)
@@ -67,18 +69,14 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     return in_groups(answers, n_groups, assemble, "doc_id bigint, ids array<int>", order=["is_positions", "sender"])
 
 
-def decoded(spark: SparkSession, ids: Column | str, model: PieceModel) -> Column:
-    """The library's text for each array of ``ids``; null for a null array."""
-    loaded = []
+def bucket_count(n_groups: int, n_cores: int) -> int:
+    """Every block writes to every bucket, so buckets follow the vocabulary: about the square root of the text."""
+    return min(n_groups, max(n_cores, 2 * math.isqrt(n_groups)), MAX_BUCKETS)
 
-    def texts(rows: pa.Array) -> pa.Array:
-        if not loaded:
-            loaded.append(model.processor())
-        values, is_null = flat(rows), rows.is_null().to_numpy(zero_copy_only=False)
-        each = (values[start:end].tolist() for start, end in pairwise(list_bounds(rows)))
-        return pa.array([loaded[0].decode(own) if own else "" for own in each], pa.string(), mask=is_null)
 
-    return per_row(spark, texts, "string")(ids)
+def decoded(spark: SparkSession, ids: Column | str, model: PieceModel) -> Column:
+    """The library's text for each array of ``ids``; null for a null array."""
+    return per_batch(spark, Spellings(model).texts, "string")(ids)
 
 
 def _ask(batches: Batches, n_buckets: int) -> Batches:

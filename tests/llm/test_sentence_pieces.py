@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from shelfwatch.llm import chunks, sentence_pieces
 from shelfwatch.llm.chunks import ChunkTable, PieceModel, chunked, joined_ids, segment
-from shelfwatch.llm.sentence_pieces import decoded, encode
+from shelfwatch.llm.sentence_pieces import bucket_count, decoded, encode
+from shelfwatch.llm.spellings import Spellings
 from shelfwatch.session import small_table
 from tests.llm.corpus import docs_of, prose, with_clashing_columns
 from tests.support import tuples
@@ -46,6 +47,33 @@ def test_encoding_and_decoding_through_many_blocks(spark, piece_model, processor
     assert tuples(found) == tuples((doc_id, ids, processor.decode(ids)) for doc_id, ids in expected)
 
 
+def test_encoded_texts_are_decoded_without_a_call_for_each(piece_model, processor, monkeypatch):
+    spellings = Spellings(piece_model)
+    rows = processor.encode([text for text in ODD_TEXTS if text], add_bos=True, add_eos=True)
+    expected = processor.decode(rows)
+    monkeypatch.delattr(PieceModel, "processor")
+    assert spellings.texts(pa.array(rows, pa.list_(pa.int32()))).to_pylist() == expected
+
+
+def test_any_ids_are_decoded_as_by_the_library(piece_model, processor):
+    random, n_pieces = Random(15), len(processor)
+    odd = processor.piece_to_id(["<unk>", "<s>", "</s>", "▁", "▁▁", "▁a", *(f"<0x{n:02X}>" for n in "▁é \0".encode())])
+    middles = [[random.choice([*odd, random.randrange(n_pieces)]) for _ in range(n % 7)] for n in range(20_000)]
+    middles += [ids for own in range(n_pieces) for ids in ([own, own], [odd[3], own])]
+    rows = [ids for middle in middles for ids in ([1, *middle, 2], middle) if ids]
+    found = Spellings(piece_model).texts(pa.array([None, [], *rows, [], None], pa.list_(pa.int32())))
+    assert found.to_pylist() == [None, "", *processor.decode(rows), "", None]
+
+
+def test_rules_for_decoded_text_are_noticed(piece_model):
+    assert not piece_model.rewrites_decoded_text()
+    assert PieceModel(piece_model.content + b"\x2a\x00").rewrites_decoded_text()
+
+
+def test_buckets_grow_with_the_vocabulary():
+    assert [bucket_count(n_groups, n_cores=12) for n_groups in (1, 16, 625, 62_500)] == [1, 12, 50, 500]
+
+
 def test_a_table_segments_each_chunk_once(processor, monkeypatch):
     segmented = []
     monkeypatch.setattr(chunks, "segment", lambda _, new: segmented.extend(new.to_pylist()) or segment(processor, new))
