@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.chunks import PieceModel
 from shelfwatch.llm.decontamination import drop_contaminated
-from shelfwatch.llm.frames import releasing_shuffles, whole_row
+from shelfwatch.llm.frames import whole_row
 from shelfwatch.llm.jaccard_join import drop_near_duplicates
 from shelfwatch.llm.quality import drop_low_quality, fit_quality_model
 from shelfwatch.llm.queries import read_corpus_table
 from shelfwatch.llm.sentence_pieces import encode
 from shelfwatch.llm.substring_dedup import remove_repeated_spans
+from shelfwatch.session import releasing_shuffles
 from shelfwatch.sources.scratch import WorkingTable
 
 

@@ -1,32 +1,14 @@
 """DataFrame helpers that need no Python on the executors."""
 
 import string
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.session import releasing_shuffles
 from shelfwatch.sources.scratch import materialize, scratch_folder, scratch_scope
 
-_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each query in the block when it ends, not at some later collection.
-
-    Only the block that turned the setting on turns it off, so it is left as it was found even if threads overlap.
-    """
-    was_off = spark.conf.get(_REMOVE_SHUFFLE_FILES) == "false"
-    if was_off:
-        spark.conf.set(_REMOVE_SHUFFLE_FILES, "true")
-    try:
-        yield
-    finally:
-        if was_off:
-            spark.conf.set(_REMOVE_SHUFFLE_FILES, "false")
-
 
 def stored(rows: DataFrame) -> DataFrame:
     """``rows`` as a table in the shared folder.

@@ -23,10 +23,11 @@ from shelfwatch.llm.arrays import flat
 from shelfwatch.llm.chunks import PieceModel, binaries, chunked, joined_ids, segment
 from shelfwatch.llm.copies import numbered_copies
 from shelfwatch.llm.feistel import FeistelPermutation
-from shelfwatch.llm.frames import or_empty, releasing_shuffles, stored
+from shelfwatch.llm.frames import or_empty, stored
 from shelfwatch.llm.shard_files import committed_file, open_file
 from shelfwatch.llm.tasks import BATCH_BYTES, ROW_BYTES, Batches, gathered, in_groups, per_row
 from shelfwatch.operators.ordering import running_totals
+from shelfwatch.session import releasing_shuffles
 from shelfwatch.sources.folders import Folder
 from shelfwatch.sources.outputs import OutputFolder
 from shelfwatch.sources.scratch import scratch_folder, scratch_scope

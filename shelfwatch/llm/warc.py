@@ -25,11 +25,12 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.functions.numeric import total
 from shelfwatch.llm.copies import numbered_copies
-from shelfwatch.llm.frames import or_empty, releasing_shuffles, stored
+from shelfwatch.llm.frames import or_empty, stored
 from shelfwatch.llm.shard_files import committed_file, open_file
 from shelfwatch.llm.tasks import BATCH_BYTES, Batches, in_groups, per_row
 from shelfwatch.llm.warc_records import info_record, page_record, read_pages
 from shelfwatch.operators.ordering import running_totals
+from shelfwatch.session import releasing_shuffles
 from shelfwatch.sources.folders import Folder
 from shelfwatch.sources.outputs import OutputFolder
 from shelfwatch.sources.scratch import scratch_scope
