@@ -49,6 +49,14 @@ def test_shuffles_are_released_until_the_last_of_overlapping_blocks_ends(spark):
     assert spark.conf.get(setting) == "false"
 
 
+def test_an_implicit_fit_does_not_write_down_every_half_step(ratings, four_blocks, monkeypatch):
+    trainer, written, write = als.AlsTrainer(ratings), [], WorkingTable.replace
+    monkeypatch.setattr(WorkingTable, "replace", lambda table, rows: written.append(rows) or write(table, rows))
+    settings = AlsSettings(rank=3, max_iter=2, implicit=True)
+    assert_same_rows(trainer.fit(settings).vectors, factor_checks.alternate(frame(ratings), settings), 1e-9)
+    assert len(written) == 1
+
+
 def test_readers_of_popular_books_send_no_vectors(ratings, four_blocks):
     popular = ratings.where(F.col("item_id") < 3)
     trainer = als.AlsTrainer(popular)
