@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfwatch.functions.tiles import best_dot_products, matrix
+from shelfwatch.functions.tiles import best_dot_products, best_matches, matrix
 
-# The number of bounds that are held at a time.
+# The number of bounds, and of readers with their matches, that are held at a time.
 BOUNDS_PER_STEP = 1 << 20
+READERS_PER_STEP = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -18,7 +19,7 @@ class Cones:
     """Cells of books around their common ``centre``, in coordinates along ``axes`` in which books spread evenly.
 
     The books of a cell lie within its ``reach`` of the centre, and within an angle of its unit ``direction`` whose
-    cosine is its ``spread``. Runs of cells form ``regions``, numbered from 0, which readers travel to as a whole.
+    cosine is its ``spread``. Runs of cells form ``regions``, numbered from 0.
     """
 
     centre: np.ndarray
@@ -50,6 +51,29 @@ class Cones:
         gain = self.reaches[cells] * np.where(along >= length * spreads, length, np.maximum(at_rim, 0))
         return gain > (floors - readers @ self.centre)[:, None]
 
+    def best_in_regions(self, probes: pa.Table, targets: pa.Table, k: int, rank: int, slack: float) -> pa.Table:
+        """Each probe's best ``k`` in a tile of several regions. Without a ``floor``, its ``first`` region gives one."""
+        region_of = self.regions[targets["cell"].to_numpy()]
+        regions = {region: targets.filter(region_of == region) for region in np.unique(region_of)}
+        best = [nothing := best_dot_products(probes[:0], targets, k, rank)]
+        for start in range(0, len(probes), READERS_PER_STEP):
+            own, found = probes[start : start + READERS_PER_STEP].combine_chunks(), [nothing]
+            first = own["first"].to_numpy()
+            if "floor" not in own.column_names:
+                floors = np.full(len(own), -np.inf)
+                for region in np.intersect1d(first, region_of):
+                    rows = np.flatnonzero(first == region)
+                    found.append(best_dot_products(own.take(rows), regions[region], k, rank))
+                    is_full = pc.list_value_length(found[-1]["matches"]).to_numpy() == k
+                    scores = found[-1]["matches"].combine_chunks().filter(is_full).flatten().field("score")
+                    floors[rows[is_full]] = scores.to_numpy()[k - 1 :: k] + slack
+                own = own.append_column("floor", pa.array(floors))
+            for region, books in regions.items():
+                if (first != region).any():
+                    found.append(self.best_in_open_cells(own.filter(first != region), books, k, rank))
+            best.append(best_matches(found, k))
+        return pa.concat_tables(best).combine_chunks()
+
     def best_in_open_cells(self, probes: pa.Table, targets: pa.Table, k: int, rank: int) -> pa.Table:
         """``best_dot_products`` for each ``cell`` of a tile, with only the probes whose ``floor`` it may beat."""
         cells = np.unique(targets["cell"])

@@ -8,6 +8,7 @@ the narrower the cells and the higher that score, so the share of books that a r
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.cones import Cones, nearest_leaders
 from shelfwatch.functions.numeric import dot, mapped, norm, ratio_or_zero
-from shelfwatch.functions.tiles import best_dot_products, matrix
+from shelfwatch.functions.tiles import matrix
 from shelfwatch.operators.factor_model import FactorModel
 from shelfwatch.operators.neighbours import listed_matches, search_cells, shard_count
 from shelfwatch.operators.ordering import top_k, with_position
@@ -29,9 +30,11 @@ from shelfwatch.sources.scratch import materialize
 # most a few dozen shells, that limit bounds all that is collected or broadcast per cell.
 BOOKS_PER_CELL = 128
 MAX_CELLS_PER_SHELL = 2_048
-# Moving a reader costs more than scoring a cell, so readers travel to regions of cells with about this many books.
-# A region with more than twice as many is searched in several blocks.
+# A reader's first try is a region of cells with about this many books.
 BOOKS_PER_REGION = 2_048
+# Moving a reader costs more than searching a region, so readers travel to halls of this many regions. A hall with more
+# than twice the usual number of books is searched in several blocks.
+REGIONS_PER_HALL = 128
 
 # Keeps the axes of vectors that lie in a plane invertible; any such axes give a valid bound.
 _LEAST_VARIANCE = 1e-6
@@ -46,31 +49,33 @@ def recommend_books(
     """
     books = model.side(ITEM).where(F.col("n_ratings") > more_than).selectExpr("item_id AS id", "factors AS vector")
     cells = BookCells.of(books, model.settings.rank)
-    if not cells.region_sizes:
+    if not cells.hall_sizes:
         return small_table(ratings.sparkSession, [], "user_id bigint, position int, item_id bigint, prediction double")
     # A list of rated books is at most as long as a block.
     shelved = skew_join(ratings.select(*PAIR), cells.books.selectExpr("id AS item_id", "block"), "item_id")
     rated = shelved.groupBy(F.col("user_id").alias("id"), "block").agg(F.collect_set("item_id").alias("excluded"))
     readers = model.side(USER).selectExpr("user_id AS id", "factors AS vector")
-    readers, rated = materialize(readers.withColumn("regions", F.array(cells.first_region()))), materialize(rated)
+    readers, rated = materialize(readers.withColumn("first", cells.first_region())), materialize(rated)
 
-    order = [F.desc("score"), "match"]
-    best = top_k(cells.search(readers, rated, k, best_dot_products), order, k, by=["id"])
-    if len(cells.region_sizes) > 1:
+    order, first_hall = [F.desc("score"), "match"], F.array(F.expr(f"first div {REGIONS_PER_HALL}"))
+    best = cells.search(readers.withColumn("halls", first_hall), rated, k, slack)
+    if any(_block_count(size) > 1 for size in cells.hall_sizes):
+        best = top_k(best, order, k, by=["id"])
+    if len(cells.hall_sizes) > 1:
         best = materialize(best)
         floors = best.where(F.col("position") == k).select("id", (F.col("score") + slack).alias("floor"))
         readers = readers.join(floors, "id", "left").fillna(-math.inf, ["floor"])
-        readers = materialize(readers.withColumn("regions", F.array_except(cells.open_regions(), "regions")))
-        best = top_k(best.union(cells.search(readers, rated, k, cells.cones.best_in_open_cells)), order, k, by=["id"])
+        readers = materialize(readers.withColumn("halls", F.array_except(cells.open_halls(), first_hall)))
+        best = top_k(best.union(cells.search(readers, rated, k, slack)), order, k, by=["id"])
     return best.toDF("user_id", "position", "item_id", "prediction")
 
 
 @dataclass(frozen=True)
 class BookCells:
-    """``books (id, vector, cell, region, block)``, the number of books in each region, and the cells' cones."""
+    """``books (id, vector, cell, region, hall, block)``, the number of books in each hall, and the cells' cones."""
 
     books: DataFrame
-    region_sizes: list[int]
+    hall_sizes: list[int]
     cones: Cones
 
     @classmethod
@@ -84,15 +89,16 @@ class BookCells:
         directions = matrix(found["total"], rank) + 1e-9
         directions /= np.linalg.norm(directions, axis=1, keepdims=True)
         regions = np.unique((np.cumsum(sizes) - 1) // BOOKS_PER_REGION, return_inverse=True)[1]
-        region_sizes = np.bincount(regions, sizes).astype(int)
+        halls = regions // REGIONS_PER_HALL
+        hall_sizes = np.bincount(halls, sizes).astype(int)
 
-        rows = zip(leaders, range(len(found)), regions, map(_block_count, region_sizes[regions]), directions)
-        schema = "leader int, cell int, region bigint, n_blocks int, direction array<double>"
+        rows = zip(leaders, range(len(found)), regions, halls, map(_block_count, hall_sizes[halls]), directions)
+        schema = "leader int, cell int, region bigint, hall bigint, n_blocks int, direction array<double>"
         placed = placed.join(F.broadcast(small_table(books.sparkSession, rows, schema)), "leader")
         spreads = placed.groupBy("cell").agg(F.min(dot("unit", "direction", rank))).toArrow().sort_by("cell")[1]
-        blocked = placed.select("id", "vector", "cell", "region", _block(F.pmod(F.xxhash64("id"), "n_blocks")))
+        blocked = placed.select("id", "vector", "cell", "region", "hall", _block(F.pmod(F.xxhash64("id"), "n_blocks")))
         cones = Cones(centre, axes, directions, np.clip(spreads.to_numpy(), -1, 1), reaches, regions)
-        return cls(blocked, region_sizes.tolist(), cones)
+        return cls(blocked, hall_sizes.tolist(), cones)
 
     def first_region(self) -> Column:
         """The region that the reader with ``vector`` tries first."""
@@ -104,35 +110,40 @@ class BookCells:
 
         return region("vector")
 
-    def open_regions(self) -> Column:
-        """The regions that may hold a book whose product with ``vector`` is above ``floor``."""
-        cones = self.cones
+    def open_halls(self) -> Column:
+        """The halls that may hold a book whose product with ``vector`` is above ``floor``."""
+        cones, regions_per_hall = self.cones, REGIONS_PER_HALL
 
         @F.arrow_udf("array<bigint>")
-        def regions(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+        def halls(vectors: pa.Array, floors: pa.Array) -> pa.Array:
             found = cones.open_regions(matrix(vectors, len(cones.centre)), floors.to_numpy())
-            return pa.array(found, pa.list_(pa.int64()))
+            return pa.array([np.unique(regions // regions_per_hall) for regions in found], pa.list_(pa.int64()))
+
+        return halls("vector", "floor")
 
-        return regions("vector", "floor")
+    def search(self, readers: DataFrame, rated: DataFrame, k: int, slack: float) -> DataFrame:
+        """The best ``k`` of each block in each reader's ``halls``.
 
-    def search(self, readers: DataFrame, rated: DataFrame, k: int, search_tile) -> DataFrame:
-        """What ``search_tile`` finds in each reader's ``regions``. A region is copied as its visitors require."""
-        visits = readers.withColumn("region", F.explode("regions")).drop("regions")
-        loads = visits.groupBy("region").count().collect()
-        rows = [(region, _block_count(self.region_sizes[region]), shard_count(load)) for region, load in loads]
-        about = F.broadcast(small_table(readers.sparkSession, rows, "region bigint, n_blocks int, shards int"))
-        parts = visits.join(about, "region").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        A block is copied as its visitors require, but never for fewer visitors than it has books.
+        """
+        visits, rows = readers.withColumn("hall", F.explode("halls")).drop("halls"), []
+        for hall, load in visits.groupBy("hall").count().collect():
+            n_blocks = _block_count(self.hall_sizes[hall])
+            rows.append((hall, n_blocks, min(shard_count(load), math.ceil(load * n_blocks / self.hall_sizes[hall]))))
+        about = F.broadcast(small_table(readers.sparkSession, rows, "hall bigint, n_blocks int, shards int"))
+        parts = visits.join(about, "hall").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         probes = parts.select("*", _block(F.col("part"))).join(rated, ["id", "block"], "left")
-        sides = (side.drop("region", "part", "n_blocks") for side in (probes, self.books.join(about, "region")))
+        sides = (side.drop("hall", "region", "part", "n_blocks") for side in (probes, self.books.join(about, "hall")))
+        search_tile = partial(self.cones.best_in_regions, slack=slack)
         return listed_matches(search_cells(*sides, k, len(self.cones.centre), F.col("shards"), "block", search_tile))
 
 
 def _block_count(n_books: int) -> int:
-    return math.ceil(n_books / (2 * BOOKS_PER_REGION))
+    return math.ceil(n_books / (2 * BOOKS_PER_REGION * REGIONS_PER_HALL))
 
 
 def _block(part: Column) -> Column:
-    return (F.shiftleft("region", 32) + part).alias("block")
+    return (F.shiftleft("hall", 32) + part).alias("block")
 
 
 def _centre_and_axes(books: DataFrame, rank: int) -> tuple[np.ndarray, np.ndarray]:

@@ -70,6 +70,21 @@ def test_convergence_takes_each_half_step_once(spark, ratings, four_blocks, as_i
         assert tuple(figures) == pytest.approx((stop, 1_240, 1_240, error + 0.1 * lengths, error**0.5, error**0.5))
 
 
+@pytest.mark.parametrize(("regions_per_hall", "books_per_region", "n_trips"), [(128, 20, 1), (3, 2, 2)])
+def test_readers_travel_to_halls_of_regions(spark, monkeypatch, regions_per_hall, books_per_region, n_trips):
+    monkeypatch.setattr(recommendations, "BOOKS_PER_CELL", 8)
+    monkeypatch.setattr(recommendations, "BOOKS_PER_REGION", books_per_region)
+    monkeypatch.setattr(recommendations, "REGIONS_PER_HALL", regions_per_hall)
+    trips, search = [], recommendations.search_cells
+    monkeypatch.setattr(recommendations, "search_cells", lambda *arguments: trips.append(1) or search(*arguments))
+    random = np.random.default_rng(2)
+    model = model_of(spark, random.normal(0, 3, (150, 3)).round(), random.normal(0, 2, (40, 3)).round())
+    rated = small_table(spark, [(i, u, 5) for i in range(150) for u in range(40) if random.random() * u < 1], RATINGS)
+    listed = frame(recommendations.recommend_books(model, rated, more_than=0))
+    factor_checks.assert_best_unrated(listed, frame(model.vectors), frame(rated), more_than=0)
+    assert len(trips) == n_trips
+
+
 def test_readers_of_popular_books_send_no_vectors(ratings, four_blocks):
     popular = ratings.where(F.col("item_id") < 3)
     trainer = als.AlsTrainer(popular)
