@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.memory import release_memory
 from shelfwatch.functions.numeric import total
 from shelfwatch.functions.tiles import reader_overlaps
 from shelfwatch.operators.ordering import running_totals_by_key, top_k
@@ -115,7 +116,9 @@ def _overlaps(reads: DataFrame, shelved: DataFrame, k: int, hot: HotKeys) -> Dat
         return distinct_columns.repartitionById(n_rows * n_slices, "tile").groupBy("tile")
 
     def count_tile(tile_reads: pa.Table, tile_shelves: pa.Table) -> pa.Table:
-        return reader_overlaps(tile_reads, tile_shelves, k)
+        overlaps = reader_overlaps(tile_reads, tile_shelves, k)
+        release_memory()
+        return overlaps
 
     schema = "item_id bigint, other_item_id bigint, sizes bigint, floor double, passed_over bigint, counted bigint"
     return (
