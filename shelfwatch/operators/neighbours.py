@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.hashing import uniform_hash
 from shelfwatch.functions.numeric import norm, ratio_or_zero
-from shelfwatch.functions.tiles import best_dot_products
+from shelfwatch.functions.tiles import best_dot_products, best_in_own_cells
 from shelfwatch.operators.factor_model import FactorModel
 from shelfwatch.operators.ratings import ITEM
 from shelfwatch.sources.scratch import checkpointed, materialize
@@ -19,6 +19,8 @@ from shelfwatch.sources.scratch import checkpointed, materialize
 PROBES_PER_TILE = 10_000
 BOOKS_PER_CELL = 256
 MAX_SUBCELLS = 1_024
+# Copying up to this many leaders to each tile moves less than sending each of its probes to a dozen cells.
+LEADERS_PER_TILE = 100_000
 
 # Far below any difference between cosines that matters, and far above rounding error.
 _SHIFT = 1e-4
@@ -42,7 +44,10 @@ def similar_books(model: FactorModel, k: int = 10) -> DataFrame:
         n_cells = n_leaders ** (level / levels)
         leads = draw <= F.greatest(F.lit(n_cells / max(1, n_books)), F.lit(lowest_draw))
         routed = placed.selectExpr("id", "cells", "shifted AS vector", "CAST(array() AS array<bigint>) AS excluded")
-        leaders = _search_own_cells(routed, routed.where(leads), k + 1, rank, shards)
+        if n_cells <= LEADERS_PER_TILE:
+            leaders = _search_in_one_visit(routed, routed.where(leads), k + 1, rank, shard_count(n_books))
+        else:
+            leaders = _search_own_cells(routed, routed.where(leads), k + 1, rank, shards)
         placed = materialize(books.join(leaders.selectExpr("id", "matches.match AS cells"), "id"))
         shards = shard_count(n_books * min(1.0, (k + 1) / n_cells))
     exact = placed.selectExpr("id", "cells", "unit AS vector", "array(id) AS excluded")
@@ -93,9 +98,24 @@ def _directions(books: DataFrame, rank: int) -> DataFrame:
     return with_unit_length(units.withColumn("shifted", F.array(*shifted)), "shifted").drop("scale")
 
 
+def _search_in_one_visit(probes: DataFrame, targets: DataFrame, k: int, rank: int, shards: int) -> DataFrame:
+    """``_search_own_cells`` for targets that are few enough for a tile to hold all their cells."""
+    targets = targets.selectExpr("cells[0] AS cell", "id", "vector", "0 AS everywhere")
+    probes = probes.withColumn("everywhere", F.lit(0))
+    return search_cells(probes, targets, k, rank, F.lit(shards), "everywhere", best_in_own_cells)
+
+
 def _search_own_cells(probes: DataFrame, targets: DataFrame, k: int, rank: int, shards: int) -> DataFrame:
-    """``search_cells`` where a probe visits each of its few ``cells`` and a target lies in the first of its own."""
-    visits = probes.select(F.explode("cells").alias("cell"), "id", "vector", "excluded")
-    found = search_cells(visits, targets.selectExpr("cells[0] AS cell", "id", "vector"), k, rank, F.lit(shards))
+    """``search_cells`` where a probe visits each of its few ``cells`` and a target lies in the first of its own.
+
+    The nearest cell comes first and gives the probe a floor, so that the others answer only with what may count.
+    """
+    targets = targets.selectExpr("cells[0] AS cell", "id", "vector")
+    visits = probes.selectExpr("cells[0] AS cell", "id", "vector", "excluded")
+    nearest = materialize(search_cells(visits, targets, k, rank, F.lit(shards)))
+    floors = nearest.select("id", F.get("matches", k - 1)["score"].alias("floor"))
+    further = F.explode(F.slice("cells", 2, F.size("cells"))).alias("cell")
+    visits = probes.join(floors, "id").fillna(-math.inf, ["floor"]).select(further, "id", "vector", "excluded", "floor")
+    found = nearest.union(search_cells(visits, targets, k, rank, F.lit(shards)).where(F.size("matches") > 0))
     best = F.slice(F.sort_array(F.flatten(F.collect_list("matches")), asc=False), 1, k)
     return found.groupBy("id").agg(best.alias("matches"))

@@ -104,6 +104,15 @@ def test_a_tile_needs_a_few_bytes_for_each_book_on_its_shelves(monkeypatch):
     assert peak < 12 * len(books)
 
 
+def test_books_find_the_same_leaders_in_one_visit_as_cell_by_cell(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BOOKS_PER_CELL", 5)
+    monkeypatch.setattr(neighbours, "MAX_SUBCELLS", 16)
+    model = model_of(spark, np.random.default_rng(3).normal(size=(600, 4)))
+    in_one_visit = tuples(neighbours.similar_books(model, k=3))
+    monkeypatch.setattr(neighbours, "LEADERS_PER_TILE", 0)
+    assert_same_rows(neighbours.similar_books(model, k=3), in_one_visit, 1e-9)
+
+
 def test_readers_of_popular_books_send_no_vectors(ratings, four_blocks):
     popular = ratings.where(F.col("item_id") < 3)
     trainer = als.AlsTrainer(popular)
