@@ -126,6 +126,11 @@ def test_dropping_near_copies_of_one_block_enumerates_no_subsets(spark, boundari
     assert boundaries == [0]
 
 
+def test_counting_the_links_of_one_block_enumerates_no_subsets(spark, boundaries):
+    assert_exact(spark, long_near_copies())
+    assert boundaries == [0]
+
+
 def test_other_columns_stay(spark):
     linked = jaccard_join(with_clashing_columns(docs_of(spark, [(2, "a b"), (1, "a b")]), "component_id"))
     assert tuples(linked.select("doc_id", "component_id", "n_links")) == [(1, 1, 1), (2, 1, 1)]
