@@ -12,11 +12,13 @@ from shelfwatch.functions import tiles
 from shelfwatch.functions.packing import packed, unpacked
 from shelfwatch.operators import als, als_experiments, neighbours, recommendations
 from shelfwatch.operators.factor_model import AlsSettings
+from shelfwatch.operators.least_squares import refit
+from shelfwatch.operators.skew import HotKeys
 from shelfwatch.session import releasing_shuffles, small_table
 from shelfwatch.sources.scratch import WorkingTable
 from tests import factor_checks
 from tests.support import RATINGS, assert_same_rows, frame, tuples
-from tests.test_scaling import model_of
+from tests.test_scaling import final_plan, model_of
 
 SHORT = AlsSettings(rank=3, max_iter=2)
 
@@ -49,6 +51,15 @@ def test_shuffles_are_released_until_the_last_of_overlapping_blocks_ends(spark):
     assert spark.conf.get(setting) == "false"
 
 
+def test_a_finished_fold_leaves_no_files(spark, ratings):
+    def folders():
+        return {file.parent for file in Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*")}
+
+    before = folders()
+    assert als_experiments.cross_validate(ratings, AlsSettings(rank=2, max_iter=1), folds=2).count() == 2
+    assert len(folders() - before) == 1
+
+
 def test_an_implicit_fit_does_not_write_down_every_half_step(ratings, four_blocks, monkeypatch):
     trainer, written, write = als.AlsTrainer(ratings), [], WorkingTable.replace
     monkeypatch.setattr(WorkingTable, "replace", lambda table, rows: written.append(rows) or write(table, rows))
