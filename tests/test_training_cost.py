@@ -60,6 +60,12 @@ def test_a_finished_fold_leaves_no_files(spark, ratings):
     assert len(folders() - before) == 1
 
 
+def test_equations_of_ordinary_readers_are_formed_after_the_shuffle(spark, ratings, capsys):
+    books = model_of(spark, np.eye(3)).side("item")
+    plan = final_plan(refit(ratings, "user", books, SHORT, HotKeys({})), capsys)
+    assert plan.index("partial_sum") < plan.index("Exchange hashpartitioning(user_id")
+
+
 def test_an_implicit_fit_does_not_write_down_every_half_step(ratings, four_blocks, monkeypatch):
     trainer, written, write = als.AlsTrainer(ratings), [], WorkingTable.replace
     monkeypatch.setattr(WorkingTable, "replace", lambda table, rows: written.append(rows) or write(table, rows))
