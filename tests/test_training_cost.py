@@ -130,6 +130,14 @@ def test_books_find_the_same_leaders_in_one_visit_as_cell_by_cell(spark, monkeyp
     assert_same_rows(neighbours.similar_books(model, k=3), in_one_visit, 1e-9)
 
 
+def test_a_block_is_packed_and_opened_in_small_chunks(ratings, monkeypatch):
+    monkeypatch.setattr(als, "RATINGS_PER_CHUNK", 100)
+    trainer = als.AlsTrainer(ratings)
+    sizes = [len(unpacked(marks)) for marks in trainer._chunks.where("turn = 'user'").toArrow()["ratings"]]
+    assert sum(sizes) == 1_200 and max(sizes) < 200
+    assert_same_rows(trainer.fit(SHORT).vectors, factor_checks.alternate(frame(ratings), SHORT), 1e-9)
+
+
 def test_readers_of_popular_books_send_no_vectors(ratings, four_blocks):
     popular = ratings.where(F.col("item_id") < 3)
     trainer = als.AlsTrainer(popular)
