@@ -144,3 +144,9 @@ def test_readers_of_popular_books_send_no_vectors(ratings, four_blocks):
     routes = trainer._chunks.where("NOT is_guest").toArrow()["routes"]
     assert [len(unpacked(own, np.int64)) for own in routes] == [0, 0, 0]
     assert_same_rows(trainer.fit(SHORT).vectors, factor_checks.alternate(frame(popular), SHORT), 1e-9)
+
+
+def test_popular_books_beyond_the_broadcast_are_solved_as_well(ratings, four_blocks, monkeypatch):
+    monkeypatch.setattr(als, "MAX_POPULAR_BOOKS", 1)
+    monkeypatch.setattr(als, "RATINGS_PER_CHUNK", 100)
+    assert_same_rows(als.als_fit(ratings, SHORT).vectors, factor_checks.alternate(frame(ratings), SHORT), 1e-9)
