@@ -27,7 +27,10 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    with pytest.MonkeyPatch.context() as environment:
+        # This variable overrides ``spark.local.dir``, where some tests look for shuffle files.
+        environment.setenv("SPARK_LOCAL_DIRS", settings["spark.local.dir"])
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
