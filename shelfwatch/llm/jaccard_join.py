@@ -11,7 +11,8 @@ The boundary between them is the size at which the two costs add up to the least
 
 Lists name blocks of sets, not single sets, and likely near copies share a block. A set travels once to each block
 that it meets, where its overlaps are counted exactly. A large group of near copies thus becomes evenly spread
-matrix products and never a row per pair. Exact copies are one set from the start.
+matrix products and never a row per pair. Its blocks form a stretch, which a list names once. Exact copies are one set
+from the start.
 
 Counting the links within such a group still takes the square of its size. Where only the components are wanted, the
 group first meets just one of its blocks, and the sets that this connects then no longer visit each other.
@@ -137,7 +138,7 @@ def _tallies(sets: DataFrame, share: Fraction, boundary: int | None, count_links
     if count_links or crowded.isEmpty():
         return verified(placed, visits(placed, placed))
 
-    hubs = crowded.where("piece = 0")
+    hubs = crowded.where("piece = 0").withColumn("pieces", F.lit(1))
     first = stored(verified(crowded, visits(crowded, hubs).union(visits(hubs, crowded)).distinct()))
     marked = _in_blocks(_with_crowds(sets, first), n_blocks)
     return first.union(verified(marked, visits(marked, marked)))
@@ -172,9 +173,10 @@ def _boundary(placed: DataFrame, classes: list[SizeClass], share: Fraction, n_bl
         return boundary
     singles = _signatures(share, subsets=F.lit(False), singles=F.lit(True))
     entries = placed.select(_next_power_of_two("n_shingles").alias("size"), "group", singles)
-    entries = stored(entries.groupBy("signature", "group", "size").count())
-    lengths = entries.groupBy("signature").agg(F.count_distinct("group").alias("length"))
-    probes = entries.groupBy("signature", "size").agg(F.sum("count").alias("count")).join(lengths, "signature")
+    one_list = Window.partitionBy("signature")
+    entries = entries.groupBy("signature", "group", "size").count()
+    numbered = entries.withColumn("place", F.dense_rank().over(one_list.orderBy("group")))
+    probes = numbered.withColumn("length", F.max("place").over(one_list))
     mean_length = dict(probes.groupBy("size").agg(F.expr("ceil(sum(length * count) / sum(count))")).collect())
     return cheapest_boundary([sets._replace(frequency=mean_length[sets.size]) for sets in classes], n_blocks)
 
@@ -184,15 +186,33 @@ def _next_power_of_two(value: Column | str) -> Column:
 
 
 def _in_blocks(sets: DataFrame, n_blocks: int) -> DataFrame:
-    """Add the block as ``group``. Sets with one typical shingle stay together, unless they overfill a block."""
+    """Add the block as ``group``. Sets with one typical shingle lie in a stretch of ``pieces`` blocks from ``home``."""
     pieces = sets.groupBy("typical").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("pieces"))
-    piece = F.pmod(F.xxhash64("node"), F.coalesce("pieces", F.lit(1)))
-    block = (F.pmod(F.xxhash64("typical"), F.lit(n_blocks)) + piece) % n_blocks
+    length = F.coalesce("pieces", F.lit(1))
+    home, piece = F.pmod(F.xxhash64("typical"), n_blocks - length + 1), F.pmod(F.xxhash64("node"), length)
     return sets.join(stored(pieces.where("pieces > 1")), "typical", "left").withColumns(
-        {"piece": piece, "group": block}
+        {"pieces": length, "home": home, "piece": piece, "group": home + piece}
     )
 
 
+def _postings(members: DataFrame, posted: Column, marks: list[str]) -> DataFrame:
+    """For each signature, the stretches of ``pieces`` blocks from ``group`` that have it, with bounds on their sets.
+
+    A signature that most blocks of a stretch have is posted once for them all. Otherwise each of g near copies would
+    find each of their blocks under each of its signatures, which takes rows by the square of g.
+    """
+    stretch = "signature", *marks, "home", "pieces"
+    bounds = [pick(name).alias(name) for name, pick in (("smallest", F.min), ("largest", F.max), ("first_node", F.min))]
+    sets = members.withColumns({"smallest": "n_shingles", "largest": "n_shingles", "first_node": "node"})
+    entries = stored(sets.select("*", posted).groupBy(*stretch, "piece").agg(*bounds))
+    whole = entries.where("pieces = 1").withColumnRenamed("home", "group").drop("piece")
+    split = entries.where("pieces > 1").withColumn("holders", F.count("*").over(Window.partitionBy(*stretch)))
+    is_common = 2 * F.col("holders") > F.col("pieces")
+    first = (F.col("home") + F.when(is_common, 0).otherwise(F.col("piece"))).alias("group")
+    length = F.when(is_common, F.col("pieces")).otherwise(1).alias("pieces")
+    return whole.unionByName(split.groupBy("signature", *marks, first, length).agg(*bounds))
+
+
 def _visits(probing: DataFrame, members: DataFrame, share: Fraction, boundary: int) -> DataFrame:
     """``(node, group)`` for each block in which a set may have a partner that comes before it by size and number.
 
@@ -207,8 +227,7 @@ def _visits(probing: DataFrame, members: DataFrame, share: Fraction, boundary: i
     # The smaller set of a pair shares more of itself, so it posts a shorter prefix.
     fits_large_set = size >= math.ceil(share * (boundary + 1))
     posted = _signatures(2 * share / (1 + share), subsets=size <= boundary, singles=fits_large_set | is_tiny)
-    sizes = F.min(size).alias("smallest"), F.max(size).alias("largest"), F.min("node").alias("first_node")
-    postings = stored(members.select("*", posted).groupBy("signature", *marks, "group").agg(*sizes))
+    postings = _postings(members, posted, marks)
 
     if marks:
         lists = stored(postings.select("signature", "crowd").distinct())
@@ -216,7 +235,9 @@ def _visits(probing: DataFrame, members: DataFrame, share: Fraction, boundary: i
         probes = probes.where((F.col("crowd") != F.col("own_crowd")) | (F.col("crowd") == _NO_CROWD))
     before = (F.col("smallest") < size) | (F.col("smallest") == size) & (F.col("first_node") < F.col("node"))
     large_enough = F.col("largest") >= least_overlap(size, share)
-    return probes.join(postings, ["signature", *marks]).where(before & large_enough).select("node", "group").distinct()
+    met = probes.join(postings, ["signature", *marks]).where(before & large_enough)
+    blocks = F.explode(F.sequence("group", F.col("group") + F.col("pieces") - 1)).alias("group")
+    return met.select("node", "group", "pieces").distinct().select("node", blocks).distinct()
 
 
 def _verified(placed: DataFrame, visits: DataFrame, share: Fraction, n_blocks: int) -> DataFrame:

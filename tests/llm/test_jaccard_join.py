@@ -154,3 +154,17 @@ def test_repeated_rows_are_dropped_before_the_shuffle(spark, capsys, in_small_st
 
 def test_no_documents(spark):
     assert jaccard_join(docs_of(spark, [])).collect() == []
+
+
+def test_near_copies_of_many_blocks_are_listed_once_under_each_shingle(spark, monkeypatch):
+    monkeypatch.setattr(join, "BLOCK_SHINGLES", 4_000)
+    longest_lists, post = [], join._postings
+
+    def measured_postings(*arguments):
+        postings = post(*arguments)
+        longest_lists.append(max(row["count"] for row in postings.groupBy("signature").count().collect()))
+        return postings
+
+    monkeypatch.setattr(join, "_postings", measured_postings)
+    assert_exact(spark, long_near_copies())
+    assert longest_lists == [1]
