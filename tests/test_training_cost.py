@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.functions import tiles
+from shelfwatch.functions import factor_blocks, tiles
 from shelfwatch.functions.packing import packed, unpacked
 from shelfwatch.operators import als, als_experiments, neighbours, recommendations
 from shelfwatch.operators.factor_model import AlsSettings
@@ -150,3 +150,17 @@ def test_popular_books_beyond_the_broadcast_are_solved_as_well(ratings, four_blo
     monkeypatch.setattr(als, "MAX_POPULAR_BOOKS", 1)
     monkeypatch.setattr(als, "RATINGS_PER_CHUNK", 100)
     assert_same_rows(als.als_fit(ratings, SHORT).vectors, factor_checks.alternate(frame(ratings), SHORT), 1e-9)
+
+
+@pytest.mark.parametrize(("n_books", "n_blocks"), [(40, 4), (1_200, 25)])
+def test_blocks_are_sized_by_the_vectors_that_they_receive(spark, four_blocks, monkeypatch, n_books, n_blocks):
+    monkeypatch.setattr(als, "MAX_PARTNERS_PER_BLOCK", 49)
+    reads = spark.range(1_200, numPartitions=2).selectExpr(f"id % {n_books} item_id", "id div 4 user_id", "1 rating")
+    assert als.AlsTrainer(reads)._n_blocks["user"] == n_blocks
+
+
+def test_start_vectors_are_not_sent(ratings, four_blocks, monkeypatch):
+    sent, take = [], als.AlsTrainer._half_step
+    monkeypatch.setattr(als.AlsTrainer, "_half_step", lambda *arguments: sent.append(take(*arguments)) or sent[-1])
+    assert_same_rows(als.als_fit(ratings, SHORT).vectors, factor_checks.alternate(frame(ratings), SHORT), 1e-9)
+    assert sent[0].where(F.col("kind") == factor_blocks.VECTORS).count() == 0
