@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import factor_blocks, tiles
-from shelfwatch.functions.packing import packed, unpacked
+from shelfwatch.functions.packing import PackedRows, packed, packed_rows, unpacked
 from shelfwatch.operators import als, als_experiments, neighbours, recommendations
 from shelfwatch.operators.factor_model import AlsSettings
 from shelfwatch.operators.least_squares import refit
@@ -164,3 +164,38 @@ def test_start_vectors_are_not_sent(ratings, four_blocks, monkeypatch):
     monkeypatch.setattr(als.AlsTrainer, "_half_step", lambda *arguments: sent.append(take(*arguments)) or sent[-1])
     assert_same_rows(als.als_fit(ratings, SHORT).vectors, factor_checks.alternate(frame(ratings), SHORT), 1e-9)
     assert sent[0].where(F.col("kind") == factor_blocks.VECTORS).count() == 0
+
+
+def test_packed_rows_are_read_in_place_and_without_loss():
+    rows = np.vstack([np.random.default_rng(4).normal(size=(500, 3)), [[np.inf, -0.0, 5e-324]]])
+    values = pa.array([b"cut off", *map(packed_rows, np.split(rows, [0, 1, 300]))])
+    matrix = PackedRows(pa.chunked_array([values[1:3], values[3:3], values[3:]]), 3)
+    assert np.shares_memory(matrix._tails[-1], np.frombuffer(values.buffers()[2], np.uint8))
+    for places in (np.array([500, 0, 300, 299, 0, 1]), np.arange(501), np.arange(0)):
+        assert matrix.take(places).tobytes() == rows[places].tobytes()
+
+
+def peak_of_a_book_block(books, readers):
+    """The most memory that solving these ratings takes besides the messages that come in and go out."""
+
+    def chunks(side, ids, partners):
+        flags = {"is_split": np.zeros(len(ids), bool), "partner_block": np.zeros(len(ids), np.int32)}
+        rows = pa.table({"id": ids, "partner": partners, "rating": np.ones(len(ids))} | flags)
+        parts = (rows[start : start + 2_000] for start in range(0, len(ids), 2_000))
+        return pa.concat_tables(factor_blocks.packed_chunk(part, side, 0, False) for part in parts)
+
+    def step(number, side):
+        return factor_blocks.HalfStep(number, side, 8, 0.1, 5, False, 1, 1, False, sends=True, keeps=False)
+
+    own, received = chunks("item", books, readers), step(2, "user").start_block(chunks("user", readers, books))
+    tracemalloc.start()
+    try:
+        step(3, "item").solve_block(0, own, received)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_block_makes_no_second_copy_of_the_vectors_that_it_receives():
+    readers = np.arange(200_000)
+    assert peak_of_a_book_block(readers // 100, readers) < 40 * len(readers)
