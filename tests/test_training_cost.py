@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import factor_blocks, tiles
 from shelfwatch.functions.packing import PackedRows, packed, packed_rows, unpacked
-from shelfwatch.operators import als, als_experiments, neighbours, recommendations
-from shelfwatch.operators.factor_model import AlsSettings
+from shelfwatch.operators import als, als_experiments, neighbours, recommendations, sieve
+from shelfwatch.operators.factor_model import AlsSettings, FactorModel
 from shelfwatch.operators.least_squares import refit
 from shelfwatch.operators.skew import HotKeys
 from shelfwatch.session import releasing_shuffles, small_table
@@ -199,3 +199,26 @@ def peak_of_a_book_block(books, readers):
 def test_a_block_makes_no_second_copy_of_the_vectors_that_it_receives():
     readers = np.arange(200_000)
     assert peak_of_a_book_block(readers // 100, readers) < 40 * len(readers)
+
+
+def large_model(spark):
+    factors = F.array(*(F.rand(seed) for seed in range(8))).alias("factors")
+    keys = spark.range(100_000, numPartitions=2).selectExpr("if(id % 2 = 0, 'item', 'user') side", "id div 2 id")
+    vectors = keys.select("*", factors, F.lit(1).alias("n_ratings"), F.lit(5.0).alias("avg_rating"))
+    return FactorModel(vectors, AlsSettings())
+
+
+def test_saving_a_model_shuffles_nothing(spark, tmp_path, shuffled_bytes):
+    large_model(spark).save(str(tmp_path / "model"))
+    assert shuffled_bytes() == 0
+    assert FactorModel.load(spark, str(tmp_path / "model")).vectors.count() == 100_000
+
+
+@pytest.mark.parametrize(("n_words", "most_vectors"), [(1 << 19, 1_100), (1, 100_000)])
+def test_the_part_of_a_model_for_some_pairs_scores_them_all(spark, monkeypatch, n_words, most_vectors):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", n_words)
+    pairs = spark.range(-5, 995).selectExpr("int(nullif(id % 50, 7)) AS item_id", "nullif(id * 60, 120) AS user_id")
+    whole = large_model(spark)
+    part = whole.for_pairs(pairs)
+    assert part.vectors.count() <= most_vectors
+    assert tuples(part.predict(pairs, "left")) == tuples(whole.predict(pairs, "left"))
