@@ -16,6 +16,7 @@ from shelfwatch.operators.least_squares import refit
 from shelfwatch.operators.skew import HotKeys
 from shelfwatch.session import releasing_shuffles, small_table
 from shelfwatch.sources.scratch import WorkingTable
+from shelfwatch.streaming.serving import ScoreRequests
 from tests import factor_checks
 from tests.support import RATINGS, assert_same_rows, frame, tuples
 from tests.test_scaling import final_plan, model_of
@@ -222,3 +223,13 @@ def test_the_part_of_a_model_for_some_pairs_scores_them_all(spark, monkeypatch,
     part = whole.for_pairs(pairs)
     assert part.vectors.count() <= most_vectors
     assert tuples(part.predict(pairs, "left")) == tuples(whole.predict(pairs, "left"))
+
+
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_whole_model(spark, tmp_path, settings, shuffled_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    large_model(spark).save(str(tmp_path / "model"))
+    job = ScoreRequests(spark, str(tmp_path / "output"), str(tmp_path / "model"))
+    shuffled_bytes()
+    job.apply(spark.range(1_000).selectExpr("id AS request_id", "id AS item_id", "id AS user_id"), 0)
+    assert 0 < shuffled_bytes() < 100_000 * 64 / 5
+    assert job.result().where("method = 'model'").count() == 1_000
