@@ -233,3 +233,8 @@ def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_whole_model(spark,
     job.apply(spark.range(1_000).selectExpr("id AS request_id", "id AS item_id", "id AS user_id"), 0)
     assert 0 < shuffled_bytes() < 100_000 * 64 / 5
     assert job.result().where("method = 'model'").count() == 1_000
+
+
+def test_a_block_without_guests_does_not_keep_the_vectors_that_it_has_sent():
+    books = np.arange(200_000)
+    assert peak_of_a_book_block(books, books // 100) < 40 * len(books)
