@@ -238,3 +238,11 @@ def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_whole_model(spark,
 def test_a_block_without_guests_does_not_keep_the_vectors_that_it_has_sent():
     books = np.arange(200_000)
     assert peak_of_a_book_block(books, books // 100) < 40 * len(books)
+
+
+def test_finished_vectors_need_no_second_python_worker(ratings, four_blocks, monkeypatch, capsys):
+    trainer, write = als.AlsTrainer(ratings), WorkingTable.replace
+    monkeypatch.setattr(WorkingTable, "replace", lambda table, rows: rows.explain() or write(table, rows))
+    assert_same_rows(trainer.fit(SHORT).vectors, factor_checks.alternate(frame(ratings), SHORT), 1e-9)
+    last_stage = capsys.readouterr().out.split("Exchange")[0]
+    assert last_stage.count("InArrow") == 1
