Read each batch of stream_prediction_rmse fewer times

Symptom: stream_prediction_rmse read 30.5 million rows for 3.4 million predictions and ratings.
Evidence: Each batch went to a scratch table that was scanned six times; one scan only copied it into the log, one listed its time spans, and one repeated the partner join to look for large groups.
Fix: Reuse what earlier steps already know: the batch is written once, as the log's next files, whose folder names give its spans, and the pair counts tell whether a group can be large. The log is still committed after the errors.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 756 -> 650 s, shuffle 4.08 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 2.63 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3108 -> 2528 s, shuffle 28.48 -> 24.11 GB, spill 0.00 -> 0.00 GB, read 21.50 -> 13.07 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 700 -> 617 s, shuffle 3.33 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.33 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -58,9 +58,15 @@ def running_totals(rows: DataFrame, order: Order, totals: dict[str, Column], by:
     return ranges.select("*", place).join(F.broadcast(carried), "_place", "left").select(*rows.columns, *sums)
 
 
-def running_totals_by_key(rows: DataFrame, order: Order, totals: dict[str, Column], by: Sequence[str]) -> DataFrame:
-    """``running_totals`` for many groups that are usually all small, in which case a plain window will do."""
-    if not rows.groupBy(*by).count().where(F.col("count") > skew.HOT_ROWS).isEmpty():
+def running_totals_by_key(
+    rows: DataFrame, order: Order, totals: dict[str, Column], by: Sequence[str], most_rows: int | None = None
+) -> DataFrame:
+    """``running_totals`` for many groups that are usually all small, in which case a plain window will do.
+
+    Looking for a large group takes a pass over ``rows``. Saying that no group has more than ``most_rows`` can save it.
+    """
+    may_be_hot = most_rows is None or most_rows > skew.HOT_ROWS
+    if may_be_hot and not rows.groupBy(*by).count().where(F.col("count") > skew.HOT_ROWS).isEmpty():
         return running_totals(rows, order, totals, by)
     so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return rows.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})

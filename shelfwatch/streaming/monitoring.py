@@ -1,5 +1,8 @@
 """Streaming jobs that track how well deployed models do, day by day."""
 
+import math
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from shelfwatch.operators.ordering import running_totals_by_key
 from shelfwatch.operators.rating_errors import is_usable_prediction
 from shelfwatch.operators.ratings import PAIR, complete_ratings
 from shelfwatch.sources.scratch import materialize
-from shelfwatch.sources.stored import StoredTable, newest, summed
+from shelfwatch.sources.stored import Layout, StoredTable, newest, summed
 from shelfwatch.streaming.job import StreamJob
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -81,26 +84,43 @@ class PredictionErrors(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         if self._log.has(batch):
             return
-        new = materialize(rows.groupBy(*rows.columns).count())
+        staged = self._log.stage(rows.groupBy(*rows.columns).count())
         # The errors go first, as they need the log from before this batch; the log marks the batch as done.
-        self._errors.add(self._new_matches(self._with_partners(new)), batch)
-        self._log.add(new, batch)
+        self._errors.add(self._new_matches(*self._with_partners(staged)), batch)
+        self._log.add_staged(staged, batch)
 
     def result(self) -> DataFrame:
         error = F.sqrt(F.col("squared_errors") / F.col("n"))
         return self._errors.read().select("model_name", "day", "n", error.alias("rmse"))
 
-    def _with_partners(self, new: DataFrame) -> DataFrame:
-        """The new rows and the logged ones within reach, of the pairs that have a prediction and a rating."""
-        earliest, latest = (_floor(F.col("time") + step, _LOG_SPAN) for step in (-self._reach, self._reach))
-        spans = new.select(F.explode(F.sequence(earliest, latest))).distinct().collect()
-        logged = materialize(self._log.read([str(span) for (span,) in spans], keys=new.select(*PAIR)))
-        rows = new.withColumn("is_new", F.lit(True)).unionByName(logged.withColumn("is_new", F.lit(False)))
-        can_match = F.bool_or("is_new") & F.bool_or(F.isnull("model_name")) & F.bool_or(F.isnotnull("model_name"))
-        pairs = rows.groupBy(*PAIR).agg(can_match.alias("can_match")).where("can_match").select(*PAIR)
-        return rows.join(materialize(pairs), list(PAIR), "left_semi")
-
-    def _new_matches(self, rows: DataFrame) -> DataFrame:
+    def _with_partners(self, staged: Layout) -> tuple[DataFrame, int]:
+        """The new rows and the logged ones within reach, of the pairs that have a prediction and a rating.
+
+        With them comes the greatest number of rows that any of these pairs has.
+        """
+        new = self._log.read_staged(staged)
+        rows = new.withColumn("is_new", F.lit(True))
+        if spans := self._spans_in_reach(staged):
+            logged = materialize(self._log.read(spans, keys=new.select(*PAIR)))
+            rows = rows.unionByName(logged.withColumn("is_new", F.lit(False)))
+        counts = rows.groupBy(*PAIR).agg(F.count("*").alias("n_rows"), F.count("model_name").alias("n_predictions"))
+        pairs = materialize(counts.where("0 < n_predictions AND n_predictions < n_rows").drop("n_predictions"))
+        return rows.join(pairs, list(PAIR), "left_semi"), pairs.agg(F.max("n_rows")).first()[0] or 0
+
+    def _spans_in_reach(self, staged: Layout) -> list[str]:
+        """The log's partitions that may hold partners of a batch.
+
+        The batch's own spans are known by name. Its rows are read only where they may reach into another logged span.
+        """
+        reached, logged = _spans(staged), _spans(self._log.partitions())
+        others, farthest = logged - reached, math.ceil(self._reach / _LOG_SPAN)
+        if bordering := [str(span) for span in reached if any(abs(span - other) <= farthest for other in others)]:
+            earliest, latest = (_floor(F.col("time") + step, _LOG_SPAN) for step in (-self._reach, self._reach))
+            spans = self._log.read_staged(staged, bordering).select(F.explode(F.sequence(earliest, latest)))
+            reached |= {span for (span,) in spans.distinct().collect()}
+        return [str(span) for span in reached & logged]
+
+    def _new_matches(self, rows: DataFrame, most_rows: int) -> DataFrame:
         """The number and the squared errors of the matches with a new partner, without listing any match.
 
         Time is cut into periods as long as the reach. A prediction then covers the tail of its own period
@@ -118,7 +138,8 @@ class PredictionErrors(StreamJob):
             for name, power in powers.items()
         }
         placed = rows.select("*", F.inline(F.array(tail, head)))
-        running = running_totals_by_key(placed, ["place", is_rating.desc()], totals, by=[*PAIR, "part", "period"])
+        order, by = ["place", is_rating.desc()], [*PAIR, "part", "period"]
+        running = running_totals_by_key(placed, order, totals, by, most_rows)
         # An old prediction has already met the old ratings.
         n, points, squares = (
             F.when(F.col("is_new"), F.col(f"any_{name}")).otherwise(F.col(f"new_{name}")) for name in powers
@@ -129,6 +150,11 @@ class PredictionErrors(StreamJob):
         )
 
 
+def _spans(partitions: Iterable[str]) -> set[int]:
+    """The numbers of some partitions of the log. That of the rows without a time has none."""
+    return {int(name) for name in partitions if name.removeprefix("-").isdigit()}
+
+
 def _floor(time: Column, length: int) -> Column:
     """The number of the period of this length that ``time`` lies in, in exact integer arithmetic."""
     return F.call_function("div", time - F.pmod(time, F.lit(length)), F.lit(length))

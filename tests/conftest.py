@@ -4,6 +4,8 @@ from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from shelfwatch.operators import skew
 from shelfwatch.session import build_session
@@ -103,6 +105,24 @@ def shuffled_bytes(spark):
     is_over.set()
 
 
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """A function that gives the number of rows that have been read from Parquet files since it was last called."""
+    counter, read = spark.sparkContext.accumulator(0), DataFrameReader.parquet
+
+    def count_row() -> bool:
+        counter.add(1)
+        return True
+
+    def since_last_call() -> int:
+        n_rows, counter.value = counter.value, 0
+        return n_rows
+
+    is_counted = F.udf(count_row, "boolean").asNondeterministic()
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda *arguments: read(*arguments).where(is_counted()))
+    return since_last_call
+
+
 @pytest.fixture
 def as_if_large(monkeypatch, settings):
     """Make a few rows take the paths of very many: hot keys are cut, and nothing is broadcast or coalesced."""

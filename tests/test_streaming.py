@@ -1,6 +1,6 @@
 """Streaming jobs under the worst delivery: rows in no order of time, and a stop in the middle of a batch."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -183,6 +183,42 @@ def test_ten_rows_shuffle_little_of_a_large_history(spark, settings, tmp_path, s
     assert shuffled_bytes() < for_all / 50
 
 
+def logged_rows(spark, rows):
+    """A batch for ``PredictionErrors`` from ``(model_name, id of book and reader, hour, value)``."""
+    schema = "model_name string, day date, item_id bigint, user_id bigint, hour bigint, value double"
+    batch = small_table(spark, [(model, date(2025, 1, 1), n, n, *rest) for model, n, *rest in rows], schema)
+    return batch.selectExpr("* EXCEPT (hour)", "hour * 3600000000 AS time")
+
+
+def test_a_batch_of_predictions_and_ratings_is_read_back_three_times_at_most(spark, tmp_path, rows_read):
+    job, size = PredictionErrors(spark, str(tmp_path)), 10_000
+    kinds = "if(id % 100 = 1, 'model', NULL) AS model_name", "date '2025-01-01' AS day"
+    columns = *kinds, "id div 2 AS item_id", "0L AS user_id", "0L AS time", "double(id) AS value"
+    for batch, n_logged in enumerate([0, size]):
+        job.apply(spark.range(n_logged, n_logged + size).selectExpr(*columns), batch)
+        assert size < rows_read() - n_logged < 3.2 * size
+    assert tuples(job.result().select("n", "rmse")) == [(200, 1.0)]
+
+
+@pytest.mark.parametrize("hours", [168, 1_500])
+@pytest.mark.parametrize("step", [1, -1])
+def test_partners_are_found_in_other_spans_of_the_log(spark, tmp_path, hours, step):
+    job = PredictionErrors(spark, str(tmp_path), hours)
+    batches = [[("model", 1, -1, 7.0)], [(None, 1, hours - 1, 4.0), (None, 1, hours, 9.0)]]
+    for batch, rows in enumerate(batches[::step]):
+        job.apply(logged_rows(spark, rows), batch)
+    assert tuples(job.result().select("n", "rmse")) == [(1, 3.0)]
+
+
+def test_errors_over_empty_batches_copies_missing_times_and_a_hot_pair(spark, as_if_large, tmp_path):
+    job = PredictionErrors(spark, str(tmp_path))
+    predictions = [("model", 1, 0, 7.0)] * 2 + [("model", 2, None, 1.0), ("model", None, 0, 1.0)]
+    ratings = [(None, 1, hour, 5.0) for hour in range(50)] * 3 + [(None, 2, None, 9.0), (None, None, 0, 9.0)]
+    for batch, rows in enumerate([[], predictions, ratings]):
+        job.apply(logged_rows(spark, rows), batch)
+    assert tuples(job.result().select("n", "rmse")) == [(300, 2.0)]
+
+
 @pytest.mark.parametrize("n_files", [1, 7])
 def test_a_replay_brings_every_row_in_several_batches(spark, awkward_dir, tmp_path, n_files):
     requests = read_table(spark, awkward_dir, "score_requests")
