Build each reader's shelf once in co_rated_books

Symptom: co_rated_books wrote and read 308 MB of shuffle for 0.06 GB of ratings.
Evidence: Six shuffles by reader counted shelves, listed them and joined them to their tiles (95 MB), ratings of unsupported books were shuffled before they were dropped, and shelves reached the tiles as arrays of structs (99 MB).
Fix: Gather each shelf once, as two plain arrays, from the ratings that pass the fixed-size Bloom filter of supported books; the shelf itself then gives its length and its tiles. Hot books and readers are still cut into pieces.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 748 -> 607 s, shuffle 5.86 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.66 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 571 -> 436 MB; at 6 GB of input CPU 4068 -> 3286 s, shuffle 57.00 -> 37.80 GB, spill 42.42 -> 30.98 GB, read 7.21 -> 4.41 GB, longest task 30 -> 43 s, peak JVM execution memory of a task 2567 -> 1745 MB; with hot keys, at 1 GB of input CPU 836 -> 728 s, shuffle 5.68 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 0.92 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -1,6 +1,7 @@
 """Books that share readers."""
 
 import math
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.memory import release_memory
 from shelfwatch.functions.numeric import total
-from shelfwatch.functions.tiles import reader_overlaps
+from shelfwatch.functions.tiles import reader_overlaps, zipped
 from shelfwatch.operators.ordering import running_totals_by_key, top_k
 from shelfwatch.operators.ratings import MIN_SUPPORT, PAIR, filter_min_support, item_rating_stats
+from shelfwatch.operators.sieve import sieved
 from shelfwatch.operators.skew import HotKeys
 from shelfwatch.session import concurrently
 from shelfwatch.sources.layout import cores
-from shelfwatch.sources.scratch import materialize
+from shelfwatch.sources.scratch import checkpointed, materialize
 
 # A reader of more books than this is avid.
 AVID_BOOKS = 2_000
@@ -39,26 +41,30 @@ def co_rated_books(ratings: DataFrame, k: int = 10, more_than: int = MIN_SUPPORT
     share more than just the book's most avid readers. Their shelves are passed over in the second search, and they are
     counted only for the few candidates that could still reach the floor.
     """
-    hot = HotKeys.find(ratings, *PAIR)
-    supported = filter_min_support(item_rating_stats(ratings), more_than).select("item_id")
-    pairs = materialize(hot.join(ratings.select(*PAIR), supported, "item_id").distinct())
-    books, readers = (pairs.groupBy(key).agg(F.count("*").alias(name)) for key, name in zip(PAIR, ("readers", "shelf")))
-    reads = materialize(hot.join(hot.join(pairs, books, "item_id"), readers, "user_id"))
-    avid, ordinary = reads.where(F.col("shelf") > AVID_BOOKS), reads.where(F.col("shelf") <= AVID_BOOKS)
-
-    unbounded = ordinary.withColumns({"floor": F.lit(0.0), "passed_over": F.lit(0)})
-    searches = [lambda: _best(_overlaps(unbounded, ordinary, k, hot), k), avid.isEmpty]
+    supported = materialize(filter_min_support(item_rating_stats(ratings), more_than).select("item_id"))
+    pairs = materialize(sieved(ratings.select(*PAIR), supported, "item_id").distinct())
+    hot = HotKeys.find(pairs, *PAIR)
+    # Some books pass the sieve without support, and drop out only here.
+    books = materialize(pairs.groupBy("item_id").agg(F.count("*").alias("readers")).join(supported, "item_id"))
+    # Shelves are copied to many tiles, so they keep their partitions; Parquet would pack them into fewer tasks.
+    shelves = checkpointed(_readers_shelves(hot.join(pairs.where(F.isnotnull("user_id")), books, "item_id"), hot))
+    avid_shelves, ordinary_shelves = shelves.where("is_avid"), shelves.where("NOT is_avid")
+
+    searches = [lambda: _best(_overlaps_on(ordinary_shelves, k), k), avid_shelves.isEmpty]
     first, is_complete = concurrently(ratings.sparkSession, searches)
     if is_complete:
         return _listed(first)
 
+    lengths = avid_shelves.groupBy("user_id").agg(F.sum(F.size("item_ids")).alias("shelf"))
+    avid = materialize(hot.join(_reads(avid_shelves).drop("shelf"), lengths, "user_id"))
+    ordinary = _reads(ordinary_shelves)
     first = materialize(_best(_with_readers(materialize(first), avid, avid), k))
     bounds = materialize(_bounds(avid, first.where(F.col("position") == k), books.agg(F.min("readers")).first()[0]))
     ranked = running_totals_by_key(avid, [F.desc("shelf"), "user_id"], {"avidity": F.lit(1)}, by=["item_id"])
     again = materialize(hot.join(ranked.unionByName(ordinary, allowMissingColumns=True), bounds, "item_id"))
     is_passed_over = F.coalesce(F.col("avidity") <= F.col("passed_over"), F.lit(False))
     at_most = F.col("n_common") + F.col("passed_over")
-    found = _overlaps(again.where(~is_passed_over), reads, k, hot)
+    found = _overlaps(again.where(~is_passed_over), avid.unionByName(ordinary), k, hot)
     candidates = materialize(found.where(at_most >= F.col("floor") * (F.col("sizes") - at_most)))
     second = _best(_with_readers(candidates, again.where(is_passed_over), avid), k)
     return _listed(first.join(bounds, "item_id", "left_anti")).union(_listed(second))
@@ -94,21 +100,77 @@ def _listed(best: DataFrame) -> DataFrame:
     return best.select("item_id", "position", "other_item_id", "n_common", "jaccard")
 
 
+def _readers_shelves(reads: DataFrame, hot: HotKeys) -> DataFrame:
+    """All shelves, and whether their reader ``is_avid``. A hot reader's shelf is in pieces, and counts as avid."""
+    piece = F.when(F.col("pieces") > 1, F.pmod(F.xxhash64("item_id"), "pieces"))
+    cut = hot.with_pieces(reads, "user_id", "pieces").withColumn("piece", piece)
+    # A task holds too little of any one shelf for partial lists to be smaller than their rows, so rows are dealt.
+    # Without hot readers the piece is a constant, and dealing by it would make Spark shuffle again to group.
+    dealt = cut.repartition("user_id", "piece") if "user_id" in hot else cut.repartition("user_id")
+    shelves = _shelves(dealt, "piece")
+    return shelves.withColumn("is_avid", F.isnotnull("piece") | (F.size("item_ids") > AVID_BOOKS)).drop("piece")
+
+
+def _shelves(reads: DataFrame, *cuts: Column | str) -> DataFrame:
+    """Each reader's ``item_ids`` and these books' ``sizes`` in readers. Structs would take twice the room."""
+    shelves = reads.groupBy("user_id", *cuts).agg(F.collect_list(F.struct("item_id", "readers")).alias("books"))
+    return shelves.withColumns({"item_ids": F.col("books.item_id"), "sizes": F.col("books.readers")}).drop("books")
+
+
+def _reads(shelves: DataFrame) -> DataFrame:
+    """A row for each book on some shelves, with the length of its ``shelf``."""
+    book = F.inline(F.arrays_zip("item_ids", "sizes")).alias("item_id", "readers")
+    return shelves.withColumn("shelf", F.size("item_ids")).select("user_id", "shelf", book)
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """The tiles of a search. Books are dealt to its rows, and their partners to its slices."""
+
+    n_reads: int
+    n_rows: int
+    n_slices: int
+
+    @classmethod
+    def of(cls, reads: DataFrame) -> "_Grid":
+        n_reads, n_meetings, longest_shelf = reads.agg(F.count("*"), total("shelf"), F.max("shelf")).first()
+        n_slices = math.ceil((longest_shelf or 1) / BOOKS_PER_SLICE)
+        return cls(n_reads, math.ceil(max(n_meetings / MEETINGS_PER_TILE, cores(reads)) / n_slices), n_slices)
+
+    def parts(self, readers: Column) -> Column:
+        """The number of rows over which a book with so many readers is split."""
+        return F.ceil(readers * self.n_rows / max(1, self.n_reads))
+
+    def row(self, item_id: Column, readers: Column) -> Column:
+        """The row in which a book meets the shelf of ``user_id``."""
+        return F.pmod(F.hash(item_id) + F.pmod(F.xxhash64("user_id"), self.parts(readers)), F.lit(self.n_rows))
+
+
+def _overlaps_on(shelves: DataFrame, k: int) -> DataFrame:
+    """``_overlaps`` of all books on some whole shelves. A shelf's own books tell which rows want it, without a join."""
+    grid = _Grid.of(_reads(shelves))
+    shared = shelves.select("user_id", "item_ids", "sizes").where(F.size("item_ids") > 1)
+    unbounded = _reads(shared).withColumns({"floor": F.lit(0.0), "passed_over": F.lit(0)})
+    rows = F.array_distinct(F.zip_with("item_ids", "sizes", grid.row))
+    return _counted(unbounded, shared.withColumns({"row": F.explode(rows), "slice": F.lit(0)}), grid, k)
+
+
 def _overlaps(reads: DataFrame, shelved: DataFrame, k: int, hot: HotKeys) -> DataFrame:
-    """The readers in ``reads`` that each book has in common with those books of ``shelved`` that may be its best.
+    """The readers in ``reads`` that each book has in common with those books of ``shelved`` that may be its best."""
+    grid = _Grid.of(reads)
+    rows = reads.select("user_id", grid.row(F.col("item_id"), F.col("readers")).alias("row")).distinct()
+    shelves = _shelves(shelved, F.pmod(F.xxhash64("item_id"), F.lit(grid.n_slices)).alias("slice"))
+    return _counted(reads, hot.join(rows, shelves, "user_id"), grid, k)
+
+
+def _counted(reads: DataFrame, wanted: DataFrame, grid: _Grid, k: int) -> DataFrame:
+    """Count the overlaps tile by tile, from ``reads`` and the shelves that are ``wanted`` in each row and slice.
 
     A book with more readers than fit in a tile is split by reader, and its partial counts are added up here.
     """
-    n_reads, n_meetings, longest_shelf = reads.agg(F.count("*"), total("shelf"), F.max("shelf")).first()
-    n_slices = math.ceil((longest_shelf or 1) / BOOKS_PER_SLICE)
-    n_rows = math.ceil(max(n_meetings / MEETINGS_PER_TILE, cores(reads)) / n_slices)
-    parts = F.ceil(F.col("readers") * n_rows / max(1, n_reads))
-    row = F.pmod(F.hash("item_id") + F.pmod(F.xxhash64("user_id"), parts), F.lit(n_rows))
-    placed = reads.select(*PAIR, "readers", "floor", "passed_over", row.alias("row"), (parts == 1).alias("whole"))
-    shelves = shelved.groupBy("user_id", F.pmod(F.xxhash64("item_id"), F.lit(n_slices)).alias("slice")).agg(
-        F.collect_list(F.struct("item_id", "readers")).alias("books")
-    )
-    wanted = hot.join(placed.select("user_id", "row").distinct(), shelves, "user_id")
+    n_rows, n_slices = grid.n_rows, grid.n_slices
+    row, whole = grid.row(F.col("item_id"), F.col("readers")), grid.parts(F.col("readers")) == 1
+    placed = reads.select(*PAIR, "readers", "floor", "passed_over", row.alias("row"), whole.alias("whole"))
 
     def by_tile(rows: DataFrame, slices: Column):
         tiled = rows.withColumn("slice", slices).withColumn("tile", F.expr(f"int(row * {n_slices} + slice)"))
@@ -116,7 +178,8 @@ def _overlaps(reads: DataFrame, shelved: DataFrame, k: int, hot: HotKeys) -> Dat
         return distinct_columns.repartitionById(n_rows * n_slices, "tile").groupBy("tile")
 
     def count_tile(tile_reads: pa.Table, tile_shelves: pa.Table) -> pa.Table:
-        overlaps = reader_overlaps(tile_reads, tile_shelves, k)
+        books = zipped(item_id=tile_shelves["item_ids"], readers=tile_shelves["sizes"])
+        overlaps = reader_overlaps(tile_reads, tile_shelves.append_column("books", books), k)
         release_memory()
         return overlaps
 

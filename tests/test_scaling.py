@@ -12,7 +12,7 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import factor_blocks, tiles
-from shelfwatch.operators import als, co_rating, neighbours, rating_graph, recommendations, skew
+from shelfwatch.operators import als, co_rating, neighbours, rating_graph, recommendations, sieve, skew
 from shelfwatch.operators.factor_model import AlsSettings, FactorModel
 from shelfwatch.operators.ordering import running_totals
 from shelfwatch.operators.skew import HotKeys, skew_join
@@ -194,6 +194,30 @@ def test_avid_readers_and_split_books_keep_overlaps_exact(spark, as_if_large, mo
     assert_matches_sql(books.co_rated_books(spark, data_dir), data_dir, books_sql.CO_RATED_BOOKS)
 
 
+def test_co_rating_shuffles_its_ratings_only_a_few_times(spark, settings, monkeypatch, shuffled_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    ids = "xxhash64(pmod(hash(id), 500)) AS item_id", "xxhash64(pmod(xxhash64(id), 20000)) AS user_id"
+    ratings = spark.range(100_000, numPartitions=4).selectExpr(*ids, "5 AS rating")
+    ratings.repartition("user_id").write.format("noop").mode("append").save()
+    once = shuffled_bytes()
+    assert len(tuples(co_rating.co_rated_books(ratings))) == 500 * 10
+    assert shuffled_bytes() < 6.6 * once
+
+
+@pytest.mark.parametrize("avid_books", [2, 2_000])
+def test_co_rating_with_copies_missing_ids_and_a_full_sieve(spark, monkeypatch, avid_books):
+    monkeypatch.setattr(co_rating, "AVID_BOOKS", avid_books)
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", 1)
+    shared = [(1, 1), (1, 1), (2, 1), (3, 1), (1, 2), (2, 2), (2, 3)]
+    # A missing reader counts towards the size of a book, but is common to no two books.
+    missing = [(1, None), (3, None), (None, 1), (None, 2)]
+    unsupported, unshared = [(4, 1), (5, 3)], [(book, book) for book in range(10, 300)] * 2
+    ratings = small_table(spark, [(*pair, 5) for pair in shared + missing + unsupported + unshared], RATINGS)
+    expected = [(1, 1, 2, 2, 0.5), (1, 2, 3, 1, 0.25), (2, 1, 1, 2, 0.5), (2, 2, 3, 1, 0.25)]
+    assert tuples(co_rating.co_rated_books(ratings, more_than=1)) == [*expected, (3, 1, 1, 1, 0.25), (3, 2, 2, 1, 0.25)]
+
+
 def test_components_follow_long_paths(spark, as_if_large, tmp_path):
     chains = [(start + step // 2, start + (step + 1) // 2) for start in (0, 5_000) for step in range(1_000)]
     found = frame(books.rating_graph_components(spark, feed_of(tmp_path, chains)))
