Rewrite the table of upsert_ratings together with the next batch

Symptom: upsert_ratings read 18.3 million rows and shuffled 387 MB to merge 2.8 million events.
Evidence: Each large batch was grouped and written, then read back with the whole table, grouped and written again; these rewrites took 6 of 18 stages and 243 MB of shuffle. Another 11.2 million rows are read to cut the input into batches, which stays as it is.
Fix: A large batch now waits beside the table as a small one does, and the due rewrite is done in one pass with the next batch. Reads in between combine the waiting rows, so they stay current. The notes record the figures of this and the two preceding changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 503 -> 394 s, shuffle 3.92 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.57 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2037 -> 1486 s, shuffle 24.07 -> 14.98 GB, spill 0.00 -> 0.00 GB, read 19.33 -> 15.73 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 415 -> 360 s, shuffle 3.05 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.35 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -25,7 +25,7 @@ class CurrentRatings:
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "item_id bigint, user_id bigint, event_time timestamp_ntz, event_id bigint, rating int"
         combine = newest(list(PAIR), ["event_time", "event_id"], ["rating"])
-        self._table = StoredTable(spark, path, schema, hash_bucket(*PAIR), combine)
+        self._table = StoredTable(spark, path, schema, hash_bucket(*PAIR), combine, defer_rewrites=True)
 
     def merge(self, events: DataFrame) -> None:
         """Merge rating events. Batches may overlap, repeat and come in any order, since no event beats itself."""
